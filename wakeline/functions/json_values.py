@@ -1,9 +1,9 @@
-"""Typed access to parsed JSON (variant) values.
-
-`from_json` would turn a number into a string, and lose a whole array over one odd element. Here a
-value of the wrong JSON type is simply missing, and its neighbours are unharmed.
+"""Strictly typed JSON: a value of the wrong JSON type is missing, and its neighbours are unharmed.
 
 A layout maps each key of an object to the kind of its value, or to the layout of a nested object.
+Values pass through a raw form on their way in. For numbers that is the final type already, but Spark
+would turn any value into a string on request, so strings arrive as variants and are checked after.
+
 The expressions are assembled as SQL text, because a record has over fifty keys and each call of the
 Column API is a round trip to the JVM.
 """
@@ -11,6 +11,7 @@ Column API is a round trip to the JVM.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,41 +20,57 @@ from wakeline.functions.columns import ColumnOrName
 
 Layout = Mapping[str, "str | Layout"]
 
-# For each kind: the test that the variant's type name must pass, and how the value is then read.
+
+class _Kind(NamedTuple):
+    raw_type: str
+    variant_to_raw: str = "{0}"
+    raw_to_typed: str = "{0}"
+
+
+def _cast_if(type_test: str, target: str) -> str:
+    return f"CASE WHEN schema_of_variant({{0}}) {type_test} THEN try_cast({{0}} AS {target}) END"
+
+
+_STRING = _cast_if("= 'STRING'", "string")
+
+# An 'object' is kept as JSON text, and a 'number or string' as the text for `to_number` to judge.
 _KINDS = {
-    "string": ("= 'STRING'", "try_cast({} AS string)"),
-    "number": ("NOT IN ('STRING', 'BOOLEAN')", "try_cast({} AS double)"),
-    "integer": ("= 'BIGINT'", "try_cast({} AS bigint)"),
-    "number or string": ("LIKE ANY ('BIGINT', 'DECIMAL%', 'STRING', 'DOUBLE')", "try_cast({} AS string)"),
-    "string array": ("IN ('ARRAY<STRING>', 'ARRAY<VOID>')", "try_cast({} AS array<string>)"),
-    "object": ("LIKE 'OBJECT%'", "try_cast({} AS string)"),
+    "number": _Kind("double", variant_to_raw=_cast_if("NOT IN ('STRING', 'BOOLEAN')", "double")),
+    "integer": _Kind("bigint", variant_to_raw=_cast_if("= 'BIGINT'", "bigint")),
+    "number or string": _Kind("string", variant_to_raw="try_cast({0} AS string)"),
+    "string": _Kind("variant", raw_to_typed=_STRING),
+    "object": _Kind("variant", raw_to_typed=_cast_if("LIKE 'OBJECT%'", "string")),
+    "string array": _Kind(
+        "array<variant>", "try_cast({0} AS array<variant>)", f"transform({{0}}, item -> {_STRING.format('item')})"
+    ),
 }
 
 
+def raw_type(kind: str | Layout) -> str:
+    """The type to ask `from_json` for."""
+    if isinstance(kind, str):
+        return _KINDS[kind].raw_type
+    return _struct_type({key: raw_type(member) for key, member in kind.items()})
+
+
 def members_type(keys: Iterable[str]) -> str:
-    """The struct type that splits an object into one variant per key, in a single pass over it."""
-    return "struct<{}>".format(", ".join(f"`{key}`: variant" for key in keys))
+    """The type that splits a variant object into one variant per key, in a single pass over it."""
+    return _struct_type(dict.fromkeys(keys, "variant"))
 
 
-def typed_sql(variant: str, kind: str | Layout) -> str:
-    """SQL that reads the variant expression `variant` as `kind`. An 'object' is read as JSON text."""
-    if isinstance(kind, str):
-        test, reader = _KINDS[kind]
-        value = reader.format(variant)
-    else:
-        test, _ = _KINDS["object"]
-        members = {key: f"try_variant_get({variant}, '$.{key}')" for key in kind}
-        value = "struct({})".format(", ".join(f"{typed_sql(members[k], kind[k])} AS `{k}`" for k in kind))
-    return f"CASE WHEN schema_of_variant({variant}) {test} THEN {value} END"
+def raw_members_sql(members: str, layout: Layout) -> str:
+    """SQL that turns a struct of `members_type(layout)` into one of `raw_type(layout)`."""
+    return _struct_sql(members, {key: _raw_sql(f"{members}.`{key}`", kind) for key, kind in layout.items()})
 
 
-def typed(variant: str, kind: str | Layout) -> Column:
-    return F.expr(typed_sql(variant, kind))
+def typed_fields(raw: str, layout: Layout) -> list[Column]:
+    """One typed column per key, from a struct column of `raw_type(layout)`."""
+    return [F.expr(f"{_typed_sql(f'{raw}.`{key}`', kind)} AS `{key}`") for key, kind in layout.items()]
 
 
-def typed_members(members: str, layout: Layout) -> list[Column]:
-    """One typed column per key, from a struct column of `members_type(layout)`."""
-    return [F.expr(f"{typed_sql(f'{members}.`{key}`', kind)} AS `{key}`") for key, kind in layout.items()]
+def typed(variant: str, kind: str | Layout) -> Column:
+    """Read a variant, given as SQL, as a value of one kind."""
+    return F.expr(_typed_sql(_raw_sql(variant, kind), kind))
 
 
 def type_tag(variant: ColumnOrName) -> Column:
@@ -71,3 +88,24 @@ def json_kind(tag: Column) -> Column:
         .when(tag == "VOI", "null")
         .otherwise("number")
     )
+
+
+def _raw_sql(variant: str, kind: str | Layout) -> str:
+    if isinstance(kind, str):
+        return _KINDS[kind].variant_to_raw.format(variant)
+    return raw_members_sql(f"try_cast({variant} AS {members_type(kind)})", kind)
+
+
+def _typed_sql(raw: str, kind: str | Layout) -> str:
+    if isinstance(kind, str):
+        return _KINDS[kind].raw_to_typed.format(raw)
+    return _struct_sql(raw, {key: _typed_sql(f"{raw}.`{key}`", member) for key, member in kind.items()})
+
+
+def _struct_type(types: Mapping[str, str]) -> str:
+    return "struct<{}>".format(", ".join(f"`{key}`: {member}" for key, member in types.items()))
+
+
+def _struct_sql(source: str, values: Mapping[str, str]) -> str:
+    members = ", ".join(f"{value} AS `{key}`" for key, value in values.items())
+    return f"CASE WHEN {source} IS NOT NULL THEN struct({members}) END"

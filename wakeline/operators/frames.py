@@ -25,13 +25,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+    """Add or replace costly columns so that each is computed once per row.
 
     Catalyst pushes filters below a projection by copying its expressions into them. It cannot do
     that through a generator, so the values are passed through a one-element array.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    replaced = [f"`{name}`" for name in rows.columns if name in columns]
+    others = F.expr(f"* EXCEPT ({', '.join(replaced)})") if replaced else "*"
+    return rows.select(others, F.inline(F.array(values)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

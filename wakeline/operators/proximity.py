@@ -30,20 +30,21 @@ def pairs_within(
 ) -> DataFrame:
     """Pair probes with the targets that agree in `on` and lie at most `radius_nm` away.
 
-    Both sides need valid `lat` and `lon`. The result has the columns `on`, the remaining columns of
-    each side in the structs `probe` and `target`, and `distance_nm`.
+    Both sides need valid `lat` and `lon`. The result has the columns `on`, each side's other columns
+    in the structs `probe` and `target`, and `distance_nm`.
     """
     radius = math.degrees(radius_nm / EARTH_RADIUS_NM) * (1 + 1e-9)
     grid = _Grid(radius * _CELL_RADII)
-    cell = [*on, "_row", "_column"]
-    homes = grid.home_cell(targets).select(*cell, _packed(targets, on).alias("target"))
-    visits = grid.touched_cells(probes, radius).select(*cell, _packed(probes, on).alias("probe"))
-    homes, visits = _split_crowded_cells(homes, visits, cell, lane_size)
+    # One number sorts much faster than its parts. Should two cells share it, `_on` and distance still decide.
+    key = F.xxhash64(*on, "_row", "_column").alias("_cell"), F.struct(*on).alias("_on")
+    homes = grid.home_cell(targets).select(*key, _packed(targets, on).alias("target"))
+    visits = grid.touched_cells(probes, radius).select(*key, _packed(probes, on).alias("probe"))
+    homes, visits = _split_crowded_cells(homes, visits, lane_size)
     return (
         # Spark's size estimates ignore the copies made above, so a broadcast is ruled out by hand.
-        visits.join(homes.hint("merge"), [*cell, "_lane"])
+        visits.join(homes.hint("merge"), ["_cell", "_on"])
         .where(F.abs(F.col("probe.lat") - F.col("target.lat")) <= radius)
-        .select(*on, "probe", "target", distance_nm("probe", "target").alias("distance_nm"))
+        .select("_on.*", "probe", "target", distance_nm("probe", "target").alias("distance_nm"))
         .where(F.col("distance_nm") <= radius_nm)
     )
 
@@ -81,12 +82,10 @@ def _packed(side: DataFrame, on: Sequence[str]) -> Column:
     return F.struct(*(name for name in side.columns if name not in on))
 
 
-def _split_crowded_cells(
-    homes: DataFrame, visits: DataFrame, cell: list[str], lane_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Put each target in one `_lane` of its cell, and each visiting probe in all of them."""
+def _split_crowded_cells(homes: DataFrame, visits: DataFrame, lane_size: int) -> tuple[DataFrame, DataFrame]:
+    """Put each target in one lane of its cell, and each visiting probe in all of them."""
     crowded = F.broadcast(
-        homes.groupBy(F.xxhash64(*cell).alias("_cell"))
+        homes.groupBy("_cell")
         .agg(F.ceil(F.count("*") / lane_size).alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), "_cell")
@@ -94,11 +93,11 @@ def _split_crowded_cells(
     )
     lanes = F.coalesce("_lanes", F.lit(1))
 
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        sized = side.withColumn("_cell", F.xxhash64(*cell)).join(crowded, "_cell", "left")
-        return sized.select(*side.columns, lane.alias("_lane"))
+    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
+        placed = side.join(crowded, "_cell", "left").withColumn("_lane", lane)
+        return placed.withColumn("_cell", F.xxhash64("_cell", "_lane")).select(*side.columns)
 
     return (
-        with_lane(homes, F.pmod(F.xxhash64("target"), lanes)),
-        with_lane(visits, F.explode(F.sequence(F.lit(0), lanes - 1))),
+        in_lane(homes, F.pmod(F.xxhash64("target"), lanes)),
+        in_lane(visits, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )

@@ -20,7 +20,8 @@ SLICE_SECONDS = 600
 
 
 def time_slice(offset: float = 0) -> Column:
-    return F.floor((F.col("ts") + offset) / SLICE_SECONDS)
+    """The slice of `ts`. Were it nullable, a join would filter just one side and so prevent a shared scan."""
+    return F.coalesce(F.floor((F.col("ts") + offset) / SLICE_SECONDS), F.lit(0))
 
 
 def with_close_neighbours(points: DataFrame, key: str, within_seconds: float) -> DataFrame:

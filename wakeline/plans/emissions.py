@@ -17,7 +17,7 @@ from wakeline.reports.emissions import attach_rate, position_counts, with_emissi
 from wakeline.reports.fleet import first_seen_aircraft
 from wakeline.reports.positions import POSITION_KEY, select_positions
 from wakeline.sources.lake import FUEL_RATES, Lake
-from wakeline.sources.snapshots import Require, explode_snapshots, snapshot_files
+from wakeline.sources.snapshots import Require, explode_snapshots, read_snapshots, snapshot_files
 from wakeline.sources.table import TableSpec
 
 POSITIONS = TableSpec("emissions/positions", by="event_day")
@@ -25,6 +25,7 @@ AIRCRAFT = TableSpec("emissions/aircraft")
 DAILY_CO2 = TableSpec("emissions/daily_co2", by="event_day")
 QUARANTINE = TableSpec("quarantine/emissions", by="batch_day")
 
+_FIELDS = ["hex", "r", "t", "lat", "lon"]
 _FILE_ORDER = ["file_path", "pos"]
 
 
@@ -47,15 +48,16 @@ def _store_flights(source: DataFrame | str, lake: Lake) -> None:
     unfinished = {table: derive for table, derive in stages.items() if not table.exists}
     if not unfinished:
         return
-    files = snapshot_files(lake.spark, source)
-    with screened(files, Require.RUNNING_CLOCK, lake.open(QUARANTINE), None) as snapshots:
-        run_together(*(partial(table.overwrite, derive(snapshots)) for table, derive in unfinished.items()))
+    parsed = read_snapshots(snapshot_files(lake.spark, source), _FIELDS, Require.RUNNING_CLOCK)
+    with screened(parsed, lake.open(QUARANTINE), None) as snapshots:
+        records = explode_snapshots(snapshots)
+        run_together(*(partial(table.overwrite, derive(records)) for table, derive in unfinished.items()))
 
 
-def _positions(snapshots: DataFrame) -> DataFrame:
-    reports = select_positions(explode_snapshots(snapshots, ["hex", "lat", "lon"]), *_FILE_ORDER)
+def _positions(records: DataFrame) -> DataFrame:
+    reports = select_positions(records, *_FILE_ORDER)
     return last_per_key(reports, POSITION_KEY, _FILE_ORDER).drop(*_FILE_ORDER).withColumn("event_day", utc_day("ts"))
 
 
-def _aircraft(snapshots: DataFrame) -> DataFrame:
-    return first_seen_aircraft(explode_snapshots(snapshots, ["hex", "r", "t"]), ["ts", *_FILE_ORDER])
+def _aircraft(records: DataFrame) -> DataFrame:
+    return first_seen_aircraft(records, ["ts", *_FILE_ORDER])

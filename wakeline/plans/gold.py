@@ -17,7 +17,14 @@ from wakeline.sources.archive import Archive
 from wakeline.sources.index_pages import NAME_ORDER, first_n_files, listed_files, pending_files
 from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, Lake
 from wakeline.sources.sinks import upsert_into, upsert_new_days
-from wakeline.sources.snapshots import ARRIVAL_ORDER, Require, TimePolicy, silver_records, snapshot_files
+from wakeline.sources.snapshots import (
+    ARRIVAL_ORDER,
+    Require,
+    TimePolicy,
+    read_snapshots,
+    silver_records,
+    snapshot_files,
+)
 from wakeline.sources.table import Table, TableSpec
 
 BRONZE = TableSpec("bronze/daily_files", by="batch_day", schema=schemas.LANDED_FILES)
@@ -42,8 +49,8 @@ def build_daily_gold(
     write_bronze(archive, pending_files(listed, bronze.read(), "url"), bronze, lake.open(FAILED_DOWNLOADS))
 
     if days := silver.days_behind(bronze):
-        files = snapshot_files(lake.spark, bronze.read(days))
-        with screened(files, Require.ENVELOPE, lake.open(QUARANTINE), days) as snapshots:
+        parsed = read_snapshots(snapshot_files(lake.spark, bronze.read(days)), require=Require.ENVELOPE)
+        with screened(parsed, lake.open(QUARANTINE), days) as snapshots:
             silver.replace_days(silver_records(snapshots, TimePolicy.SNAPSHOT), days, follows=bronze)
 
     aircraft, counts = lake.ensure_tables([AIRCRAFT, DAILY_COUNTS])

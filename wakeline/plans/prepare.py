@@ -20,7 +20,6 @@ from wakeline.parallel import run_together
 from wakeline.plans.quarantine import covered_days, screened
 from wakeline.reports import fleet
 from wakeline.reports.positions import identified_positions, measures, select_positions, sort_positions
-from wakeline.scratch import cached
 from wakeline.sources.lake import AIRCRAFT, POSITIONS, STATISTICS, Lake
 from wakeline.sources.sinks import full_refresh
 from wakeline.sources.snapshots import (
@@ -28,6 +27,7 @@ from wakeline.sources.snapshots import (
     Require,
     TimePolicy,
     explode_snapshots,
+    read_snapshots,
     silver_records,
     snapshot_files,
 )
@@ -51,10 +51,9 @@ def prepare_day(
     """Replace each day's three prepared CSV tables. Rows are sorted across a day's files in name order."""
     files = snapshot_files(lake.spark, source, days)
     covered = covered_days(files, days)
-    with (
-        screened(files, Require.NOW, lake.open(PREPARE_QUARANTINE), covered, strict) as snapshots,
-        cached(_records(snapshots).select("batch_day", "ts", *_FIELDS)) as records,
-    ):
+    parsed = read_snapshots(files, _FIELDS, Require.NOW)
+    with screened(parsed, lake.open(PREPARE_QUARANTINE), covered, strict) as snapshots:
+        records = _records(snapshots)
         aircraft = fleet.distinct_aircraft(records, "batch_day")
         contents = {
             PREPARED_AIRCRAFT: aircraft.orderBy("batch_day", *nulls_last(*fleet.IDENTITY)),
@@ -80,8 +79,8 @@ def prepared_summary(lake: Lake, days: Sequence[date] | None = None) -> DataFram
 def refresh_serving_tables(source: DataFrame | str, lake: Lake, strict: bool = False) -> None:
     """Rebuild the served aircraft, positions and statistics from all files. A failure changes none of them."""
     aircraft, positions, statistics = lake.ensure_tables([AIRCRAFT, POSITIONS, STATISTICS])
-    files = snapshot_files(lake.spark, source)
-    with screened(files, Require.NOW, lake.open(REFRESH_QUARANTINE), None, strict) as snapshots:
+    parsed = read_snapshots(snapshot_files(lake.spark, source), _FIELDS, Require.NOW)
+    with screened(parsed, lake.open(REFRESH_QUARANTINE), None, strict) as snapshots:
         records = _records(snapshots)
         reports = identified_positions(records, *measures(), *ARRIVAL_ORDER)
         last_reports = one_per_key(reports, ["id"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
@@ -106,9 +105,9 @@ def bronze_to_silver(
     """Replace days of the silver table, which has one typed row for every record of every usable file."""
     files = snapshot_files(lake.spark, source, days)
     covered = covered_days(files, days)
-    with screened(files, Require.RECORDS, lake.open(SILVER_QUARANTINE), covered, strict) as snapshots:
+    with screened(read_snapshots(files), lake.open(SILVER_QUARANTINE), covered, strict) as snapshots:
         lake.open(SILVER_RECORDS).replace_days(silver_records(snapshots, TimePolicy.RECORD_OR_SEEN), covered)
 
 
 def _records(snapshots: DataFrame) -> DataFrame:
-    return explode_snapshots(snapshots, _FIELDS).where(F.col("hex") != "")
+    return explode_snapshots(snapshots).where(F.col("hex") != "")

@@ -13,7 +13,7 @@ from wakeline.reports.snapshots import verdict_summary
 from wakeline.scratch import cached
 from wakeline.sources.documents import is_gzip
 from wakeline.sources.lake import Lake
-from wakeline.sources.snapshots import FILE_COLUMNS, Require, read_snapshots, snapshot_files, split_malformed
+from wakeline.sources.snapshots import FILE_COLUMNS, read_snapshots, snapshot_files, split_malformed
 from wakeline.sources.table import Days, Table, TableSpec
 
 AUDIT_QUARANTINE = TableSpec("quarantine/audit", by="batch_day")
@@ -22,14 +22,12 @@ VERDICT_SUMMARY = TableSpec("audit/file_summary", by="batch_day")
 
 
 @contextmanager
-def screened(
-    files: DataFrame, require: Require, quarantine: Table, days: Days | None, strict: bool = False
-) -> Iterator[DataFrame]:
-    """Parse files once, quarantine the unusable ones, and give the others to the block.
+def screened(snapshots: DataFrame, quarantine: Table, days: Days | None, strict: bool = False) -> Iterator[DataFrame]:
+    """Have `read_snapshots` run once, quarantine the unusable files, and give the others to the block.
 
     The quarantine of `days` is replaced, so a mended file leaves it. None stands for all days.
     """
-    with cached(read_snapshots(files, require)) as snapshots:
+    with cached(snapshots):
         usable, rejected = split_malformed(snapshots, strict)
         if days is None:
             quarantine.overwrite(rejected)
@@ -48,7 +46,7 @@ def audit_snapshot_files(source: DataFrame | str, lake: Lake, days: Sequence[dat
     files = snapshot_files(lake.spark, source, days)
     verdicts = lake.open(VERDICTS)
     before = verdicts.version
-    judged = read_snapshots(files.withColumn("gzipped", is_gzip("content"))).drop("records")
+    judged = read_snapshots(files.withColumn("gzipped", is_gzip("content")), fields=[]).drop("records")
     with cached(judged):
         verdicts.replace_days(judged.select(*FILE_COLUMNS, "gzipped", "verdict", "n_records"), days)
         audited = verdicts.days(since=before) if days is None else days

@@ -9,7 +9,6 @@ from wakeline.reports import inventory, snapshots
 from wakeline.sources import index_pages
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
-from wakeline.sources.snapshots import Require, filter_snapshot_files, is_usable, read_snapshots
 
 ARCHIVE_URL = "https://archive.example"
 WANTED_RANGE = (date(2023, 11, 20), date(2024, 3, 5))
@@ -55,14 +54,9 @@ def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map centre of every snapshot file."""
-    return snapshots.snapshot_centroid(_usable_snapshots(spark, data_dir, Require.ENVELOPE))
+    return snapshots.snapshot_centroid(Dataset(spark, data_dir).documents("raw_snapshots"))
 
 
 def snapshot_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that each day's records carry."""
-    return snapshots.snapshot_field_drift(_usable_snapshots(spark, data_dir, Require.RECORDS))
-
-
-def _usable_snapshots(spark: SparkSession, data_dir: str, require: Require) -> DataFrame:
-    files = filter_snapshot_files(Dataset(spark, data_dir).documents("raw_snapshots"))
-    return read_snapshots(files, require).where(is_usable())
+    return snapshots.snapshot_field_drift(Dataset(spark, data_dir).documents("raw_snapshots"))

@@ -63,7 +63,7 @@ def filter_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and number of records of each usable archive file, gzipped or not."""
-    parsed = snapshots.read_snapshots(Dataset(spark, data_dir).documents("source_files"))
+    parsed = snapshots.read_snapshots(Dataset(spark, data_dir).documents("source_files"), fields=[])
     return parsed.where(snapshots.is_usable()).select("url", "now", "n_records")
 
 
@@ -81,12 +81,13 @@ def split_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of the raw files, with the fields that the reports use."""
     fields = ["hex", "r", "t", "flight", "alt_baro", "gs", "emergency", "lat", "lon"]
-    return snapshots.explode_snapshots(_raw_snapshots(spark, data_dir), fields).drop("ts_source")
+    records = snapshots.explode_snapshots(_raw_snapshots(spark, data_dir, *fields))
+    return records.select("file_path", "pos", "ts", *fields)
 
 
 def resolve_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file, how many records take their time from which clock, and the range of those times."""
-    records = snapshots.explode_snapshots(_raw_snapshots(spark, data_dir), [], snapshots.TimePolicy.RECORD_OR_SEEN)
+    records = snapshots.explode_snapshots(_raw_snapshots(spark, data_dir), snapshots.TimePolicy.RECORD_OR_SEEN)
     return records.groupBy("file_path", "ts_source").agg(
         F.count("*").alias("n_records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
@@ -139,8 +140,8 @@ def parse_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.read_snapshots(Dataset(spark, data_dir).documents("raw_snapshots"))
+def _raw_snapshots(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    return snapshots.read_snapshots(Dataset(spark, data_dir).documents("raw_snapshots"), fields)
 
 
 def _registry_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from wakeline.functions.telemetry import is_keyed, position_id
 from wakeline.operators.keyed import last_per_key
 from wakeline.operators.ordering import sort_with_copies
 
-POSITION_KEY = ["icao", "ts"]
+# Time comes first because reports arrive nearly in time order, which makes sorting by this key cheap.
+POSITION_KEY = ["ts", "icao"]
 TRACK_ORDER = ["ts", "lat", "lon"]
 
 # Partition columns that hold the UTC day of a position.

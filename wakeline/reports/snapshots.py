@@ -1,38 +1,49 @@
-"""Reports on whole snapshot files. `snapshots` is the output of `sources.snapshots.read_snapshots`."""
+"""Reports on whole snapshot files, given as described in `sources.snapshots`."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import json_kind, members_type, type_tag, typed_sql
-from wakeline.operators.frames import evaluate_once
+from wakeline.functions.json_values import json_kind, type_tag
 from wakeline.scratch import materialize
-from wakeline.sources.snapshots import is_usable
+from wakeline.sources.documents import with_document
+from wakeline.sources.snapshots import (
+    Require,
+    filter_snapshot_files,
+    is_usable,
+    normalize_envelope,
+    read_snapshots,
+    with_text,
+)
 
 
-def snapshot_centroid(snapshots: DataFrame) -> DataFrame:
+def snapshot_centroid(files: DataFrame) -> DataFrame:
     """Where to centre each file's map: the plain means of `lat` and `lon`, or (0, 0) if one has none."""
+    axes = ["lat", "lon"]
 
     def mean(axis: str) -> Column:
-        values = F.expr(f"array_compact(transform(points, p -> {typed_sql(f'p.{axis}', 'number')}))")
+        values = F.array_compact(f"records.{axis}")
         return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
 
-    points = F.col("records").try_cast(f"array<{members_type(['lat', 'lon'])}>")
-    listing = evaluate_once(snapshots.where(F.isnotnull("records")), points=points)
     is_located = F.isnotnull("lat") & F.isnotnull("lon")
-    centre = [F.when(is_located, F.col(axis)).otherwise(0.0).alias(f"center_{axis}") for axis in ("lat", "lon")]
-    return listing.withColumns({"lat": mean("lat"), "lon": mean("lon")}).select(
-        "file_path", F.col("now").alias("ts"), "n_records", *centre
+    centre = [F.when(is_located, F.col(axis)).otherwise(0.0).alias(f"center_{axis}") for axis in axes]
+    return (
+        read_snapshots(files, axes, Require.ENVELOPE)
+        .where(is_usable() & F.isnotnull("records"))
+        .withColumns({axis: mean(axis) for axis in axes})
+        .select("file_path", F.col("now").alias("ts"), "n_records", *centre)
     )
 
 
-def snapshot_field_drift(snapshots: DataFrame) -> DataFrame:
+def snapshot_field_drift(files: DataFrame) -> DataFrame:
     """For each day, how many records carry each key with each JSON type, and when that was first seen."""
+    documents = with_document(with_text(filter_snapshot_files(files)), "text")
     members = (
-        snapshots.select("batch_day", F.explode(F.col("records").try_cast("array<map<string, variant>>")))
-        .where(F.isnotnull("col"))
-        .select("batch_day", F.posexplode_outer("col").alias("pos", "field", "value"))
+        normalize_envelope(documents, "map<string, variant>")
+        .select("batch_day", F.explode("records").alias("record"))
+        .where(F.isnotnull("record"))
+        .select("batch_day", F.posexplode_outer("record").alias("pos", "field", "value"))
     )
     # Counting each record at its first key, or at the empty row of {}, gives the totals in the same pass.
     counts = members.groupBy("batch_day", "field", type_tag("value").alias("tag")).agg(

@@ -91,7 +91,7 @@ def split_shared_addresses(observations: DataFrame) -> DataFrame:
     transmitter = [*ADDRESS_DAY, "transmitter", "is_shared"]
     return (
         assign_transmitters(observations)
-        .groupBy(*transmitter, "ts")
+        .groupBy("ts", *transmitter)
         .agg(F.min("type").alias("type"))
         .groupBy(*transmitter, "type")
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_positions"))

@@ -14,7 +14,12 @@ from wakeline.functions.columns import ColumnOrName
 from wakeline.operators.frames import evaluate_once
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_END_MARK = "wakeline:end-of-document"
+_END_MARK = "wakeline_end_of_text"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "irregular",
+}
 
 
 def is_gzip(content: ColumnOrName) -> Column:
@@ -33,18 +38,36 @@ def decode_text(content: Column) -> Column:
 
 
 def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add the variant `document`, which is null unless `text` is exactly one JSON value.
+    """Add `document`, which is null unless `text` is exactly one JSON value. Read it with `document_sql`.
 
     Of a repeated key the last value counts, as in most parsers. Spark offers that only as a setting
     of the session, which is switched on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value, so a mark behind it has to prove that
-    # the whole text was read.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("_marked", "$[0]", "variant"))
-    return evaluate_once(evaluate_once(rows, _marked=marked), document=document).drop("_marked")
+    parsed = evaluate_once(rows, document=F.try_parse_json(_marked(text)))
+    is_whole = F.try_variant_get("document", f"$[1].{_END_MARK}", "boolean")
+    return parsed.withColumn("document", F.when(is_whole, F.col("document")))
+
+
+def document_sql(target_type: str, path: str = "") -> str:
+    """SQL for the `document`, or its part at a path such as '.now'; null where that has another shape."""
+    return f"try_variant_get(document, '$[0]{path}', '{target_type}')"
+
+
+def with_regular_object(rows: DataFrame, text: ColumnOrName, fields: str) -> DataFrame:
+    """Add the struct `regular`, if `text` is exactly one JSON object that has no value at odds with `fields`.
+
+    This is about twice as fast as `with_document`, but cannot tell what is wrong with any other text.
+    """
+    schema = f"marked array<struct<{fields}, {_END_MARK}: boolean>>, irregular string"
+    parsed = F.from_json(F.concat(F.lit('{"marked":'), _marked(text), F.lit("}")), schema, _STRICT_JSON)
+    is_regular = F.isnull("regular.irregular") & F.get("regular.marked", 1)[_END_MARK]
+    return evaluate_once(rows, regular=parsed).withColumn("regular", F.when(is_regular, F.get("regular.marked", 0)))
+
+
+def _marked(text: ColumnOrName) -> Column:
+    """Spark's parsers ignore what follows the first value, so a mark in second place must prove it was all."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
 
 
 def _gunzip_all(payloads: pa.Array) -> pa.Array:

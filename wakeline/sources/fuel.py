@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.days import day_literal
-from wakeline.functions.json_values import members_type, typed_members
+from wakeline.functions.json_values import members_type, typed
 from wakeline.functions.numbers import to_number
 from wakeline.operators.frames import evaluate_once, union_batches
 from wakeline.operators.keyed import last_per_key
-from wakeline.sources.documents import with_document
+from wakeline.sources.documents import document_sql, with_document
 
 # The keys of an entry. `galph` is the fuel burn in gallons an hour.
 _ENTRY_FIELDS = {"name": "string", "galph": "number or string", "category": "string", "source": "string"}
@@ -33,7 +33,7 @@ def unpivot_fuel_rates(documents: DataFrame) -> DataFrame:
 
     A document that is rejected whole, or is empty, gives a single row without a type.
     """
-    entries = F.col("document").try_cast(f"map<string, {members_type(_ENTRY_FIELDS)}>")
+    entries = F.expr(document_sql(f"map<string, {members_type(_ENTRY_FIELDS)}>"))
     opened = evaluate_once(with_document(documents, "body"), entries=entries)
     document_fault = (
         F.when(F.isnull("document"), "bad_json")
@@ -44,7 +44,7 @@ def unpivot_fuel_rates(documents: DataFrame) -> DataFrame:
     return (
         opened.select("doc_day", document_fault.alias("fault"), "entries")
         .select("doc_day", "fault", F.explode_outer("entries").alias("aircraft_type", "entry"))
-        .select("*", *typed_members("entry", _ENTRY_FIELDS))
+        .withColumns({key: typed(f"entry.{key}", kind) for key, kind in _ENTRY_FIELDS.items()})
         .withColumn("galph", to_number("galph"))
         .select("doc_day", "aircraft_type", *_ENTRY_FIELDS, F.coalesce("fault", entry_fault).alias("fault"))
     )

@@ -15,7 +15,7 @@ from wakeline.functions.text import blank_if_null, null_if_blank, strip
 from wakeline.operators.frames import evaluate_once, spread, union_batches
 from wakeline.operators.ordering import number_in_blocks
 from wakeline.schemas import REGISTRY_ATTRIBUTES
-from wakeline.sources.documents import with_document
+from wakeline.sources.documents import document_sql, with_document
 
 
 def read_registry_lines(spark: SparkSession, dumps: Mapping[date, str]) -> DataFrame:
@@ -32,7 +32,7 @@ def read_registry_lines(spark: SparkSession, dumps: Mapping[date, str]) -> DataF
 
 def parse_registry_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `icao` (without '~'), its attributes, and the `fault` that makes it unusable, if any."""
-    members = F.col("document").try_cast(members_type(["icao", *REGISTRY_ATTRIBUTES.values()]))
+    members = F.expr(document_sql(members_type(["icao", *REGISTRY_ATTRIBUTES.values()])))
     parsed = evaluate_once(with_document(lines, strip("line")), _members=members)
     address = typed("_members.icao", "string")
     fault = (

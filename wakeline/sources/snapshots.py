@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.file_names import is_snapshot_name
-from wakeline.functions.json_values import members_type, typed, typed_members, typed_sql
+from wakeline.functions.json_values import Layout, members_type, raw_members_sql, raw_type, typed, typed_fields
 from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import is_on_ground
 from wakeline.operators.frames import evaluate_once, on_days
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.sources.archive import has_landed
-from wakeline.sources.documents import decode_text, with_document
+from wakeline.sources.documents import decode_text, document_sql, with_document, with_regular_object
 from wakeline.sources.folders import read_dated_files
 
 FILE_COLUMNS = ["file_path", "feed", "batch_day", "file_name"]
@@ -30,6 +30,8 @@ ARRIVAL_ORDER = ["batch_day", "file_name", "feed", "pos", "file_path"]
 
 USABLE_VERDICTS = ["ok", "no_records"]
 
+_CLOCK_FIELDS = ["timestamp", "seen"]
+
 
 class Require(IntEnum):
     """What a job needs of a file. Each level includes the ones before it."""
@@ -62,25 +64,29 @@ def filter_snapshot_files(files: DataFrame) -> DataFrame:
     return files.where(is_snapshot_name("file_name"))
 
 
-def read_snapshots(files: DataFrame, require: Require = Require.RECORDS) -> DataFrame:
+def with_text(files: DataFrame) -> DataFrame:
+    """Add the decoded `text` of each snapshot file that arrived."""
+    stored = _payload_column(files)
+    wanted = F.when(is_snapshot_name("file_name") & _has_arrived(files), F.col(stored))
+    return evaluate_once(files, text=decode_text(wanted) if stored == "content" else wanted)
+
+
+def read_snapshots(
+    files: DataFrame, fields: Iterable[str] = RECORD_FIELDS, require: Require = Require.RECORDS
+) -> DataFrame:
     """Parse every file once, and give it a `verdict`.
 
-    Also adds `now`, `records` (a variant array), `n_records` and, for a file that is not usable, its
-    bytes as `rejected_content`. Oddities inside records never change a verdict.
+    Also adds `now`, `records` with the given `fields`, `n_records` and, for a file that is not usable,
+    its bytes as `rejected_content`. Oddities inside records never change a verdict.
     """
-    is_named = is_snapshot_name("file_name")
-    arrived = has_landed() if "status" in files.columns else F.lit(True)
-    stored = "content" if "content" in files.columns else "body"
-    wanted = F.when(is_named & arrived, F.col(stored))
-    decoded = evaluate_once(files, _text=decode_text(wanted) if stored == "content" else wanted)
-    snapshots = normalize_envelope(with_document(decoded, "_text"))
-
+    snapshots = _parse(with_text(files), {name: RECORD_FIELDS[name] for name in [*fields, *_CLOCK_FIELDS]})
+    stored = _payload_column(files)
     faults = {
-        "not_snapshot": ~is_named,
-        "http_error": ~arrived,
+        "not_snapshot": ~is_snapshot_name("file_name"),
+        "http_error": ~_has_arrived(files),
         "empty_file": F.coalesce(F.octet_length(stored), F.lit(0)) == 0,
-        "bad_encoding": F.isnull("_text"),
-        "bad_json": F.isnull("document"),
+        "bad_encoding": F.isnull("text"),
+        "bad_json": ~F.col("is_json"),
         "bad_shape": F.isnull("n_records"),
     }
     if require >= Require.ENVELOPE:
@@ -92,26 +98,27 @@ def read_snapshots(files: DataFrame, require: Require = Require.RECORDS) -> Data
 
     carried = [name for name in files.columns if name != stored]
     rejected_content = F.when(~is_usable(), F.col(stored).cast("binary")).alias("rejected_content")
-    judged = evaluate_once(snapshots, verdict=verdict)
+    judged = evaluate_once(snapshots, verdict=verdict, records=F.col("records"))
     return judged.select(*carried, "verdict", "now", "records", "n_records", rejected_content)
 
 
-def normalize_envelope(documents: DataFrame) -> DataFrame:
+def normalize_envelope(documents: DataFrame, record_type: str = "variant") -> DataFrame:
     """Find `now` and the `records` in a `document`, be it an object with `aircraft` or a bare array.
 
     `n_records` is 0 where `aircraft` is JSON null, and null for any other shape.
     """
-    inner = F.try_variant_get("document", "$.aircraft", "variant")
-    opened = evaluate_once(documents, _inner=inner, now=typed("try_variant_get(document, '$.now')", "number"))
-    candidate = F.coalesce("_inner", "document")
-    sized = evaluate_once(opened, _size=F.array_size(candidate.try_cast("array<variant>")))
-    return sized.withColumns(
+    wrapped, bare = (F.expr(document_sql(f"array<{record_type}>", path)) for path in (".aircraft", ""))
+    opened = evaluate_once(documents, _wrapped=wrapped, _bare=bare)
+    lists_nothing = F.is_variant_null(F.expr(document_sql("variant", ".aircraft")))
+    records = F.coalesce("_wrapped", "_bare")
+    return opened.withColumns(
         {
-            "has_envelope": F.isnotnull("_inner"),
-            "records": F.when(F.isnotnull("_size"), candidate),
-            "n_records": F.when(F.is_variant_null("_inner"), 0).otherwise(F.col("_size")).cast("bigint"),
+            "has_envelope": F.isnotnull("_wrapped") | lists_nothing,
+            "now": typed(document_sql("variant", ".now"), "number"),
+            "records": records,
+            "n_records": F.coalesce(F.array_size(records), F.when(lists_nothing, 0)).cast("bigint"),
         }
-    ).drop("_inner", "_size")
+    ).drop("_wrapped", "_bare")
 
 
 def is_usable() -> Column:
@@ -133,21 +140,16 @@ def split_malformed(snapshots: DataFrame, strict: bool = False) -> tuple[DataFra
     return snapshots.where(is_usable()), rejected
 
 
-def explode_snapshots(
-    snapshots: DataFrame, fields: Iterable[str] = RECORD_FIELDS, policy: TimePolicy = TimePolicy.SNAPSHOT
-) -> DataFrame:
-    """One row per record, with its file, its `pos` in the array, `ts`, `ts_source` and the typed `fields`."""
-    fields = list(fields)
-    clock_fields = [] if policy is TimePolicy.SNAPSHOT else ["timestamp", "seen"]
-    layout = {name: RECORD_FIELDS[name] for name in [*fields, *clock_fields]}
-    members = F.col("records").try_cast(f"array<{members_type(layout)}>")
-    uses_seen = _gives_no_time() if policy is TimePolicy.RECORD_OR_SEEN else F.lit(False)
+def explode_snapshots(snapshots: DataFrame, policy: TimePolicy = TimePolicy.SNAPSHOT) -> DataFrame:
+    """One row per record, with its file, its `pos` in the array, `ts`, `ts_source` and its typed fields."""
+    layout = {name: RECORD_FIELDS[name] for name in snapshots.schema["records"].dataType.elementType.names}
+    gives_no_time = _running_clock().isNull() & F.array_max("records.timestamp").isNull()
     records = (
-        snapshots.withColumn("uses_seen", uses_seen)
-        .select(*FILE_COLUMNS, "now", "uses_seen", F.posexplode(members).alias("pos", "record"))
-        .select("*", *typed_members("record", layout))
+        snapshots.withColumn("uses_seen", gives_no_time)
+        .select(*FILE_COLUMNS, "now", "uses_seen", F.posexplode("records").alias("pos", "record"))
+        .select("*", *typed_fields("record", layout))
     )
-    return resolve_timestamp(records, policy).select(*FILE_COLUMNS, "pos", "ts", "ts_source", *fields)
+    return resolve_timestamp(records, policy).select(*FILE_COLUMNS, "pos", "ts", "ts_source", *layout)
 
 
 def resolve_timestamp(records: DataFrame, policy: TimePolicy) -> DataFrame:
@@ -163,17 +165,36 @@ def resolve_timestamp(records: DataFrame, policy: TimePolicy) -> DataFrame:
 
 
 def silver_records(snapshots: DataFrame, policy: TimePolicy) -> DataFrame:
-    """Records with every documented field. `alt_baro` and `gs` become numbers; `on_ground` keeps the rest."""
-    return explode_snapshots(snapshots, RECORD_FIELDS, policy).withColumns(
+    """Records in which `alt_baro` and `gs` are numbers. `on_ground` keeps what that would lose."""
+    return explode_snapshots(snapshots, policy).withColumns(
         {"on_ground": is_on_ground("alt_baro"), "alt_baro": to_number("alt_baro"), "gs": to_number("gs")}
     )
 
 
+def _payload_column(files: DataFrame) -> str:
+    return "content" if "content" in files.columns else "body"
+
+
+def _has_arrived(files: DataFrame) -> Column:
+    return has_landed() if "status" in files.columns else F.lit(True)
+
+
 def _running_clock() -> Column:
     return F.nullif("now", F.lit(0.0))
 
 
-def _gives_no_time() -> Column:
-    stamps = f"try_cast(records AS array<{members_type(['timestamp'])}>)"
-    none_stamped = F.expr(f"forall({stamps}, r -> {typed_sql('r.timestamp', 'number')} IS NULL)")
-    return _running_clock().isNull() & none_stamped
+def _parse(decoded: DataFrame, layout: Layout) -> DataFrame:
+    """Read `text` the fast way, and only where that fails the way that copes with anything."""
+    tried = with_regular_object(decoded, "text", f"now: double, aircraft: array<{raw_type(layout)}>")
+    is_regular = F.isnotnull("regular.aircraft")
+    opened = normalize_envelope(with_document(tried, F.when(~is_regular, F.col("text"))), members_type(layout))
+    salvaged = F.expr(f"transform(records, members -> {raw_members_sql('members', layout)})")
+    return opened.withColumns(
+        {
+            "is_json": is_regular | F.isnotnull("document"),
+            "has_envelope": is_regular | F.col("has_envelope"),
+            "now": F.coalesce("regular.now", "now"),
+            "records": F.coalesce("regular.aircraft", salvaged),
+            "n_records": F.coalesce(F.array_size("regular.aircraft"), "n_records"),
+        }
+    )

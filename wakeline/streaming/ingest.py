@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wakeline.functions.days import utc_day
 from wakeline.functions.telemetry import is_keyed
 from wakeline.parallel import run_together
-from wakeline.reports.positions import identified_positions
+from wakeline.reports.positions import POSITION_KEY, identified_positions
 from wakeline.schemas import REGISTRY_ATTRIBUTES
 from wakeline.scratch import cached
 from wakeline.sources.lake import Lake
@@ -33,12 +33,12 @@ def ingest_new_snapshots(files: DataFrame, lake: Lake) -> StreamJob:
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(read_snapshots(batch)) as snapshots:
+        with cached(read_snapshots(batch, ["hex", "lat", "lon"])) as snapshots:
             usable, rejected = split_malformed(snapshots)
             insert_missing_into(lake.open(UNUSABLE_FILES), rejected, ["file_path"])
-            records = explode_snapshots(usable, ["hex", "lat", "lon"], TimePolicy.RECORD)
+            records = explode_snapshots(usable, TimePolicy.RECORD)
             positions = identified_positions(records, "file_path", "pos", utc_day("ts").alias("event_day"))
-            keep_latest_in(lake.open(SNAPSHOT_POSITIONS), positions, ["id"], ["file_path", "pos"])
+            keep_latest_in(lake.open(SNAPSHOT_POSITIONS), positions, POSITION_KEY, ["file_path", "pos"])
 
     return StreamJob(lake, SNAPSHOT_POSITIONS, files, apply_batch)
 
@@ -49,7 +49,7 @@ def deduplicate_positions(observations: DataFrame, lake: Lake) -> StreamJob:
     def apply_batch(batch: DataFrame) -> None:
         positions = identified_positions(batch, "obs_id", "feed", utc_day("ts").alias("event_day"))
         run_together(
-            lambda: insert_missing_into(lake.open(UNIQUE_POSITIONS), positions, ["id"]),
+            lambda: insert_missing_into(lake.open(UNIQUE_POSITIONS), positions, POSITION_KEY),
             lambda: insert_missing_into(lake.open(KEYLESS_REPORTS), batch.where(~is_keyed()), ["obs_id"]),
         )
 
