@@ -2,11 +2,14 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +17,7 @@ from pyspark.sql.types import StructType
 from wakeline import schemas
 from wakeline.operators.frames import local_frame
 from wakeline.sources.dataset import TABLE_SCHEMAS
+from wakeline.sources.table import Table
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 MIDNIGHT = 1_704_067_200.0
@@ -68,6 +72,27 @@ def assert_rows(result, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def crash_before_publishing(spec):
+    """Expect the block to fail because the job dies just before its write to one table takes effect."""
+    publish = Table.publish
+
+    def publish_or_crash(table, *arguments, **options):
+        if table.name == spec.name:
+            raise RuntimeError("planned crash")
+        publish(table, *arguments, **options)
+
+    with patch.object(Table, "publish", publish_or_crash), pytest.raises(Exception, match="planned crash"):
+        yield
+
+
+def write_files(root, files):
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return root
+
+
 def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
         # The cap keeps epoch seconds from passing as equal when they are a fraction apart.

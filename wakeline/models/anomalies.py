@@ -27,7 +27,7 @@ PEER_GROUPS = [["type", "area", "band"], ["type", "band"], ["band"]]
 MIN_PEERS = 10
 
 # The measures, each with the least spread that is believed: knots, feet a minute, degrees a second.
-LEAST_SPREAD = {"speed": 10.0, "climb": 400.0, "turn": 0.5}
+LEAST_SPREAD = {"speed": 10.0, "climb": 400.0, "turn": 1.0}
 
 # A flight with few points scores lower: with this many, the score is divided by the root of two.
 DOUBT_POINTS = 5
@@ -81,7 +81,8 @@ def _stretches(observations: DataFrame) -> DataFrame:
         "track",
     )
     seconds = F.col("ts") - F.col("previous.ts")
-    turned = F.when(seconds <= CONTACT_SECONDS, F.abs(F.pmod(F.col("track") - F.col("previous.track") + 180, 360) - 180))
+    follows_in_air = F.isnotnull("previous.altitude") & (seconds <= CONTACT_SECONDS)
+    turned = F.when(follows_in_air, F.abs(F.pmod(F.col("track") - F.col("previous.track") + 180, 360) - 180))
     band = F.ceil(F.log2(F.greatest(F.col("altitude") / LOWEST_BAND_FEET, F.lit(1))))
     return points.groupBy(*_FLIGHT, "type", "area", band.alias("band")).agg(
         F.min("ts").alias("start_ts"),

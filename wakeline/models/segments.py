@@ -26,7 +26,7 @@ N_SEGMENTS = 6
 GOOD_ENOUGH = 0.15
 MAX_STARTS = 10
 
-_AXES = ["altitude", "speed"]
+AXES = ["altitude", "speed"]
 
 
 def daily_profiles(observations: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def daily_profiles(observations: DataFrame) -> DataFrame:
     return (
         motion_reports(observations.where(is_keyed()), *key)
         .groupBy("icao", "event_day")
-        .agg(F.count("*").alias("n_reports"), *(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
+        .agg(F.count("*").alias("n_reports"), *(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))
         .where(F.col("n_reports") >= MIN_REPORTS)
         .drop("n_reports")
     )
@@ -51,14 +51,14 @@ def cluster_flight_profiles(observations: DataFrame, lake: Lake, n_segments: int
 
 def learn_centres(profiles: DataFrame, n_segments: int) -> DataFrame:
     """Centres in feet and knots, numbered by rising altitude, with the scales that distances are taken in."""
-    n_profiles, *deviations = profiles.agg(F.count("*"), *(F.stddev_pop(f"mean_{axis}") for axis in _AXES)).first()
+    n_profiles, *deviations = profiles.agg(F.count("*"), *(F.stddev_pop(f"mean_{axis}") for axis in AXES)).first()
     if not n_profiles:
         return local_frame(profiles.sparkSession, [], CENTRES.schema)
     scales = [deviation or 1.0 for deviation in deviations]
-    scaled = profiles.select(*((F.col(f"mean_{axis}") / scale).alias(axis) for axis, scale in zip(_AXES, scales)))
+    scaled = profiles.select(*((F.col(f"mean_{axis}") / scale).alias(axis) for axis, scale in zip(AXES, scales)))
     total_variance = n_profiles * sum(map(bool, deviations))
     fits = []
-    with cached(with_feature_vector(scaled, _AXES)) as points:
+    with cached(with_feature_vector(scaled, AXES)) as points:
         for seed in range(MAX_STARTS):
             model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=1e-2).fit(points)
             fits.append((model.summary.trainingCost, [(centre * scales).tolist() for centre in model.clusterCenters()]))
@@ -72,7 +72,7 @@ def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the nearest of the stored `centres` to `daily_profiles`, which may be those of later days."""
 
     def candidate(centre: Column) -> Column:
-        offsets = [(F.col(f"mean_{axis}") - centre[f"center_{axis}"]) / centre[f"scale_{axis}"] for axis in _AXES]
+        offsets = [(F.col(f"mean_{axis}") - centre[f"center_{axis}"]) / centre[f"scale_{axis}"] for axis in AXES]
         return F.struct(F.hypot(*offsets).alias("distance"), centre.alias("centre"))
 
     return (

@@ -133,34 +133,35 @@ def fetch_files(
 ) -> DataFrame:
     """Download each `url` once, adding `status`, `content` and `error`. A failure does not stop the rest."""
     schema = StructType(list(requests.schema)).add("status", "integer").add("content", "binary")
-    download = partial(_download_all, timeout, tuple(schemes))
-    responses = requests.repartition(max_parallel, "url").mapInArrow(download, schema.add("error", "string"))
+    download_all = partial(_download_all, timeout, schemes)
+    responses = requests.repartition(max_parallel, "url").mapInArrow(download_all, schema.add("error", "string"))
     return materialize(responses, "responses")
 
 
+def download(url: str, timeout: float, schemes: Sequence[str]) -> tuple[int | None, bytes | None, str | None]:
+    """One URL's status, content and error."""
+    try:
+        if urlsplit(url).scheme not in schemes:
+            return None, None, "scheme not allowed"
+        with urlopen(url, timeout=timeout) as response:
+            return response.status or 200, response.read(), None
+    except HTTPError as error:
+        return error.code, None, f"HTTP {error.code}"
+    except (OSError, HTTPException, ValueError) as error:
+        is_missing_file = isinstance(getattr(error, "reason", None), FileNotFoundError)
+        return 404 if is_missing_file else None, None, str(error)
+
+
 def _download_all(
-    timeout: float, schemes: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+    timeout: float, schemes: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # One row at a time, so that a task never holds more than one payload.
         for index, url in enumerate(batch["url"].to_pylist()):
-            status, content, error = _download(url, timeout, schemes)
+            status, content, error = download(url, timeout, schemes)
             yield (
                 batch.slice(index, 1)
                 .append_column("status", pa.array([status], pa.int32()))
                 .append_column("content", pa.array([content], pa.binary()))
                 .append_column("error", pa.array([error], pa.string()))
             )
-
-
-def _download(url: str, timeout: float, schemes: tuple[str, ...]) -> tuple[int | None, bytes | None, str | None]:
-    try:
-        if urlsplit(url).scheme not in schemes:
-            return None, None, "scheme not allowed"
-        with urlopen(url, timeout=timeout) as response:
-            return response.status or 200, response.read(), None
-    except HTTPError as error:
-        return error.code, None, f"HTTP {error.code}"
-    except (OSError, HTTPException, ValueError) as error:
-        is_missing_file = isinstance(getattr(error, "reason", None), FileNotFoundError)
-        return 404 if is_missing_file else None, None, str(error)

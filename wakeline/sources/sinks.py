@@ -61,8 +61,9 @@ def insert_missing_into(table: Table, source: DataFrame, keys: Sequence[str]) ->
 
 def write_if_absent(table: Table, rows: DataFrame) -> None:
     """Write only the days that the table does not hold yet; the others are not even computed."""
-    finished = [day_literal(day) for day in table.days()]
-    table.append(rows.where(~F.col(table.by).isin(finished)))
+    day, finished = F.col(table.by), table.days()
+    is_new = ~day.isin([day_literal(stored) for stored in finished if stored])
+    table.append(rows.where(is_new & day.isNotNull() if None in finished else is_new | day.isNull()))
 
 
 def write_if_nonempty(table: Table, rows: DataFrame) -> None:
