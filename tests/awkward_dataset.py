@@ -140,7 +140,7 @@ def _document(rng, day):
         *(f'{{"now": {now}, "aircraft": {listed}}}' for listed in ("[]", "null", "{}", '"[]"')),
         *(f'{{"aircraft": {records}}}', records, records, f'{{"now": {now}}}', "[]", "null", "12", f"\n {whole}\r\n"),
         *(whole[:-7], whole + " x", whole + whole, whole + "]", f"{whole},{whole}", whole.replace('"now"', "'now'")),
-        *("", " ", "<html>busy</html>", "﻿" + whole, None),
+        *("", " ", "<html>busy</html>", "\ufeff" + whole, None),
     ]
     return rng.choice(oddities) if rng.random() < 0.5 else whole
 
@@ -186,7 +186,8 @@ def _index_pages(rng, responses):
         *['<a href="{name}">x</a>'] * 6,
         *("<A\n HREF = '{name}'>", "<a href={name}>", '<a title="a > b" href="./{name}">', '<a href="{url}"/>'),
         *('<a href="../{day:%d}/{name}">', '<a href="{path}">', '<a href="//archive.example{path}">'),
-        *('<a href="{escaped}">', "<a title='href=\"no.json.gz\"' href='x/../{name}'>", '<a hreflang=en href="{name}">'),
+        *('<a href="{escaped}">', "<a title='href=\"no.json.gz\"' href='x/../{name}'>"),
+        '<a hreflang=en href="{name}">',
         *('<a data-href="{name}">', '<link href="{name}">', '<abbr href="{name}">', '<a href="{name}?a=1&amp;b=2">'),
         *('<!-- <a href="{name}"> -->', '<script>"<a href={name}>"</script>', "<img alt='<a href=\"{name}\">'>"),
         *('<a href="dead{name}">', '<a href="get?file={name}">', '<a href="../../../../../../../{name}">', "<a>"),
@@ -194,7 +195,8 @@ def _index_pages(rng, responses):
     pages = {}
     for row in responses:
         name, url = row["file_name"], row["url"]
-        values = {"name": name, "url": url, "path": url.removeprefix("https://archive.example"), "day": row["batch_day"]}
+        path = url.removeprefix("https://archive.example")
+        values = {"name": name, "url": url, "path": path, "day": row["batch_day"]}
         values["escaped"] = name.replace("Z", rng.choice(["&#90;", "&#x5a;"])).replace(".gz", "&period;gz")
         links = [form.format(**values) for form in rng.choices(forms, k=2)]
         pages.setdefault((url.removesuffix(name), row["feed"], row["batch_day"]), []).extend(links)
@@ -220,8 +222,9 @@ def _lake_objects(rng, responses):
 
 
 def _registry_lines(rng):
-    oddities = ["", " \t", "null", "[]", '[{"icao": "a"}]', '"a1b2c3"', '{"icao": "a1b', '{"icao": "a"} x', "{'icao': 'a'}"]
-    oddities += ['{"icao": 1, "icao": "twice", "reg": "A", "reg": "B"}', ' {"icao": "padded"}\f']
+    oddities = ["", " \t", "null", "[]", '[{"icao": "a"}]', '"a1b2c3"', '{"icao": "a1b']
+    oddities += ['{"icao": "a"} x', "{'icao': 'a'}"]
+    oddities += ['{"icao": 1, "icao": "twice", "reg": "A", "reg": "B"}', '\u00a0{"icao": "padded"}\f']
     options = {"icao": [*ADDRESSES, "~", "~~ab~", 7, ["a"]], "reg": MARKS, "icaotype": TYPES, "year": [1999]}
     options |= dict.fromkeys(["manufacturer", "model", "ownop", "owner"], ["Acme", "Ünï, \"Air\"", "", None])
     for line_id in rng.sample(range(1_000), 200):

@@ -70,7 +70,7 @@ def record_time(record, document):
 
 
 def statistics(records):
-    highest = [max((v for r in records if (v := numeric(r, key)) is not None), default=None) for key in ("alt_baro", "gs")]
+    highest = [max({numeric(record, key) for record in records} - {None}, default=None) for key in ("alt_baro", "gs")]
     return *highest, any(text(record, "emergency") not in (None, "none") for record in records)
 
 

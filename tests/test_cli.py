@@ -23,9 +23,10 @@ def test_from_download_to_answers(run, tmp_path):
     write_files(tmp_path, files | {"rates.json": '{"B738": {"galph": 850}}'})
     lake, web = ("--lake", tmp_path / "lake"), ("--url", (tmp_path / "web").as_uri(), "--feeds", "north")
 
-    assert run("download", *lake, *web, "--days", "2024-01-01", "--file-limit", 4)[0][:3] == ["north", "2024-01-01", "4"]
+    (report,) = run("download", *lake, *web, "--days", "2024-01-01", "--file-limit", 4)
+    assert report[:3] == ["north", "2024-01-01", "4"]
     run("refresh", *lake)
-    run("load-fuel-rates", *lake, "--files", f"2024-01-01={tmp_path}/rates.json")
+    run("load-fuel-rates", *lake, "--rates", f"2024-01-01={tmp_path}/rates.json")
 
     assert run("aircraft", *lake) == [["a1", "N1", "B738", "NULL", "NULL", "NULL"]]
     assert run("positions", "a1", *lake, "--num-results", 3, "--page", 1) == [["a1", "1.704067215E9", "1.0", "2.0"]]

@@ -88,8 +88,8 @@ def test_days_go_to_their_nearest_centre(spark, folder, moving, lake):
 
 def test_six_centres_explain_most_of_real_flying(spark, sample_dir):
     found = estimates.cluster_flight_profiles(spark, sample_dir).toPandas()
-    left = [((found[f"mean_{a}"] - found[f"center_{a}"]) ** 2).mean() / found[f"mean_{a}"].var(ddof=0) for a in segments.AXES]
-    assert sum(left) / 2 <= 0.15
+    points, centres = (found[[f"{kind}_altitude", f"{kind}_speed"]].to_numpy() for kind in ("mean", "center"))
+    assert (((points - centres) / points.std(axis=0)) ** 2).mean() <= 0.15
 
 
 def test_imputed_rates_halve_the_error_of_the_median_and_come_from_the_saved_model(spark, sample_dir, lake):

@@ -97,7 +97,7 @@ def test_slots_and_names_are_inverse(spark, apply):
     assert apply(file_names.name_slot("x"), "string", expected) == expected
 
 
-@pytest.mark.parametrize("page", ["https://host.example/a/b/", "https://host.example/a/b?q=/x#f", "http://host.example"])
+@pytest.mark.parametrize("page", ["https://a.example/a/b/", "https://a.example/a/b?q=/x#f", "http://a.example"])
 def test_links_resolve_like_in_a_browser(apply, page):
     hrefs = ["f", "./f", "../f", "../../../f", "/f", "//other.example/f", "https://x.example/f", "c/./../f", ".."]
     hrefs += ["?f", "#f", ".f", "f?next=/../g", "c/."]

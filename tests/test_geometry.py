@@ -22,8 +22,8 @@ def test_distance_join_finds_each_pair_once(spark, radius, lane_size):
     rows += [(360, 0, -33.0, 180.0), (361, 0, -33.0, -180.0)]
     points = frame(spark, "id int, period int, lat double, lon double", rows)
     pairs = pairs_within(points, points, radius, ["period"], lane_size).select("probe.id", "target.id")
-    expected = [(a[0], b[0]) for a in rows for b in rows if a[1] == b[1] and by_hand.distance_nm(a[2:], b[2:]) <= radius]
-    assert_rows(pairs, expected)
+    same_period = [(a, b) for a in rows for b in rows if a[1] == b[1]]
+    assert_rows(pairs, [(a[0], b[0]) for a, b in same_period if by_hand.distance_nm(a[2:], b[2:]) <= radius])
 
 
 @pytest.mark.parametrize("points_per_piece", [POINTS_PER_PIECE, 100])

@@ -27,7 +27,9 @@ from tests.support import (
 from wakeline import Lake, WebArchive, schemas
 from wakeline.plans import backfill, emissions, fuel, gold, positions, prepare, quarantine, registry, summaries
 from wakeline.plans.requests import admit_requests
+from wakeline.sources.fuel import fetch_fuel_documents
 from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, FUEL_RATES, POSITIONS
+from wakeline.sources.registry import fetch_registry_lines
 from wakeline.sources.snapshots import TimePolicy, UnusableFileError, read_snapshots, silver_records
 
 SNAPSHOTS = {
@@ -40,21 +42,6 @@ SNAPSHOTS = {
 PAGES = {JANUARY: ["000005", "000000", "000010", "000020"], FEBRUARY: ["000000"]}
 
 
-class FolderArchive(WebArchive):
-    """A folder has no directory pages, so they are given."""
-
-    def __init__(self, spark, folder):
-        super().__init__(spark, folder.as_uri(), ["north"])
-        pages = [
-            (f"{folder.as_uri()}/north/{day:%Y/%m/%d}/", "north", day, "".join(f"<a href={n}Z.json.gz>" for n in names))
-            for day, names in PAGES.items()
-        ]
-        self.pages = frame(spark, schemas.INDEX_PAGES, pages)
-
-    def index_pages(self, days):
-        return self.pages.where(F.col("batch_day").isin(days))
-
-
 @pytest.fixture
 def folder(tmp_path):
     return write_files(tmp_path / "files", SNAPSHOTS)
@@ -62,7 +49,9 @@ def folder(tmp_path):
 
 @pytest.fixture
 def archive(spark, folder):
-    return FolderArchive(spark, folder)
+    for day, names in PAGES.items():
+        (folder / f"north/{day:%Y/%m/%d}/index.html").write_text("".join(f"<a href={n}Z.json.gz>" for n in names))
+    return WebArchive(spark, folder.as_uri(), ["north"])
 
 
 def csv_lines(folder):
@@ -77,7 +66,8 @@ def versions(lake, *specs):
 
 def test_prepare_writes_sorted_csv_and_quarantines_bad_files(folder, lake):
     prepare.prepare_day(str(folder), lake, [JANUARY])
-    (aircraft,), (tracks,) = (lake.open(spec).folders() for spec in (prepare.PREPARED_AIRCRAFT, prepare.PREPARED_POSITIONS))
+    (aircraft,) = lake.open(prepare.PREPARED_AIRCRAFT).folders()
+    (tracks,) = lake.open(prepare.PREPARED_POSITIONS).folders()
     assert csv_lines(aircraft) == ["icao,registration,type", "a,,", "b,,OLD", "b,,"]
     assert csv_lines(tracks) == ["icao,ts,lat,lon", "a,1.704067205E9,,", "b,1.7040672E9,1.0,", "b,1.704067205E9,2.0,"]
     assert_rows(
@@ -88,7 +78,7 @@ def test_prepare_writes_sorted_csv_and_quarantines_bad_files(folder, lake):
 
 def test_prepare_replaces_a_day_even_with_nothing(spark, lake):
     def files(*bodies):
-        rows = [{"file_path": str(day), "batch_day": day, "file_name": "a.json.gz", "body": body} for day, body in bodies]
+        rows = [(str(day), "north", day, "a.json.gz", None, body) for day, body in bodies]
         return frame(spark, schemas.RAW_SNAPSHOTS, rows)
 
     prepare.prepare_day(files((JANUARY, snapshot(1, {"hex": "a"})), (FEBRUARY, snapshot(2, {"hex": "b"}))), lake)
@@ -198,6 +188,18 @@ def test_fuel_files_report_what_they_skip(tmp_path, lake):
     )
 
 
+def test_registry_and_fuel_files_can_be_downloaded(spark, tmp_path):
+    write_files(tmp_path, {"dump": gzip.compress(b"one\r\n\nthree\n"), "rates": "{}", "broken": b"\x1f\x8b"})
+    urls = {name: {JANUARY: (tmp_path / name).as_uri()} for name in ("dump", "rates", "broken", "absent")}
+    lines = fetch_registry_lines(spark, urls["dump"])
+    assert_rows(lines, [(0, JANUARY, "one"), (1, JANUARY, ""), (2, JANUARY, "three")])
+    assert_rows(fetch_fuel_documents(spark, urls["rates"]), [(JANUARY, "{}")])
+    with pytest.raises(OSError, match="absent"):
+        fetch_fuel_documents(spark, urls["absent"])
+    with pytest.raises(Exception, match="Broken gzip"):
+        fetch_fuel_documents(spark, urls["broken"]).collect()
+
+
 def test_raw_to_co2_resumes_without_redoing_finished_stages(awkward, lake):
     sources = awkward.tables("raw_snapshots", "fuel_documents")
     with crash_before_publishing(emissions.AIRCRAFT):
@@ -224,7 +226,7 @@ def test_an_interrupted_backfill_ends_like_the_loads_run_one_after_another(spark
     for spec in (POSITIONS, AIRCRAFT, DAILY_COUNTS, FUEL_RATES):
         assert_rows(lake.read(spec), tuples(plain.read(spec)))
     assert report.count() == 6 * 4
-    assert_rows(report.where("month = '2024-06-01' AND load = 'registry'"), [(date(2024, 6, 1), "registry", 1, 0, 1, 0)])
+    assert (date(2024, 6, 1), "registry", 1, 0, 1, 0) in tuples(report)
 
 
 @pytest.mark.usefixtures("many_tasks")

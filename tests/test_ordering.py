@@ -27,7 +27,8 @@ def test_numbering_nothing_gives_nothing(shuffled):
 def test_pages_join_up_to_the_sorted_table_with_nulls_last(spark):
     rows = [("A", 1), ("a", 1), ("a", 1), ("a", 2), ("a", None), ("é", 0), (None, 0)]
     table = frame(spark, "name string, n int", rows[::-1])
-    assert [tuple(row) for page in range(5) for row in ordering.paginate(table, ["name", "n"], 2, page).collect()] == rows
+    pages = [ordering.paginate(table, ["name", "n"], 2, page).collect() for page in range(5)]
+    assert [row for page in pages for row in page] == rows
 
 
 @pytest.mark.parametrize("size, page", [(0, 3), (10, 4_000), (10, N_ROWS // 10), (2**31 - 1, 2**31 - 1)])

@@ -63,7 +63,8 @@ def ground_reports(table):
 
 
 def flights(table):
-    timed = sorted((row for row in ground_reports(table) if row["ts"] is not None), key=itemgetter("hex", "ts", "obs_id"))
+    timed = [row for row in ground_reports(table) if row["ts"] is not None]
+    timed.sort(key=itemgetter("hex", "ts", "obs_id"))
     steps = [(a, b) for a, b in pairwise(timed) if a["hex"] == b["hex"] and 300 <= b["ts"] - a["ts"] <= 86_400]
     cells = [tuple((math.floor(4 * row["lat"]), math.floor(4 * row["lon"])) for row in step) for step in steps]
     return [(origin, destination) for origin, destination in cells if origin != destination]
@@ -82,8 +83,9 @@ def test_prepare_day_csv(run, table):
 
 def test_refresh_serving_tables(run, table):
     groups = grouped((r["hex"], {**r, "now": now}) for _, now, r in stamped_records(table) if r["hex"])
+    columns = f"icao string, registration string, type string, n_positions bigint, {STATISTICS}"
     assert_rows(
-        run("refresh_serving_tables", f"icao string, registration string, type string, n_positions bigint, {STATISTICS}"),
+        run("refresh_serving_tables", columns),
         [
             (icao, text(rs[0], "r"), text(rs[0], "t"), len({r["now"] for r in rs}), *by_hand.statistics(rs))
             for icao, rs in groups.items()
@@ -92,7 +94,8 @@ def test_refresh_serving_tables(run, table):
 
 
 def test_raw_to_co2(run, table):
-    timed = sorted((item for item in stamped_records(table) if item[1]), key=lambda item: (item[1], item[0]["file_path"]))
+    timed = [(file["file_path"], now, record) for file, now, record in stamped_records(table) if now]
+    timed.sort(key=itemgetter(1, 0))
     types = {record["hex"]: text(record, "t") for _, _, record in reversed(timed)}
     rates = by_hand.fuel_rates(table("fuel_documents"))
     expected = []
@@ -258,13 +261,13 @@ def test_registry_line_audit(run, table):
 
 def test_stream_registry_updates(run, table):
     expected = {
-        icao.lower(): (icao.lower(), row["dump_day"], row["line_id"], *(entry.get(key) or None for key in REGISTRY_KEYS))
+        icao.lower(): (row["dump_day"], row["line_id"], *(entry.get(key) or None for key in REGISTRY_KEYS))
         for row, fault, icao, entry in registry_lines(table)
         if not fault
     }
     columns = """icao string, dump_day date, line_id bigint, registration string, type string,
         manufacturer string, model string, ownop string, owner string"""
-    assert_rows(run("stream_registry_updates", columns), expected.values())
+    assert_rows(run("stream_registry_updates", columns), [(icao, *values) for icao, values in expected.items()])
 
 
 def test_load_fuel_rates(run, table):
@@ -292,10 +295,12 @@ def test_discover_airfields(run, table):
         return row, (column + 18_000) % 36_000 - 18_000
 
     def touching(cell):
-        return {wrapped(cell[0] + north, cell[1] + east) for north, east in product((-1, 0, 1), repeat=2)} & cells.keys()
+        steps = product((-1, 0, 1), repeat=2)
+        return {wrapped(cell[0] + north, cell[1] + east) for north, east in steps} & cells.keys()
 
     cells = grouped(
-        (wrapped(math.floor(row["lat"] * 100), math.floor(row["lon"] * 100)), row["hex"]) for row in ground_reports(table)
+        (wrapped(math.floor(row["lat"] * 100), math.floor(row["lon"] * 100)), row["hex"])
+        for row in ground_reports(table)
     )
     patches = {patch: [icao for cell in patch for icao in cells[cell]] for patch in by_hand.components(cells, touching)}
     assert_rows(

@@ -27,7 +27,8 @@ def tracks():
 
 @pytest.fixture
 def points(spark, tracks):
-    return frame(spark, "key string, ts double, up boolean", [(key, *p) for key, track in tracks.items() for p in track])
+    rows = [(key, *point) for key, track in tracks.items() for point in track]
+    return frame(spark, "key string, ts double, up boolean", rows)
 
 
 def neighbours(track):

@@ -68,8 +68,8 @@ def test_interrupted_stream_matches_its_sql(run_with_stops, awkward, lake, name,
         ("observations", ingest.deduplicate_positions, "id", ingest.KEYLESS_REPORTS),
     ],
 )
-def test_interrupted_load_matches_a_single_batch(spark, run_with_stops, awkward, lake, table, build, compared, quarantine):
-    at_once = Lake.scratch(spark)
+def test_interrupted_load_matches_a_single_batch(run_with_stops, awkward, lake, table, build, compared, quarantine):
+    at_once = Lake.scratch(lake.spark)
     expected = build(awkward.stream(table), at_once).catch_up()
     result = run_with_stops(table, lambda stream: build(stream, lake))
     assert_rows(result.select(compared), tuples(expected.select(compared)))

@@ -87,6 +87,23 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(lake, table, rows):
     assert table.folders([FEBRUARY, None]) == untouched
 
 
+def test_keeping_the_latest_rewrites_only_parts_with_a_rival(lake, table, rows):
+    table.append(rows((JANUARY, "x", 5), (FEBRUARY, "y", 5)))
+    before = set(table.parts())
+    sinks.keep_latest_in(table, rows((JANUARY, "x", 4), (None, "c", 9), (FEBRUARY, "new", 0)), ["key"], ["value"])
+    assert_rows(lake.read(DAILY).drop("day"), [("a", 1), ("b", 2), ("c", 9), ("x", 5), ("y", 5), ("new", 0)])
+    assert len(before - set(table.parts())) == 2
+
+
+def test_compaction_changes_neither_rows_nor_what_is_new(lake, table, rows):
+    table.append(rows((JANUARY, "x", 5)))
+    lake.open(PLAIN).overwrite(table.read(), follows=table)
+    table.compact([JANUARY])
+    assert len(table.parts([JANUARY])) == 1
+    assert_rows(lake.read(DAILY), [*STORED, (JANUARY, "x", 5)])
+    assert not lake.open(PLAIN).days_behind(table)
+
+
 def test_finished_days_and_empty_input_are_not_written(lake, table, rows):
     sinks.write_if_absent(table, rows((JANUARY, "again", 0), (None, "again", 0), (MARCH, "new", 4)))
     sinks.write_if_nonempty(table, rows())

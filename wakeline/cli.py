@@ -9,17 +9,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans import backfill, download, emissions, fuel, gold, positions, prepare, registry
+from wakeline.plans import backfill, database, download, emissions, fuel, gold, positions, prepare, registry
 from wakeline.queries.catalog import QUERIES
 from wakeline.reports import inventory, lookups
 from wakeline.session import build_session
 from wakeline.sources.archive import Archive, WebArchive
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.folders import stream_dated_files
+from wakeline.sources.fuel import fetch_fuel_documents, read_fuel_documents
 from wakeline.sources.lake import AIRCRAFT, FUEL_RATES, POSITIONS, STATISTICS, Lake
+from wakeline.sources.registry import fetch_registry_lines, read_registry_lines
 from wakeline.streaming import aircraft, ingest, traffic
 from wakeline.streaming.runner import StreamJob
 
+Reader = Callable[[SparkSession, dict[date, str]], DataFrame]
+
 
 class Run(argparse.Namespace):
     """The parsed options, and what they stand for."""
@@ -50,8 +54,19 @@ class Run(argparse.Namespace):
         """A folder of files, else a dataset's table, else what `download` has put into the lake."""
         return self.folder or (self.data.documents(table) if self.data_dir else self.lake.read(download.RAW))
 
-    def dated_inputs(self, table: str) -> DataFrame | dict[date, str]:
-        return dict(self.files) if self.files else self.data.documents(table)
+    @property
+    def registry_lines(self) -> DataFrame:
+        return self._dated_input("registry_lines", self.dumps, read_registry_lines, fetch_registry_lines)
+
+    @property
+    def fuel_documents(self) -> DataFrame:
+        return self._dated_input("fuel_documents", self.rates, read_fuel_documents, fetch_fuel_documents)
+
+    def _dated_input(self, table: str, given: list[tuple[date, str]] | None, read: Reader, fetch: Reader) -> DataFrame:
+        if not given:
+            return self.data.documents(table)
+        on_web = any(location.startswith(("http://", "https://")) for _, location in given)
+        return (fetch if on_web else read)(self.spark, dict(given))
 
 
 def _day(text: str) -> date:
@@ -90,12 +105,14 @@ _OPTIONS = {
     "day": {"type": _day, "help": "YYYY-MM-DD"},
     "first": {"type": _day, "help": "YYYY-MM"},
     "last": {"type": _day, "help": "YYYY-MM"},
+    "jdbc_url": {"help": "such as jdbc:postgresql://host/name"},
     "root": {"help": "the folder to list"},
     "table": {"help": "a table's path in the lake, such as serving/aircraft"},
     "--lake": {"dest": "lake_root", "required": True, "help": "the root folder of the lake"},
     "--data": {"dest": "data_dir", "help": "a folder of input tables"},
     "--folder": {"help": "a folder of snapshot files, in place of --data"},
-    "--files": {"type": _dated_file, "nargs": "+", "metavar": "DAY=PATH", "help": "files, in place of --data"},
+    "--dumps": {"type": _dated_file, "nargs": "+", "metavar": "DAY=PATH", "help": "registry files or URLs"},
+    "--rates": {"type": _dated_file, "nargs": "+", "metavar": "DAY=PATH", "help": "fuel-rate files or URLs"},
     "--url": {"help": "the archive's base URL, in place of --data"},
     "--feeds": {"nargs": "+", "help": "the feeds to fetch from --url"},
     "--timeout": {"type": float, "default": 30, "help": "seconds to wait for a response"},
@@ -177,31 +194,37 @@ def _daily_gold(run: Run) -> None:
     gold.build_daily_gold(run.archive, run.lake, run.months, run.file_limit)
 
 
-@_command("load-registry", "--lake", "--data", "--files", "--days")
+@_command("load-registry", "--lake", "--data", "--dumps", "--days")
 def _load_registry(run: Run) -> None:
     """Load registry dumps."""
-    registry.load_registry(run.dated_inputs("registry_lines"), run.lake, run.days)
+    registry.load_registry(run.registry_lines, run.lake, run.days)
 
 
-@_command("load-fuel-rates", "--lake", "--data", "--files", "--days")
+@_command("load-fuel-rates", "--lake", "--data", "--rates", "--days")
 def _load_fuel_rates(run: Run) -> None:
     """Load fuel-rate documents."""
-    fuel.load_fuel_rates(run.dated_inputs("fuel_documents"), run.lake, run.days)
+    fuel.load_fuel_rates(run.fuel_documents, run.lake, run.days)
 
 
-@_command("raw-to-co2", *_SNAPSHOTS, "--files", "--output")
+@_command("raw-to-co2", *_SNAPSHOTS, "--rates", "--output")
 def _raw_to_co2(run: Run) -> DataFrame:
     """Go from raw snapshots and fuel documents to stored daily CO2."""
-    return emissions.raw_to_co2(run.snapshots("raw_snapshots"), run.dated_inputs("fuel_documents"), run.lake)
+    return emissions.raw_to_co2(run.snapshots("raw_snapshots"), run.fuel_documents, run.lake)
 
 
-@_command("backfill", "first", "last", *_ARCHIVE, "--revisit", "--output")
+@_command("backfill", "first", "last", *_ARCHIVE, "--dumps", "--rates", "--revisit", "--output")
 def _backfill(run: Run) -> DataFrame:
-    """Run all four loads over a range of months. Registry dumps and fuel documents come from --data."""
-    sources = backfill.BackfillSources(run.archive, *run.data.tables("registry_lines", "fuel_documents"))
+    """Run all four loads over a range of months."""
+    sources = backfill.BackfillSources(run.archive, run.registry_lines, run.fuel_documents)
     return backfill.monthly_backfill(sources, run.lake, run.first, run.last, run.file_limit, revisit=run.revisit)
 
 
+@_command("publish", "jdbc_url", "--lake")
+def _publish(run: Run) -> None:
+    """Copy the serving tables into a relational database."""
+    database.publish_serving_tables(run.lake, run.jdbc_url)
+
+
 @_command("stream", "job", *_SNAPSHOTS, "--every", "--files-per-batch")
 def _stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """Driver-side access to the store that holds `location`. Meant for metadata, never for rows."""
+    """Access to the store that holds `location`. Meant for metadata, never for rows."""
 
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext

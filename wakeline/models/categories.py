@@ -8,7 +8,14 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.models.profiles import MOTION_FEATURES, aircraft_profiles, fit_and_save, role, with_feature_vector
+from wakeline.models.profiles import (
+    MOTION_FEATURES,
+    aircraft_profiles,
+    fit_and_save,
+    held_out_report,
+    role,
+    with_feature_vector,
+)
 from wakeline.scratch import materialize
 from wakeline.sources.lake import Lake
 from wakeline.sources.table import TableSpec
@@ -44,11 +51,8 @@ def classify_emitter_category(observations: DataFrame, lake: Lake) -> DataFrame:
     scored = predict_categories(model, labelled).select(*columns)
 
     guesses = {"test_accuracy": F.col("predicted_category"), "baseline_accuracy": F.lit(classes[0])}
-    accuracies = [F.avg((guess == F.col("known_category")).cast("int")).alias(name) for name, guess in guesses.items()]
-    held_out = scored.where(F.col("role") == "test")
-    lake.open(EVALUATION).overwrite(
-        held_out.agg(F.lit(path).alias("model_path"), F.count("*").alias("n_test"), *accuracies)
-    )
+    hits = {name: (guess == F.col("known_category")).cast("int") for name, guess in guesses.items()}
+    lake.open(EVALUATION).overwrite(held_out_report(scored, path, hits))
     return scored
 
 

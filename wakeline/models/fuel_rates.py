@@ -6,7 +6,14 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.models.profiles import MOTION_FEATURES, aircraft_profiles, fit_and_save, role, with_feature_vector
+from wakeline.models.profiles import (
+    MOTION_FEATURES,
+    aircraft_profiles,
+    fit_and_save,
+    held_out_report,
+    role,
+    with_feature_vector,
+)
 from wakeline.reports.emissions import attach_rate
 from wakeline.scratch import materialize
 from wakeline.sources.lake import Lake
@@ -35,7 +42,8 @@ def impute_fuel_rates(observations: DataFrame, aircraft: DataFrame, fuel_rates:
     if training.isEmpty():
         return labelled.withColumn("predicted_galph", F.lit(None).cast("double")).select(*columns)
     forest = RandomForestRegressor(numTrees=20, maxDepth=7, featureSubsetStrategy="0.6", seed=1)
-    model, path = fit_and_save(forest, _featured(training).withColumn("label", F.log("known_galph")), lake, "fuel_rates")
+    examples = _featured(training).withColumn("label", F.log("known_galph"))
+    model, path = fit_and_save(forest, examples, lake, "fuel_rates")
     scored = predict_fuel_rates(model, labelled).select(*columns)
 
     guesses = {
@@ -43,10 +51,7 @@ def impute_fuel_rates(observations: DataFrame, aircraft: DataFrame, fuel_rates:
         "baseline_error": training.agg(F.percentile_approx("known_galph", 0.5)).scalar(),
     }
     errors = {name: F.abs(F.log(guess / F.col("known_galph"))) for name, guess in guesses.items()}
-    held_out = scored.where(F.col("role") == "test").withColumns(errors)
-    lake.open(EVALUATION).overwrite(
-        held_out.agg(F.lit(path).alias("model_path"), F.count("*").alias("n_test"), *(F.avg(n).alias(n) for n in errors))
-    )
+    lake.open(EVALUATION).overwrite(held_out_report(scored, path, errors))
     return scored
 
 

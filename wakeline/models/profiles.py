@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
@@ -21,10 +21,13 @@ MIN_REPORTS = 5
 # Aircraft whose address ends in one of these digits, about a quarter, are never trained on.
 HELD_OUT_DIGITS = ["0", "1", "2", "3"]
 
-# Each measure is described by these percentiles, which a rare spike does not move.
-_PERCENTILES = {"low": 0.1, "typical": 0.5, "high": 0.9}
+# Each measure is described by aggregates of fixed size, so that a busy address costs no more memory.
+_SUMMARIES = {"mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max}
 _MEASURES = ["altitude", "speed", "climb", "descent", "low_level_speed", "sea_level_speed"]
-MOTION_FEATURES = [f"{measure}_{level}" for measure in _MEASURES for level in _PERCENTILES]
+MOTION_FEATURES = [f"{measure}_{summary}" for measure in _MEASURES for summary in _SUMMARIES]
+
+# Values beyond these feet, knots and feet a minute are spikes.
+_PLAUSIBLE = {"altitude": 60_000, "speed": 800, "baro_rate": 20_000}
 
 # Stands for a measure that an aircraft never showed. Trees can split it off from all real values.
 _ABSENT = -1e6
@@ -47,19 +50,23 @@ def aircraft_profiles(observations: DataFrame) -> DataFrame:
         "baro_rate",
         null_if_blank("category").alias("category"),
     )
-    altitude, speed, rate = F.col("altitude"), F.col("speed"), F.col("baro_rate")
-    derived = {
+    altitude, speed, rate = (F.when(F.abs(name) <= limit, F.col(name)) for name, limit in _PLAUSIBLE.items())
+    measures = {
+        "altitude": altitude,
+        "speed": speed,
         "climb": F.when(rate > 0, rate),
         "descent": F.when(rate < 0, -rate),
         "low_level_speed": F.when(altitude < _LOW_LEVEL_FEET, speed),
         # A rule of thumb: thinner air adds 2% to the true speed for every 1,000 feet.
         "sea_level_speed": speed / (1 + F.greatest(altitude, F.lit(0)) * 2e-5),
     }
-    motion = (
-        reports.withColumns(derived)
-        .groupBy("icao")
-        .agg(*(F.percentile_approx(name, list(_PERCENTILES.values()), 500).alias(name) for name in _MEASURES))
-    )
+    # Rounding keeps the order in which rows were summed from moving a feature across a tree's threshold.
+    features = [
+        F.round(summarise(measure), 4).alias(f"{measure}_{summary}")
+        for measure in _MEASURES
+        for summary, summarise in _SUMMARIES.items()
+    ]
+    motion = reports.withColumns(measures).groupBy("icao").agg(*features)
     categories = (
         reports.groupBy("icao", "category")
         .count()
@@ -67,12 +74,7 @@ def aircraft_profiles(observations: DataFrame) -> DataFrame:
         .agg(most_frequent("category", "count").alias("category"), F.sum("count").alias("n_reports"))
         .where(F.col("n_reports") >= MIN_REPORTS)
     )
-    features = [
-        F.col(measure)[index].alias(f"{measure}_{level}")
-        for measure in _MEASURES
-        for index, level in enumerate(_PERCENTILES)
-    ]
-    return motion.join(categories, "icao").select("icao", "category", *features).fillna(_ABSENT, MOTION_FEATURES)
+    return motion.join(categories.drop("n_reports"), "icao").fillna(_ABSENT, MOTION_FEATURES)
 
 
 def role(label: str, without_label: str) -> Column:
@@ -91,3 +93,10 @@ def fit_and_save(estimator: Estimator, training: DataFrame, lake: Lake, name: st
     fitted = estimator.fit(training)
     fitted.save(path)
     return type(fitted).load(path), path
+
+
+def held_out_report(scored: DataFrame, model_path: str, metrics: Mapping[str, Column]) -> DataFrame:
+    """One row with the mean of each metric over the 'test' aircraft."""
+    held_out = scored.where(F.col("role") == "test").withColumns(dict(metrics))
+    means = [F.avg(name).alias(name) for name in metrics]
+    return held_out.agg(F.lit(model_path).alias("model_path"), F.count("*").alias("n_test"), *means)

@@ -16,7 +16,7 @@ from wakeline.functions.days import day_literal
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few driver-side rows as a relation of known size that needs no Python worker to be read."""
+    """A few Python rows as a relation of known size that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:

@@ -60,11 +60,6 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Seq
     return target.join(changes, list(keys), "full").withColumns(updated).select(*target.columns)
 
 
-def keep_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge two tables that both carry `order`, so that the order of arrival does not matter."""
-    return last_per_key(target.unionByName(source), keys, order)
-
-
 def unseen_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One source row for each key that the target lacks."""
     return source.dropDuplicates(list(keys)).join(target, list(keys), "left_anti").select(*source.columns)

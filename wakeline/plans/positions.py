@@ -14,11 +14,10 @@ from wakeline.functions.file_names import bronze_key
 from wakeline.functions.telemetry import position_id_day
 from wakeline.operators.ordering import number_in_blocks
 from wakeline.plans.download import write_bronze
-from wakeline.reports.positions import identified_positions, latest_reports, measures, select_positions, sort_positions
+from wakeline.reports.positions import identified_positions, latest_reports, select_positions, sort_positions
 from wakeline.scratch import cached
 from wakeline.sources.archive import Archive
 from wakeline.sources.index_pages import PAGE_ORDER, first_n_files, listed_files, pending_files
-from wakeline.sources.jdbc import DatabaseTable
 from wakeline.sources.lake import POSITIONS, Lake
 from wakeline.sources.sinks import insert_missing_into, upsert_into
 from wakeline.sources.snapshots import TimePolicy, read_snapshots, silver_records, snapshot_files, split_malformed
@@ -93,12 +92,6 @@ def read_position_export(lake: Lake) -> DataFrame:
     return number_in_blocks(lake.read(EXPORT), block)[0]
 
 
-def publish_positions(observations: DataFrame, table: DatabaseTable, recreate: bool = False) -> None:
-    """Upsert positions into a database table of `schemas.POSITIONS`. The last report of an instant wins."""
-    table.ensure(recreate)
-    table.upsert(identified_positions(observations, *measures(), "obs_id"), order=["obs_id"])
-
-
 def _convert_new_files(lake: Lake, bronze: Table, silver: Table, strict: bool) -> None:
     files = snapshot_files(lake.spark, bronze.read(since=silver.progress(bronze)))
     with cached(read_snapshots(files)) as snapshots:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from wakeline import schemas
 from wakeline.operators.frames import distinct_days, on_days
+from wakeline.operators.keyed import last_per_key
 from wakeline.reports import registry
 from wakeline.reports.fleet import IDENTITY
 from wakeline.scratch import cached
@@ -18,7 +19,8 @@ from wakeline.sources.sinks import upsert_new_days, write_if_absent
 from wakeline.sources.table import TableSpec
 
 BRONZE = TableSpec("bronze/registry", by="dump_day")
-SILVER = TableSpec("silver/registry", by="dump_day", schema=schemas.REGISTRY_HISTORY)
+SILVER = TableSpec("silver/registry", by="dump_day")
+HISTORY = TableSpec("gold/registry_history", by="dump_day", schema=schemas.REGISTRY_HISTORY)
 SKIPPED_LINES = TableSpec("quarantine/registry", by="dump_day")
 AUDITED_LINES = TableSpec("quarantine/registry_audit", by="dump_day")
 VERSIONS = TableSpec("gold/registry_versions")
@@ -29,17 +31,19 @@ def load_registry(source: DataFrame | Mapping[date, str], lake: Lake, days: Sequ
 
     `source` is a table of `schemas.REGISTRY_LINES`, or maps each day to its (gzip) JSON Lines file. A
     dump that bronze holds already is left alone. Silver has the address and six attributes of every
-    usable line, and its `entry_id` to tell which of two lines came last.
+    usable line. `HISTORY` has each dump's last line per address, and is what the registry reports read.
     """
     lines = source if isinstance(source, DataFrame) else read_registry_lines(lake.spark, source)
-    bronze, silver = lake.open(BRONZE), lake.open(SILVER)
+    bronze, history = lake.open(BRONZE), lake.open(HISTORY)
     write_if_absent(bronze, on_days(lines, "dump_day", days))
-    if new_days := silver.days_behind(bronze):
+    if new_days := history.days_behind(bronze):
         with cached(parse_registry_lines(bronze.read(new_days))) as parsed:
             lake.open(SKIPPED_LINES).replace_days(skipped_lines(parsed), new_days)
-            silver.replace_days(normalize_registry(parsed), new_days, follows=bronze)
+            entries = normalize_registry(parsed)
+            lake.open(SILVER).replace_days(entries.drop("entry_id"), new_days)
+            history.replace_days(last_per_key(entries, ["icao", "dump_day"], ["entry_id"]), new_days, follows=bronze)
     (aircraft,) = lake.ensure_tables([AIRCRAFT])
-    upsert_new_days(aircraft, silver, IDENTITY, ["icao"], "entry_id")
+    upsert_new_days(aircraft, history, IDENTITY, ["icao"])
 
 
 def audit_registry_lines(lines: DataFrame, lake: Lake) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline import schemas
 from wakeline.parallel import run_together
-from wakeline.plans import aircraft, backfill, download, emissions, fuel, gold, positions, prepare, registry
+from wakeline.plans import aircraft, backfill, database, download, emissions, fuel, gold, positions, prepare, registry
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.jdbc import DatabaseTable, embedded_database_url
 from wakeline.sources.lake import AIRCRAFT, FUEL_RATES, POSITIONS, Lake
@@ -132,7 +132,7 @@ def database_upsert_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = DatabaseTable(spark, embedded_database_url(spark), "positions", schemas.POSITIONS, ["id"])
     table.ensure()
     table.overwrite(data.table("stored_positions"))
-    positions.publish_positions(data.table("observations"), table)
+    database.publish_positions(data.table("observations"), table)
     return table.read(split_by="ts")
 
 

@@ -52,13 +52,15 @@ def source_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze and silver keys under which a file lake keeps each archive file."""
-    files = Dataset(spark, data_dir).table("source_files").select("url", file_names.bronze_key("url").alias("bronze_key"))
-    return files.withColumn("silver_key", file_names.silver_key("bronze_key"))
+    files = Dataset(spark, data_dir).table("source_files")
+    keys = files.select("url", file_names.bronze_key("url").alias("bronze_key"))
+    return keys.withColumn("silver_key", file_names.silver_key("bronze_key"))
 
 
 def filter_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files that are named like snapshots."""
-    return snapshots.filter_snapshot_files(Dataset(spark, data_dir).table("raw_snapshots")).select(*snapshots.FILE_COLUMNS)
+    files = Dataset(spark, data_dir).table("raw_snapshots")
+    return snapshots.filter_snapshot_files(files).select(*snapshots.FILE_COLUMNS)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

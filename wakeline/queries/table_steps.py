@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wakeline import schemas
 from wakeline.functions import emissions as formulas
-from wakeline.functions.days import utc_day
 from wakeline.operators import frames, keyed, ordering
 from wakeline.plans import download, gold
 from wakeline.reports import emissions, fleet, lookups, positions
@@ -32,7 +31,8 @@ def select_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of the position that each observation reports."""
-    return positions.identified_positions(Dataset(spark, data_dir).table("observations"), "obs_id").select("obs_id", "id")
+    observations = Dataset(spark, data_dir).table("observations")
+    return positions.identified_positions(observations, "obs_id").select("obs_id", "id")
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def hours_flown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co2_tons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily CO2 that the served positions add up to."""
-    return emissions.daily_co2(_served_days(spark, data_dir), *Dataset(spark, data_dir).tables("aircraft", "fuel_rates"))
+    aircraft, fuel_rates = Dataset(spark, data_dir).tables("aircraft", "fuel_rates")
+    return emissions.daily_co2(_served_days(spark, data_dir), aircraft, fuel_rates)
 
 
 def attach_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ Jobs talk to it through `Archive`, and so run alike against a web server and a s
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 from http.client import HTTPException
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from wakeline.functions.file_names import SLOTS_PER_DAY, index_url, slot_name
 from wakeline.operators.frames import local_frame, on_days, union_batches
 from wakeline.scratch import materialize
+from wakeline.sources.documents import decode_text
 
 REQUEST_COLUMNS = ["url", "feed", "batch_day", "file_name"]
 
@@ -138,8 +139,18 @@ def fetch_files(
     return materialize(responses, "responses")
 
 
+def fetch_texts(spark: SparkSession, urls: Mapping[date, str], timeout: float = 60) -> DataFrame:
+    """Each `day` with the `text` of its gzip or plain file. Any failure fails the job."""
+    requests = local_frame(spark, urls.items(), "day date, url string")
+    responses = fetch_files(requests, timeout, schemes=(*_WEB_SCHEMES, "file"))
+    raise_on_failure(responses)
+    undecodable = F.raise_error(F.concat(F.lit("Broken gzip or UTF-8 in "), "url"))
+    return responses.select("day", F.coalesce(decode_text(F.col("content")), undecodable).alias("text"))
+
+
 def download(url: str, timeout: float, schemes: Sequence[str]) -> tuple[int | None, bytes | None, str | None]:
-    """One URL's status, content and error."""
+    """One URL's status, content and error. As on a web server, a local folder stands for its index.html."""
+    url += "index.html" if url.startswith("file:") and url.endswith("/") else ""
     try:
         if urlsplit(url).scheme not in schemes:
             return None, None, "scheme not allowed"

@@ -12,7 +12,7 @@ from wakeline.functions.days import day_literal
 from wakeline.functions.json_values import members_type, typed
 from wakeline.functions.numbers import to_number
 from wakeline.operators.frames import evaluate_once, union_batches
-from wakeline.operators.keyed import last_per_key
+from wakeline.sources.archive import fetch_texts
 from wakeline.sources.documents import document_sql, with_document
 
 # The keys of an entry. `galph` is the fuel burn in gallons an hour.
@@ -20,7 +20,7 @@ _ENTRY_FIELDS = {"name": "string", "galph": "number or string", "category": "str
 
 
 def read_fuel_documents(spark: SparkSession, files: Mapping[date, str]) -> DataFrame:
-    """Each day's downloaded file as `schemas.FUEL_DOCUMENTS`."""
+    """Each day's file as `schemas.FUEL_DOCUMENTS`."""
     documents = [
         spark.read.text(path, wholetext=True).select(day_literal(day), "value").toDF("doc_day", "body")
         for day, path in files.items()
@@ -28,6 +28,11 @@ def read_fuel_documents(spark: SparkSession, files: Mapping[date, str]) -> DataF
     return union_batches(*documents)
 
 
+def fetch_fuel_documents(spark: SparkSession, urls: Mapping[date, str]) -> DataFrame:
+    """Like `read_fuel_documents`, for documents that have to be downloaded."""
+    return fetch_texts(spark, urls).toDF("doc_day", "body")
+
+
 def unpivot_fuel_rates(documents: DataFrame) -> DataFrame:
     """One row per document and aircraft type, with the `fault` that makes it unusable, if any.
 
@@ -57,8 +62,3 @@ def drop_unrated(entries: DataFrame) -> DataFrame:
 
 def skipped_entries(entries: DataFrame) -> DataFrame:
     return entries.where(F.isnotnull("fault")).select("doc_day", "aircraft_type", F.col("fault").alias("reason"))
-
-
-def latest_rates(entries: DataFrame) -> DataFrame:
-    """Each type's newest numeric rate, as `schemas.FUEL_RATES`."""
-    return last_per_key(drop_unrated(entries), ["aircraft_type"], ["doc_day"]).drop("doc_day")

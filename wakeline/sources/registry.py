@@ -15,19 +15,23 @@ from wakeline.functions.text import blank_if_null, null_if_blank, strip
 from wakeline.operators.frames import evaluate_once, spread, union_batches
 from wakeline.operators.ordering import number_in_blocks
 from wakeline.schemas import REGISTRY_ATTRIBUTES
+from wakeline.sources.archive import fetch_texts
 from wakeline.sources.documents import document_sql, with_document
 
 
 def read_registry_lines(spark: SparkSession, dumps: Mapping[date, str]) -> DataFrame:
     """Each day's dump (a gzip or plain file, or a folder of them) as `schemas.REGISTRY_LINES`."""
-    block = ["dump_day", "file_path", "file_block_start"]
     files = [
-        spark.read.text(path).select(day_literal(day).alias("dump_day"), "value", "_metadata.*")
+        spark.read.text(path).select(day_literal(day).alias("dump_day"), F.col("value").alias("line"), "_metadata.*")
         for day, path in dumps.items()
     ]
-    lines, _ = number_in_blocks(union_batches(*files).select(*block, "value"), [F.col(name) for name in block])
-    # One task has to read a whole gzip file, but all of them can share in parsing it.
-    return spread(lines.select(F.col("row_no").alias("line_id"), "dump_day", F.col("value").alias("line")), "line_id")
+    return _numbered(union_batches(*files), ["dump_day", "file_path", "file_block_start"])
+
+
+def fetch_registry_lines(spark: SparkSession, urls: Mapping[date, str]) -> DataFrame:
+    """Like `read_registry_lines`, for dumps that have to be downloaded."""
+    line = F.explode(F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n"))
+    return _numbered(fetch_texts(spark, urls).select("day", line).toDF("dump_day", "line"), ["dump_day"])
 
 
 def parse_registry_lines(lines: DataFrame) -> DataFrame:
@@ -66,3 +70,9 @@ def comparable_entries(entries: DataFrame) -> DataFrame:
     """Entries as they are compared across dumps: the address in lower case, and '' read as null."""
     attributes = {name: null_if_blank(name) for name in entries.columns if name in REGISTRY_ATTRIBUTES}
     return entries.withColumns({"icao": F.lower("icao"), **attributes})
+
+
+def _numbered(lines: DataFrame, block: list[str]) -> DataFrame:
+    numbered, _ = number_in_blocks(lines.select(*block, "line"), [F.col(name) for name in block])
+    # One task has to read a whole gzip file, but all of them can share in parsing it.
+    return spread(numbered.select(F.col("row_no").alias("line_id"), "dump_day", "line"), "line_id")

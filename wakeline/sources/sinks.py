@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,45 +18,45 @@ from wakeline.sources.table import Table
 def upsert_into(
     table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str] = (), follows: Table | None = None
 ) -> None:
-    """Apply `keyed.upsert` to a stored table."""
-    merge_into(table, source, partial(keyed.upsert, keys=keys, order=order), follows)
+    """Apply `keyed.upsert` to a stored table.
+
+    Of a table kept by day, only the source's days are read and rewritten. Here and in the functions
+    below, its keys must therefore determine the day.
+    """
+    merged = keyed.upsert(_stored_beside(table, source), source, keys, order)
+    if table.by:
+        table.replace_days(merged, follows=follows)
+    else:
+        table.overwrite(merged, follows)
 
 
-def upsert_new_days(table: Table, source: Table, columns: Sequence[str], keys: Sequence[str], *order: str) -> None:
+def upsert_new_days(table: Table, source: Table, columns: Sequence[str], keys: Sequence[str]) -> None:
     """Upsert `columns` of the days that `source` has written since `table` last followed it.
 
-    A later day wins, and within a day the greatest `order`. Days that were applied already take part
-    again if they are later than a new one, so the order in which days are loaded does not matter.
+    The latest day wins. Days that were applied already take part again if they are later than a new
+    one, so the order in which days are loaded does not matter.
     """
     if behind := table.days_behind(source):
         rows = source.read(day for day in source.days() if day >= min(behind))
-        upsert_into(table, rows.select(*columns, source.by, *order), keys, [source.by, *order], follows=source)
+        upsert_into(table, rows.select(*columns, source.by), keys, [source.by], follows=source)
 
 
 def keep_latest_in(table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Apply `keyed.keep_latest` to a stored table."""
-    merge_into(table, source, partial(keyed.keep_latest, keys=keys, order=order))
-
+    """Keep each key's row with the greatest `order`, a column of the table, so arrival does not matter.
 
-def merge_into(
-    table: Table, source: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], follows: Table | None = None
-) -> None:
-    """Replace the stored rows by `merge(stored, source)`.
-
-    Of a table kept by day, only the source's days are read and rewritten. Its keys must therefore
-    determine the day.
+    Of a table kept by day, only the parts that hold one of the source's keys are rewritten.
     """
-    merged = merge(_stored_beside(table, source), source)
-    if table.by:
-        table.replace_days(merged, follows=follows)
-    else:
-        table.overwrite(merged, follows)
+    parts = table.parts_holding(source, keys) if table.by else table.parts()
+    rivals = table.read_parts(parts).unionByName(source) if parts else source
+    table.replace_parts(keyed.last_per_key(rivals, keys, order), parts)
 
 
 def insert_missing_into(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each new key, rewriting nothing. Columns that the source lacks are null."""
     stored = _stored_beside(table, source)
-    table.append(union_batches(stored.limit(0), keyed.unseen_rows(stored, source, keys)))
+    # An anti join would shuffle whole stored days. Sifting them first lets a small source be broadcast.
+    matching = stored.join(source.select(*keys).distinct(), list(keys), "left_semi") if table.by else stored
+    table.append(union_batches(stored.limit(0), keyed.unseen_rows(matching, source, keys)))
 
 
 def write_if_absent(table: Table, rows: DataFrame) -> None:

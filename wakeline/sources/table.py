@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline.filesystem import FileSystem
-from wakeline.operators.frames import local_frame
+from wakeline.operators.frames import distinct_days, local_frame
 from wakeline.sources import csv_files
 
 # Spark's name for the partition of a null value.
@@ -46,6 +46,8 @@ class TableSpec:
 
 
 class Part(NamedTuple):
+    """What one write has stored for one day."""
+
     folder: str
     day: str | None
     version: int
@@ -73,6 +75,7 @@ class Table:
         self.spark = spark
         self.name = spec.name
         self.path = f"{root.rstrip('/')}/{spec.name}"
+        self._data = f"{self.path}/data"
         self._files = FileSystem(spark, self.path)
         latest = self._files.last_name(f"{self.path}/_versions/*.json")
         state = json.loads(self._files.read_text(f"{self.path}/_versions/{latest}")) if latest else {}
@@ -93,27 +96,33 @@ class Table:
         names = {part.day for part in self._parts if part.day and part.version > since}
         return {None if name == _NULL_DAY else date.fromisoformat(name) for name in names}
 
-    def folders(self, days: Days | None = None, since: int = 0, until: int | None = None) -> list[str]:
-        """The folders that `read` would scan, for tools that read the files themselves."""
+    def parts(self, days: Days | None = None, since: int = 0, until: int | None = None) -> list[Part]:
+        """The current parts, optionally only of `days`, or written after version `since` up to `until`."""
         wanted = None if days is None else self._day_names(days)
         until = self.version if until is None else until
-        return [
-            f"{self.path}/data/{part.folder}"
-            for part in self._parts
-            if since < part.version <= until and (wanted is None or part.day in wanted)
-        ]
+        in_period = [part for part in self._parts if since < part.version <= until]
+        return [part for part in in_period if wanted is None or part.day in wanted]
+
+    def folders(self, days: Days | None = None) -> list[str]:
+        """The current folders, for tools that read the files themselves."""
+        return [f"{self._data}/{part.folder}" for part in self.parts(days)]
 
     def read(self, days: Days | None = None, since: int = 0, until: int | None = None) -> DataFrame:
-        """The current rows, optionally only of `days`, or written after version `since` up to `until`."""
-        if self.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        folders = self.folders(days, since, until)
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.format(self._format).option("basePath", f"{self.path}/data")
-        reader = reader.options(**csv_files.READ_OPTIONS) if self._format == "csv" else reader
-        with_write_id = StructType(list(self.schema)).add("write", "string")
-        return reader.schema(with_write_id).load(folders).select(*self.schema.names)
+        """The rows of `parts(days, since, until)`."""
+        return self.read_parts(self.parts(days, since, until))
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts).select(*self.schema.names)
+
+    def parts_holding(self, rows: DataFrame, keys: Sequence[str]) -> list[Part]:
+        """The parts of a table kept by day in which any of these rows' keys occurs."""
+        candidates = self.parts(distinct_days(rows, self.by)) if self._parts else []
+        if not candidates:
+            return []
+        matches = self._scan(candidates).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        labels = matches.select("write", self.by).distinct().collect()
+        found = {f"write={write}/{self.by}={day or _NULL_DAY}" for write, day in labels}
+        return [part for part in candidates if part.folder in found]
 
     def progress(self, source: Table) -> int:
         """The last version of `source` that this table has followed."""
@@ -142,15 +151,26 @@ class Table:
             raise ValueError(f"Rows of {sorted(written - replaced)} lie outside the days to replace.")
         self.publish(staged, [part for part in self._parts if part.day not in replaced], follows)
 
+    def replace_parts(self, rows: DataFrame, parts: Sequence[Part]) -> None:
+        self.publish(self.stage(self._in_stored_shape(rows)), [part for part in self._parts if part not in parts])
+
+    def compact(self, days: Days | None = None) -> None:
+        """Merge the small files that appends leave. Tables that follow this one must have caught up."""
+        if parts := self.parts(days):
+            staged = self.stage(self.read_parts(parts))
+            # Under their old version number, the rows do not count as new to a follower.
+            merged = [part._replace(version=max(old.version for old in parts)) for part in staged.parts]
+            self.publish(staged._replace(parts=merged), [part for part in self._parts if part not in parts])
+
     def stage(self, rows: DataFrame) -> Staged:
         """Write files without making them visible."""
         folder = f"write={uuid.uuid4().hex}"
         writer = rows.write.format(self._format).partitionBy([name for name in (self.by, self._then_by) if name])
         writer = writer.options(**csv_files.WRITE_OPTIONS) if self._format == "csv" else writer
-        writer.save(f"{self.path}/data/{folder}")
+        writer.save(f"{self._data}/{folder}")
         if not self.by:
             return Staged([Part(folder, None, self.version + 1)], rows.schema)
-        names = self._files.names(f"{self.path}/data/{folder}/{self.by}=*")
+        names = self._files.names(f"{self._data}/{folder}/{self.by}=*")
         parts = [Part(f"{folder}/{name}", name.partition("=")[2], self.version + 1) for name in names]
         return Staged(parts, rows.schema)
 
@@ -176,12 +196,21 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data of replaced versions and failed writes. Ask only while no job is writing the table."""
-        data = f"{self.path}/data"
-        folders = [f"{data}/{name}" for name in self._files.names(f"{data}/write=*")]
+        folders = [f"{self._data}/{name}" for name in self._files.names(f"{self._data}/write=*")]
         if self.by:
             folders = [f"{write}/{day}" for write in folders for day in self._files.names(f"{write}/*=*")]
         return sorted(set(folders) - set(self.folders()))
 
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if self.schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        with_write_id = StructType(list(self.schema)).add("write", "string")
+        if not parts:
+            return local_frame(self.spark, [], with_write_id)
+        reader = self.spark.read.format(self._format).schema(with_write_id).option("basePath", self._data)
+        reader = reader.options(**csv_files.READ_OPTIONS) if self._format == "csv" else reader
+        return reader.load([f"{self._data}/{part.folder}" for part in parts])
+
     def _day_names(self, days: Days) -> set[str]:
         if not self.by:
             raise ValueError(f"{self.name} is not kept by day.")

@@ -28,10 +28,11 @@ DAILY_CO2 = TableSpec(
 def track_aircraft_state(observations: DataFrame, lake: Lake) -> StreamJob:
     """Keep one row per aircraft with its newest valid position, running extremes and emergency flag."""
     fix = F.when(is_on_globe(), F.struct(F.col("ts").alias("position_ts"), "obs_id", "lat", "lon"))
+    period = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     states = (
         keyed_reports(observations, fix.alias("fix"), *observed_statistics())
         .groupBy("icao")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("fix").alias("fix"), *merged_statistics())
+        .agg(*period, F.max("fix").alias("fix"), *merged_statistics())
         .select("icao", "first_ts", "last_ts", "fix.position_ts", "fix.lat", "fix.lon", *STATISTICS)
     )
     return aggregate_job(lake, AIRCRAFT_STATE, states, ["icao"])

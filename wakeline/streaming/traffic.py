@@ -94,7 +94,7 @@ def match_traffic_near_emergency(observations: DataFrame, lake: Lake) -> StreamJ
         days, seen = with_adjacent_days(result.days_behind(ledger)), result.progress(ledger)
         new, earlier = ledger.read(since=seen), ledger.read(days, until=seen)
         pairs = traffic_near(new.where("is_alarm"), ledger.read(days))
-        if ledger.folders(days, until=seen):
+        if ledger.parts(days, until=seen):
             pairs = pairs.union(traffic_near(earlier.where("is_alarm"), new))
         result.append(pairs, follows=ledger)
 
