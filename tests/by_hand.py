@@ -8,7 +8,7 @@ import zlib
 from collections import defaultdict
 from datetime import date, timedelta
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urljoin, urlsplit
 
 import numpy as np
 
@@ -22,9 +22,13 @@ def parse(text):
         return INVALID
 
 
+def is_gzip(content):
+    return (content or b"").startswith(b"\x1f\x8b")
+
+
 def decode(content):
     try:
-        return (gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content).decode()
+        return (gzip.decompress(content) if is_gzip(content) else content).decode()
     except (AttributeError, OSError, EOFError, zlib.error, UnicodeDecodeError):
         return None
 
@@ -55,11 +59,36 @@ def records_of(document):
     return document if isinstance(document, list) else get(document, "aircraft", list)
 
 
+def record_count(document):
+    records = [] if isinstance(document, dict) and document.get("aircraft", 0) is None else records_of(document)
+    return None if records is None else len(records)
+
+
+def document_of(file):
+    return parse(file["body"] if "body" in file else decode(file["content"]))
+
+
+def verdict(file):
+    """A file's verdict, and its number of records if it is usable."""
+    document = document_of(file)
+    n_records = record_count(document)
+    faults = {
+        "not_snapshot": not file["file_name"].endswith(".json.gz"),
+        "http_error": file.get("status", 200) != 200,
+        "empty_file": not file.get("content") and not file.get("body"),
+        "bad_encoding": "content" in file and decode(file["content"]) is None,
+        "bad_json": document is INVALID,
+        "bad_shape": n_records is None,
+    }
+    fault = next((name for name, applies in faults.items() if applies), None)
+    return (fault, None) if fault else ("ok" if n_records else "no_records", n_records)
+
+
 def documents(files):
     """Each snapshot file that has an array of records, with its parsed document."""
     for file in files:
         if file["file_name"].endswith(".json.gz") and file.get("status", 200) == 200:
-            document = parse(file["body"] if "body" in file else decode(file["content"]))
+            document = document_of(file)
             if records_of(document) is not None:
                 yield file, document
 
@@ -69,6 +98,15 @@ def record_time(record, document):
     return (number(document, "now") or None) if own is None else own
 
 
+def sourced_times(document):
+    """Each record's time and where it is from, with the age `seen` as the last resort of a whole file."""
+    untimed = all(record_time(record, document) is None for record in records_of(document))
+    for record in records_of(document):
+        clocks = [(number(record, "timestamp"), "record"), (number(document, "now") or None, "now")]
+        clocks += [(number(record, "seen") if untimed else None, "seen")]
+        yield next((clock for clock in clocks if clock[0] is not None), (None, None))
+
+
 def statistics(records):
     highest = [max({numeric(record, key) for record in records} - {None}, default=None) for key in ("alt_baro", "gs")]
     return *highest, any(text(record, "emergency") not in (None, "none") for record in records)
@@ -88,6 +126,10 @@ def links(page):
     return found
 
 
+def file_name(url):
+    return urlsplit(url).path.split("/")[-1]
+
+
 def registry_line(line):
     """A line's fault, or None with its address and entry."""
     entry = parse(line.strip())

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from hashlib import md5
 from itertools import pairwise, product
 from operator import itemgetter
 from urllib.parse import urlsplit
@@ -11,9 +12,12 @@ import pytest
 from tests import by_hand
 from tests.by_hand import documents, grouped, number, numeric, record_time, records_of, text
 from tests.support import assert_rows, table_rows
+from wakeline import schemas
+from wakeline.functions.numbers import to_number
 from wakeline.queries.catalog import QUERIES
 
 REGISTRY_KEYS = ["reg", "icaotype", "manufacturer", "model", "ownop", "owner"]
+REQUEST = "url string, feed string, batch_day date, file_name string"
 STATISTICS = "max_altitude_baro double, max_ground_speed double, had_emergency boolean"
 
 
@@ -53,6 +57,14 @@ def linked_files(table, *order):
     return [file for file in table("source_files", *order) if file["url"] in linked]
 
 
+def listed_files(table):
+    files = {}
+    for page in table("index_pages", "page_url"):
+        for _, url in by_hand.links(page):
+            files.setdefault(url, (url, page["feed"], page["batch_day"], by_hand.file_name(url)))
+    return files.values()
+
+
 def registry_lines(table):
     return [(row, *by_hand.registry_line(row["line"])) for row in table("registry_lines", "dump_day", "line_id")]
 
@@ -144,12 +156,7 @@ def test_build_daily_gold(run, table):
 def test_bronze_to_silver(run, table):
     expected = []
     for file, document in documents(table("source_files")):
-        records = records_of(document)
-        untimed = all(record_time(record, document) is None for record in records)
-        for pos, r in enumerate(records):
-            clocks = [(number(r, "timestamp"), "record"), (number(document, "now") or None, "now")]
-            clocks += [(number(r, "seen") if untimed else None, "seen")]
-            time = next((clock for clock in clocks if clock[0] is not None), (None, None))
+        for pos, (r, time) in enumerate(zip(records_of(document), by_hand.sourced_times(document), strict=True)):
             values = [text(r, "type"), text(r, "t"), numeric(r, "alt_baro"), numeric(r, "gs"), number(r, "lat")]
             values += [number(r, "lon"), by_hand.get(r, "nic", int), by_hand.get(r, "nav_modes", list)]
             values += [number(by_hand.get(r, "lastPosition", dict), "lat")]
@@ -161,24 +168,9 @@ def test_bronze_to_silver(run, table):
 
 
 def test_snapshot_file_audit(run, table):
-    def judge(file):
-        decoded = by_hand.decode(file["content"])
-        document = by_hand.parse(decoded)
-        records = [] if isinstance(document, dict) and document.get("aircraft", 0) is None else records_of(document)
-        faults = {
-            "not_snapshot": not file["file_name"].endswith(".json.gz"),
-            "http_error": file["status"] != 200,
-            "empty_file": not file["content"],
-            "bad_encoding": decoded is None,
-            "bad_json": document is by_hand.INVALID,
-            "bad_shape": records is None,
-        }
-        fault = next((name for name, applies in faults.items() if applies), None)
-        return (fault, None) if fault else ("ok" if records else "no_records", len(records))
-
     assert_rows(
         run("snapshot_file_audit", "url string, gzipped boolean, verdict string, n_records bigint"),
-        [(file["url"], (file["content"] or b"")[:2] == b"\x1f\x8b", *judge(file)) for file in table("source_files")],
+        [(file["url"], by_hand.is_gzip(file["content"]), *by_hand.verdict(file)) for file in table("source_files")],
     )
 
 
@@ -216,7 +208,7 @@ def test_index_links(run, table):
     assert_rows(
         run("index_links", "page_url string, link_no int, href string, url string, file_name string"),
         [
-            (page["page_url"], link_no, href, url, urlsplit(url).path.split("/")[-1])
+            (page["page_url"], link_no, href, url, by_hand.file_name(url))
             for page in table("index_pages")
             for link_no, (href, url) in enumerate(by_hand.links(page))
         ],
@@ -228,7 +220,7 @@ def test_pending_downloads(run, table):
     expected = []
     for page in table("index_pages"):
         feed, day = page["feed"], page["batch_day"]
-        names = list(dict.fromkeys(urlsplit(url).path.split("/")[-1] for _, url in by_hand.links(page)))
+        names = list(dict.fromkeys(by_hand.file_name(url) for _, url in by_hand.links(page)))
         for policy, candidates in (("cap_first", sorted(names)[:100]), ("cap_last", names)):
             queue = [name for name in candidates if f"bronze/{feed}/{day:%Y/%m/%d}/{name}" not in stored][:100]
             expected += [(feed, day, policy, name, queue_no) for queue_no, name in enumerate(queue, 1)]
@@ -341,3 +333,103 @@ def test_simplify_tracks(run, table):
             for index in by_hand.douglas_peucker([(row["lon"], row["lat"]) for row in track], 0.001)
         ],
     )
+
+
+def test_resolve_url(run, table):
+    counts = Counter(url for page in table("index_pages") for _, url in by_hand.links(page))
+    expected = [(url, by_hand.file_name(url), n) for url, n in counts.items()]
+    assert_rows(run("resolve_url", "url string, file_name string, n_links bigint"), expected)
+
+
+def test_pending_files(run, table):
+    stored = {row["object_key"] for row in table("lake_objects")}
+    keyed = [(*file, "bronze" + urlsplit(file[0]).path) for file in listed_files(table)]
+    assert_rows(run("pending_files", f"{REQUEST}, object_key string"), [row for row in keyed if row[-1] not in stored])
+
+
+def test_first_n_files(run, table):
+    folders = grouped((file[1:3], file) for file in sorted(listed_files(table), key=itemgetter(3)))
+    expected = [(*file, queue_no) for files in folders.values() for queue_no, file in enumerate(files[:100], 1)]
+    assert_rows(run("first_n_files", f"{REQUEST}, queue_no int"), expected)
+
+
+def test_write_bronze(run, table):
+    landed = [(file, file["content"] or b"") for file in linked_files(table) if file["status"] == 200]
+    assert_rows(
+        run("write_bronze", "url string, batch_day date, size_bytes bigint, md5 string"),
+        [(file["url"], file["batch_day"], len(content), md5(content).hexdigest()) for file, content in landed],
+    )
+
+
+def test_write_csv_table(run, table):
+    assert_rows(run("write_csv_table", schemas.AIRCRAFT), [row.values() for row in table("aircraft")])
+
+
+def test_read_snapshots(run, table):
+    sized = [(file, by_hand.verdict(file)[1]) for file in table("source_files")]
+    assert_rows(
+        run("read_snapshots", "url string, now double, n_records bigint"),
+        [(file["url"], number(by_hand.document_of(file), "now"), n) for file, n in sized if n is not None],
+    )
+
+
+def test_normalize_envelope(run, table):
+    expected = []
+    for file in table("raw_snapshots"):
+        document = by_hand.document_of(file)
+        n = by_hand.record_count(document)
+        expected.append((file["file_path"], isinstance(document, dict) and n is not None, number(document, "now"), n))
+    columns = "file_path string, has_envelope boolean, now double, n_records bigint"
+    assert_rows(run("normalize_envelope", columns), expected)
+
+
+def test_split_malformed(run, table):
+    verdicts = [(file, *by_hand.verdict(file)) for file in table("raw_snapshots")]
+    assert_rows(
+        run("split_malformed", "file_path string, feed string, batch_day date, file_name string, verdict string"),
+        [(*list(file.values())[:4], verdict) for file, verdict, n in verdicts if n is None],
+    )
+
+
+def test_explode_snapshots(run, table):
+    columns = """file_path string, pos int, ts double, hex string, r string, t string, flight string,
+        alt_baro string, gs string, emergency string, lat double, lon double"""
+    readers = {"hex": text, "r": text, "t": text, "flight": text, "alt_baro": numeric, "gs": numeric}
+    readers |= {"emergency": text, "lat": number, "lon": number}
+    assert_rows(
+        run("explode_snapshots", columns).withColumns({name: to_number(name) for name in ("alt_baro", "gs")}),
+        [
+            (file["file_path"], pos, number(document, "now") or 0.0, *(read(r, key) for key, read in readers.items()))
+            for file, document in documents(table("raw_snapshots"))
+            for pos, r in enumerate(records_of(document))
+        ],
+    )
+
+
+def test_resolve_timestamp(run, table):
+    groups = grouped(
+        ((file["file_path"], source), ts)
+        for file, document in documents(table("raw_snapshots"))
+        for ts, source in by_hand.sourced_times(document)
+    )
+    columns = "file_path string, ts_source string, n_records bigint, first_ts double, last_ts double"
+    assert_rows(
+        run("resolve_timestamp", columns),
+        [(path, source, len(ts), source and min(ts), source and max(ts)) for (path, source), ts in groups.items()],
+    )
+
+
+def test_normalize_registry_and_drop_blank_icao(run, table):
+    entries = [
+        (row["line_id"], row["dump_day"], icao, *(entry.get(key) or "" for key in REGISTRY_KEYS))
+        for row, fault, icao, entry in registry_lines(table)
+        if not fault
+    ]
+    assert_rows(run("normalize_registry", schemas.REGISTRY_HISTORY), entries)
+    assert_rows(run("drop_blank_icao", "line_id bigint, dump_day date, icao string"), [row[:3] for row in entries])
+
+
+def test_null_if_nan(run, table):
+    counts = Counter(row["gs"] for row in table("observations"))
+    expected = [(speed, n, numeric({"gs": speed and speed.rstrip("df")}, "gs")) for speed, n in counts.items()]
+    assert_rows(run("null_if_nan", "gs string, n_reports bigint, cast_speed double"), expected)

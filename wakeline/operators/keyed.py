@@ -85,7 +85,7 @@ def key_violations(rows: DataFrame, keys: Sequence[str], values: Sequence[str] =
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The rows that would break a foreign key. As in SQL, a null reference passes."""
-    return child.where(F.isnotnull(key)).join(parent, key, "left_anti")
+    return child.where(F.isnotnull(key)).join(parent, key, "left_anti").select(*child.columns)
 
 
 def _pick(

@@ -14,6 +14,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution merge the small partitions of a cached batch as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Micro-batches and graph passes repeat the same plans, whose compiled code overflows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

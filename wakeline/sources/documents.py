@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from wakeline.functions.columns import ColumnOrName
 from wakeline.operators.frames import evaluate_once
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_ZIPPED_BYTES_AT_ONCE = 2**20
+
 _END_MARK = "wakeline_end_of_text"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -70,8 +73,13 @@ def _marked(text: ColumnOrName) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
 
 
-def _gunzip_all(payloads: pa.Array) -> pa.Array:
-    return pa.array([payload and _gunzip(payload) for payload in payloads.to_pylist()], payloads.type)
+def _gunzip_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for payloads in batches:
+        # Text is about ten times its zipped size, so a batch is handed back in parts.
+        step = max(1, len(payloads) * _ZIPPED_BYTES_AT_ONCE // max(1, payloads.nbytes))
+        for start in range(0, len(payloads), step):
+            part = payloads.slice(start, step).to_pylist()
+            yield pa.array([payload and _gunzip(payload) for payload in part], payloads.type)
 
 
 def _gunzip(payload: bytes) -> bytes | None:

@@ -39,7 +39,7 @@ def listed_files(pages: DataFrame) -> DataFrame:
 
 def pending_files(files: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """The files whose `key` is not among those that exist already."""
-    return files.join(existing, key, "left_anti")
+    return files.join(existing, key, "left_anti").select(*files.columns)
 
 
 def first_n_files(files: DataFrame, n: int | None, order: list[str]) -> DataFrame:
