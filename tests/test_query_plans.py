@@ -53,10 +53,10 @@ def test_tables_that_grow_are_broadcast_only_while_they_are_small(spark, sample_
 
 
 @pytest.mark.parametrize("name", ["flight_legs", "emergency_episodes", "position_jumps", "close_encounters"])
-def test_branches_of_a_plan_share_one_scan(spark, sample_dir, plan_of, name):
+def test_branches_of_a_plan_do_not_scan_the_observations_again(spark, sample_dir, plan_of, name):
     result = QUERIES[name](spark, sample_dir)
     result.collect()
-    assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+    assert plan_of(result).split("== Initial Plan ==")[0].count("observations.parquet") <= 1
 
 
 def test_filters_do_not_multiply_the_parsing_of_a_file(spark, sample_dir, plan_of):

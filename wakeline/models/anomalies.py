@@ -27,10 +27,13 @@ PEER_GROUPS = [["type", "area", "band"], ["type", "band"], ["band"]]
 MIN_PEERS = 10
 
 # The measures, each with the least spread that is believed: knots, feet a minute, degrees a second.
-LEAST_SPREAD = {"speed": 10.0, "climb": 400.0, "turn": 1.0}
+LEAST_SPREAD = {"speed": 10.0, "climb": 400.0, "turn": 0.2}
 
-# A flight with few points scores lower: with this many, the score is divided by the root of two.
-DOUBT_POINTS = 5
+# Turns count up to the standard rate in degrees a second, so that one corner does not pass for circling.
+STANDARD_TURN = 3
+
+# A flight with few points scores lower: with this many, the score is halved.
+DOUBT_POINTS = 8
 
 REVIEW_SCORE = 3.5
 
@@ -63,7 +66,7 @@ def unusual_flights(observations: DataFrame) -> DataFrame:
     worst = F.greatest(
         *(F.struct(F.col(f"{name}_deviation").alias("size"), F.lit(name).alias("measure")) for name in LEAST_SPREAD)
     )
-    score = F.coalesce(worst["size"], F.lit(0.0)) * F.sqrt(weight / (weight + DOUBT_POINTS))
+    score = F.coalesce(worst["size"], F.lit(0.0)) * weight / (weight + DOUBT_POINTS)
     return flights.withColumns(
         {"main_reason": F.when(worst["size"] > 0, worst["measure"]), "score": F.round(score, 3)}
     ).withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
@@ -82,7 +85,8 @@ def _stretches(observations: DataFrame) -> DataFrame:
     )
     seconds = F.col("ts") - F.col("previous.ts")
     follows_in_air = F.isnotnull("previous.altitude") & (seconds <= CONTACT_SECONDS)
-    turned = F.when(follows_in_air, F.abs(F.pmod(F.col("track") - F.col("previous.track") + 180, 360) - 180))
+    angle = F.abs(F.pmod(F.col("track") - F.col("previous.track") + 180, 360) - 180)
+    turned = F.when(follows_in_air & angle.isNotNull(), F.least(angle, seconds * STANDARD_TURN))
     band = F.ceil(F.log2(F.greatest(F.col("altitude") / LOWEST_BAND_FEET, F.lit(1))))
     return points.groupBy(*_FLIGHT, "type", "area", band.alias("band")).agg(
         F.min("ts").alias("start_ts"),

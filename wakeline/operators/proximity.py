@@ -30,8 +30,8 @@ def pairs_within(
 ) -> DataFrame:
     """Pair probes with the targets that agree in `on` and lie at most `radius_nm` away.
 
-    Both sides need valid `lat` and `lon`. The result has the columns `on`, each side's other columns
-    in the structs `probe` and `target`, and `distance_nm`.
+    Both sides need valid `lat` and `lon`, and `targets` is read twice. The result has the columns `on`,
+    each side's other columns in the structs `probe` and `target`, and `distance_nm`.
     """
     radius = math.degrees(radius_nm / EARTH_RADIUS_NM) * (1 + 1e-9)
     grid = _Grid(radius * _CELL_RADII)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wakeline.operators.frames import union_batches
 from wakeline.scratch import materialize
 
-POINTS_PER_PIECE = 200_000
+POINTS_PER_PIECE = 500_000
 
 
 def simplify_lines(
@@ -93,19 +93,23 @@ def _simplify_pieces(
     """Simplify a sorted partition, holding back each batch's last piece until it is complete."""
     held = []
     for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        codes = [rows[name].dictionary_encode("encode").indices.to_numpy() for name in piece]
-        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-        held = [rows.slice(starts[-1])]
-        if len(starts) > 1:
-            yield _kept_points(rows.slice(0, starts[-1]), starts[:-1], tolerance)
-    for rows in held:
-        yield _kept_points(rows, np.array([0]), tolerance)
+        last_start = _piece_starts(batch, piece)[-1]
+        if last_start > 0:
+            yield _kept_points(pa.concat_batches([*held, batch.slice(0, last_start)]), piece, tolerance)
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield _kept_points(pa.concat_batches(held), piece, tolerance)
 
 
-def _kept_points(rows: pa.RecordBatch, starts: np.ndarray, tolerance: float) -> pa.RecordBatch:
+def _piece_starts(rows: pa.RecordBatch, piece: list[str]) -> np.ndarray:
+    codes = [rows[name].dictionary_encode("encode").indices.to_numpy() for name in piece]
+    return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+
+
+def _kept_points(rows: pa.RecordBatch, piece: list[str], tolerance: float) -> pa.RecordBatch:
     """Run the algorithm on all pieces of a batch at once, one level of the recursion per step."""
-    x, y = rows["lon"].to_numpy(), rows["lat"].to_numpy()
+    x, y, starts = rows["lon"].to_numpy(), rows["lat"].to_numpy(), _piece_starts(rows, piece)
     first, last = starts, np.append(starts[1:], len(x)) - 1
     keep = np.zeros(len(x), bool)
     keep[first] = keep[last] = True

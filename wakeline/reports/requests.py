@@ -73,10 +73,12 @@ def answer_positions(requests: DataFrame, observations: DataFrame) -> DataFrame:
         .agg(F.min("first_row").alias("first_row"), F.max("end_row").alias("end_row"))
         .join(slices, "icao")
         .where((F.col("slice_start") < F.col("end_row")) & (F.col("slice_end") > F.col("first_row")))
-        .select("icao", "slice", "slice_start")
+        .drop("slice_end", "length")
     )
     placed = with_places(positions.join(wanted_slices, ["icao", "slice"]), ["icao", "slice"], nulls_last(*TRACK_ORDER))
-    return _fill_pages(pages, expand_range(placed.drop("slice"), "first_place", "end_place", "row_no"), ["icao"])
+    wanted_places = F.greatest("first_place", "first_row").alias("first"), F.least("end_place", "end_row").alias("end")
+    entries = expand_range(placed.select("icao", *TRACK_ORDER, *wanted_places), "first", "end", "row_no")
+    return _fill_pages(pages, entries, ["icao"])
 
 
 def answer_statistics(requests: DataFrame, observations: DataFrame) -> DataFrame:

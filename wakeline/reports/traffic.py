@@ -14,6 +14,7 @@ from wakeline.functions.numbers import to_number
 from wakeline.operators.keyed import last_per_key
 from wakeline.operators.proximity import pairs_within
 from wakeline.reports.positions import select_positions, track_points
+from wakeline.scratch import materialize
 
 ZOOM_LEVELS = (2, 5, 8, 11)
 
@@ -58,7 +59,7 @@ def close_encounters(observations: DataFrame) -> DataFrame:
         F.floor(F.col("ts") / SNAPSHOT_SECONDS).alias("slot"),
     )
     flying = reports.where(F.isnotnull("altitude")).withColumn("icao", F.lower("icao")).drop("ts")
-    points = last_per_key(flying, ["icao", "slot"], ["obs_id"]).drop("obs_id")
+    points = materialize(last_per_key(flying, ["slot", "icao"], ["obs_id"]).drop("obs_id"), "flying-points")
 
     # Only the lower aircraft of a pair looks for the other, and only in the layers just above it.
     def layer(climb: int) -> Column:

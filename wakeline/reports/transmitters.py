@@ -1,7 +1,7 @@
 """Telling apart transmitters that share one address, such as factory defaults and clones.
 
-1. Located reports are condensed into spots: what a feed hears of an address in one small cell
-   during half a minute.
+1. Located reports are condensed into spots: an address in one small cell during half a minute.
+   However many feeds and reports there are, a spot thus has a bounded number of neighbours.
 2. An address is shared on a day if one lasting spot cannot be reached from the one before it. All
    other addresses are a single transmitter, and take no part in the steps below.
 3. Spots within reach of each other are linked, and each connected set is a piece of track.
@@ -45,7 +45,7 @@ PIECES_PER_TASK = 5_000
 REGION_DEGREES = 2
 
 ADDRESS_DAY = ["icao", "event_day"]
-_SPOT = [*ADDRESS_DAY, "feed", "period", "cell_lat", "cell_lon"]
+_SPOT = [*ADDRESS_DAY, "period", "cell_lat", "cell_lon"]
 
 
 def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
@@ -61,16 +61,20 @@ def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_P
         "obs_id",
         "feed",
         null_if_blank("t").alias("type"),
-        to_number("gs").alias("knots"),
+        # Half as much again as the reported speed allows for acceleration. An unknown speed may be any.
+        F.least(F.abs(to_number("gs")) * 1.5, F.lit(TOP_KNOTS)).alias("knots"),
         utc_day("ts").alias("event_day"),
         F.floor(F.col("ts") / SPOT_SECONDS).alias("period"),
         *(F.when(is_located, grid_cell(axis, SPOT_CELLS_PER_DEGREE)).alias(f"cell_{axis}") for axis in ("lat", "lon")),
     )
-    spots = materialize(_spots(reports), "spots")
-    shared = materialize(_shared_addresses(spots), "shared-addresses")
-    owned = materialize(_owned_spots(spots.join(shared, ADDRESS_DAY), pieces_per_task), "owned-spots")
+    as_spots = reports.dropna(subset=_SPOT).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+    heard = materialize(_condensed(as_spots.withColumnRenamed("obs_id", "spot_id"), "feed"), "spots-by-feed")
+    shared = materialize(_shared_addresses(heard), "shared-addresses")
+    spots = materialize(_condensed(heard.join(shared, ADDRESS_DAY)), "shared-spots")
+    owned = materialize(_owned_spots(spots, pieces_per_task).select(*_SPOT, "owner"), "owned-spots")
     usual = (
-        owned.groupBy(*ADDRESS_DAY, "feed", "owner")
+        heard.join(owned, _SPOT)
+        .groupBy(*ADDRESS_DAY, "feed", "owner")
         .count()
         .groupBy(*ADDRESS_DAY, "feed")
         .agg(most_frequent("owner", "count").alias("usual_owner"))
@@ -79,7 +83,7 @@ def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_P
     return (
         reports.join(shared.withColumn("is_shared", F.lit(True)), ADDRESS_DAY, "left")
         .join(usual, [*ADDRESS_DAY, "feed"], "left")
-        .join(owned.select(*_SPOT, "owner"), _SPOT, "left")
+        .join(owned, _SPOT, "left")
         .fillna(False, "is_shared")
         .withColumn("transmitter", F.concat_ws("/", "icao", F.when(F.col("is_shared"), suffix)))
         .select("obs_id", *ADDRESS_DAY, "transmitter", "is_shared", "feed", "ts", "lat", "lon", "type")
@@ -119,20 +123,10 @@ def transmitter_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: Da
     )
 
 
-def _spots(reports: DataFrame) -> DataFrame:
-    # Half as much again as the reported speed allows for acceleration.
-    knots = F.least(F.max(F.abs("knots")) * 1.5, F.lit(TOP_KNOTS))
-    return (
-        reports.dropna(subset=_SPOT)
-        .groupBy(*_SPOT)
-        .agg(
-            F.min("obs_id").alias("spot_id"),
-            *(F.avg(name).alias(name) for name in ("ts", "lat", "lon")),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            knots.alias("knots"),
-        )
-    )
+def _condensed(spots: DataFrame, *by: str) -> DataFrame:
+    merges = {F.min: ["spot_id", "first_ts"], F.avg: ["ts", "lat", "lon"], F.max: ["last_ts", "knots"]}
+    columns = [merge(name).alias(name) for merge, names in merges.items() for name in names]
+    return spots.groupBy(*_SPOT, *by).agg(*columns)
 
 
 def _shared_addresses(spots: DataFrame) -> DataFrame:

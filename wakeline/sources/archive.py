@@ -125,7 +125,7 @@ def has_landed() -> Column:
 
 
 def raise_on_failure(responses: DataFrame) -> None:
-    for failure in responses.where(~has_landed()).select("url", "error").take(1):
+    if failure := responses.where(~has_landed()).select("url", "error").first():
         raise OSError(f"Could not download {failure.url}: {failure.error}")
 
 

@@ -45,10 +45,8 @@ class Dataset:
         Parsing costs far more than reading, so for a table that small the extra shuffle pays off.
         """
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
-            return rows
-        size = FileSystem(self.spark, self.folder).size(self._path(name))
-        return spread(rows, rows.columns[0]) if size < cores * _ROW_GROUP_BYTES else rows
+        is_small = FileSystem(self.spark, self.folder).size(self._path(name)) < cores * _ROW_GROUP_BYTES
+        return spread(rows, rows.columns[0]) if is_small and len(rows.inputFiles()) < cores else rows
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
         """A table as a stream that also picks up files added to it later."""

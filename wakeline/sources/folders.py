@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from wakeline import schemas
 from wakeline.filesystem import FileSystem
 from wakeline.functions.days import DAY_FOLDER, folder_day
 from wakeline.functions.file_names import last_segment
-from wakeline.operators.frames import local_frame, spread
+from wakeline.operators.frames import local_frame, on_days, spread
+from wakeline.scratch import materialize
 
 # The first levels (layer, feed, year or day) are listed one by one and their subfolders dealt out anew.
 _DEALT_LEVELS = 3
@@ -36,22 +38,20 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
-def read_dated_files(spark: SparkSession, root: str) -> DataFrame:
+def read_dated_files(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
     """The files under `root` as `file_path`, `feed`, `batch_day`, `file_name` and unparsed `content`.
 
     A file's folder names its day, as YYYY/MM/DD, YYYY-MM-DD or day=YYYYMMDD, and the folder above
-    that its feed. Files outside a dated folder are left out.
+    that its feed. Files outside a dated folder, or outside `days`, are not opened.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(root).select("path", "content")
-    is_marker = last_segment("object_key").rlike(r"\A[._]")
-    prefix = FileSystem(spark, root).qualified(root)
-    empty_files = (
-        list_files(spark, root)
-        .where((F.col("size_bytes") == 0) & ~is_marker)
-        .select(F.concat_ws("/", F.lit(prefix), "object_key"), F.lit(b""))
-    )
-    return _describe(files.union(empty_files))
+    path = F.concat_ws("/", F.lit(FileSystem(spark, root).qualified(root)), "object_key")
+    listed = _describe(list_files(spark, root).withColumn("path", path), "size_bytes")
+    is_marker = F.col("file_name").rlike(r"\A[._]")
+    listed = materialize(on_days(listed, "batch_day", days).where(~is_marker), "file-listing")
+    # Spark's reader passes over empty files, but they too need a verdict.
+    files = listed.where(F.col("size_bytes") == 0).drop("size_bytes").withColumn("content", F.lit(b""))
+    folders = [row[0] for row in listed.select(F.regexp_replace("file_path", r"/[^/]*\z", "")).distinct().collect()]
+    return files.union(_describe(spark.read.format("binaryFile").load(folders), "content")) if folders else files
 
 
 def stream_dated_files(spark: SparkSession, root: str, files_per_batch: int = 100) -> DataFrame:
@@ -60,16 +60,16 @@ def stream_dated_files(spark: SparkSession, root: str, files_per_batch: int = 10
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _describe(reader.schema(schema).load(root))
+    return _describe(reader.schema(schema).load(root), "content")
 
 
-def _describe(files: DataFrame) -> DataFrame:
+def _describe(files: DataFrame, carried: str) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),
         F.regexp_extract("path", _DATED_PATH, 1).alias("feed"),
         folder_day(F.regexp_extract("path", _DATED_PATH, 2)).alias("batch_day"),
         last_segment("path").alias("file_name"),
-        "content",
+        carried,
     ).where(F.isnotnull("batch_day"))
 
 

@@ -1,4 +1,4 @@
-"""Snapshot files: judging, parsing and flattening them.
+"""Snapshot files: checking, parsing and flattening them.
 
 A frame of files has `file_name` and either the text `body` or the bytes `content`, and may have the
 HTTP `status`. Its other columns are carried along.
@@ -56,8 +56,9 @@ class UnusableFileError(ValueError):
 
 def snapshot_files(spark: SparkSession, source: DataFrame | str, days: Sequence[date] | None = None) -> DataFrame:
     """The files of some days, from a folder or from a table that names them by `file_path` or `url`."""
-    files = source if isinstance(source, DataFrame) else read_dated_files(spark, source)
-    return on_days(files.withColumnRenamed("url", "file_path"), "batch_day", days)
+    if not isinstance(source, DataFrame):
+        return read_dated_files(spark, str(source), days)
+    return on_days(source.withColumnRenamed("url", "file_path"), "batch_day", days)
 
 
 def filter_snapshot_files(files: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def split_malformed(snapshots: DataFrame, strict: bool = False) -> tuple[DataFra
     )
     if strict:
         broken = rejected.where(~F.col("verdict").isin("not_snapshot", "http_error"))
-        for file in broken.select("file_path", "verdict").take(1):
+        if file := broken.select("file_path", "verdict").first():
             raise UnusableFileError(f"{file.file_path}: {file.verdict}")
     return snapshots.where(is_usable()), rejected
 

@@ -133,7 +133,8 @@ class Table:
         return source.days(since=self.progress(source))
 
     def create(self) -> None:
-        """Make the table exist with no rows."""
+        """Make the table exist with no rows, and with everything that it follows still to be processed."""
+        self._followed = {}
         self.publish(Staged([], self.schema), kept=[])
 
     def overwrite(self, rows: DataFrame, follows: Table | None = None) -> None:
