@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import MIDNIGHT, snapshot, write_files
@@ -34,6 +36,28 @@ def test_from_download_to_answers(run, tmp_path):
     assert run("co2", "a1", "2024-01-01", *lake) == [["a1", "0.01", "0.09"]]
 
 
+def test_reports_and_derived_tables_from_a_lake_alone(run, tmp_path, capsys):
+    files = {
+        f"raw/north/day=20240101/0000{5 * n:02d}Z.json.gz": snapshot(MIDNIGHT + 5 * n, {"hex": "a1", "alt_baro": feet})
+        for n, feet in enumerate(["ground", 100, 300])
+    }
+    write_files(tmp_path, files | {"dump.json": '{"icao": "A1", "reg": "N1", "ownop": "Example Air"}'})
+    lake = ("--lake", tmp_path / "lake")
+
+    assert run("audit", *lake, "--folder", tmp_path / "raw") == [["north", "2024-01-01", "3", "3", "0", "{}"]]
+    run("load-observations", *lake, "--folder", tmp_path / "raw")
+    run("load-registry", *lake, "--dumps", f"2024-01-01={tmp_path}/dump.json")
+    run("build", "aircraft-details", *lake)
+    run("reprocess", "2024-01-01", "2024-01-01", *lake)
+
+    assert run("details", *lake) == [["a1", "N1", "NULL", "Example Air", "NULL", "NULL"]]
+    assert len(run("show", "serving/position_days", *lake)) == 3
+    (leg,) = run("query", "flight_legs", "--data", tmp_path / "lake")
+    assert leg[4:] == ["2", "300.0", "NULL", "true", "false"]
+    main(["export", *map(str, lake)])
+    assert any(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+
+
 def test_a_stream_fills_a_table_that_can_be_shown(run, tmp_path, awkward_dir):
     run("stream", "alerts", "--lake", tmp_path, "--data", awkward_dir)
     assert run("show", "live/emergency_alerts", "--lake", tmp_path, "--days", "2024-01-01")

@@ -6,8 +6,9 @@ import pytest
 
 from tests import by_hand
 from tests.support import assert_rows, frame
+from wakeline.operators.chunks import EDGES_PER_CHUNK
 from wakeline.operators.components import connected_components
-from wakeline.operators.networks import EDGES_PER_BLOCK, hop_counts, page_rank
+from wakeline.operators.networks import hop_counts, page_rank
 
 
 @pytest.mark.usefixtures("many_tasks")
@@ -25,19 +26,21 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, kind, label
     assert set(map(frozenset, found)) == by_hand.components(neighbours, neighbours.get)
 
 
-@pytest.mark.parametrize("edges_per_block", [EDGES_PER_BLOCK, 30])
-def test_page_rank_is_within_its_tolerance_with_dead_ends_and_cycles(spark, edges_per_block):
+@pytest.mark.parametrize("spread_out", [False, True])
+def test_page_rank_is_within_its_tolerance_with_dead_ends_and_cycles(spark, request, spread_out):
+    if spread_out:
+        request.getfixturevalue("many_tasks")
     rng = random.Random(7)
     edges = [(rng.randrange(12), rng.randrange(30)) for _ in range(70)] + [(0, 1), (1, 0)] * 2
     weighted = frame(spark, "src long, dst long, weight long", [(*edge, n) for edge, n in Counter(edges).items()])
-    scores = dict(page_rank(weighted, tolerance=1e-3, edges_per_block=edges_per_block).collect())
+    scores = dict(page_rank(weighted, tolerance=1e-3).collect())
     assert scores == pytest.approx(by_hand.page_rank(edges), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("length, edges_per_block", [(3_000, EDGES_PER_BLOCK), (12, 6)])
-def test_hops_follow_direction_and_shortcuts_to_any_depth(spark, length, edges_per_block):
+@pytest.mark.parametrize("length, edges_per_chunk", [(3_000, EDGES_PER_CHUNK), (12, 6)])
+def test_hops_follow_direction_and_shortcuts_to_any_depth(spark, length, edges_per_chunk):
     edges = [*pairwise(range(length)), (1, 5), (7, 0), (-1, 3), (-2, -3)]
-    hops = hop_counts(frame(spark, "src long, dst long", edges), frame(spark, "node long", [(0,)]), edges_per_block)
+    hops = hop_counts(frame(spark, "src long, dst long", edges), frame(spark, "node long", [(0,)]), edges_per_chunk)
     expected = by_hand.hops_from(0, by_hand.grouped(edges).__getitem__)
     assert_rows(hops, [(node, expected.get(node)) for node in range(-3, length)])

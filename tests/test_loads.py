@@ -24,8 +24,9 @@ from tests.support import (
     tuples,
     write_files,
 )
-from wakeline import Lake, WebArchive, schemas
+from wakeline import Dataset, Lake, WebArchive, schemas
 from wakeline.plans import backfill, emissions, fuel, gold, positions, prepare, quarantine, registry, summaries
+from wakeline.plans.observations import load_observations
 from wakeline.plans.requests import admit_requests
 from wakeline.sources.fuel import fetch_fuel_documents
 from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, FUEL_RATES, POSITIONS
@@ -103,6 +104,14 @@ def test_one_odd_record_does_not_change_how_the_others_are_read(spark):
     assert None not in first
 
 
+def test_observation_ids_stay_unique_and_in_order_when_days_are_loaded_apart(folder, lake):
+    for day in (FEBRUARY, JANUARY, JANUARY):
+        load_observations(str(folder), lake, [day])
+    loaded = Dataset(lake.spark, lake.root).table("observations").orderBy("obs_id").collect()
+    assert [(row.hex, row.lat) for row in loaded] == [("b", 1), ("b", 2), ("a", None), ("b", 3)]
+    assert len({row.obs_id for row in loaded}) == 4
+
+
 def test_audit_reports_and_quarantines(folder, lake):
     quarantine.audit_snapshot_files(str(folder), lake)
     assert_rows(

@@ -1,7 +1,11 @@
+import random
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.by_hand import grouped
+from tests.support import assert_rows, frame
 from wakeline.operators import ordering
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -55,3 +59,10 @@ def test_a_long_range_is_expanded_by_several_tasks(spark):
     expanded = ordering.expand_range(ranges, "start", "end", "n").withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(expanded.n) == list(range(5, 200_005))
     assert expanded.task.nunique() > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_median_is_exact_for_odd_even_and_repeated_values(spark):
+    rng = random.Random(3)
+    rows = [(size, rng.choice([0.25, 9.75, 10.0, rng.uniform(-50, 50)])) for size in range(1, 40) for _ in range(size)]
+    medians = ordering.exact_median(frame(spark, "key int, value double", rows), ["key"], "value")
+    assert_rows(medians, [(key, statistics.median(values)) for key, values in grouped(rows).items()])

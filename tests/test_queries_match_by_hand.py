@@ -12,7 +12,7 @@ import pytest
 from tests import by_hand
 from tests.by_hand import documents, grouped, number, numeric, record_time, records_of, text
 from tests.support import assert_rows, table_rows
-from wakeline import schemas
+from wakeline import Dataset, schemas
 from wakeline.functions.numbers import to_number
 from wakeline.queries.catalog import QUERIES
 
@@ -167,6 +167,36 @@ def test_bronze_to_silver(run, table):
     assert_rows(run("bronze_to_silver", columns), expected)
 
 
+def test_load_observations(spark, data_dir, table):
+    texts, numbers = ["hex", "type", "r", "t", "emergency"], ["lat", "lon", "track", "seen_pos"]
+    expected = [
+        (file["feed"], file["batch_day"], record_time(r, document), by_hand.get(r, "dbFlags", int), numeric(r, "gs"))
+        + (*(text(r, key) for key in texts), *(number(r, key) for key in numbers))
+        for file, document in documents(table("raw_snapshots", "batch_day", "file_name", "feed", "file_path"))
+        for r in records_of(document)
+    ]
+    result = QUERIES["load_observations"](spark, data_dir)
+    assert result.dtypes == Dataset(spark, data_dir).table("observations").dtypes
+    assert result.dropna(subset="received_at").select("obs_id").distinct().count() == len(expected)
+    compared = ["feed", "batch_day", "ts", "db_flags", to_number("gs"), *texts, *numbers]
+    assert result.orderBy("obs_id").select(*compared).collect() == expected
+
+
+def test_repeated_snapshots(run, table):
+    originals, expected = {}, []
+    for file in table("raw_snapshots", "file_path"):
+        document, n_records = by_hand.document_of(file), by_hand.verdict(file)[1]
+        if n_records is not None and (now := number(document, "now")):
+            instant, path = (file["feed"], file["batch_day"], now), file["file_path"]
+            places = [(text(r, "hex"), number(r, "lat"), number(r, "lon")) for r in records_of(document) or []]
+            original, original_places = originals.setdefault(instant, (path, places))
+            if original != path:
+                expected.append((path, *instant, n_records, original, places == original_places))
+    columns = """file_path string, feed string, batch_day date, now double, n_records bigint, original string,
+        is_copy boolean"""
+    assert_rows(run("repeated_snapshots", columns), expected)
+
+
 def test_snapshot_file_audit(run, table):
     assert_rows(
         run("snapshot_file_audit", "url string, gzipped boolean, verdict string, n_records bigint"),

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
+from wakeline.operators import lookup
 from wakeline.queries import names_with_sql, sql_text
 from wakeline.queries.catalog import QUERIES
 
@@ -10,3 +11,24 @@ from wakeline.queries.catalog import QUERIES
 @pytest.mark.parametrize("name", names_with_sql())
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_text(name))
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aircraft_co2",
+        "aircraft_identities",
+        "aircraft_positions",
+        "aircraft_statistics",
+        "airframe_identity_groups",
+        "emergency_episodes",
+        "list_aircraft",
+        "route_counts",
+        "speed_altitude_fit",
+        "stream_traffic_near_emergency",
+    ],
+)
+def test_query_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_HASHES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_text(name))

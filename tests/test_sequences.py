@@ -1,12 +1,10 @@
 """Sliced windows give what one window over the whole key would."""
 
 import random
-import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.by_hand import grouped
 from tests.support import assert_rows, frame
 from wakeline.operators import sequences
 
@@ -77,10 +75,3 @@ def test_one_key_is_shared_among_tasks(spark, link):
     points = spark.range(86_400).select(F.lit("000001").alias("key"), F.col("id").cast("double").alias("ts"))
     sizes = link(points, "key").groupBy(F.spark_partition_id()).agg(F.count("previous").alias("n"))
     assert max(row.n for row in sizes.collect()) < 86_400 / 4
-
-
-def test_median_is_exact_for_odd_even_and_repeated_values(spark):
-    rng = random.Random(3)
-    rows = [(size, rng.choice([0.25, 9.75, 10.0, rng.uniform(-50, 50)])) for size in range(1, 40) for _ in range(size)]
-    medians = sequences.exact_median(frame(spark, "key int, value double", rows), ["key"], "value", bin_width=10)
-    assert_rows(medians, [(key, statistics.median(values)) for key, values in grouped(rows).items()])

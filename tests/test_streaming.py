@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, assert_rows, crash_before_publishi
 from wakeline import Dataset, Lake
 from wakeline.queries import sql_text
 from wakeline.sources.folders import stream_dated_files
-from wakeline.streaming import aircraft, ingest, traffic
+from wakeline.streaming import aircraft, ingest, runner, traffic
 from wakeline.streaming.runner import StreamJob
 
 
@@ -83,3 +83,23 @@ def test_a_folder_of_snapshot_files_is_streamed_a_few_at_a_time(spark, tmp_path,
     query.awaitTermination()
     assert len(query.recentProgress) == 2
     assert_rows(lake.read(ingest.SNAPSHOT_POSITIONS).select("id", "lat"), [("a_5.0", 3.0)])
+
+
+@pytest.mark.parametrize(
+    "name, build",
+    [
+        ("stream_traffic_windows", traffic.count_traffic_windows),
+        ("stream_traffic_near_emergency", traffic.match_traffic_near_emergency),
+    ],
+)
+def test_merging_files_between_batches_changes_no_result(run_with_stops, awkward, lake, monkeypatch, name, build):
+    monkeypatch.setattr(runner, "MAX_PARTS_PER_DAY", 1)
+    result = run_with_stops("observations", lambda stream: build(stream, lake))
+    assert_matches_sql(result.drop("start_day"), awkward.folder, sql_text(name))
+    ledger = lake.open(f"ledgers/live/{name.removeprefix('stream_')}")
+    assert len(ledger.parts()) == len(ledger.days())
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="observations"):
+        Dataset(spark, tmp_path).stream("observations")

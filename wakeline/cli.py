@@ -9,7 +9,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans import backfill, database, download, emissions, fuel, gold, positions, prepare, registry
+from wakeline.plans import (
+    backfill,
+    database,
+    download,
+    emissions,
+    fuel,
+    gold,
+    observations,
+    positions,
+    prepare,
+    quarantine,
+    registry,
+    summaries,
+)
+from wakeline.plans.aircraft import (
+    AIRCRAFT_DETAILS,
+    build_aircraft_details,
+    insert_missing_aircraft,
+    upsert_seen_aircraft,
+)
 from wakeline.queries.catalog import QUERIES
 from wakeline.reports import inventory, lookups
 from wakeline.session import build_session
@@ -42,6 +61,10 @@ class Run(argparse.Namespace):
             raise SystemExit(f"{self.command}: name a source; see --help")
         return Dataset(self.spark, self.data_dir)
 
+    @property
+    def data_or_lake(self) -> Dataset:
+        return Dataset(self.spark, self.data_dir or self.lake_root)
+
     @property
     def archive(self) -> Archive:
         if not self.url:
@@ -98,18 +121,32 @@ _STREAMS = {
     "near-emergency": (traffic.match_traffic_near_emergency, "observations"),
 }
 
+# Each job that derives a table from other tables, and the tables that it reads.
+_BUILDS = {
+    "seen-aircraft": (upsert_seen_aircraft, "observations"),
+    "missing-aircraft": (insert_missing_aircraft, "stored_positions", "observations"),
+    "aircraft-details": (build_aircraft_details, "observations", "registry_history"),
+    "registry-versions": (registry.build_registry_versions, "registry_history"),
+    "daily-statistics": (summaries.build_daily_statistics, "observations"),
+    "all-time-statistics": (summaries.merge_statistics, "observations"),
+    "density-tiles": (summaries.build_density_tiles, "observations"),
+    "aircraft-sketches": (summaries.build_aircraft_sketches, "observations"),
+    "address-filter": (summaries.build_seen_address_filter, "observations"),
+}
+
 _OPTIONS = {
+    "target": {"choices": _BUILDS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that `list` shows"},
     "job": {"choices": _STREAMS},
     "icao": {"help": "the aircraft's address"},
     "day": {"type": _day, "help": "YYYY-MM-DD"},
-    "first": {"type": _day, "help": "YYYY-MM"},
-    "last": {"type": _day, "help": "YYYY-MM"},
+    "first": {"type": _day, "help": "YYYY-MM or YYYY-MM-DD"},
+    "last": {"type": _day, "help": "likewise, and included"},
     "jdbc_url": {"help": "such as jdbc:postgresql://host/name"},
     "root": {"help": "the folder to list"},
     "table": {"help": "a table's path in the lake, such as serving/aircraft"},
     "--lake": {"dest": "lake_root", "required": True, "help": "the root folder of the lake"},
-    "--data": {"dest": "data_dir", "help": "a folder of input tables"},
+    "--data": {"dest": "data_dir", "help": "a folder of input tables, or a lake"},
     "--folder": {"help": "a folder of snapshot files, in place of --data"},
     "--dumps": {"type": _dated_file, "nargs": "+", "metavar": "DAY=PATH", "help": "registry files or URLs"},
     "--rates": {"type": _dated_file, "nargs": "+", "metavar": "DAY=PATH", "help": "fuel-rate files or URLs"},
@@ -154,7 +191,7 @@ def _list(run: Run) -> None:
 
 @_command("query", "query", "--data", "--output")
 def _query(run: Run) -> DataFrame:
-    """Run a query over a folder of input tables."""
+    """Run a query over a folder of input tables, or over a lake."""
     return QUERIES[run.query](run.spark, run.data.folder)
 
 
@@ -182,6 +219,19 @@ def _silver(run: Run) -> None:
     prepare.bronze_to_silver(run.snapshots("source_files"), run.lake, run.days, run.strict)
 
 
+@_command("audit", *_SNAPSHOTS, "--days", "--output")
+def _audit(run: Run) -> DataFrame:
+    """Judge every downloaded file, and show the files and errors of each feed and day."""
+    quarantine.audit_snapshot_files(run.snapshots("source_files"), run.lake, run.days)
+    return run.lake.read(quarantine.VERDICT_SUMMARY, run.days)
+
+
+@_command("load-observations", *_SNAPSHOTS, "--days", "--strict")
+def _load_observations(run: Run) -> None:
+    """Turn snapshot files into the observations that queries read."""
+    observations.load_observations(run.snapshots("raw_snapshots"), run.lake, run.days, run.strict)
+
+
 @_command("load-positions", *_ARCHIVE, "--months", "--strict")
 def _load_positions(run: Run) -> None:
     """Land the archive's new files and upsert their positions."""
@@ -219,6 +269,25 @@ def _backfill(run: Run) -> DataFrame:
     return backfill.monthly_backfill(sources, run.lake, run.first, run.last, run.file_limit, revisit=run.revisit)
 
 
+@_command("build", "target", "--lake", "--data")
+def _build(run: Run) -> None:
+    """Derive a table from the lake's own tables, or from --data."""
+    build, *inputs = _BUILDS[run.target]
+    build(*run.data_or_lake.tables(*inputs), run.lake)
+
+
+@_command("reprocess", "first", "last", "--lake", "--data")
+def _reprocess(run: Run) -> None:
+    """Clear and refill a range of days of the positions."""
+    positions.replace_position_days(run.data_or_lake.table("observations"), run.lake, run.first, run.last)
+
+
+@_command("export", "--lake", "--data")
+def _export(run: Run) -> None:
+    """Export all positions as sorted CSV, and name the folder."""
+    print(positions.export_sorted_positions(run.data_or_lake.table("observations"), run.lake))
+
+
 @_command("publish", "jdbc_url", "--lake")
 def _publish(run: Run) -> None:
     """Copy the serving tables into a relational database."""
@@ -237,6 +306,12 @@ def _aircraft(run: Run) -> DataFrame:
     return lookups.list_aircraft_details(run.lake.read(AIRCRAFT), **_paging(run))
 
 
+@_command("details", "--lake", "--num-results", "--page", "--output")
+def _details(run: Run) -> DataFrame:
+    """Show a page of the seen aircraft with their registry details, after `build aircraft-details`."""
+    return lookups.list_aircraft_details(run.lake.read(AIRCRAFT_DETAILS), **_paging(run))
+
+
 @_command("positions", "icao", "--lake", "--num-results", "--page", "--output")
 def _positions(run: Run) -> DataFrame:
     """Show a page of an aircraft's positions."""
@@ -261,6 +336,13 @@ def _show(run: Run) -> DataFrame:
     return run.lake.read(run.table, run.days)
 
 
+@_command("unused", "table", "--lake")
+def _unused(run: Run) -> None:
+    """List the folders that a table no longer needs."""
+    for folder in run.lake.open(run.table).unused_folders():
+        print(folder)
+
+
 @_command("inventory", "root", "--output")
 def _inventory(run: Run) -> DataFrame:
     """Summarise a folder of dated files by layer, feed and day."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geo import grid_cell, is_on_globe
 from wakeline.functions.numbers import to_number
 from wakeline.functions.text import null_if_blank
+from wakeline.operators.lookup import Lookup
 from wakeline.reports.flights import CONTACT_SECONDS, leg_points
 from wakeline.reports.tracks import MAX_KNOTS
 from wakeline.scratch import materialize
@@ -101,12 +102,16 @@ def _stretches(observations: DataFrame) -> DataFrame:
 def _with_norms(stretches: DataFrame) -> DataFrame:
     """Add `norm`, which holds the quartiles of each measure among the stretch's closest peers."""
     quartiles = F.struct(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in LEAST_SPREAD))
-    compared, norms = stretches, []
-    for keys in PEER_GROUPS:
-        norms.append(f"norm{len(norms)}")
-        peers = stretches.groupBy(*keys).agg(F.when(F.count("*") >= MIN_PEERS, quartiles).alias(norms[-1]))
-        compared = compared.join(peers, keys, "left")
-    return compared.withColumn("norm", F.coalesce(*norms, stretches.agg(quartiles).scalar()))
+    if_enough = F.when(F.count("*") >= MIN_PEERS, quartiles)
+    closest, *wider = PEER_GROUPS
+    norms = stretches.groupBy(*closest).agg(if_enough.alias("norm"))
+    for keys in wider:
+        fallback = stretches.groupBy(*keys).agg(if_enough.alias("fallback"))
+        norms = norms.join(fallback, keys, "left").select(*closest, F.coalesce("norm", "fallback").alias("norm"))
+    # As members of a struct, a missing type or area matches itself.
+    peers = F.struct(*closest).alias("peers")
+    norms = norms.select(peers, F.coalesce("norm", stretches.agg(quartiles).scalar()).alias("norm"))
+    return Lookup(norms, ["peers"]).attach_to(stretches.select("*", peers))
 
 
 def _deviation(measure: str) -> Column:

@@ -35,11 +35,15 @@ _ABSENT = -1e6
 _LOW_LEVEL_FEET = 4_000
 
 
-def motion_reports(observations: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each report with a numeric `altitude` and `speed`, once."""
+def with_motion(observations: DataFrame) -> DataFrame:
+    """The observations with a numeric `altitude` and `speed`."""
     parsed = evaluate_once(observations, altitude=to_number("alt_baro"), speed=to_number("gs"))
-    numeric = parsed.dropna(subset=["altitude", "speed"])
-    return numeric.select("obs_id", "altitude", "speed", *columns).distinct().drop("obs_id")
+    return parsed.dropna(subset=["altitude", "speed"])
+
+
+def motion_reports(observations: DataFrame, *columns: Column | str) -> DataFrame:
+    """The `altitude`, `speed` and `columns` of each report `with_motion`, once."""
+    return with_motion(observations).select("obs_id", "altitude", "speed", *columns).distinct().drop("obs_id")
 
 
 def aircraft_profiles(observations: DataFrame) -> DataFrame:

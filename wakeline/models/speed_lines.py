@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.models.profiles import motion_reports
+from wakeline.models.profiles import with_motion
+from wakeline.operators.lookup import Lookup
 
 MIN_REPORTS_PER_TYPE = 30
 
@@ -19,11 +20,13 @@ def speed_altitude_fit(observations: DataFrame) -> DataFrame:
 
     All lines come from one aggregation of moments, so a common type needs no task of its own.
     """
-    reports = motion_reports(observations.where(F.col("t") != ""), F.col("t").alias("type"))
+    typed = with_motion(observations.where(F.col("t") != ""))
+    reports = typed.select("obs_id", F.col("t").alias("type"), "altitude", "speed")
     y, x = F.col("speed"), F.col("altitude") / 1_000
     unexplained = F.var_pop(y) - F.regr_slope(y, x) * F.covar_pop(y, x)
     lines = (
-        reports.groupBy("type")
+        reports.distinct()
+        .groupBy("type")
         .agg(
             F.count("*").alias("n_reports"),
             F.regr_intercept(y, x).alias("intercept"),
@@ -36,4 +39,7 @@ def speed_altitude_fit(observations: DataFrame) -> DataFrame:
     )
     miss = F.abs(y - (F.col("intercept") + F.col("slope") * x))
     is_outlier = miss > F.greatest(OUTLIER_RMSES * F.col("rmse"), F.lit(OUTLIER_KNOTS))
-    return reports.join(lines, "type").groupBy(*lines.columns).agg(F.count_if(is_outlier).alias("n_outliers"))
+    fitted = Lookup(lines, ["type"])
+    outliers = fitted.attach_to(reports).where(is_outlier)
+    counts = outliers.groupBy("type").agg(F.count_distinct("obs_id").alias("n_outliers"))
+    return fitted.table.join(counts, "type", "left").fillna(0, "n_outliers")

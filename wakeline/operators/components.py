@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.chunks import EDGES_PER_CHUNK, in_chunks
 from wakeline.scratch import materialize
 
-EDGES_PER_CHUNK = 1_000_000
-
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Label every `node` of the undirected edges (`a`, `b`) with a `component`.
@@ -65,16 +64,7 @@ def _merge_locally(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFra
 
 
 def _merge_chunks(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk, size = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, edges_per_chunk):
-            chunk.append(batch.slice(start, edges_per_chunk))
-            size += chunk[-1].num_rows
-            if size >= edges_per_chunk:
-                yield _merge_chunk(pa.concat_batches(chunk))
-                chunk, size = [], 0
-    if chunk:
-        yield _merge_chunk(pa.concat_batches(chunk))
+    return map(_merge_chunk, in_chunks(batches, edges_per_chunk))
 
 
 def _merge_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,135 +1,104 @@
 """PageRank and shortest hop counts on a directed graph with bigint nodes.
 
-Both are fixed points, and both are found by block Jacobi iteration. Nodes are hashed into blocks of
-bounded size. In each pass a task settles one block, taking what arrives from the other blocks as
-given, and a join then carries the new values along the edges between blocks. The number of blocks
-grows with the graph, and the fewer there are, the fewer passes it takes.
+Both repeat a join and an aggregation until nothing changes, and store their state after every pass.
+Each edge must occur once, so a node has no more edges than there are nodes. As the edges are read
+many times, they should be stored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.chunks import EDGES_PER_CHUNK, in_chunks
 from wakeline.scratch import materialize
 
-EDGES_PER_BLOCK = 2_000_000
+STEPS_PER_PASS = 6
 
-# (given values, edge sources, edge targets, edge weights) -> settled values, for one block.
-BlockSolver = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """The `score` of every `node` of the edges (`src`, `dst`, `weight`). Scores add up to 1.
 
     The scores are proportional to the solution of `visits = 1 + damping * inflow`, which also covers
-    nodes without outgoing edges. Once no node's inflow changes by more than `tolerance`, no score is
-    off by a greater fraction than that. `edges` is read several times, so it should be stored.
+    nodes without outgoing edges. No score is off by a greater fraction than `tolerance`, because
+    the last step changes no node's visits by more than half of that.
     """
+    nodes = _nodes(edges)
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    shares = edges.join(leaving, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("weight")
-    )
-    visits = _fixed_point(
-        materialize(shares, "edge-shares"),
-        start=_nodes(edges).withColumn("value", F.lit(1.0)),
-        message=F.col("value") * F.col("weight"),
-        combine=F.sum,
-        solver=_settle_visits,
-        tolerance=tolerance,
-        edges_per_block=edges_per_block,
-    )
-    return visits.select("node", (F.col("value") / visits.agg(F.sum("value")).scalar()).alias("score"))
-
-
-def hop_counts(edges: DataFrame, origins: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """The fewest edges (`src`, `dst`) from any `node` of `origins` to each node; null `hops` if none."""
-    at_origin = origins.select("node", F.lit(0.0).alias("value"))
-    hops = _fixed_point(
-        edges.select("src", "dst", F.lit(1.0).alias("weight")),
-        start=_nodes(edges).join(at_origin, "node", "left").fillna(math.inf, "value"),
-        message=F.col("value") + F.col("weight"),
-        combine=F.min,
-        solver=_settle_distances,
-        tolerance=0,
-        edges_per_block=edges_per_block,
-    )
-    return hops.select("node", F.col("value").try_cast("int").alias("hops"))
+    onward = edges.join(leaving, "src").select("src", "dst", damping * F.col("weight") / F.col("leaving"))
+    # An idle loop keeps every node in each step's result, and shows it its own previous value.
+    shares = materialize(onward.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "dst", "share"), "shares")
+    visits = 1 + F.sum(F.col("visits") * F.col("share"))
+    gain = visits - F.max(F.when(F.col("node") == F.col("dst"), F.col("visits")))
+
+    state = nodes.withColumn("visits", F.lit(1.0))
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            state = shares.join(state, "node").groupBy("dst").agg(visits, gain).toDF("node", "visits", "gain")
+        state = materialize(state, "visits")
+        progress = state.agg(F.count("*"), F.sum("visits"), F.sum("gain"), F.max(F.abs("gain")))
+        n_nodes, total, gained, worst = progress.first()
+        if not n_nodes or worst <= tolerance / 2:
+            return state.select("node", (F.col("visits") / total).alias("score"))
+        # The overall level is the slowest thing to settle. Scaling the inflow to balance it halves the steps.
+        state = state.withColumn("visits", 1 + (F.col("visits") - 1) * (n_nodes / (n_nodes - gained)))
+
+
+def hop_counts(edges: DataFrame, origins: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """The fewest edges (`src`, `dst`) from any `node` of `origins` to each node; null `hops` if none.
+
+    A pass gains at least one hop, and each task goes on for as many as its own edges allow. Tasks get
+    ranges of nodes, so a long chain of nodes with nearby ids does not cost a pass per link.
+    """
+    known = origins.select("node", F.lit(0.0).alias("hops"))
+    while True:
+        offers = (
+            edges.join(known.toDF("src", "hops"), "src", "left")
+            .select("src", "dst", F.coalesce("hops", F.lit(math.inf)).alias("hops"))
+            .orderBy("src", "dst")
+            .mapInArrow(partial(_explore_chunks, edges_per_chunk), "node long, hops double")
+        )
+        best = (
+            known.withColumn("before", F.col("hops"))
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
+        )
+        best = materialize(best, "hops")
+        known = best.drop("before")
+        if best.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
+            return _nodes(edges).join(known, "node", "left").withColumn("hops", F.col("hops").cast("int"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _fixed_point(
-    edges: DataFrame,
-    start: DataFrame,
-    message: Column,
-    combine: Callable[[str], Column],
-    solver: BlockSolver,
-    tolerance: float,
-    edges_per_block: int,
-) -> DataFrame:
-    """Solve `value = combine(start value, messages along the incoming edges)` for every node."""
-    n_blocks = max(1, math.ceil(edges.count() / edges_per_block))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), n_blocks)
-
-    inner = edges.where(block("src") == block("dst")).withColumn("block", block("src")).groupBy("block")
-    crossing = edges.where(block("src") != block("dst"))
-
-    def settle(given: DataFrame) -> DataFrame:
-        blocks = given.select("node", "value", block("node").alias("block")).groupBy("block")
-        settled = blocks.cogroup(inner).applyInArrow(partial(_settle_block, solver), "node long, value double")
-        return materialize(settled, "settled-nodes")
-
-    values, given = settle(start), start
-    while n_blocks > 1:
-        messages = crossing.join(values.toDF("src", "value"), "src").select("dst", message)
-        updated = start.union(messages).groupBy("node").agg(combine("value").alias("value"))
-        given = materialize(updated.join(given.select("node", F.col("value").alias("was")), "node"), "inflow")
-        moved = (F.col("value") > F.col("was") + tolerance) | (F.col("value") < F.col("was") - tolerance)
-        if given.where(moved).isEmpty():
-            break
-        values = settle(given)
-    return values
-
-
-def _settle_block(solver: BlockSolver, nodes: pa.Table, edges: pa.Table) -> pa.Table:
-    nodes = nodes.sort_by("node")
-    ids = nodes["node"].to_numpy()
-    src, dst = (np.searchsorted(ids, edges[end].to_numpy()) for end in ("src", "dst"))
-    values = solver(nodes["value"].to_numpy(), src, dst, edges["weight"].to_numpy())
-    return pa.table({"node": ids, "value": values})
-
-
-def _settle_visits(given: np.ndarray, src: np.ndarray, dst: np.ndarray, share: np.ndarray) -> np.ndarray:
-    visits = given
-    while True:
-        earlier, visits = visits, given + np.bincount(dst, visits[src] * share, len(given))
-        if np.allclose(visits, earlier, rtol=1e-13, atol=0):
-            return visits
+def _explore_chunks(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in in_chunks(batches, edges_per_chunk):
+        nodes, codes = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+        src, dst = np.split(codes, 2)
+        hops = np.full(len(nodes), np.inf)
+        hops[src] = edges["hops"]
+        _shorten(hops, src, dst)
+        reached = np.isfinite(hops)
+        yield pa.record_batch({"node": nodes[reached], "hops": hops[reached]})
 
 
-def _settle_distances(given: np.ndarray, src: np.ndarray, dst: np.ndarray, length: np.ndarray) -> np.ndarray:
-    by_source = np.argsort(src)
-    degree = np.bincount(src, minlength=len(given))
+def _shorten(hops: np.ndarray, src: np.ndarray, dst: np.ndarray) -> None:
+    """Lower `hops` as far as the edges, which are sorted by `src`, allow."""
+    degree = np.bincount(src, minlength=len(hops))
     ends = np.cumsum(degree)
-    distance = given.copy()
-    frontier = np.flatnonzero(np.isfinite(distance))
+    frontier = np.flatnonzero(np.isfinite(hops))
     while frontier.size:
         sizes = degree[frontier]
-        leaving = by_source[np.repeat(ends[frontier] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
-        reached, offered = dst[leaving], distance[src[leaving]] + length[leaving]
-        frontier = np.unique(reached[offered < distance[reached]])
-        np.minimum.at(distance, reached, offered)
-    return distance
+        leaving = np.repeat(ends[frontier] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        reached, offered = dst[leaving], hops[src[leaving]] + 1
+        frontier = np.unique(reached[offered < hops[reached]])
+        np.minimum.at(hops, reached, offered)

@@ -1,4 +1,4 @@
-"""Total orders, row numbers and pages, without funnelling a table through one task."""
+"""Total orders, row numbers, pages and medians, without funnelling a table through one task."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def expand_range(rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add `row_no`, each row's place in the total order (nulls last) from 0. Also gives the row count."""
-    return number_in_blocks(rows.orderBy(*nulls_last(*order)), [F.spark_partition_id()])
+    return number_in_blocks(sort_with_copies(rows, nulls_last(*order)), [F.spark_partition_id()])
 
 
 def number_in_blocks(rows: DataFrame, block: Sequence[Column]) -> tuple[DataFrame, int]:
@@ -71,6 +71,15 @@ def paginate(rows: DataFrame, order: Sequence[str], num_results: int, page: int
     return numbered.where(on_page).orderBy("row_no").drop("row_no")
 
 
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's `median` of a non-null value. A key's values are sorted by as many tasks as they need."""
+    numbered, _ = number_rows(rows.select(*keys, value), [*keys, value])
+    ends = numbered.groupBy(*keys).agg((F.min("row_no") + F.max("row_no")).alias("both"))
+    halfway = F.array(F.shiftright("both", 1), F.shiftright(F.col("both") + 1, 1))
+    middles = ends.select(F.explode(halfway).alias("row_no"))
+    return numbered.join(middles, "row_no").groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
 def first_n_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Neighbours, runs and running totals along sequences that are too long for one task.
+"""Neighbours and runs along sequences that are too long for one task.
 
 A window partitioned by aircraft would send all rows of a shared address to one task. So a sequence
 is cut into slices, each slice is windowed on its own, and only a slice's ends or totals meet those
@@ -11,7 +11,7 @@ further columns. They add the structs `point`, `previous` and `next`, each with
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -95,58 +95,6 @@ def with_runs(
     )
 
 
-def slice_offsets(rows: DataFrame, keys: Sequence[str], slice_column: str, weight: Column) -> DataFrame:
-    """Where each slice lies in its key's sequence, if a row takes up `weight` places.
-
-    Gives `slice_start` and `slice_end` (exclusive) for every slice, and its key's whole `length`.
-    """
-    across = Window.partitionBy(*keys).orderBy(slice_column)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    end = F.sum("size").over(_up_to_row(across))
-    return (
-        rows.groupBy(*keys, slice_column)
-        .agg(F.sum(weight).alias("size"))
-        .withColumns({"slice_end": end, "length": F.sum("size").over(whole)})
-        .withColumn("slice_start", F.col("slice_end") - F.col("size"))
-        .drop("size")
-    )
-
-
-def with_places(rows: DataFrame, slice_keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Collapse equal rows and give the places they take, from `first_place` to `end_place` (exclusive).
-
-    The rows must carry their slice's `slice_start`. Slices that are of no interest may be left out.
-    """
-    inside = _up_to_row(Window.partitionBy(*slice_keys).orderBy(*order))
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("end_place", F.col("slice_start") + F.sum("_copies").over(inside))
-        .withColumn("first_place", F.col("end_place") - F.col("_copies"))
-        .drop("_copies", "slice_start")
-    )
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
-    """Each key's `median` of a non-null value, without gathering the key's values in one place.
-
-    A histogram finds the one or two bins that hold the middle, and only those are sorted.
-    """
-    binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("_bin"))
-    lower, upper = F.floor((F.col("length") - 1) / 2), F.floor(F.col("length") / 2)
-
-    def holds_middle(start: str, end: str) -> Column:
-        return (F.col(start) <= upper) & (F.col(end) > lower)
-
-    bins = slice_offsets(binned, keys, "_bin", F.lit(1)).where(holds_middle("slice_start", "slice_end"))
-    return (
-        with_places(binned.join(bins, [*keys, "_bin"]), [*keys, "_bin"], [value])
-        .where(holds_middle("first_place", "end_place"))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
-    )
-
-
 def _link_within_slices(points: DataFrame, key: str) -> DataFrame:
     payload = [name for name in points.columns if name not in (key, "_slice", "ts")]
     inside = Window.partitionBy(key, "_slice").orderBy("ts")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.frames import union_batches
+from wakeline.operators.lookup import Lookup
 from wakeline.scratch import materialize
 
 POINTS_PER_PIECE = 500_000
@@ -35,8 +36,9 @@ def simplify_lines(
     pieces = materialize(points.withColumn("_cut_at", F.lit(-math.inf)), "line-pieces")
     short = []
     while not (long := _long_pieces(pieces, piece, points_per_piece)).isEmpty():
-        short.append(pieces.join(long, piece, "left_anti").select(*pieces.columns))
-        halves = _cut_once(pieces.join(long, piece), piece, tolerance)
+        sized = Lookup(long, piece).attach_to(pieces, "left")
+        short.append(sized.where(F.isnull("_size")).select(*pieces.columns))
+        halves = _cut_once(sized.where(F.isnotnull("_size")), piece, tolerance)
         pieces = materialize(halves.select(*pieces.columns), "line-pieces")
     return (
         union_batches(pieces, *short)
@@ -67,7 +69,8 @@ def _cut_once(points: DataFrame, piece: list[str], tolerance: float) -> DataFram
     cuts = points.groupBy(*piece).agg(F.when(F.max(distance) > tolerance, farthest).alias("_cut"))
     sides = F.when(ts == cut, F.array("_cut_at", cut)).when(ts > cut, F.array(cut)).otherwise(F.array("_cut_at"))
     return (
-        points.join(materialize(cuts, "line-cuts"), piece)
+        Lookup(cuts, piece)
+        .attach_to(points)
         .where(cut.isNotNull() | (ts == first.ts) | (ts == last.ts))
         .withColumn("_cut_at", F.explode(sides))
     )

@@ -18,7 +18,7 @@ from wakeline.reports.positions import identified_positions, latest_reports, sel
 from wakeline.scratch import cached
 from wakeline.sources.archive import Archive
 from wakeline.sources.index_pages import PAGE_ORDER, first_n_files, listed_files, pending_files
-from wakeline.sources.lake import POSITIONS, Lake
+from wakeline.sources.lake import BY_TRACK, POSITIONS, Lake
 from wakeline.sources.sinks import insert_missing_into, upsert_into
 from wakeline.sources.snapshots import TimePolicy, read_snapshots, silver_records, snapshot_files, split_malformed
 from wakeline.sources.table import Table, TableSpec
@@ -30,7 +30,10 @@ FAILED_DOWNLOADS = TableSpec("failures/positions", by="batch_day")
 
 # Positions without ids, kept by the day of their own time so that a range of days can be redone.
 POSITION_DAYS = TableSpec(
-    "serving/position_days", by="event_day", schema="event_day date, icao string, ts double, lat double, lon double"
+    "serving/position_days",
+    by="event_day",
+    schema="event_day date, icao string, ts double, lat double, lon double",
+    sorted_by=BY_TRACK,
 )
 EXPORT = TableSpec("exports/positions", format="csv")
 

@@ -7,20 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wakeline import schemas
 from wakeline.operators.frames import distinct_days, on_days
 from wakeline.operators.keyed import last_per_key
 from wakeline.reports import registry
 from wakeline.reports.fleet import IDENTITY
 from wakeline.scratch import cached
-from wakeline.sources.lake import AIRCRAFT, Lake
+from wakeline.sources.lake import AIRCRAFT, REGISTRY_HISTORY, Lake
 from wakeline.sources.registry import normalize_registry, parse_registry_lines, read_registry_lines, skipped_lines
 from wakeline.sources.sinks import upsert_new_days, write_if_absent
 from wakeline.sources.table import TableSpec
 
 BRONZE = TableSpec("bronze/registry", by="dump_day")
 SILVER = TableSpec("silver/registry", by="dump_day")
-HISTORY = TableSpec("gold/registry_history", by="dump_day", schema=schemas.REGISTRY_HISTORY)
 SKIPPED_LINES = TableSpec("quarantine/registry", by="dump_day")
 AUDITED_LINES = TableSpec("quarantine/registry_audit", by="dump_day")
 VERSIONS = TableSpec("gold/registry_versions")
@@ -31,10 +29,10 @@ def load_registry(source: DataFrame | Mapping[date, str], lake: Lake, days: Sequ
 
     `source` is a table of `schemas.REGISTRY_LINES`, or maps each day to its (gzip) JSON Lines file. A
     dump that bronze holds already is left alone. Silver has the address and six attributes of every
-    usable line. `HISTORY` has each dump's last line per address, and is what the registry reports read.
+    usable line. `REGISTRY_HISTORY`, which the reports read, has each dump's last line per address.
     """
     lines = source if isinstance(source, DataFrame) else read_registry_lines(lake.spark, source)
-    bronze, history = lake.open(BRONZE), lake.open(HISTORY)
+    bronze, history = lake.open(BRONZE), lake.open(REGISTRY_HISTORY)
     write_if_absent(bronze, on_days(lines, "dump_day", days))
     if new_days := history.days_behind(bronze):
         with cached(parse_registry_lines(bronze.read(new_days))) as parsed:

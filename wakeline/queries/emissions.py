@@ -48,6 +48,11 @@ def airborne_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.airborne_hours(*Dataset(spark, data_dir).tables(*_INPUTS))
 
 
+def leg_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours and CO2 of every flight leg, including the time in which no feed heard it."""
+    return flights.leg_co2(*Dataset(spark, data_dir).tables(*_INPUTS))
+
+
 def transmitter_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hours and CO2 per real transmitter, with shared addresses taken apart."""
     return transmitters.transmitter_co2(*Dataset(spark, data_dir).tables(*_INPUTS))

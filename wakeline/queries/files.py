@@ -60,3 +60,8 @@ def snapshot_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that each day's records carry."""
     return snapshots.snapshot_field_drift(Dataset(spark, data_dir).documents("raw_snapshots"))
+
+
+def repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot files that repeat the time of an earlier one, and so are counted twice."""
+    return snapshots.repeated_snapshots(Dataset(spark, data_dir).documents("raw_snapshots"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans import summaries
-from wakeline.reports import fleet, quality
+from wakeline.reports import feeds, fleet, quality
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
 
@@ -46,3 +46,13 @@ def batch_day_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad addresses, numbers and coordinates per feed and message source."""
     return quality.feed_quality_profile(Dataset(spark, data_dir).table("observations"))
+
+
+def feed_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's reports arrive by its own clock, and whether that clock is wrong."""
+    return feeds.feed_clock_offsets(Dataset(spark, data_dir).table("observations"))
+
+
+def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each feed hears is heard by no other."""
+    return feeds.feed_contribution(Dataset(spark, data_dir).table("observations"))

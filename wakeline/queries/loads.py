@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 
 from wakeline import schemas
 from wakeline.parallel import run_together
-from wakeline.plans import aircraft, backfill, database, download, emissions, fuel, gold, positions, prepare, registry
+from wakeline.plans import (
+    aircraft,
+    backfill,
+    database,
+    download,
+    emissions,
+    fuel,
+    gold,
+    observations,
+    positions,
+    prepare,
+    registry,
+)
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.jdbc import DatabaseTable, embedded_database_url
-from wakeline.sources.lake import AIRCRAFT, FUEL_RATES, POSITIONS, Lake
+from wakeline.sources.lake import AIRCRAFT, FUEL_RATES, OBSERVATIONS, POSITIONS, Lake
 
 BACKFILL_RANGE = (date(2024, 1, 1), date(2024, 6, 30))
 REPROCESSED_RANGE = (date(2023, 12, 1), date(2024, 2, 1))
@@ -47,6 +59,13 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(prepare.SILVER_RECORDS).withColumnsRenamed(names).select(*record, *values)
 
 
+def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the raw files into observations, which is the form that the reports read; that table."""
+    lake = Lake.scratch(spark)
+    observations.load_observations(Dataset(spark, data_dir).table("raw_snapshots"), lake)
+    return lake.read(OBSERVATIONS)
+
+
 def load_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive's files that the listed lake lacks; the served positions afterwards."""
     data = Dataset(spark, data_dir)

@@ -9,8 +9,10 @@ from wakeline.functions.days import DAY_SECONDS, utc_day, utc_hour
 from wakeline.functions.geo import grid_cell, is_on_globe
 from wakeline.functions.telemetry import is_on_ground
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.networks import hop_counts, page_rank
-from wakeline.operators.sequences import exact_median, with_close_neighbours, with_neighbours
+from wakeline.operators.ordering import exact_median
+from wakeline.operators.sequences import with_close_neighbours, with_neighbours
 from wakeline.reports.fleet import addressed
 from wakeline.reports.flights import CONTACT_SECONDS, altitude_points
 from wakeline.reports.positions import keyed_reports
@@ -51,7 +53,7 @@ def route_counts(observations: DataFrame) -> DataFrame:
     route = ["src", "dst"]
     flights = materialize(_flights(observations), "flights")
     counts = flights.groupBy(*route).agg(F.count("*").alias("n_flights"), F.count_distinct("icao").alias("n_aircraft"))
-    return counts.join(exact_median(flights, route, "seconds", bin_width=10), route).select(
+    return counts.join(exact_median(flights, route, "seconds"), route).select(
         *_unpacked("src", "from"),
         *_unpacked("dst", "to"),
         "n_flights",
@@ -95,7 +97,8 @@ def discover_airfields(observations: DataFrame) -> DataFrame:
     neighbours = F.explode(F.array(*(_step("a", north, east) for north, east in _FORWARD_STEPS)))
     touching = cells.withColumn("b", neighbours).join(cells.toDF("b"), "b", "left_semi")
     return (
-        visits.join(connected_components(touching), "node")
+        Lookup(connected_components(touching), ["node"])
+        .attach_to(visits)
         .groupBy("component")
         .agg(
             F.min("node").alias("least"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.text import comparable
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import first_n_per_group
+from wakeline.scratch import materialize
 
 # A registration on more addresses than this is a placeholder such as PENDING.
 MAX_ADDRESSES_PER_REGISTRATION = 10
@@ -27,16 +29,18 @@ def airframe_identity_groups(history: DataFrame) -> DataFrame:
         .where(F.size("holders") <= MAX_ADDRESSES_PER_REGISTRATION)
         .select(F.array_min("holders").alias("icao"), "holders")
     )
+    holders = materialize(holders, "mark-holders")
     links = holders.select(F.col("icao").alias("a"), F.explode("holders").alias("b")).where("a <> b")
     members = (
-        marks.select("icao")
+        history.select(F.lower("icao").alias("icao"))
         .distinct()
         .join(connected_components(links).toDF("icao", "component"), "icao", "left")
         .join(holders.groupBy("icao").agg(F.count("*").alias("n_marks")), "icao", "left")
         .select("icao", F.coalesce("component", "icao").alias("component"), "n_marks")
         .fillna(0, "n_marks")
     )
+    members = materialize(members, "group-members")
     groups = members.groupBy("component").agg(
         F.min("icao").alias("group_id"), F.count("*").alias("group_size"), F.sum("n_marks").alias("n_registrations")
     )
-    return members.join(groups, "component").select("icao", "group_id", "group_size", "n_registrations")
+    return Lookup(groups, ["component"]).attach_to(members).select("icao", "group_id", "group_size", "n_registrations")

@@ -14,6 +14,8 @@ from wakeline.functions.telemetry import is_emergency
 from wakeline.functions.text import null_if_blank
 from wakeline.operators.frames import distinct_days, union_batches
 from wakeline.operators.keyed import first_per_key
+from wakeline.operators.lookup import Lookup
+from wakeline.scratch import materialize
 
 IDENTITY = ["icao", "registration", "type"]
 STATISTICS = ["max_altitude_baro", "max_ground_speed", "had_emergency"]
@@ -102,15 +104,11 @@ def aircraft_identities(observations: DataFrame) -> DataFrame:
             F.min("obs_id").alias("obs_id"),
         )
     )
-    addresses = (
-        select_identity(observations, "obs_id")
-        .groupBy(*IDENTITY)
-        .agg(F.min("obs_id").alias("obs_id"))
-        .groupBy("icao")
-        .agg(F.count("*").alias("n_variants"), F.min("obs_id").alias("first_obs_id"))
-    )
+    identities = materialize(identities, "identities")
+    addresses = identities.groupBy("icao").agg(F.count("*").alias("n_variants"), F.min("obs_id").alias("first_obs_id"))
     return (
-        identities.join(addresses, "icao")
+        Lookup(addresses, ["icao"])
+        .attach_to(identities)
         .withColumn("is_first", F.col("obs_id") == F.col("first_obs_id"))
         .drop("obs_id", "first_obs_id")
     )

@@ -88,6 +88,28 @@ def airborne_hours(observations: DataFrame, aircraft: DataFrame, fuel_rates: Dat
     return attach_rate(days, aircraft, fuel_rates).select(*days.columns, co2.alias("co2"))
 
 
+def leg_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame) -> DataFrame:
+    """Each leg's unrounded hours and CO2 from its first report to its last.
+
+    An aircraft burns fuel in a reception hole too, so unlike the daily figures these bridge the holes.
+    `unheard_hours` says how much of the time that concerns.
+    """
+    step = F.col("next.ts") - F.col("ts")
+    is_hole = F.isnotnull("next.altitude") & (step > CONTACT_SECONDS) & (step <= LEG_GAP_SECONDS)
+    legs = (
+        leg_points(observations)
+        .groupBy("icao", "leg_no")
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            ((F.max("ts") - F.min("ts")) / HOUR_SECONDS).alias("hours"),
+            (F.sum(F.when(is_hole, step).otherwise(0.0)) / HOUR_SECONDS).alias("unheard_hours"),
+        )
+    )
+    co2 = exact_co2("hours", "galph")
+    return attach_rate(legs, aircraft, fuel_rates).select(*legs.columns, "type", co2.alias("co2"))
+
+
 def emergency_episodes(observations: DataFrame) -> DataFrame:
     """Unbroken stretches of emergency reports, and whether the aircraft then called the emergency off."""
     reports = latest_reports(observations.where(F.isnotnull("emergency")), "emergency", "squawk")

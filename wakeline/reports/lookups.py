@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.frames import local_frame
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import paginate
 from wakeline.reports.emissions import daily_co2
 from wakeline.reports.fleet import IDENTITY
@@ -42,8 +42,11 @@ def aircraft_positions(
 
 def aircraft_statistics(statistics: DataFrame, icao: str) -> DataFrame:
     """One row with an aircraft's statistics, or with `UNSEEN_STATISTICS`."""
-    asked = local_frame(statistics.sparkSession, [(icao,)], "icao string")
-    return first_or_default(asked, filter_aircraft(statistics, icao).limit(1), UNSEEN_STATISTICS)
+    values = [
+        F.when(F.count("*") > 0, F.first(name)).otherwise(default).alias(name)
+        for name, default in UNSEEN_STATISTICS.items()
+    ]
+    return filter_aircraft(statistics, icao).agg(F.lit(icao).alias("icao"), *values)
 
 
 def count_positions(positions: DataFrame, icao: str, day: date) -> DataFrame:
@@ -65,5 +68,5 @@ def first_or_default(asked: DataFrame, answers: DataFrame, defaults: Mapping[str
     """Add the answer for each asked `icao`, or `defaults` if there is none. A null in an answer stays."""
     packed = answers.select("icao", F.struct(*defaults).alias("_answer"))
     default = F.struct(*(F.lit(value).alias(name) for name, value in defaults.items()))
-    answered = asked.join(packed, "icao", "left").withColumn("_answer", F.coalesce("_answer", default))
-    return answered.select(*asked.columns, "_answer.*")
+    answered = Lookup(packed, ["icao"]).attach_to(asked, "left")
+    return answered.withColumn("_answer", F.coalesce("_answer", default)).select(*asked.columns, "_answer.*")

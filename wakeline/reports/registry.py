@@ -138,13 +138,9 @@ def identity_conflicts(observations: DataFrame, history: DataFrame) -> DataFrame
 def line_audit(parsed_lines: DataFrame) -> DataFrame:
     """The lines that a load skips, and those that a later line of the same dump supersedes."""
     usable = drop_blank_icao(parsed_lines)
-    repeated = (
-        usable.groupBy("dump_day", "icao")
-        .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_line"))
-        .where(F.col("n_lines") > 1)
-    )
-    superseded = usable.join(repeated, ["dump_day", "icao"]).where(F.col("line_id") < F.col("last_line"))
-    return skipped_lines(parsed_lines).union(skipped_lines(superseded.withColumn("fault", F.lit("superseded"))))
+    last_lines = usable.groupBy("dump_day", "icao").agg(F.max("line_id").alias("line_id"))
+    superseded = usable.join(last_lines, "line_id", "left_anti").withColumn("fault", F.lit("superseded"))
+    return skipped_lines(parsed_lines).union(skipped_lines(superseded))
 
 
 def _through_dumps() -> WindowSpec:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import nulls_last
 from wakeline.functions.days import parse_day
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import expand_range, number_rows
-from wakeline.operators.sequences import slice_offsets, time_slice, with_places
+from wakeline.operators.sequences import time_slice
 from wakeline.reports import lookups
 from wakeline.reports.emissions import fleet_co2
 from wakeline.reports.fleet import IDENTITY, addressed, aircraft_stats, distinct_aircraft
 from wakeline.reports.positions import TRACK_ORDER, select_positions
-from wakeline.scratch import materialize
 
 PAGED_ENDPOINTS = ["list", "details", "positions"]
 ENDPOINTS = [*PAGED_ENDPOINTS, "stats", "co2"]
@@ -57,28 +57,13 @@ def answer_details(requests: DataFrame, aircraft: DataFrame, observations: DataF
 def answer_positions(requests: DataFrame, observations: DataFrame) -> DataFrame:
     """Pages of tracks in time order.
 
-    Counting a track's rows per slice of time tells where every slice begins. Only the slices between
-    the first and last row that anyone asked for are then sorted, each on its own.
+    The tracks are laid end to end in one sorted list, which many tasks share however long one of them
+    is. A page of a track is then a page of that list, shifted by where the track starts.
     """
-    positions = select_positions(observations).withColumn("slice", time_slice())
-    slices = materialize(slice_offsets(positions, ["icao"], "slice", F.lit(1)), "track-slices")
-    pages = (
-        _accepted(requests, "positions")
-        .join(slices.where(F.col("slice_start") == 0), "icao")
-        .select("request_id", "icao", "first_row", F.least("end_row", "length").alias("end_row"))
-        .where(F.col("first_row") < F.col("end_row"))
-    )
-    wanted_slices = (
-        pages.groupBy("icao")
-        .agg(F.min("first_row").alias("first_row"), F.max("end_row").alias("end_row"))
-        .join(slices, "icao")
-        .where((F.col("slice_start") < F.col("end_row")) & (F.col("slice_end") > F.col("first_row")))
-        .drop("slice_end", "length")
-    )
-    placed = with_places(positions.join(wanted_slices, ["icao", "slice"]), ["icao", "slice"], nulls_last(*TRACK_ORDER))
-    wanted_places = F.greatest("first_place", "first_row").alias("first"), F.least("end_place", "end_row").alias("end")
-    entries = expand_range(placed.select("icao", *TRACK_ORDER, *wanted_places), "first", "end", "row_no")
-    return _fill_pages(pages, entries, ["icao"])
+    asked = _accepted(requests, "positions").select("request_id", "icao", "first_row", "end_row")
+    entries, _ = number_rows(_as_far_as_asked(select_positions(observations), asked), ["icao", *TRACK_ORDER])
+    tracks = entries.groupBy("icao").agg(F.min("row_no").alias("start"), F.count("*").alias("length"))
+    return _fill_pages(Lookup(tracks, ["icao"]).attach_to(asked), entries)
 
 
 def answer_statistics(requests: DataFrame, observations: DataFrame) -> DataFrame:
@@ -89,27 +74,45 @@ def answer_statistics(requests: DataFrame, observations: DataFrame) -> DataFrame
 
 def answer_co2(requests: DataFrame, observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame) -> DataFrame:
     """Each asked aircraft's hours and CO2 on the asked day; no hours and null CO2 if it was not seen."""
-    return (
-        _accepted(requests, "co2")
-        .join(fleet_co2(observations, aircraft, fuel_rates), ["icao", "event_day"], "left")
-        .select("request_id", "icao", "event_day", "hours_flown", "co2")
-        .fillna(0.0, "hours_flown")
-    )
+    asked = _accepted(requests, "co2").select("request_id", "icao", "event_day")
+    answers = Lookup(fleet_co2(observations, aircraft, fuel_rates), ["icao", "event_day"])
+    return answers.attach_to(asked, "left").select(*asked.columns, "hours_flown", "co2").fillna(0.0, "hours_flown")
 
 
 def _accepted(requests: DataFrame, endpoint: str) -> DataFrame:
     return check_requests(requests.where(F.col("endpoint") == endpoint)).where(F.isnull("problem"))
 
 
+def _as_far_as_asked(positions: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each track up to the slice of time in which its last wanted page ends. Counting spares sorting the rest."""
+    depths = asked.groupBy("icao").agg(F.max("end_row").alias("depth"))
+    in_order = Window.partitionBy("icao").orderBy("slice")
+    last_slices = (
+        positions.groupBy("icao", time_slice().alias("slice"))
+        .count()
+        .withColumn("n_earlier", F.sum("count").over(in_order) - F.col("count"))
+        .join(depths, "icao")
+        .where(F.col("n_earlier") < F.col("depth"))
+        .groupBy("icao")
+        .agg(F.max("slice").alias("last_slice"))
+    )
+    bounded = Lookup(last_slices, ["icao"]).attach_to(positions)
+    return bounded.where(time_slice() <= F.col("last_slice")).drop("last_slice")
+
+
 def _pages_of_list(requests: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
     numbered, length = number_rows(entries, order)
-    pages = requests.select("request_id", "first_row", F.least("end_row", F.lit(length)).alias("end_row"))
-    return _fill_pages(pages, numbered, [])
+    return _fill_pages(requests.withColumns({"start": F.lit(0), "length": F.lit(length)}), numbered)
 
 
-def _fill_pages(pages: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
-    """Join by row number, which spreads even the most popular page over as many keys as it has rows."""
-    wanted = expand_range(pages, "first_row", "end_row", "row_no")
+def _fill_pages(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Fill each page from the `length` numbered entries that begin at its `start`.
+
+    Joining by row number spreads even the most popular page over as many keys as it has rows.
+    """
+    ranges = pages.select("request_id", "start", "first_row", F.least("end_row", "length").alias("end_row"))
+    places = expand_range(ranges, "first_row", "end_row", "place")
+    wanted = places.select("request_id", "place", (F.col("start") + F.col("place")).alias("row_no"))
     # Spark would size the expanded side by the few requests behind it, so a broadcast is ruled out.
-    filled = wanted.join(entries.hint("merge"), [*keys, "row_no"])
-    return filled.select("request_id", "row_no", *entries.drop("row_no").columns)
+    filled = wanted.join(entries.hint("merge"), "row_no")
+    return filled.drop("row_no").withColumnRenamed("place", "row_no")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_values import json_kind, type_tag
+from wakeline.operators.lookup import Lookup
 from wakeline.scratch import materialize
 from wakeline.sources.documents import with_document
 from wakeline.sources.snapshots import (
+    FILE_COLUMNS,
     Require,
     filter_snapshot_files,
     is_usable,
@@ -62,6 +64,30 @@ def snapshot_field_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def repeated_snapshots(files: DataFrame) -> DataFrame:
+    """The files with the same `now` as an earlier one of their feed and day, which is their `original`.
+
+    A stalled receiver keeps serving its last snapshot, and every such file inflates the record counts.
+    `is_copy` tells that from a stopped clock, under which the aircraft go on moving.
+    """
+    instant = ["feed", "batch_day", "now"]
+    timed = read_snapshots(files, ["hex", "lat", "lon"], Require.RUNNING_CLOCK).where(is_usable())
+    digest = F.md5(F.coalesce(F.to_json("records"), F.lit("[]"))).alias("digest")
+    summaries = materialize(timed.select(*FILE_COLUMNS, "now", "n_records", digest), "file-digests")
+    originals = (
+        summaries.groupBy(*instant)
+        .agg(F.count("*").alias("n_files"), F.min(F.struct("file_path", "digest")).alias("first"))
+        .where(F.col("n_files") > 1)
+    )
+    return (
+        Lookup(originals, instant)
+        .attach_to(summaries)
+        .where(F.col("file_path") > F.col("first.file_path"))
+        .withColumns({"original": F.col("first.file_path"), "is_copy": F.col("digest") == F.col("first.digest")})
+        .select("file_path", *instant, "n_records", "original", "is_copy")
+    )
+
+
 def verdict_summary(verdicts: DataFrame) -> DataFrame:
     """Files, records and errors per feed and day. `errors` maps each failing verdict to its count."""
     error = F.when(~is_usable(), F.struct("verdict", "n_files"))

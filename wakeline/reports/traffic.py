@@ -12,6 +12,7 @@ from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import is_on_globe
 from wakeline.functions.numbers import to_number
 from wakeline.operators.keyed import last_per_key
+from wakeline.operators.lookup import narrow_to
 from wakeline.operators.proximity import pairs_within
 from wakeline.reports.positions import select_positions, track_points
 from wakeline.scratch import materialize
@@ -96,12 +97,10 @@ def traffic_near(alarms: DataFrame, reports: DataFrame) -> DataFrame:
 
     columns = ["obs_id", "feed", "icao", "ts", "lat", "lon"]
     periods = F.explode(F.sequence(period(-NEARBY_SECONDS), period(NEARBY_SECONDS)))
-    pairs = pairs_within(
-        alarms.select(*columns, periods.alias("period")),
-        reports.select(*columns, period(0).alias("period")),
-        NEARBY_NM,
-        ["feed", "period"],
-    )
+    moment = ["feed", "period"]
+    probes = alarms.select(*columns, periods.alias("period"))
+    targets = narrow_to(reports.select(*columns, period(0).alias("period")), probes.select(*moment))
+    pairs = pairs_within(probes, targets, NEARBY_NM, moment)
     is_other = F.lower("probe.icao") != F.lower("target.icao")
     return pairs.where(is_other & (F.abs(F.col("probe.ts") - F.col("target.ts")) <= NEARBY_SECONDS)).select(
         F.col("probe.obs_id").alias("alarm_obs_id"),

@@ -24,6 +24,7 @@ from wakeline.functions.geo import EARTH_RADIUS_NM, distance_nm, grid_cell, is_o
 from wakeline.functions.numbers import to_number
 from wakeline.functions.text import null_if_blank
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.proximity import pairs_within
 from wakeline.operators.sequences import with_neighbours
 from wakeline.reports.emissions import attach_fuel_rate, with_emissions
@@ -45,6 +46,7 @@ PIECES_PER_TASK = 5_000
 REGION_DEGREES = 2
 
 ADDRESS_DAY = ["icao", "event_day"]
+_FEED_DAY = [*ADDRESS_DAY, "feed"]
 _SPOT = [*ADDRESS_DAY, "period", "cell_lat", "cell_lon"]
 
 
@@ -69,22 +71,16 @@ def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_P
     )
     as_spots = reports.dropna(subset=_SPOT).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
     heard = materialize(_condensed(as_spots.withColumnRenamed("obs_id", "spot_id"), "feed"), "spots-by-feed")
-    shared = materialize(_shared_addresses(heard), "shared-addresses")
-    spots = materialize(_condensed(heard.join(shared, ADDRESS_DAY)), "shared-spots")
-    owned = materialize(_owned_spots(spots, pieces_per_task).select(*_SPOT, "owner"), "owned-spots")
-    usual = (
-        heard.join(owned, _SPOT)
-        .groupBy(*ADDRESS_DAY, "feed", "owner")
-        .count()
-        .groupBy(*ADDRESS_DAY, "feed")
-        .agg(most_frequent("owner", "count").alias("usual_owner"))
-    )
+    shared = Lookup(_shared_addresses(heard).withColumn("is_shared", F.lit(True)), ADDRESS_DAY)
+    contested = shared.attach_to(heard, "left_semi")
+    spots = materialize(_condensed(contested), "shared-spots")
+    owners = Lookup(_owned_spots(spots, pieces_per_task).select(*_SPOT, "owner"), _SPOT)
+    usual_owners = Lookup(_usual_owners(owners.attach_to(contested)), _FEED_DAY)
+    for found in (shared, usual_owners, owners):
+        reports = found.attach_to(reports, "left")
     suffix = F.coalesce(F.coalesce("owner", "usual_owner").cast("string"), F.lit("unplaced"))
     return (
-        reports.join(shared.withColumn("is_shared", F.lit(True)), ADDRESS_DAY, "left")
-        .join(usual, [*ADDRESS_DAY, "feed"], "left")
-        .join(owned, _SPOT, "left")
-        .fillna(False, "is_shared")
+        reports.fillna(False, "is_shared")
         .withColumn("transmitter", F.concat_ws("/", "icao", F.when(F.col("is_shared"), suffix)))
         .select("obs_id", *ADDRESS_DAY, "transmitter", "is_shared", "feed", "ts", "lat", "lon", "type")
     )
@@ -168,16 +164,22 @@ def _owned_spots(spots: DataFrame, pieces_per_task: int) -> DataFrame:
         (F.min("knots") > 0).alias("moves"),
         *(pick(axis, in_time).alias(f"{end}_{axis}") for end, pick in ends.items() for axis in ("lat", "lon")),
     )
-    return labelled.join(_chained(materialize(pieces.where(_lasts()), "track-pieces"), pieces_per_task), "piece")
+    chains = _chained(materialize(pieces.where(_lasts()), "track-pieces"), pieces_per_task)
+    return labelled.join(chains, "piece")
+
+
+def _usual_owners(owned_spots: DataFrame) -> DataFrame:
+    counts = owned_spots.groupBy(*_FEED_DAY, "owner").count()
+    return counts.groupBy(*_FEED_DAY).agg(most_frequent("owner", "count").alias("usual_owner"))
 
 
 def _chained(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
-    sizes = pieces.groupBy(*ADDRESS_DAY).agg(F.count("*").alias("n_pieces"))
+    sizes = Lookup(pieces.groupBy(*ADDRESS_DAY).agg(F.count("*").alias("n_pieces")), ADDRESS_DAY)
     region = {
         f"region_{axis}": F.when(F.col("n_pieces") > pieces_per_task, grid_cell(f"start_{axis}", 1 / REGION_DEGREES))
         for axis in ("lat", "lon")
     }
-    grouped = pieces.join(sizes, ADDRESS_DAY).withColumns(region).groupBy(*ADDRESS_DAY, *region)
+    grouped = sizes.attach_to(pieces).withColumns(region).groupBy(*ADDRESS_DAY, *region)
     return grouped.applyInPandas(_chain, "piece long, owner long")
 
 

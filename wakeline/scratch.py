@@ -37,9 +37,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into shared storage, which cuts their lineage and tells Spark their size."""
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_with_size(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, together with the number of bytes stored."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, path), FileSystem(rows.sparkSession, path).size(path)
 
 
 @contextmanager
@@ -50,3 +54,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,12 +1,14 @@
-"""A folder of input tables, each a Parquet file or folder called `<table>.parquet`."""
+"""The input tables of the queries, from a folder of Parquet tables or from a lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wakeline import schemas
 from wakeline.filesystem import FileSystem
 from wakeline.operators.frames import spread
+from wakeline.sources import lake
 from wakeline.sources.archive import MirrorArchive
 
 TABLE_SCHEMAS = {
@@ -24,40 +26,63 @@ TABLE_SCHEMAS = {
     "api_requests": schemas.API_REQUESTS,
 }
 
+# The input tables that the loads also keep in a lake.
+_LAKE_TABLES = {
+    "observations": lake.OBSERVATIONS,
+    "registry_history": lake.REGISTRY_HISTORY,
+    "fuel_rates": lake.FUEL_RATES,
+    "aircraft": lake.AIRCRAFT,
+    "stored_positions": lake.POSITIONS,
+}
+
 # A Parquet file is only split between row groups, which are commonly this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Dataset:
+    """A folder that holds each table as a file or folder `<table>.parquet`, or is the root of a lake."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self.folder)
 
     def table(self, name: str) -> DataFrame:
+        if name in _LAKE_TABLES and not self._holds(name):
+            stored = lake.Lake(self.spark, self.folder).open(_LAKE_TABLES[name])
+            if stored.exists:
+                return stored.read().select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.table(name) for name in names]
 
     def documents(self, name: str) -> DataFrame:
-        """A table of JSON or HTML documents, spread over all cores if its files alone would not occupy them.
-
-        Parsing costs far more than reading, so for a table that small the extra shuffle pays off.
-        """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        is_small = FileSystem(self.spark, self.folder).size(self._path(name)) < cores * _ROW_GROUP_BYTES
-        return spread(rows, rows.columns[0]) if is_small and len(rows.inputFiles()) < cores else rows
+        """A table of JSON or HTML documents that is ready to be parsed by all cores."""
+        return self._for_parsing(name, self.table(name))
 
     def stream(self, name: str, files_per_batch: int = 1_000) -> DataFrame:
         """A table as a stream that also picks up files added to it later."""
+        if not self._holds(name):
+            raise FileNotFoundError(f"There is no table at {self._path(name)}.")
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a folder, but a glob pattern may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._for_parsing(name, rows) if name in ("raw_snapshots", "registry_lines") else rows
 
     def archive(self) -> MirrorArchive:
         """The mirror of the archive. Its directory pages are optional."""
-        has_pages = FileSystem(self.spark, self.folder).exists(self._path("index_pages"))
-        return MirrorArchive(self.documents("source_files"), self.documents("index_pages") if has_pages else None)
+        pages = self.documents("index_pages") if self._holds("index_pages") else None
+        return MirrorArchive(self.documents("source_files"), pages)
+
+    def _for_parsing(self, name: str, rows: DataFrame) -> DataFrame:
+        """Parsing costs far more than reading, so a table whose files would leave cores idle is spread."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = self._files.size(self._path(name)) < cores * _ROW_GROUP_BYTES
+        return spread(rows, rows.columns[0]) if is_small and len(self.table(name).inputFiles()) < cores else rows
+
+    def _holds(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

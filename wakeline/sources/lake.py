@@ -1,4 +1,4 @@
-"""A lake: the tables under one root folder, and the serving tables that several jobs share."""
+"""A lake: the tables under one root folder, and those of them that several jobs share."""
 
 from __future__ import annotations
 
@@ -15,11 +15,16 @@ STATISTICS = TableSpec("serving/statistics", schema=schemas.STATISTICS)
 DAILY_COUNTS = TableSpec("serving/daily_counts", by="batch_day", schema=schemas.DAILY_COUNTS)
 FUEL_RATES = TableSpec("serving/fuel_rates", schema=schemas.FUEL_RATES)
 
+BY_TRACK = ("icao", "ts")
+
 # Kept by the day that the id spells. As the key fixes the partition, an upsert can skip all other days.
-POSITIONS = TableSpec("serving/positions", by="id_day", schema=f"{schemas.POSITIONS}, id_day date")
+POSITIONS = TableSpec("serving/positions", by="id_day", schema=f"{schemas.POSITIONS}, id_day date", sorted_by=BY_TRACK)
 
 SERVING_TABLES = (AIRCRAFT, POSITIONS, STATISTICS, DAILY_COUNTS, FUEL_RATES)
 
+OBSERVATIONS = TableSpec("silver/observations", by="batch_day", schema=schemas.OBSERVATIONS)
+REGISTRY_HISTORY = TableSpec("gold/registry_history", by="dump_day", schema=schemas.REGISTRY_HISTORY)
+
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str):

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.days import day_literal
 from wakeline.operators import keyed
 from wakeline.operators.frames import distinct_days, union_batches
+from wakeline.operators.lookup import narrow_to
 from wakeline.parallel import run_together
+from wakeline.scratch import cached
 from wakeline.sources.table import Table
 
 
@@ -24,10 +26,8 @@ def upsert_into(
     below, its keys must therefore determine the day.
     """
     merged = keyed.upsert(_stored_beside(table, source), source, keys, order)
-    if table.by:
-        table.replace_days(merged, follows=follows)
-    else:
-        table.overwrite(merged, follows)
+    write = table.replace_days if table.by else table.overwrite
+    write(merged, follows=follows)
 
 
 def upsert_new_days(table: Table, source: Table, columns: Sequence[str], keys: Sequence[str]) -> None:
@@ -53,10 +53,13 @@ def keep_latest_in(table: Table, source: DataFrame, keys: Sequence[str], order:
 
 def insert_missing_into(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each new key, rewriting nothing. Columns that the source lacks are null."""
-    stored = _stored_beside(table, source)
-    # An anti join would shuffle whole stored days. Sifting them first lets a small source be broadcast.
-    matching = stored.join(source.select(*keys).distinct(), list(keys), "left_semi") if table.by else stored
-    table.append(union_batches(stored.limit(0), keyed.unseen_rows(matching, source, keys)))
+    offered = source.dropDuplicates(list(keys))
+    if not table.parts():
+        table.append(_widened(offered, table))
+        return
+    with cached(offered):
+        rivals = narrow_to(_stored_beside(table, offered), offered.select(*keys))
+        table.append(_widened(offered.join(rivals, list(keys), "left_anti"), table))
 
 
 def write_if_absent(table: Table, rows: DataFrame) -> None:
@@ -77,8 +80,7 @@ def full_refresh(contents: Mapping[Table, DataFrame]) -> None:
 
     The tables keep their columns; one that the new rows lack is null.
     """
-    widened = [union_batches(table.read().limit(0), rows) for table, rows in contents.items()]
-    staged = run_together(*(partial(table.stage, rows) for table, rows in zip(contents, widened, strict=True)))
+    staged = run_together(*(partial(table.stage, _widened(rows, table)) for table, rows in contents.items()))
     for table, files in zip(contents, staged, strict=True):
         table.publish(files, kept=[])
 
@@ -88,3 +90,7 @@ def _stored_beside(table: Table, source: DataFrame) -> DataFrame:
     if table.schema is None:
         return source.limit(0)
     return table.read(distinct_days(source, table.by) if table.days() else None)
+
+
+def _widened(rows: DataFrame, table: Table) -> DataFrame:
+    return rows if table.schema is None else union_batches(table.read_parts([]), rows)

@@ -141,16 +141,22 @@ def split_malformed(snapshots: DataFrame, strict: bool = False) -> tuple[DataFra
     return snapshots.where(is_usable()), rejected
 
 
-def explode_snapshots(snapshots: DataFrame, policy: TimePolicy = TimePolicy.SNAPSHOT) -> DataFrame:
-    """One row per record, with its file, its `pos` in the array, `ts`, `ts_source` and its typed fields."""
+def explode_snapshots(
+    snapshots: DataFrame, policy: TimePolicy = TimePolicy.SNAPSHOT, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per record, with its `pos` in the array, `ts`, `ts_source` and its typed fields.
+
+    Of its file, a record keeps the `FILE_COLUMNS` and those that are `carried`.
+    """
+    of_file = [*FILE_COLUMNS, *carried]
     layout = {name: RECORD_FIELDS[name] for name in snapshots.schema["records"].dataType.elementType.names}
     gives_no_time = _running_clock().isNull() & F.array_max("records.timestamp").isNull()
     records = (
         snapshots.withColumn("uses_seen", gives_no_time)
-        .select(*FILE_COLUMNS, "now", "uses_seen", F.posexplode("records").alias("pos", "record"))
+        .select(*of_file, "now", "uses_seen", F.posexplode("records").alias("pos", "record"))
         .select("*", *typed_fields("record", layout))
     )
-    return resolve_timestamp(records, policy).select(*FILE_COLUMNS, "pos", "ts", "ts_source", *layout)
+    return resolve_timestamp(records, policy).select(*of_file, "pos", "ts", "ts_source", *layout)
 
 
 def resolve_timestamp(records: DataFrame, policy: TimePolicy) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -35,7 +36,8 @@ Days = Iterable[date | None]
 class TableSpec:
     """A table's place in the lake, the date column it is kept `by`, and its schema before any write.
 
-    `then_by` names a column by which each day is divided further.
+    `then_by` names a column by which each day is divided further. Within a file, rows are `sorted_by` the
+    columns that readers filter on, so that Parquet's statistics let them skip most of it.
     """
 
     name: str
@@ -43,6 +45,7 @@ class TableSpec:
     schema: str | None = None
     format: str = "parquet"
     then_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
 
 class Part(NamedTuple):
@@ -84,6 +87,7 @@ class Table:
         self.schema = StructType.fromJson(state["schema"]) if state else _declared(spec)
         self._format: str = state.get("format", spec.format)
         self._then_by: str | None = state.get("then_by", spec.then_by)
+        self._sorted_by: Sequence[str] = state.get("sorted_by", spec.sorted_by)
         self._parts = [Part(*part) for part in state.get("parts", [])]
         self._followed: dict[str, int] = state.get("followed", {})
 
@@ -155,9 +159,10 @@ class Table:
     def replace_parts(self, rows: DataFrame, parts: Sequence[Part]) -> None:
         self.publish(self.stage(self._in_stored_shape(rows)), [part for part in self._parts if part not in parts])
 
-    def compact(self, days: Days | None = None) -> None:
-        """Merge the small files that appends leave. Tables that follow this one must have caught up."""
-        if parts := self.parts(days):
+    def compact(self, days: Days | None = None, above: int = 1) -> None:
+        """Merge the files of days with more parts than `above`. Tables that follow this one must have caught up."""
+        n_parts = Counter(part.day for part in self._parts)
+        if parts := [part for part in self.parts(days) if n_parts[part.day] > above]:
             staged = self.stage(self.read_parts(parts))
             # Under their old version number, the rows do not count as new to a follower.
             merged = [part._replace(version=max(old.version for old in parts)) for part in staged.parts]
@@ -166,7 +171,9 @@ class Table:
     def stage(self, rows: DataFrame) -> Staged:
         """Write files without making them visible."""
         folder = f"write={uuid.uuid4().hex}"
-        writer = rows.write.format(self._format).partitionBy([name for name in (self.by, self._then_by) if name])
+        partitioning = [name for name in (self.by, self._then_by) if name]
+        in_order = rows.sortWithinPartitions(*partitioning, *self._sorted_by) if self._sorted_by else rows
+        writer = in_order.write.format(self._format).partitionBy(partitioning)
         writer = writer.options(**csv_files.WRITE_OPTIONS) if self._format == "csv" else writer
         writer.save(f"{self._data}/{folder}")
         if not self.by:
@@ -183,6 +190,7 @@ class Table:
             "version": self.version + 1,
             "by": self.by,
             "then_by": self._then_by,
+            "sorted_by": self._sorted_by,
             "format": self._format,
             "schema": staged.schema.jsonValue(),
             "parts": parts,

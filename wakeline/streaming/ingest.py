@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.days import utc_day
-from wakeline.functions.telemetry import is_keyed
-from wakeline.parallel import run_together
+from wakeline.functions.telemetry import is_keyed, position_id
 from wakeline.reports.positions import POSITION_KEY, identified_positions
 from wakeline.schemas import REGISTRY_ATTRIBUTES
 from wakeline.scratch import cached
-from wakeline.sources.lake import Lake
+from wakeline.sources.lake import BY_TRACK, Lake
 from wakeline.sources.registry import comparable_entries, drop_blank_icao, parse_registry_lines, skipped_lines
 from wakeline.sources.sinks import insert_missing_into, keep_latest_in
 from wakeline.sources.snapshots import TimePolicy, explode_snapshots, read_snapshots, split_malformed
 from wakeline.sources.table import TableSpec
 from wakeline.streaming.runner import StreamJob
 
-SNAPSHOT_POSITIONS = TableSpec("live/snapshot_positions", by="event_day")
-UNIQUE_POSITIONS = TableSpec("live/positions", by="event_day")
+SNAPSHOT_POSITIONS = TableSpec("live/snapshot_positions", by="event_day", sorted_by=BY_TRACK)
+UNIQUE_POSITIONS = TableSpec("live/positions", by="event_day", sorted_by=BY_TRACK)
 CURRENT_REGISTRY = TableSpec("live/registry")
 
 UNUSABLE_FILES = TableSpec("quarantine/live_snapshots", by="batch_day")
@@ -45,15 +45,20 @@ def ingest_new_snapshots(files: DataFrame, lake: Lake) -> StreamJob:
 
 def deduplicate_positions(observations: DataFrame, lake: Lake) -> StreamJob:
     """Append each position once, however often and however late it is delivered."""
+    columns = ["icao", "ts", "obs_id", "feed", "lat", "lon"]
 
     def apply_batch(batch: DataFrame) -> None:
-        positions = identified_positions(batch, "obs_id", "feed", utc_day("ts").alias("event_day"))
-        run_together(
-            lambda: insert_missing_into(lake.open(UNIQUE_POSITIONS), positions, POSITION_KEY),
-            lambda: insert_missing_into(lake.open(KEYLESS_REPORTS), batch.where(~is_keyed()), ["obs_id"]),
-        )
-
-    return StreamJob(lake, UNIQUE_POSITIONS, observations, apply_batch)
+        with cached(batch):
+            unique = batch.where(F.isnull("keyless")).select(*columns).dropDuplicates(POSITION_KEY)
+            positions = unique.select(position_id("icao", "ts").alias("id"), *columns, utc_day("ts").alias("event_day"))
+            insert_missing_into(lake.open(UNIQUE_POSITIONS), positions, POSITION_KEY)
+            keyless = batch.where(F.isnotnull("keyless")).select("keyless.*")
+            insert_missing_into(lake.open(KEYLESS_REPORTS), keyless, ["obs_id"])
+
+    # Spark cannot prune the columns of a batch, so only the rows bound for quarantine keep all of theirs.
+    whole_row = F.when(~is_keyed(), F.struct(*observations.columns)).alias("keyless")
+    reports = observations.withColumn("icao", F.col("hex")).select(*columns, whole_row)
+    return StreamJob(lake, UNIQUE_POSITIONS, reports, apply_batch)
 
 
 def update_registry(lines: DataFrame, lake: Lake) -> StreamJob:

@@ -15,6 +15,9 @@ from wakeline.sources.lake import Lake
 from wakeline.sources.sinks import insert_missing_into, upsert_into
 from wakeline.sources.table import Table, TableSpec
 
+# Every batch adds files. They are merged once a day has been written to more often than this.
+MAX_PARTS_PER_DAY = 50
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -30,7 +33,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _batch_id: self.apply_batch(batch))
+            .foreachBatch(self._on_batch)
             .option("checkpointLocation", self.lake.path(f"checkpoints/{self.result.name}"))
             .trigger(**trigger)
             .start()
@@ -43,6 +46,10 @@ class StreamJob:
             self.apply_batch(local_frame(self.lake.spark, [], self.stream.schema))
         return self.lake.read(self.result)
 
+    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        self.apply_batch(batch)
+        self.lake.open(self.result).compact(above=MAX_PARTS_PER_DAY)
+
 
 def aggregate_job(lake: Lake, result: TableSpec, aggregated: DataFrame, keys: Sequence[str]) -> StreamJob:
     """Upsert the groups of a streaming aggregation that each batch has changed."""
@@ -71,6 +78,7 @@ def ledger_job(
         ledger = lake.open(TableSpec(f"ledgers/{result.name}", by="event_day"))
         insert_missing_into(ledger, batch, keys)
         update(lake.open(result), ledger)
+        ledger.compact(above=MAX_PARTS_PER_DAY)
 
     return StreamJob(lake, result, entries, apply_batch)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.days import utc_day
 from wakeline.functions.geo import is_on_globe
 from wakeline.functions.telemetry import is_emergency
+from wakeline.operators.lookup import narrow_to
 from wakeline.reports.positions import keyed_reports
 from wakeline.reports.traffic import traffic_near
 from wakeline.sources.lake import Lake
@@ -17,7 +18,8 @@ from wakeline.sources.sinks import upsert_into
 from wakeline.sources.table import Table, TableSpec
 from wakeline.streaming.runner import StreamJob, ledger_job, with_adjacent_days
 
-WINDOW_MINUTES = 5
+WINDOW_SECONDS = 300
+SLIDE_SECONDS = 60
 SESSION_GAP_SECONDS = 30
 
 TRAFFIC_WINDOWS = TableSpec("live/traffic_windows", by="start_day")
@@ -36,33 +38,21 @@ def count_traffic_windows(observations: DataFrame, lake: Lake) -> StreamJob:
 
     Distinct counts cannot be added to, so the windows that a batch touches are counted again.
     """
+    key = ["feed", "window_start"]
 
     def update(result: Table, ledger: Table) -> None:
-        new_minutes = ledger.read(since=result.progress(ledger)).select("feed", "minute").distinct()
-        windows = new_minutes.select("feed", _minutes("minute", 1 - WINDOW_MINUTES).alias("window")).distinct()
-        minutes = windows.select("feed", _minutes("window", 0).alias("minute")).distinct()
-        counts = (
-            ledger.read(with_adjacent_days(result.days_behind(ledger)))
-            .join(minutes, ["feed", "minute"], "left_semi")
-            .groupBy("feed", "minute", "icao")
-            .agg(F.count("*").alias("n_reports"), F.max("is_alarm").alias("is_alarm"))
-            .withColumn("window", _minutes("minute", 1 - WINDOW_MINUTES))
-            .groupBy("feed", "window", "icao")
-            .agg(F.sum("n_reports").alias("n_reports"), F.max("is_alarm").alias("is_alarm"))
-            .groupBy("feed", "window")
-            .agg(
-                F.sum("n_reports").alias("n_reports"),
-                F.count("*").alias("n_aircraft"),
-                F.count_if("is_alarm").alias("n_emergency_aircraft"),
-            )
-            .join(windows, ["feed", "window"])
-            .withColumn("window", F.col("window") * 60)
-            .withColumnRenamed("window", "window_start")
-            .withColumn("start_day", utc_day("window_start"))
-        )
-        upsert_into(result, counts, ["feed", "window_start"], follows=ledger)
-
-    reports = _entries(observations, "obs_id", _is_alarm(), F.floor(F.col("ts") / 60).alias("minute")).drop("ts")
+        days, seen = with_adjacent_days(result.days_behind(ledger)), result.progress(ledger)
+        new = ledger.read(since=seen)
+        if ledger.parts(days, until=seen):
+            windows = new.select("feed", "minute").distinct().select("feed", _windows_holding("minute")).distinct()
+            minutes = windows.select("feed", _minutes_from(F.col("window_start")).alias("minute"))
+            counts = _window_counts(narrow_to(ledger.read(days), minutes)).join(windows, key)
+        else:
+            counts = _window_counts(new)
+        upsert_into(result, counts.withColumn("start_day", utc_day("window_start")), key, follows=ledger)
+
+    minute = F.try_multiply(F.floor(F.col("ts") / SLIDE_SECONDS), F.lit(SLIDE_SECONDS)).alias("minute")
+    reports = _entries(observations, "obs_id", _is_alarm(), minute).drop("ts")
     return ledger_job(lake, TRAFFIC_WINDOWS, reports, ["obs_id"], update)
 
 
@@ -110,9 +100,29 @@ def _is_alarm() -> Column:
     return is_emergency("emergency").alias("is_alarm")
 
 
-def _minutes(minute: str, offset: int) -> Column:
-    """One row for each minute of the window that starts `offset` minutes after `minute`."""
-    return F.explode(F.sequence(F.col(minute) + offset, F.col(minute) + (offset + WINDOW_MINUTES - 1)))
+def _minutes_from(start: Column) -> Column:
+    return F.explode(F.sequence(start, start + (WINDOW_SECONDS - SLIDE_SECONDS), F.lit(SLIDE_SECONDS)))
+
+
+def _windows_holding(minute: str) -> Column:
+    return _minutes_from(F.col(minute) - (WINDOW_SECONDS - SLIDE_SECONDS)).alias("window_start")
+
+
+def _window_counts(reports: DataFrame) -> DataFrame:
+    """An aircraft's reports are counted per minute first, so only those counts are copied to five windows."""
+    return (
+        reports.groupBy("feed", "minute", "icao")
+        .agg(F.count("*").alias("n_reports"), F.max("is_alarm").alias("is_alarm"))
+        .select("*", _windows_holding("minute"))
+        .groupBy("feed", "window_start", "icao")
+        .agg(F.sum("n_reports").alias("n_reports"), F.max("is_alarm").alias("is_alarm"))
+        .groupBy("feed", "window_start")
+        .agg(
+            F.sum("n_reports").alias("n_reports"),
+            F.count("*").alias("n_aircraft"),
+            F.count_if("is_alarm").alias("n_emergency_aircraft"),
+        )
+    )
 
 
 def _short_sessions(instants: DataFrame) -> DataFrame:
