@@ -133,18 +133,19 @@ def test_identical_days_form_one_segment(spark, lake):
 def test_planted_oddities_are_the_only_flights_up_for_review(spark):
     rng = random.Random(8)
 
-    def flight(icao, kind="C172", speed=110, climb=0, turn=0):
-        report = {"hex": icao, "t": kind, "alt_baro": "4000", "lat": 47.0, "lon": 8.0}
+    def flight(icao, kind="C172", speed=110, climb=0, turn=0, lon=8.0):
+        report = {"hex": icao, "t": kind, "alt_baro": "4000", "lat": 47.0, "lon": lon}
         for step in range(30):
             motion = {"gs": str(speed + rng.gauss(0, 5)), "baro_rate": climb + rng.gauss(0, 60)}
             yield {**report, **motion, "ts": MIDNIGHT + 5 * step, "track": (359 + step * turn + rng.gauss(0, 1)) % 360}
 
     flights = [flight(f"piston{n}") for n in range(20)] + [flight(f"jet{n}", "B738", 250) for n in range(12)]
     flights += [flight("fast", speed=250), flight("diving", climb=-4_000), flight("circling", turn=45)]
+    flights += [flight("astray", lon=9.2)]
     scored = anomalies.unusual_flights(observations(spark, [report for reports in flights for report in reports]))
     assert scored.count() == len(flights)
     flagged = scored.where("needs_review").select("icao", "main_reason")
-    assert_rows(flagged, [("fast", "speed"), ("diving", "climb"), ("circling", "turn")])
+    assert_rows(flagged, [("fast", "speed"), ("diving", "climb"), ("circling", "turn"), ("astray", "path")])
 
 
 def test_every_leg_gets_a_finite_score(spark, data_dir):

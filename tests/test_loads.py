@@ -31,7 +31,7 @@ from wakeline.plans.requests import admit_requests
 from wakeline.sources.fuel import fetch_fuel_documents
 from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, FUEL_RATES, POSITIONS
 from wakeline.sources.registry import fetch_registry_lines
-from wakeline.sources.snapshots import TimePolicy, UnusableFileError, read_snapshots, silver_records
+from wakeline.sources.snapshots import TimePolicy, UnusableFileError, explode_snapshots, read_snapshots, silver_records
 
 SNAPSHOTS = {
     "north/2024/01/01/000000Z.json.gz": gzip.compress(snapshot(MIDNIGHT, {"hex": "b", "t": "OLD", "lat": 1}).encode()),
@@ -104,6 +104,24 @@ def test_one_odd_record_does_not_change_how_the_others_are_read(spark):
     assert None not in first
 
 
+def test_no_other_json_type_passes_for_a_string(spark):
+    members = {
+        '"hex": "7", "mlat": ["a\\"]", null]': ("7", ['a"]', None]),
+        '"hex": 7, "mlat": []': (None, []),
+        '"hex"\n:\ttrue': (None, None),
+        '"hex": {"a": "b"}, "mlat": "a"': (None, None),
+        '"hex": ["a"]': (None, None),
+        '"h\\u0065x": -7': (None, None),
+        '"h\\u0065x": "a"': ("a", None),
+        '"hex": 7, "hex": "a"': ("a", None),
+        '"hex": "a", "mlat": ["]", null, 1, ["b"]]': ("a", ["]", None, None, None]),
+        '"hex": "a", "acas_ra": {"hex": 1}': ("a", None),
+    }
+    rows = [{"file_path": text, "file_name": "a.json.gz", "body": f'{{"aircraft": [{{{text}}}]}}'} for text in members]
+    records = explode_snapshots(read_snapshots(frame(spark, schemas.RAW_SNAPSHOTS, rows)))
+    assert_rows(records.select("file_path", "hex", "mlat"), [(text, *values) for text, values in members.items()])
+
+
 def test_observation_ids_stay_unique_and_in_order_when_days_are_loaded_apart(folder, lake):
     for day in (FEBRUARY, JANUARY, JANUARY):
         load_observations(str(folder), lake, [day])

@@ -1,8 +1,9 @@
 """Strictly typed JSON: a value of the wrong JSON type is missing, and its neighbours are unharmed.
 
 A layout maps each key of an object to the kind of its value, or to the layout of a nested object.
-Values pass through a raw form on their way in. For numbers that is the final type already, but Spark
-would turn any value into a string on request, so strings arrive as variants and are checked after.
+Values can be read in two ways, which give the same raw form. `from_json` is fast and notices a value
+of the wrong type, except that it turns anything into a string; `coercion_pattern` finds the texts in
+which it would. Variants are slow, but have each value checked on its own.
 
 The expressions are assembled as SQL text, because a record has over fifty keys and each call of the
 Column API is a round trip to the JVM.
@@ -10,7 +11,9 @@ Column API is a round trip to the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -25,6 +28,8 @@ class _Kind(NamedTuple):
     raw_type: str
     variant_to_raw: str = "{0}"
     raw_to_typed: str = "{0}"
+    # Matches the start of a value that `from_json` would wrongly accept.
+    coerced: str | None = None
 
 
 def _cast_if(type_test: str, target: str) -> str:
@@ -33,15 +38,20 @@ def _cast_if(type_test: str, target: str) -> str:
 
 _STRING = _cast_if("= 'STRING'", "string")
 
+# A key that spells an ASCII character as an escape could be any key.
+_ESCAPED_KEY = r"\w*\\u00[3-7]"
+
 # An 'object' is kept as JSON text, and a 'number or string' as the text for `to_number` to judge.
 _KINDS = {
     "number": _Kind("double", variant_to_raw=_cast_if("NOT IN ('STRING', 'BOOLEAN')", "double")),
     "integer": _Kind("bigint", variant_to_raw=_cast_if("= 'BIGINT'", "bigint")),
     "number or string": _Kind("string", variant_to_raw="try_cast({0} AS string)"),
-    "string": _Kind("variant", raw_to_typed=_STRING),
+    "string": _Kind("string", variant_to_raw=_STRING, coerced=r'[^"n\s]'),
     "object": _Kind("variant", raw_to_typed=_cast_if("LIKE 'OBJECT%'", "string")),
     "string array": _Kind(
-        "array<variant>", "try_cast({0} AS array<variant>)", f"transform({{0}}, item -> {_STRING.format('item')})"
+        "array<string>",
+        variant_to_raw=f"transform(try_cast({{0}} AS array<variant>), item -> {_STRING.format('item')})",
+        coerced=r'\[(?:[\s,]|null|"(?:[^"\\]|\\.)*")*[^"n\s,\]]',
     ),
 }
 
@@ -53,6 +63,16 @@ def raw_type(kind: str | Layout) -> str:
     return _struct_type({key: raw_type(member) for key, member in kind.items()})
 
 
+def coercion_pattern(layout: Layout) -> str:
+    """A regular expression that is found in a JSON text wherever one of these keys lacks its string type."""
+    keys_by_start = defaultdict(list)
+    for key, kind in _leaves(layout):
+        if start := _KINDS[kind].coerced:
+            keys_by_start[start].append(re.escape(key))
+    members = [rf'(?:{"|".join(keys)})"\s*:\s*{start}' for start, keys in keys_by_start.items()]
+    return '"(?:{})'.format("|".join([*members, _ESCAPED_KEY]))
+
+
 def members_type(keys: Iterable[str]) -> str:
     """The type that splits a variant object into one variant per key, in a single pass over it."""
     return _struct_type(dict.fromkeys(keys, "variant"))
@@ -90,6 +110,11 @@ def json_kind(tag: Column) -> Column:
     )
 
 
+def _leaves(layout: Layout) -> Iterator[tuple[str, str]]:
+    for key, kind in layout.items():
+        yield from [(key, kind)] if isinstance(kind, str) else _leaves(kind)
+
+
 def _raw_sql(variant: str, kind: str | Layout) -> str:
     if isinstance(kind, str):
         return _KINDS[kind].variant_to_raw.format(variant)

@@ -1,8 +1,11 @@
 """Scoring flights by how much they differ from their peers.
 
 A flight is cut into stretches, one for each area and altitude band that it passes through. A stretch's
-speed, climb rate and turn rate are each compared with those of other flights' stretches, in robust
+speed, climb rate, turn rate and path are each compared with those of other flights' stretches, in robust
 standard deviations. Every flight counts once in a norm, however many reports it has.
+
+A path is measured by how rarely it is taken: its corridors, each a small cell crossed along one axis,
+are used by one in 2^path of the area's flights.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from wakeline.reports.tracks import MAX_KNOTS
 from wakeline.scratch import materialize
 
 AREA_DEGREES = 5
+CORRIDOR_CELLS_PER_DEGREE = 2
+CORRIDOR_AXES = 4
 
 # Altitude bands double in height from this one upwards.
 LOWEST_BAND_FEET = 1_500
@@ -27,8 +32,8 @@ LOWEST_BAND_FEET = 1_500
 PEER_GROUPS = [["type", "area", "band"], ["type", "band"], ["band"]]
 MIN_PEERS = 10
 
-# The measures, each with the least spread that is believed: knots, feet a minute, degrees a second.
-LEAST_SPREAD = {"speed": 10.0, "climb": 400.0, "turn": 0.2}
+# The measures, each with the least spread that is believed: knots, feet a minute, degrees a second, bits.
+LEAST_SPREAD = {"speed": 10.0, "climb": 400.0, "turn": 0.2, "path": 1.0}
 
 # Turns count up to the standard rate in degrees a second, so that one corner does not pass for circling.
 STANDARD_TURN = 3
@@ -45,13 +50,13 @@ _FLIGHT = ["icao", "leg_no"]
 
 
 def unusual_flights(observations: DataFrame) -> DataFrame:
-    """Score every flight leg. `main_reason` names its most deviant measure; turning stands for its path."""
-    stretches = materialize(_stretches(observations), "flight-stretches")
+    """Score every flight leg. `main_reason` names its most deviant measure."""
+    passages = materialize(_passages(observations), "corridor-passages")
+    stretches = materialize(_stretches(_with_path(passages)), "flight-stretches")
     weight = F.col("n_points")
 
     def mean_deviation(measure: str) -> Column:
-        squared = _deviation(measure) ** 2
-        return F.sqrt(F.sum(weight * squared) / F.sum(F.when(squared.isNotNull(), weight)))
+        return F.sqrt(_mean_over_points(_deviation(measure) ** 2))
 
     flights = (
         _with_norms(stretches)
@@ -73,13 +78,17 @@ def unusual_flights(observations: DataFrame) -> DataFrame:
     ).withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
 
 
-def _stretches(observations: DataFrame) -> DataFrame:
+def _passages(observations: DataFrame) -> DataFrame:
+    """One row for each stretch and corridor."""
     speed = to_number("gs")
     area = grid_cell("lat", 1 / AREA_DEGREES) * 1_000 + grid_cell("lon", 1 / AREA_DEGREES)
+    axis = F.pmod(F.rint(F.col("track") * (CORRIDOR_AXES / 180)), CORRIDOR_AXES)
+    corridor = F.xxhash64(*(grid_cell(name, CORRIDOR_CELLS_PER_DEGREE) for name in ("lat", "lon")), axis)
     points = leg_points(
         observations,
         null_if_blank("t").alias("type"),
         F.when(is_on_globe(), area).alias("area"),
+        F.when(is_on_globe() & F.isnotnull("track"), corridor).alias("corridor"),
         F.when(speed.between(0, MAX_KNOTS), speed).alias("speed"),
         F.abs("baro_rate").alias("climb"),
         "track",
@@ -89,7 +98,7 @@ def _stretches(observations: DataFrame) -> DataFrame:
     angle = F.abs(F.pmod(F.col("track") - F.col("previous.track") + 180, 360) - 180)
     turned = F.when(follows_in_air & angle.isNotNull(), F.least(angle, seconds * STANDARD_TURN))
     band = F.ceil(F.log2(F.greatest(F.col("altitude") / LOWEST_BAND_FEET, F.lit(1))))
-    return points.groupBy(*_FLIGHT, "type", "area", band.alias("band")).agg(
+    return points.groupBy(*_FLIGHT, "type", "area", band.alias("band"), "corridor").agg(
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("n_points"),
@@ -99,6 +108,30 @@ def _stretches(observations: DataFrame) -> DataFrame:
     )
 
 
+def _with_path(passages: DataFrame) -> DataFrame:
+    used, n_flights = passages.where(F.isnotnull("corridor")), F.count_distinct(*_FLIGHT)
+    rarities = (
+        used.groupBy("area", "corridor")
+        .agg(n_flights.alias("in_corridor"))
+        .join(used.groupBy("area").agg(n_flights.alias("in_area")), "area")
+        .select("area", "corridor", F.log2(F.col("in_area") / F.col("in_corridor")).alias("path"))
+    )
+    return Lookup(rarities, ["area", "corridor"]).attach_to(passages, "left")
+
+
+def _stretches(passages: DataFrame) -> DataFrame:
+    return passages.groupBy(*_FLIGHT, "type", "area", "band").agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("n_points").alias("n_points"),
+        *(_mean_over_points(F.col(name)).alias(name) for name in LEAST_SPREAD),
+    )
+
+
+def _mean_over_points(value: Column) -> Column:
+    return F.sum(value * F.col("n_points")) / F.sum(F.when(value.isNotNull(), F.col("n_points")))
+
+
 def _with_norms(stretches: DataFrame) -> DataFrame:
     """Add `norm`, which holds the quartiles of each measure among the stretch's closest peers."""
     quartiles = F.struct(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in LEAST_SPREAD))
@@ -116,4 +149,7 @@ def _with_norms(stretches: DataFrame) -> DataFrame:
 
 def _deviation(measure: str) -> Column:
     lower, median, upper = (F.col(f"norm.{measure}")[index] for index in range(3))
-    return (F.col(measure) - median) / F.greatest((upper - lower) / _IQR_DEVIATIONS, F.lit(LEAST_SPREAD[measure]))
+    spread = F.greatest((upper - lower) / _IQR_DEVIATIONS, F.lit(LEAST_SPREAD[measure]))
+    deviation = (F.col(measure) - median) / spread
+    # Any other measure can be too low as well, but no path is too well trodden.
+    return F.when(deviation < 0, 0.0).otherwise(deviation) if measure == "path" else deviation

@@ -17,7 +17,7 @@ from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import altitude_band, is_on_ground
 from wakeline.functions.text import null_if_blank
 from wakeline.operators.ordering import first_n_per_group
-from wakeline.reports.positions import keyed_reports, latest_reports
+from wakeline.reports.positions import daily_instants, keyed_reports, latest_reports
 from wakeline.reports.registry import attach_owner, latest_entries
 
 
@@ -28,7 +28,7 @@ def position_counts(positions: DataFrame) -> DataFrame:
 
 def aircraft_days(observations: DataFrame) -> DataFrame:
     """At how many distinct instants each aircraft was heard on each day, in the air or not."""
-    return position_counts(keyed_reports(observations).distinct())
+    return daily_instants(keyed_reports(observations))
 
 
 def attach_type(activity: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def fuel_rate_gaps(observations: DataFrame, aircraft: DataFrame, fuel_rates: Dat
     )
     types = aircraft.select("icao", null_if_blank("type").alias("type"), F.lit(True).alias("is_known"))
     rates = fuel_rates.select(F.col("aircraft_type").alias("type"), "galph", F.lit(True).alias("is_listed"))
-    heard = keyed_reports(observations).distinct().groupBy("icao").count()
+    heard = aircraft_days(observations).groupBy("icao").agg(F.sum("n_positions").alias("count"))
     all_positions = heard.agg(F.sum("count")).scalar()
     return (
         heard.join(types, "icao", "left")

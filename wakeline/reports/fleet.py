@@ -15,6 +15,7 @@ from wakeline.functions.text import null_if_blank
 from wakeline.operators.frames import distinct_days, union_batches
 from wakeline.operators.keyed import first_per_key
 from wakeline.operators.lookup import Lookup
+from wakeline.reports.positions import daily_instants, keyed_reports
 from wakeline.scratch import materialize
 
 IDENTITY = ["icao", "registration", "type"]
@@ -83,11 +84,8 @@ def daily_counts(observations: DataFrame, day: str = "batch_day") -> DataFrame:
 
 def daily_statistics(observations: DataFrame) -> DataFrame:
     """Statistics and flight hours per aircraft and UTC day."""
-    return (
-        aircraft_stats(observations.where(F.isnotnull("ts")), "ts")
-        .groupBy("icao", utc_day("ts").alias("event_day"))
-        .agg(*merged_statistics(), hours_flown(F.count("*")).alias("hours_flown"))
-    )
+    days = daily_instants(keyed_reports(observations, *observed_statistics()), merged_statistics())
+    return days.withColumn("hours_flown", hours_flown("n_positions")).drop("n_positions")
 
 
 def aircraft_identities(observations: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import nulls_last
-from wakeline.functions.days import DAY_SECONDS, day_literal, day_start
+from wakeline.functions.days import DAY_SECONDS, day_literal, day_start, utc_day
+from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import is_on_globe
 from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import is_keyed, position_id
+from wakeline.operators.bitmaps import count_distinct_steps
 from wakeline.operators.keyed import last_per_key
 from wakeline.operators.ordering import sort_with_copies
 
@@ -31,6 +34,12 @@ def keyed_reports(observations: DataFrame, *columns: Column | str) -> DataFrame:
     return observations.where(is_keyed()).select(F.col("hex").alias("icao"), "ts", *columns)
 
 
+def daily_instants(reports: DataFrame, merged: Sequence[Column] = ()) -> DataFrame:
+    """Per `icao` and `event_day`, the distinct instants of `keyed_reports` as `n_positions`, and `merged`."""
+    dated = reports.withColumn("event_day", utc_day("ts"))
+    return count_distinct_steps(dated, ["icao", "event_day"], "ts", SNAPSHOT_SECONDS, "n_positions", merged)
+
+
 def latest_reports(observations: DataFrame, *columns: Column | str) -> DataFrame:
     """Like `keyed_reports`, but of several reports of one instant only the one that arrived last."""
     reports = keyed_reports(observations, *columns, F.col("obs_id").alias("_arrival"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.days import utc_day
@@ -10,6 +10,7 @@ from wakeline.functions.geo import is_on_globe
 from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import clean_icao, is_keyed, is_on_ground
 from wakeline.functions.text import blank_if_null
+from wakeline.operators.bitmaps import count_distinct_steps
 from wakeline.operators.frames import union_batches
 from wakeline.operators.keyed import key_violations, orphan_rows
 from wakeline.reports.positions import latest_reports
@@ -53,17 +54,19 @@ def batch_day_reconciliation(observations: DataFrame) -> DataFrame:
     """
     group = ["feed", "batch_day", "event_day"]
     is_late = F.unix_seconds("received_at") - LATE_AFTER_SECONDS > F.floor("ts")
+    marked = observations.withColumns(
+        {"event_day": utc_day("ts"), "keyed": is_keyed(), "late": is_late, "n_rows": F.lit(1)}
+    )
+    n_rows = F.sum("n_rows").alias("n_rows")
     delivered = (
-        observations.withColumns({"event_day": utc_day("ts"), "keyed": is_keyed(), "late": is_late})
-        .groupBy("obs_id", *group, "keyed", "late")
-        .count()
+        count_distinct_steps(marked, [*group, "keyed", "late"], "obs_id", 1, "n_reports", [n_rows])
         .groupBy(*group)
         .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.col("count") - 1).alias("n_redelivered"),
-            F.count_if(~F.col("keyed")).alias("n_keyless"),
-            F.count_if("keyed").alias("n_keyed"),
-            F.count_if("late").alias("n_late"),
+            n_rows,
+            F.sum(F.col("n_rows") - F.col("n_reports")).alias("n_redelivered"),
+            _reports_if(~F.col("keyed")).alias("n_keyless"),
+            _reports_if(F.col("keyed")).alias("n_keyed"),
+            _reports_if(F.col("late")).alias("n_late"),
         )
     )
     kept = (
@@ -91,10 +94,14 @@ def feed_quality_profile(observations: DataFrame) -> DataFrame:
         "n_unlocated": ~is_located,
         "n_out_of_range": is_located & ~is_on_globe(),
     }
+    group = ["feed", "source_type"]
+    marked = observations.withColumns({**defects, "source_type": F.col("type")})
     return (
-        observations.withColumns(defects)
-        .select("obs_id", "feed", F.col("type").alias("source_type"), *defects)
-        .distinct()
-        .groupBy("feed", "source_type")
-        .agg(F.count("*").alias("n_reports"), *(F.count_if(name).alias(name) for name in defects))
+        count_distinct_steps(marked, [*group, *defects], "obs_id", 1, "n_reports")
+        .groupBy(*group)
+        .agg(F.sum("n_reports").alias("n_reports"), *(_reports_if(F.col(name)).alias(name) for name in defects))
     )
+
+
+def _reports_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n_reports")).otherwise(0))

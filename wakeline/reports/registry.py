@@ -13,6 +13,7 @@ from wakeline.functions.days import Calendar
 from wakeline.functions.text import comparable, null_if_blank
 from wakeline.operators.frames import distinct_days
 from wakeline.operators.keyed import last_per_key
+from wakeline.operators.lookup import Lookup
 from wakeline.reports.fleet import first_seen_aircraft, select_identity
 from wakeline.schemas import REGISTRY_ATTRIBUTES
 from wakeline.sources.registry import comparable_entries, drop_blank_icao, skipped_lines
@@ -114,24 +115,30 @@ def registry_versions(history: DataFrame) -> DataFrame:
 
 
 def identity_conflicts(observations: DataFrame, history: DataFrame) -> DataFrame:
-    """Reported registrations and types that contradict the dump in force, beyond case and padding."""
+    """Reported registrations and types that contradict the dump in force, beyond case and padding.
+
+    The few distinct claims are judged first, so only the reports behind a wrong one have to be counted.
+    """
     dumps = Calendar(distinct_days(history, "dump_day"))
     fields = ["registration", "type"]
-    claims = (
-        select_identity(observations, "batch_day", "obs_id")
-        .groupBy("icao", "batch_day", *fields)
-        .agg(F.count_distinct("obs_id").alias("n_reports"))
-        .withColumns({"icao": F.lower("icao"), "dump_day": dumps.in_force_on("batch_day")})
+    reports = select_identity(observations, "batch_day", "obs_id").select(
+        "obs_id", F.struct("icao", "batch_day", *fields).alias("claim")
     )
-    entries = dump_entries(history).select("icao", "dump_day", F.struct(*fields).alias("entry"))
-    sides = [column for name in fields for column in (F.lit(name), comparable(name), comparable(f"entry.{name}"))]
+    sides = [column for name in fields for column in (F.lit(name), comparable(f"claim.{name}"), comparable(name))]
     conflict = ["field", "observed_value", "registry_value"]
-    return (
-        claims.join(entries, ["icao", "dump_day"])
-        .select("icao", "batch_day", "n_reports", F.stack(F.lit(len(fields)), *sides).alias(*conflict))
+    wrong_claims = (
+        reports.select("claim")
+        .distinct()
+        .withColumns({"icao": F.lower("claim.icao"), "dump_day": dumps.in_force_on("claim.batch_day")})
+        .join(dump_entries(history), ["icao", "dump_day"])
+        .select("claim", "icao", F.stack(F.lit(len(fields)), *sides).alias(*conflict))
         .where(F.col("observed_value") != F.col("registry_value"))
-        .groupBy("icao", "batch_day", *conflict)
-        .agg(F.sum("n_reports").alias("n_reports"))
+    )
+    return (
+        Lookup(wrong_claims, ["claim"])
+        .attach_to(reports)
+        .groupBy("icao", "claim.batch_day", *conflict)
+        .agg(F.count_distinct("obs_id").alias("n_reports"))
     )
 
 

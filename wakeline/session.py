@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Room for a table with a row for every aircraft in the world.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a skewed join even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution merge the small partitions of a cached batch as well.

@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -35,9 +36,23 @@ def decode_text(content: Column) -> Column:
     Spark's readers pick a codec by file name, but archives serve both forms under the same suffix.
     Only the gzipped payloads pass through Python.
     """
-    gzipped = is_gzip(content)
-    unzipped = F.arrow_udf(_gunzip_all, BinaryType())(F.when(gzipped, content))
-    return F.try_validate_utf8(F.when(gzipped, unzipped).otherwise(content).cast("string"))
+    return _text(content, F.arrow_udf(_gunzip_all, BinaryType())(F.when(is_gzip(content), content)))
+
+
+def decode_and_search(content: Column, pattern: str) -> tuple[Column, Column]:
+    """`decode_text`, and whether a regular expression occurs in that text.
+
+    Arrow searches long texts about ten times as fast as `rlike`, even counting the way to Python.
+    """
+
+    def gunzip_and_search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for payloads in _in_parts(batches):
+            unzipped = _gunzip_each(payloads)
+            found = pc.match_substring_regex(pc.coalesce(unzipped, payloads), pattern)
+            yield pa.StructArray.from_arrays([unzipped, found], ["unzipped", "found"])
+
+    opened = F.arrow_udf(gunzip_and_search, "unzipped binary, found boolean")(content)
+    return _text(content, opened.unzipped), opened.found
 
 
 def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
@@ -68,18 +83,29 @@ def with_regular_object(rows: DataFrame, text: ColumnOrName, fields: str) -> Dat
     return evaluate_once(rows, regular=parsed).withColumn("regular", F.when(is_regular, F.get("regular.marked", 0)))
 
 
+def _text(content: Column, unzipped: Column) -> Column:
+    return F.try_validate_utf8(F.when(is_gzip(content), unzipped).otherwise(content).cast("string"))
+
+
 def _marked(text: ColumnOrName) -> Column:
     """Spark's parsers ignore what follows the first value, so a mark in second place must prove it was all."""
     return F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
 
 
 def _gunzip_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return map(_gunzip_each, _in_parts(batches))
+
+
+def _in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Text is about ten times its zipped size, so a batch is unzipped a little at a time."""
     for payloads in batches:
-        # Text is about ten times its zipped size, so a batch is handed back in parts.
         step = max(1, len(payloads) * _ZIPPED_BYTES_AT_ONCE // max(1, payloads.nbytes))
         for start in range(0, len(payloads), step):
-            part = payloads.slice(start, step).to_pylist()
-            yield pa.array([payload and _gunzip(payload) for payload in part], payloads.type)
+            yield payloads.slice(start, step)
+
+
+def _gunzip_each(payloads: pa.Array) -> pa.Array:
+    return pa.array([payload and _gunzip(payload) for payload in payloads.to_pylist()], payloads.type)
 
 
 def _gunzip(payload: bytes) -> bytes | None:

@@ -14,13 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.file_names import is_snapshot_name
-from wakeline.functions.json_values import Layout, members_type, raw_members_sql, raw_type, typed, typed_fields
+from wakeline.functions.json_values import (
+    Layout,
+    coercion_pattern,
+    members_type,
+    raw_members_sql,
+    raw_type,
+    typed,
+    typed_fields,
+)
 from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import is_on_ground
 from wakeline.operators.frames import evaluate_once, on_days
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.sources.archive import has_landed
-from wakeline.sources.documents import decode_text, document_sql, with_document, with_regular_object
+from wakeline.sources.documents import decode_and_search, decode_text, document_sql, with_document, with_regular_object
 from wakeline.sources.folders import read_dated_files
 
 FILE_COLUMNS = ["file_path", "feed", "batch_day", "file_name"]
@@ -67,9 +75,8 @@ def filter_snapshot_files(files: DataFrame) -> DataFrame:
 
 def with_text(files: DataFrame) -> DataFrame:
     """Add the decoded `text` of each snapshot file that arrived."""
-    stored = _payload_column(files)
-    wanted = F.when(is_snapshot_name("file_name") & _has_arrived(files), F.col(stored))
-    return evaluate_once(files, text=decode_text(wanted) if stored == "content" else wanted)
+    wanted = _wanted_payload(files)
+    return evaluate_once(files, text=decode_text(wanted) if _payload_column(files) == "content" else wanted)
 
 
 def read_snapshots(
@@ -80,7 +87,7 @@ def read_snapshots(
     Also adds `now`, `records` with the given `fields`, `n_records` and, for a file that is not usable,
     its bytes as `rejected_content`. Oddities inside records never change a verdict.
     """
-    snapshots = _parse(with_text(files), {name: RECORD_FIELDS[name] for name in [*fields, *_CLOCK_FIELDS]})
+    snapshots = _parse(files, {name: RECORD_FIELDS[name] for name in [*fields, *_CLOCK_FIELDS]})
     stored = _payload_column(files)
     faults = {
         "not_snapshot": ~is_snapshot_name("file_name"),
@@ -182,6 +189,10 @@ def _payload_column(files: DataFrame) -> str:
     return "content" if "content" in files.columns else "body"
 
 
+def _wanted_payload(files: DataFrame) -> Column:
+    return F.when(is_snapshot_name("file_name") & _has_arrived(files), F.col(_payload_column(files)))
+
+
 def _has_arrived(files: DataFrame) -> Column:
     return has_landed() if "status" in files.columns else F.lit(True)
 
@@ -190,9 +201,12 @@ def _running_clock() -> Column:
     return F.nullif("now", F.lit(0.0))
 
 
-def _parse(decoded: DataFrame, layout: Layout) -> DataFrame:
-    """Read `text` the fast way, and only where that fails the way that copes with anything."""
-    tried = with_regular_object(decoded, "text", f"now: double, aircraft: array<{raw_type(layout)}>")
+def _parse(files: DataFrame, layout: Layout) -> DataFrame:
+    """Read each `text` the fast way, and only where that fails the way that copes with anything."""
+    text, is_suspicious = decode_and_search(_wanted_payload(files).cast("binary"), coercion_pattern(layout))
+    decoded = evaluate_once(files, text=text, is_suspicious=is_suspicious)
+    unsuspicious = F.when(~F.col("is_suspicious"), F.col("text"))
+    tried = with_regular_object(decoded, unsuspicious, f"now: double, aircraft: array<{raw_type(layout)}>")
     is_regular = F.isnotnull("regular.aircraft")
     opened = normalize_envelope(with_document(tried, F.when(~is_regular, F.col("text"))), members_type(layout))
     salvaged = F.expr(f"transform(records, members -> {raw_members_sql('members', layout)})")
