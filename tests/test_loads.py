@@ -27,7 +27,7 @@ from tests.support import (
 from wakeline import Dataset, Lake, WebArchive, schemas
 from wakeline.plans import backfill, emissions, fuel, gold, positions, prepare, quarantine, registry, summaries
 from wakeline.plans.observations import load_observations
-from wakeline.plans.requests import admit_requests
+from wakeline.plans.requests import serve_requests
 from wakeline.sources.fuel import fetch_fuel_documents
 from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, FUEL_RATES, POSITIONS
 from wakeline.sources.registry import fetch_registry_lines
@@ -279,9 +279,9 @@ def test_daily_statistics_replace_only_the_days_they_cover(spark, lake):
     assert_rows(table.select("icao", "event_day"), [("a", date(1970, 1, 1)), ("c", JANUARY)])
 
 
-def test_rejected_requests_are_stored_with_their_problem(spark, lake):
+def test_rejected_requests_are_stored_with_their_problem(spark, awkward, lake):
     asked = [("a", "2024-1-1"), ("a", "20240101"), (None, "2024-01-01")]
     rows = [{"request_id": n, "endpoint": "co2", "icao": icao, "day_text": day} for n, (icao, day) in enumerate(asked)]
-    admit_requests(frame(spark, schemas.API_REQUESTS, rows), "co2", lake)
+    serve_requests(frame(spark, schemas.API_REQUESTS, rows), "co2", awkward, lake)
     stored = lake.read("quarantine/requests/co2").select("request_id", "problem")
     assert_rows(stored, [(1, "invalid_day"), (2, "missing_icao")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ def cluster_flight_profiles(observations: DataFrame, lake: Lake, n_segments: int
 
 def learn_centres(profiles: DataFrame, n_segments: int) -> DataFrame:
     """Centres in feet and knots, numbered by rising altitude, with the scales that distances are taken in."""
-    n_profiles, *deviations = profiles.agg(F.count("*"), *(F.stddev_pop(f"mean_{axis}") for axis in AXES)).first()
+    n_profiles, *deviations = profiles.agg(F.count("*"), *(_spread(f"mean_{axis}") for axis in AXES)).first()
     if not n_profiles:
         return local_frame(profiles.sparkSession, [], CENTRES.schema)
     scales = [deviation or 1.0 for deviation in deviations]
@@ -80,3 +82,9 @@ def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:
         .withColumn("nearest", F.array_min(F.transform("centres", candidate)).centre)
         .select(*profiles.columns, "nearest.cluster", "nearest.center_altitude", "nearest.center_speed")
     )
+
+
+def _spread(column: str) -> Column:
+    """The standard deviation, or the largest magnitude where a spike is too large to be squared."""
+    deviation = F.stddev_pop(column)
+    return F.when(deviation < math.inf, deviation).otherwise(F.max(F.abs(column)))

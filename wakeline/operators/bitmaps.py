@@ -25,12 +25,21 @@ def count_distinct_steps(
 
     `merged` are further aggregates that can be applied to their own output, such as `max(x).alias(x)`.
     """
+    return _count_bits(pack_steps(rows, keys, value, step, merged), keys, name, merged)
+
+
+def pack_steps(rows: DataFrame, keys: Sequence[str], value: str, step: int, merged: Sequence[Column] = ()) -> DataFrame:
+    """Each key's values as rows of a `first` value and the `word` of steps from there."""
     number = F.col(value)
     bit = F.when(number.between(0, _EXACT_UP_TO), F.floor(number / step) % _WORD_BITS).otherwise(0).cast("int")
     word = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    return (
-        rows.groupBy(*keys, (number - bit * step).alias("_first"))
-        .agg(word.alias("_word"), *merged)
-        .groupBy(*keys)
-        .agg(F.sum(F.bit_count("_word")).alias(name), *merged)
-    )
+    return rows.groupBy(*keys, (number - bit * step).alias("first")).agg(word.alias("word"), *merged)
+
+
+def count_packed(words: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key's number of distinct values in several results of `pack_steps`, which may overlap."""
+    return _count_bits(words.groupBy(*keys, "first").agg(F.bit_or("word").alias("word")), keys, name)
+
+
+def _count_bits(words: DataFrame, keys: Sequence[str], name: str, merged: Sequence[Column] = ()) -> DataFrame:
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("word")).alias(name), *merged)

@@ -1,18 +1,33 @@
-"""Taking in a batch of requests."""
+"""Serving a batch of requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.reports.requests import ENDPOINTS, rejected_requests
+from wakeline.parallel import run_together
+from wakeline.reports import requests
+from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
 
+# How each endpoint is answered, and from which tables.
+_ANSWERS = {
+    "list": (requests.answer_list, "observations"),
+    "details": (requests.answer_details, "aircraft", "observations"),
+    "positions": (requests.answer_positions, "observations"),
+    "stats": (requests.answer_statistics, "observations"),
+    "co2": (requests.answer_co2, "observations", "aircraft", "fuel_rates"),
+}
 
-def admit_requests(requests: DataFrame, endpoint: str, lake: Lake) -> DataFrame:
-    """An endpoint's requests. Those that will get no answer are listed in `quarantine/requests/<endpoint>`."""
-    if endpoint not in ENDPOINTS:
-        raise ValueError(f"There is no endpoint {endpoint!r}; choose from {ENDPOINTS}.")
-    addressed = requests.where(F.col("endpoint") == endpoint)
-    lake.open(f"quarantine/requests/{endpoint}").overwrite(rejected_requests(addressed))
-    return addressed
+
+def serve_requests(asked: DataFrame, endpoint: str, data: Dataset, lake: Lake) -> DataFrame:
+    """Answer an endpoint's requests. Those that get no answer are listed in `quarantine/requests/<endpoint>`."""
+    if endpoint not in _ANSWERS:
+        raise ValueError(f"There is no endpoint {endpoint!r}; choose from {list(_ANSWERS)}.")
+    answer, *tables = _ANSWERS[endpoint]
+    rejected = requests.rejected_requests(asked.where(F.col("endpoint") == endpoint))
+    answers, _ = run_together(
+        lambda: answer(asked, *data.tables(*tables)),
+        lambda: lake.open(f"quarantine/requests/{endpoint}").overwrite(rejected),
+    )
+    return answers

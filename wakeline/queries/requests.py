@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans.requests import admit_requests
+from wakeline.plans.requests import serve_requests
 from wakeline.reports import requests
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
@@ -10,32 +10,27 @@ from wakeline.sources.lake import Lake
 
 def list_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pages of seen aircraft with registration and type."""
-    data = Dataset(spark, data_dir)
-    return requests.answer_list(_admitted(data, "list"), data.table("observations"))
+    return _served(spark, data_dir, "list")
 
 
 def list_aircraft_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pages of seen aircraft with owner, manufacturer and model."""
-    data = Dataset(spark, data_dir)
-    return requests.answer_details(_admitted(data, "details"), *data.tables("aircraft", "observations"))
+    return _served(spark, data_dir, "details")
 
 
 def aircraft_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested pages of single aircraft's positions."""
-    data = Dataset(spark, data_dir)
-    return requests.answer_positions(_admitted(data, "positions"), data.table("observations"))
+    return _served(spark, data_dir, "positions")
 
 
 def aircraft_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested aircraft's highest altitude, highest speed and emergency flag."""
-    data = Dataset(spark, data_dir)
-    return requests.answer_statistics(_admitted(data, "stats"), data.table("observations"))
+    return _served(spark, data_dir, "stats")
 
 
 def aircraft_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested aircraft's hours and CO2 on the requested days."""
-    data = Dataset(spark, data_dir)
-    return requests.answer_co2(_admitted(data, "co2"), *data.tables("observations", "aircraft", "fuel_rates"))
+    return _served(spark, data_dir, "co2")
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +38,6 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.rejected_requests(Dataset(spark, data_dir).table("api_requests"))
 
 
-def _admitted(data: Dataset, endpoint: str) -> DataFrame:
-    return admit_requests(data.table("api_requests"), endpoint, Lake.scratch(data.spark))
+def _served(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return serve_requests(data.table("api_requests"), endpoint, data, Lake.scratch(spark))

@@ -30,6 +30,18 @@ def upsert_into(
     write(merged, follows=follows)
 
 
+def replace_groups_in(table: Table, groups: DataFrame, keys: Sequence[str], follows: Table | None = None) -> None:
+    """Put the rows of an aggregation in place of the stored ones with their keys. Null is a key like any other."""
+    write = table.replace_days if table.by else table.overwrite
+    if not table.parts():
+        write(groups, follows=follows)
+        return
+    with cached(groups):
+        changed = groups.select(F.struct(*keys).alias("_key"))
+        others = _stored_beside(table, groups).join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
+        write(others.unionByName(groups), follows=follows)
+
+
 def upsert_new_days(table: Table, source: Table, columns: Sequence[str], keys: Sequence[str]) -> None:
     """Upsert `columns` of the days that `source` has written since `table` last followed it.
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.days import utc_day
+from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import is_on_globe
 from wakeline.functions.telemetry import is_emergency
-from wakeline.reports.emissions import daily_co2, position_counts
+from wakeline.operators.bitmaps import count_packed, pack_steps
+from wakeline.operators.lookup import narrow_to
+from wakeline.reports.emissions import daily_co2
 from wakeline.reports.fleet import STATISTICS, merged_statistics, observed_statistics
-from wakeline.reports.positions import POSITION_KEY, keyed_reports
+from wakeline.reports.positions import keyed_reports
 from wakeline.sources.lake import Lake
-from wakeline.sources.sinks import upsert_into
+from wakeline.sources.sinks import replace_groups_in
 from wakeline.sources.table import Table, TableSpec
 from wakeline.streaming.runner import StreamJob, aggregate_job, ledger_job
 
@@ -54,17 +57,19 @@ def raise_emergency_alerts(observations: DataFrame, aircraft: DataFrame, lake: L
 
 
 def update_daily_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame, lake: Lake) -> StreamJob:
-    """Keep each aircraft's daily hours and CO2, adding every instant once to the day that it belongs to."""
+    """Keep each aircraft's daily hours and CO2, counting again the aircraft-days that a batch touches.
+
+    The ledger holds instants as bitmaps, so it stays small and an instant that comes twice counts once.
+    """
     key = ["icao", "event_day"]
 
+    def record(ledger: Table, batch: DataFrame) -> None:
+        ledger.append(pack_steps(batch, key, "ts", SNAPSHOT_SECONDS))
+
     def update(result: Table, ledger: Table) -> None:
-        earlier = result.read(result.days_behind(ledger)).select(*key, F.col("n_positions").alias("n_earlier"))
-        counts = (
-            position_counts(ledger.read(since=result.progress(ledger)))
-            .join(earlier, key, "left")
-            .select(*key, (F.col("n_positions") + F.coalesce("n_earlier", F.lit(0))).alias("n_positions"))
-        )
-        upsert_into(result, daily_co2(counts, aircraft, fuel_rates), key, follows=ledger)
+        touched = ledger.read(since=result.progress(ledger)).select(*key)
+        counts = count_packed(narrow_to(ledger.read(result.days_behind(ledger)), touched), key, "n_positions")
+        replace_groups_in(result, daily_co2(counts, aircraft, fuel_rates), key, follows=ledger)
 
     instants = keyed_reports(observations, utc_day("ts").alias("event_day"))
-    return ledger_job(lake, DAILY_CO2, instants, POSITION_KEY, update)
+    return ledger_job(lake, DAILY_CO2, instants, record, update)

@@ -9,10 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.operators.frames import local_frame
-from wakeline.scratch import cached
+from wakeline.operators.frames import local_frame, spread
 from wakeline.sources.lake import Lake
-from wakeline.sources.sinks import insert_missing_into, upsert_into
+from wakeline.sources.sinks import insert_missing_into, replace_groups_in
 from wakeline.sources.table import Table, TableSpec
 
 # Every batch adds files. They are merged once a day has been written to more often than this.
@@ -55,8 +54,8 @@ def aggregate_job(lake: Lake, result: TableSpec, aggregated: DataFrame, keys: Se
     """Upsert the groups of a streaming aggregation that each batch has changed."""
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(batch.repartition(*keys)) as changed:
-            upsert_into(lake.open(result), changed, keys)
+        # The state store has a fixed number of partitions, and each would leave a file of its own.
+        replace_groups_in(lake.open(result), spread(batch, *keys), keys)
 
     return StreamJob(lake, result, aggregated, apply_batch)
 
@@ -65,24 +64,29 @@ def ledger_job(
     lake: Lake,
     result: TableSpec,
     entries: DataFrame,
-    keys: Sequence[str],
+    record: Callable[[Table, DataFrame], None],
     update: Callable[[Table, Table], None],
 ) -> StreamJob:
-    """Record each key of `entries` once in a ledger kept by `event_day`, then `update(result, ledger)`.
+    """For each batch of `entries`, `record(ledger, batch)` and then `update(result, ledger)`.
 
-    The update must write with `follows=ledger`. It then sees every entry as new exactly once, even if
-    the job is stopped between the two writes.
+    The ledger is kept by `event_day`. The update must write with `follows=ledger`. It then sees every
+    recorded row as new exactly once, even if the job is stopped between the two writes.
     """
 
     def apply_batch(batch: DataFrame) -> None:
         ledger = lake.open(TableSpec(f"ledgers/{result.name}", by="event_day"))
-        insert_missing_into(ledger, batch, keys)
+        record(ledger, batch)
         update(lake.open(result), ledger)
         ledger.compact(above=MAX_PARTS_PER_DAY)
 
     return StreamJob(lake, result, entries, apply_batch)
 
 
+def once_per(*keys: str) -> Callable[[Table, DataFrame], None]:
+    """A `record` step that passes over the keys that the ledger holds already."""
+    return lambda ledger, batch: insert_missing_into(ledger, batch, keys)
+
+
 def with_adjacent_days(days: Iterable[date | None]) -> set[date | None]:
     """Days together with the ones before and after them, for work that reaches across midnight."""
     widened = set(days)

@@ -14,9 +14,9 @@ from wakeline.operators.lookup import narrow_to
 from wakeline.reports.positions import keyed_reports
 from wakeline.reports.traffic import traffic_near
 from wakeline.sources.lake import Lake
-from wakeline.sources.sinks import upsert_into
+from wakeline.sources.sinks import replace_groups_in
 from wakeline.sources.table import Table, TableSpec
-from wakeline.streaming.runner import StreamJob, ledger_job, with_adjacent_days
+from wakeline.streaming.runner import StreamJob, ledger_job, once_per, with_adjacent_days
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 60
@@ -49,11 +49,11 @@ def count_traffic_windows(observations: DataFrame, lake: Lake) -> StreamJob:
             counts = _window_counts(narrow_to(ledger.read(days), minutes)).join(windows, key)
         else:
             counts = _window_counts(new)
-        upsert_into(result, counts.withColumn("start_day", utc_day("window_start")), key, follows=ledger)
+        replace_groups_in(result, counts.withColumn("start_day", utc_day("window_start")), key, follows=ledger)
 
     minute = F.try_multiply(F.floor(F.col("ts") / SLIDE_SECONDS), F.lit(SLIDE_SECONDS)).alias("minute")
     reports = _entries(observations, "obs_id", _is_alarm(), minute).drop("ts")
-    return ledger_job(lake, TRAFFIC_WINDOWS, reports, ["obs_id"], update)
+    return ledger_job(lake, TRAFFIC_WINDOWS, reports, once_per("obs_id"), update)
 
 
 def track_contact_sessions(observations: DataFrame, lake: Lake) -> StreamJob:
@@ -74,7 +74,7 @@ def track_contact_sessions(observations: DataFrame, lake: Lake) -> StreamJob:
         sessions = stored.join(contacts, _CONTACT, "left_anti").unionByName(merged)
         result.replace_days(sessions.withColumn("end_day", utc_day("end_ts")), days, follows=ledger)
 
-    return ledger_job(lake, CONTACT_SESSIONS, _entries(observations), [*_CONTACT, "ts"], update)
+    return ledger_job(lake, CONTACT_SESSIONS, _entries(observations), once_per(*_CONTACT, "ts"), update)
 
 
 def match_traffic_near_emergency(observations: DataFrame, lake: Lake) -> StreamJob:
@@ -89,7 +89,7 @@ def match_traffic_near_emergency(observations: DataFrame, lake: Lake) -> StreamJ
         result.append(pairs, follows=ledger)
 
     reports = _entries(observations.where(is_on_globe()), "obs_id", "lat", "lon", _is_alarm())
-    return ledger_job(lake, TRAFFIC_NEAR_EMERGENCY, reports, ["obs_id"], update)
+    return ledger_job(lake, TRAFFIC_NEAR_EMERGENCY, reports, once_per("obs_id"), update)
 
 
 def _entries(observations: DataFrame, *columns: Column | str) -> DataFrame:
