@@ -36,8 +36,9 @@ def test_only_a_table_within_the_threshold_is_broadcast(rows, table, configure,
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_rows_meet_their_own_totals_without_gathering_the_hot_key(rows):
-    joined = Lookup(rows.groupBy("key").count(), ["key"]).attach_to(rows, "left")
+@pytest.mark.parametrize("n_splits", [1, 16])
+def test_rows_meet_their_own_totals_without_gathering_the_hot_key(rows, n_splits):
+    joined = Lookup(rows.groupBy("key").count(), ["key"]).attach_to(rows.coalesce(n_splits), "left")
     tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == N_ROWS and tasks.value_counts().max() < N_ROWS / 3
 

@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, where a single key may hold most of the rows.
+"""Joining many rows to a table with few rows per key, where a single key may hold most of the rows.
 
 A shuffled join sends all rows of a key to one task. Adaptive execution can split that task, but not
 when the other side comes straight from an aggregation on the same key, as it does whenever rows are
@@ -42,8 +42,9 @@ class Lookup:
         by_frequency = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"))
         is_hot = key.isin([row.key for row in by_frequency.take(SALTED_KEYS)])
         n_salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-        # Unlike a hash this also parts exact copies, and unlike a random number it survives a retried task.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        # Dealing rows out in turn also parts exact copies. The sort makes a retried task deal them alike.
+        in_turn = F.spark_partition_id() + F.monotonically_increasing_id()
+        salted = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("_salt", in_turn % n_salts)
         replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(replicas.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
