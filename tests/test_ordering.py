@@ -54,6 +54,13 @@ def test_copies_of_one_row_are_sorted_by_several_tasks(spark):
     assert in_order.task.value_counts().max() < 200_000 / 3
 
 
+def test_copies_are_shared_out_among_many_distinct_rows_too(spark):
+    rows = spark.range(90_000).select(F.when(F.col("id") < 60_000, F.col("id")).otherwise(100).alias("value"))
+    in_order = ordering.sort_with_copies(rows, ["value"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert list(in_order.value) == sorted([*range(60_000), *[100] * 30_000])
+    assert in_order.task.value_counts().max() < 90_000 / 4
+
+
 def test_a_long_range_is_expanded_by_several_tasks(spark):
     ranges = frame(spark, "name string, start long, end long", [("long", 5, 200_005), ("empty", 9, 9), ("back", 9, 2)])
     expanded = ordering.expand_range(ranges, "start", "end", "n").withColumn("task", F.spark_partition_id()).toPandas()

@@ -41,6 +41,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def with_turn(rows: DataFrame, name: str) -> DataFrame:
+    """Number each task's rows consecutively, so that a shuffle can part even exact copies.
+
+    The rows are sorted first. Otherwise a retried task could number them differently, which loses some.
+    """
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return in_fixed_order.withColumn(name, F.monotonically_increasing_id() + F.spark_partition_id())
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name. A column that a batch lacks is null there."""
     return reduce(lambda united, batch: united.unionByName(batch, allowMissingColumns=True), batches)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.frames import with_turn
 from wakeline.scratch import materialize_with_size
 
 # This many of the most frequent keys are salted, so no other key holds more than a 200th of the rows.
@@ -42,9 +43,7 @@ class Lookup:
         by_frequency = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"))
         is_hot = key.isin([row.key for row in by_frequency.take(SALTED_KEYS)])
         n_salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-        # Dealing rows out in turn also parts exact copies. The sort makes a retried task deal them alike.
-        in_turn = F.spark_partition_id() + F.monotonically_increasing_id()
-        salted = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("_salt", in_turn % n_salts)
+        salted = with_turn(rows, "_salt").withColumn("_salt", F.col("_salt") % n_salts)
         replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(replicas.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.columns import nulls_last
-from wakeline.operators.frames import local_frame, spread
+from wakeline.operators.frames import local_frame, spread, with_turn
 from wakeline.scratch import materialize
 
 # A long range of numbers is cut into pieces of this size, which can then go to different tasks.
@@ -17,21 +17,16 @@ PIECE_SIZE = 16_384
 
 
 def sort_with_copies(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort by `order`, keeping every copy of a repeated row.
-
-    Range partitioning sends equal rows to one task. Copies therefore travel as a count, cut into
-    pieces, and are spelled out again after the sort.
-    """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    pieces = _cut_range(counted, F.lit(0), F.col("_copies")).orderBy(*order, "_piece")
-    return pieces.withColumn("_copy", _numbers_in_piece(F.col("_copies"))).select(*rows.columns)
+    """Sort by `order`. A plain sort would send all copies of a row to one task; this one shares them out."""
+    return with_turn(rows, "_turn").orderBy(*order, "_turn").drop("_turn")
 
 
 def expand_range(rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
     """One row for each number `name` from `start` up to `end` (exclusive), spread over the cluster."""
-    pieces = _cut_range(rows.where(F.col(start) < F.col(end)), F.col(start), F.col(end))
-    numbered = spread(pieces, *pieces.columns).withColumn(name, _numbers_in_piece(F.col(end)))
-    return numbered.drop(start, end, "_piece")
+    starts = F.sequence(F.col(start).cast("bigint"), F.col(end) - 1, F.lit(PIECE_SIZE).cast("bigint"))
+    pieces = rows.where(F.col(start) < F.col(end)).withColumn("_piece", F.explode(starts))
+    numbers = F.sequence("_piece", F.least(F.col("_piece") + PIECE_SIZE, end) - 1)
+    return spread(pieces, *pieces.columns).withColumn(name, F.explode(numbers)).drop(start, end, "_piece")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
@@ -89,12 +84,3 @@ def first_n_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= n)
-
-
-def _cut_range(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    starts = F.sequence(start.cast("bigint"), end - 1, F.lit(PIECE_SIZE).cast("bigint"))
-    return rows.withColumn("_piece", F.explode(starts))
-
-
-def _numbers_in_piece(end: Column) -> Column:
-    return F.explode(F.sequence("_piece", F.least(F.col("_piece") + PIECE_SIZE, end) - 1))

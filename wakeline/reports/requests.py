@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.columns import nulls_last
 from wakeline.functions.days import parse_day
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import expand_range, number_rows

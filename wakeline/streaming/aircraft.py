@@ -67,8 +67,11 @@ def update_daily_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: D
         ledger.append(pack_steps(batch, key, "ts", SNAPSHOT_SECONDS))
 
     def update(result: Table, ledger: Table) -> None:
-        touched = ledger.read(since=result.progress(ledger)).select(*key)
-        counts = count_packed(narrow_to(ledger.read(result.days_behind(ledger)), touched), key, "n_positions")
+        days, seen = result.days_behind(ledger), result.progress(ledger)
+        words = ledger.read(since=seen)
+        if ledger.parts(days, until=seen):
+            words = narrow_to(ledger.read(days), words.select(*key))
+        counts = count_packed(words, key, "n_positions")
         replace_groups_in(result, daily_co2(counts, aircraft, fuel_rates), key, follows=ledger)
 
     instants = keyed_reports(observations, utc_day("ts").alias("event_day"))
