@@ -1,6 +1,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import FEBRUARY, JANUARY, MARCH, assert_rows, failing, frame
@@ -104,6 +105,15 @@ def test_compaction_changes_neither_rows_nor_what_is_new(lake, table, rows):
     assert not lake.open(PLAIN).days_behind(table)
 
 
+def test_files_stay_sorted_when_a_table_is_opened_by_name_and_compacted(lake, rows):
+    spec = TableSpec("sorted", by="day", sorted_by=("key",))
+    for keys in ("zxb", "ymc"):
+        lake.open(spec).append(rows(*((JANUARY, key, 0) for key in keys)).coalesce(1))
+    lake.open("sorted").compact()
+    files = [pq.ParquetFile(path).read()["key"].to_pylist() for path in Path(lake.root).rglob("*.parquet")]
+    assert sum(map(len, files)) == 12 and files == [sorted(keys) for keys in files]
+
+
 def test_finished_days_and_empty_input_are_not_written(lake, table, rows):
     sinks.write_if_absent(table, rows((JANUARY, "again", 0), (None, "again", 0), (MARCH, "new", 4)))
     sinks.write_if_nonempty(table, rows())

@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from wakeline.functions.columns import most_frequent
 from wakeline.functions.days import HOUR_SECONDS, utc_day
 from wakeline.functions.emissions import hours_flown
+from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import EARTH_RADIUS_NM, distance_nm, grid_cell, is_on_globe
 from wakeline.functions.numbers import to_number
 from wakeline.functions.text import null_if_blank
+from wakeline.operators.bitmaps import pack_steps
 from wakeline.operators.components import connected_components
+from wakeline.operators.frames import union_batches
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.proximity import pairs_within
 from wakeline.operators.sequences import with_neighbours
@@ -76,32 +79,32 @@ def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_P
     spots = materialize(_condensed(contested), "shared-spots")
     owners = Lookup(_owned_spots(spots, pieces_per_task).select(*_SPOT, "owner"), _SPOT)
     usual_owners = Lookup(_usual_owners(owners.attach_to(contested)), _FEED_DAY)
-    for found in (shared, usual_owners, owners):
-        reports = found.attach_to(reports, "left")
+    attributed = owners.attach_to(usual_owners.attach_to(shared.attach_to(reports), "left"), "left")
     suffix = F.coalesce(F.coalesce("owner", "usual_owner").cast("string"), F.lit("unplaced"))
     return (
-        reports.fillna(False, "is_shared")
+        union_batches(attributed, shared.attach_to(reports, "left_anti"))
+        .fillna(False, "is_shared")
         .withColumn("transmitter", F.concat_ws("/", "icao", F.when(F.col("is_shared"), suffix)))
         .select("obs_id", *ADDRESS_DAY, "transmitter", "is_shared", "feed", "ts", "lat", "lon", "type")
     )
 
 
 def split_shared_addresses(observations: DataFrame) -> DataFrame:
-    """Positions and hours per real transmitter and day, with the `type` that it reports most often."""
+    """Positions and hours per real transmitter and day, with the `type` that it reports most of the time."""
     transmitter = [*ADDRESS_DAY, "transmitter", "is_shared"]
+    reports = assign_transmitters(observations).withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+    period = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    usual_type, total = most_frequent("type", "n_positions").alias("type"), F.sum("n_positions").alias("n_positions")
     return (
-        assign_transmitters(observations)
-        .groupBy("ts", *transmitter)
-        .agg(F.min("type").alias("type"))
+        pack_steps(reports, [*transmitter, "type"], "ts", SNAPSHOT_SECONDS, period)
+        .withColumn("n_positions", F.bit_count("word"))
+        # An instant that was reported with two types still counts once.
+        .groupBy(*transmitter, "first")
+        .agg(usual_type, *period, F.bit_count(F.bit_or("word")).alias("n_positions"))
         .groupBy(*transmitter, "type")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_positions"))
+        .agg(*period, total)
         .groupBy(*transmitter)
-        .agg(
-            most_frequent("type", "n_positions").alias("type"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("n_positions").alias("n_positions"),
-        )
+        .agg(usual_type, *period, total)
         .withColumn("hours_flown", hours_flown("n_positions"))
     )
 
