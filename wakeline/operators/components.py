@@ -77,11 +77,12 @@ def _merge_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
     nodes = ends.dictionary.take(by_rank)
     a, b = np.split(np.argsort(by_rank)[codes], 2)
     at_home = np.bincount(a, minlength=len(nodes)) > 0
-    roots = nodes.take(_lowest_connected(a, b, len(nodes)))
+    roots = nodes.take(lowest_connected(a, b, len(nodes)))
     return pa.record_batch({"node": nodes, "root": roots, "at_home": at_home})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `n_nodes` - 1, the lowest one that the edges (`a`, `b`) connect it to."""
     lowest = np.arange(n_nodes)
     while a.size:
         np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))

@@ -26,16 +26,18 @@ MAX_BROADCAST_HASHES = 2_000_000
 class Lookup:
     """A table that is computed once and measured, so that each join with it can take the safe route."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_broadcast_bytes: int | None = None):
         self.table, size = materialize_with_size(table, "lookup")
         self._keys = list(keys)
-        self._is_small = size <= _broadcast_threshold(table.sparkSession)
+        limit = _broadcast_threshold(table.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
+        self._is_small = size <= limit
 
-    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def attach_to(self, rows: DataFrame, how: str = "inner", row_id: str | None = None) -> DataFrame:
         """`rows.join(table, keys, how)`, for the kinds of join that add no unmatched rows of the table.
 
-        A table within the session's broadcast threshold is broadcast. Beyond it, `rows` are read once
-        more to find their hot keys, and those are spread over all shuffle partitions.
+        A table within the broadcast limit, by default the session's, is broadcast. Beyond it, `rows` are
+        read once more to find their hot keys, and those are spread over all shuffle partitions. Naming
+        a column that tells the rows apart, `row_id`, spares the sort that is otherwise needed for that.
         """
         if self._is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
@@ -43,7 +45,8 @@ class Lookup:
         by_frequency = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"))
         is_hot = key.isin([row.key for row in by_frequency.take(SALTED_KEYS)])
         n_salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-        salted = with_turn(rows, "_salt").withColumn("_salt", F.col("_salt") % n_salts)
+        told_apart = rows.withColumn("_salt", F.xxhash64(row_id)) if row_id else with_turn(rows, "_salt")
+        salted = told_apart.withColumn("_salt", F.pmod("_salt", n_salts))
         replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(replicas.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
