@@ -4,7 +4,8 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import FEBRUARY, JANUARY, MARCH, assert_rows, failing, frame
+from tests.support import FEBRUARY, JANUARY, MARCH, MIDNIGHT, assert_rows, failing, frame, tuples
+from wakeline.functions.days import utc_day
 from wakeline.scratch import materialize, shared_folder
 from wakeline.sources import sinks
 from wakeline.sources.table import ConcurrentWriteError, TableSpec
@@ -127,6 +128,46 @@ def test_a_refresh_that_fails_for_one_table_changes_none(lake, table, rows):
     assert_rows(lake.read(DAILY), STORED)
 
 
+def test_an_unfinished_refresh_is_invisible_and_a_later_write_dooms_it(lake, table, rows):
+    first, last = lake.open(PLAIN), lake.open(TableSpec("last", schema=SCHEMA))
+    publish = last.publish
+
+    def interfere_and_publish(*arguments, **options):
+        assert not lake.open(PLAIN).exists
+        lake.open(DAILY).append(rows((MARCH, "meanwhile", 0)))
+        publish(*arguments, **options)
+
+    last.publish = interfere_and_publish
+    with pytest.raises(ConcurrentWriteError):
+        sinks.full_refresh(dict.fromkeys([first, table, last], rows((MARCH, "new", 0))))
+    assert_rows(lake.read(DAILY), [*STORED, (MARCH, "meanwhile", 0)])
+    with pytest.raises(FileNotFoundError):
+        lake.read(PLAIN)
+
+
+def test_only_the_hours_near_a_batch_are_read_also_across_midnight(spark, lake):
+    def timed(*offsets):
+        times = frame(spark, "ts double", [(MIDNIGHT + offset,) for offset in offsets])
+        return times.withColumn("day", utc_day("ts"))
+
+    table = lake.open(TableSpec("hourly", by="day", timed_by="ts"))
+    table.append(timed(-3_700, -11, -10, 0, 10, 11, 3_600, 1e300))
+    near = table.read_near(timed(0), margin=10)
+    assert_rows(near, tuples(timed(-10, 0, 10)))
+    assert len(near.inputFiles()) == 2
+    assert_rows(table.read_near(timed(1e300), margin=10), tuples(timed(1e300)))
+    assert table.unused_folders() == []
+
+
+def test_a_merged_part_is_not_rewritten_for_a_few_small_ones(lake, rows):
+    table = lake.open(PLAIN)
+    for value in range(8):
+        table.append(rows((JANUARY, "a", value)))
+        table.compact(above=2)
+    assert [part.n_merges for part in table.parts()] == [1, 1, 0, 0]
+    assert_rows(table.read().select("value"), zip(range(8)))
+
+
 def test_ensuring_tables_empties_only_those_to_recreate(lake, table):
     lake.ensure_tables([DAILY, PLAIN])
     assert (lake.read("daily").count(), lake.read("plain").count()) == (3, 0)

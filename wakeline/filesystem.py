@@ -32,9 +32,9 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._store.getContentSummary(self._path(path)).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The last segment of every path that matches a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def names(self, pattern: str, n_segments: int = 1) -> list[str]:
+        """The last segments of every path that matches a glob pattern, in ascending order."""
+        return ["/".join(status.getPath().toString().split("/")[-n_segments:]) for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest of `names(pattern)`, without bringing the others over from the JVM."""

@@ -17,12 +17,19 @@ FUEL_RATES = TableSpec("serving/fuel_rates", schema=schemas.FUEL_RATES)
 
 BY_TRACK = ("icao", "ts")
 
-# Kept by the day that the id spells. As the key fixes the partition, an upsert can skip all other days.
-POSITIONS = TableSpec("serving/positions", by="id_day", schema=f"{schemas.POSITIONS}, id_day date", sorted_by=BY_TRACK)
+# Kept by the time that the id spells. As the key fixes the partition, an upsert can skip all other hours.
+POSITIONS = TableSpec(
+    "serving/positions",
+    by="id_day",
+    timed_by="try_cast(substring_index(id, '_', -1) AS double)",
+    schema=f"{schemas.POSITIONS}, id_day date",
+    sorted_by=BY_TRACK,
+)
 
 SERVING_TABLES = (AIRCRAFT, POSITIONS, STATISTICS, DAILY_COUNTS, FUEL_RATES)
 
 OBSERVATIONS = TableSpec("silver/observations", by="batch_day", schema=schemas.OBSERVATIONS)
+GOLD_AIRCRAFT = TableSpec("gold/first_sightings", by="batch_day")
 REGISTRY_HISTORY = TableSpec("gold/registry_history", by="dump_day", schema=schemas.REGISTRY_HISTORY)
 
 
@@ -41,7 +48,11 @@ class Lake:
         return Table(self.spark, self.root, TableSpec(table) if isinstance(table, str) else table)
 
     def read(self, table: TableSpec | str, days: Days | None = None) -> DataFrame:
-        return self.open(table).read(days)
+        """A table's rows. One that was never written raises `FileNotFoundError`, lest it be taken for empty."""
+        opened = self.open(table)
+        if not opened.exists:
+            raise FileNotFoundError(f"There is no table at {opened.path}.")
+        return opened.read(days)
 
     def path(self, name: str) -> str:
         """A place for what is not a table, such as a model or a stream's checkpoint."""

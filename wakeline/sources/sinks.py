@@ -10,55 +10,56 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.days import day_literal
 from wakeline.operators import keyed
-from wakeline.operators.frames import distinct_days, union_batches
+from wakeline.operators.frames import union_batches
 from wakeline.operators.lookup import narrow_to
 from wakeline.parallel import run_together
 from wakeline.scratch import cached
-from wakeline.sources.table import Table
+from wakeline.sources.table import Followed, Part, Table
 
 
 def upsert_into(
-    table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str] = (), follows: Table | None = None
+    table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str] = (), follows: Followed = ()
 ) -> None:
     """Apply `keyed.upsert` to a stored table.
 
-    Of a table kept by day, only the source's days are read and rewritten. Here and in the functions
-    below, its keys must therefore determine the day.
+    Of a table kept by day, only the source's days or hours are read, and only the parts that hold one of its
+    keys are rewritten. Here and in the functions below, the keys must therefore determine day and time.
     """
-    merged = keyed.upsert(_stored_beside(table, source), source, keys, order)
-    write = table.replace_days if table.by else table.overwrite
-    write(merged, follows=follows)
+    parts = _parts_to_rewrite(table, source, keys)
+    stored = source.limit(0) if table.schema is None else table.read_parts(parts)
+    table.replace_parts(keyed.upsert(stored, source, keys, order), parts, follows)
 
 
-def replace_groups_in(table: Table, groups: DataFrame, keys: Sequence[str], follows: Table | None = None) -> None:
+def replace_groups_in(table: Table, groups: DataFrame, keys: Sequence[str], follows: Followed = ()) -> None:
     """Put the rows of an aggregation in place of the stored ones with their keys. Null is a key like any other."""
-    write = table.replace_days if table.by else table.overwrite
     if not table.parts():
-        write(groups, follows=follows)
+        table.overwrite(groups, follows)
         return
     with cached(groups):
+        parts = _parts_to_rewrite(table, groups, keys)
         changed = groups.select(F.struct(*keys).alias("_key"))
-        others = _stored_beside(table, groups).join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
-        write(others.unionByName(groups), follows=follows)
+        others = table.read_parts(parts).join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
+        table.replace_parts(others.unionByName(groups), parts, follows)
 
 
-def upsert_new_days(table: Table, source: Table, columns: Sequence[str], keys: Sequence[str]) -> None:
-    """Upsert `columns` of the days that `source` has written since `table` last followed it.
+def upsert_new_days(table: Table, sources: Sequence[Table], columns: Sequence[str], keys: Sequence[str]) -> None:
+    """Upsert `columns` of the days that the `sources` have written since `table` last followed them.
 
-    The latest day wins. Days that were applied already take part again if they are later than a new
-    one, so the order in which days are loaded does not matter.
+    The latest day wins, and within a day the source named last. Days that were applied already take part
+    again unless they are earlier than all new ones, so the order of loading does not matter.
     """
-    if behind := table.days_behind(source):
-        rows = source.read(day for day in source.days() if day >= min(behind))
-        upsert_into(table, rows.select(*columns, source.by), keys, [source.by], follows=source)
+    if behind := set().union(*map(table.days_behind, sources)):
+        offers = [
+            source.read(days).select(*columns, F.col(source.by).alias("_day"), F.lit(rank).alias("_rank"))
+            for rank, source in enumerate(sources)
+            if (days := [day for day in source.days() if day >= min(behind)])
+        ]
+        upsert_into(table, union_batches(*offers), keys, ["_day", "_rank"], follows=sources)
 
 
 def keep_latest_in(table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep each key's row with the greatest `order`, a column of the table, so arrival does not matter.
-
-    Of a table kept by day, only the parts that hold one of the source's keys are rewritten.
-    """
-    parts = table.parts_holding(source, keys) if table.by else table.parts()
+    """Keep each key's row with the greatest `order`, a column of the table, so arrival does not matter."""
+    parts = _parts_to_rewrite(table, source, keys)
     rivals = table.read_parts(parts).unionByName(source) if parts else source
     table.replace_parts(keyed.last_per_key(rivals, keys, order), parts)
 
@@ -70,7 +71,7 @@ def insert_missing_into(table: Table, source: DataFrame, keys: Sequence[str]) ->
         table.append(_widened(offered, table))
         return
     with cached(offered):
-        rivals = narrow_to(_stored_beside(table, offered), offered.select(*keys))
+        rivals = narrow_to(table.read_near(offered), offered.select(*keys))
         table.append(_widened(offered.join(rivals, list(keys), "left_anti"), table))
 
 
@@ -88,20 +89,16 @@ def write_if_nonempty(table: Table, rows: DataFrame) -> None:
 
 
 def full_refresh(contents: Mapping[Table, DataFrame]) -> None:
-    """Replace the rows of several tables. None changes until the new rows of all have been written.
+    """Replace the rows of several tables of one lake, all at once or, after any failure, not at all.
 
     The tables keep their columns; one that the new rows lack is null.
     """
     staged = run_together(*(partial(table.stage, _widened(rows, table)) for table, rows in contents.items()))
-    for table, files in zip(contents, staged, strict=True):
-        table.publish(files, kept=[])
+    Table.publish_together(dict(zip(contents, staged, strict=True)))
 
 
-def _stored_beside(table: Table, source: DataFrame) -> DataFrame:
-    """The stored rows that could share a key with the source."""
-    if table.schema is None:
-        return source.limit(0)
-    return table.read(distinct_days(source, table.by) if table.days() else None)
+def _parts_to_rewrite(table: Table, source: DataFrame, keys: Sequence[str]) -> list[Part]:
+    return table.parts_holding(source, keys) if table.by else table.parts()
 
 
 def _widened(rows: DataFrame, table: Table) -> DataFrame:

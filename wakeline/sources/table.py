@@ -3,8 +3,9 @@
 Overwriting a folder in place loses its data if the job then fails, or if the job reads that folder.
 So every write goes to a new folder, and a small numbered file says which folders make up the table:
 
-    <table>/data/write=<id>/[<day column>=<day>/]part-*
+    <table>/data/write=<id>/[<day column>=<day>/[utc_hour=<hour>/]]part-*
     <table>/_versions/<number>.json
+    _commits/<id>                     the outcome of a write to several tables
 
 Nothing is moved or removed. `unused_folders` lists what a retention policy may expire.
 """
@@ -13,21 +14,30 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.filesystem import FileSystem
+from wakeline.functions.days import utc_day, utc_hour
 from wakeline.operators.frames import distinct_days, local_frame
 from wakeline.sources import csv_files
 
 # Spark's name for the partition of a null value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_HOUR = "utc_hour"
+
+# Beyond this many ranges of time, a filter costs more than it saves.
+_MAX_PUSHED_RANGES = 100
 
 Days = Iterable[date | None]
 
@@ -36,8 +46,9 @@ Days = Iterable[date | None]
 class TableSpec:
     """A table's place in the lake, the date column it is kept `by`, and its schema before any write.
 
-    `then_by` names a column by which each day is divided further. Within a file, rows are `sorted_by` the
-    columns that readers filter on, so that Parquet's statistics let them skip most of it.
+    Each day can be divided further: into hours by `timed_by`, which is SQL for a row's time in epoch seconds,
+    so that a small change reads and rewrites only its own hours; or by the column `then_by`. Within a file,
+    rows are `sorted_by` the columns that readers filter on, so that Parquet's statistics let them skip most of it.
     """
 
     name: str
@@ -46,14 +57,17 @@ class TableSpec:
     format: str = "parquet"
     then_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    timed_by: str | None = None
 
 
 class Part(NamedTuple):
-    """What one write has stored for one day."""
+    """What one write has stored for one day or hour, and how often those rows have been merged with others."""
 
     folder: str
     day: str | None
     version: int
+    hour: int | None = None
+    n_merges: int = 0
 
 
 class Staged(NamedTuple):
@@ -70,7 +84,7 @@ class ConcurrentWriteError(RuntimeError):
 class Table:
     """A handle on a table as it was when opened, plus the changes made through this handle.
 
-    A write can name the table that it `follows`. That table's version is then recorded together with
+    A write can name the tables that it `follows`. Their versions are then recorded together with
     the data, so a restarted job finds exactly the input that it has not processed yet.
     """
 
@@ -83,17 +97,23 @@ class Table:
         latest = self._files.last_name(f"{self.path}/_versions/*.json")
         state = json.loads(self._files.read_text(f"{self.path}/_versions/{latest}")) if latest else {}
         self.version: int = state.get("version", 0)
+        self._commits = f"{root.rstrip('/')}/_commits"
+        self._open_commit: str | None = None
+        if "commit" in state and not self._is_committed(state["commit"]):
+            self._open_commit, state = state["commit"], state["before"]
+        self._state = {key: value for key, value in state.items() if key not in ("commit", "before")}
         self.by: str | None = state.get("by", spec.by)
         self.schema = StructType.fromJson(state["schema"]) if state else _declared(spec)
         self._format: str = state.get("format", spec.format)
         self._then_by: str | None = state.get("then_by", spec.then_by)
         self._sorted_by: Sequence[str] = state.get("sorted_by", spec.sorted_by)
+        self._timed_by: str | None = state.get("timed_by") if state else spec.timed_by
         self._parts = [Part(*part) for part in state.get("parts", [])]
         self._followed: dict[str, int] = state.get("followed", {})
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return bool(self._state)
 
     def days(self, since: int = 0) -> set[date | None]:
         """The days that hold rows written after version `since`."""
@@ -118,16 +138,35 @@ class Table:
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(parts).select(*self.schema.names)
 
-    def parts_holding(self, rows: DataFrame, keys: Sequence[str]) -> list[Part]:
-        """The parts of a table kept by day in which any of these rows' keys occurs."""
-        candidates = self.parts(distinct_days(rows, self.by)) if self._parts else []
+    def read_near(self, rows: DataFrame, margin: int = 0, until: int | None = None) -> DataFrame:
+        """At least those stored rows that are within `margin` seconds, less than an hour, of one of `rows`.
+
+        Only the hours concerned are read. A table without hours is read by whole days.
+        """
+        parts, in_range = self._near(rows, margin, until)
+        return self.read_parts(parts).where(in_range)
+
+    def parts_holding(self, rows: DataFrame, keys: Sequence[str], among: Sequence[Part] | None = None) -> list[Part]:
+        """The parts, by default of those near `rows`, in which any of their keys occurs. Null is a key too."""
+        candidates, in_range = self._near(rows) if among is None else (among, F.lit(True))
         if not candidates:
             return []
-        matches = self._scan(candidates).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-        labels = matches.select("write", self.by).distinct().collect()
-        found = {f"write={write}/{self.by}={day or _NULL_DAY}" for write, day in labels}
+        wanted = rows.select(F.struct(*keys).alias("_key")).distinct()
+        matches = self._scan(candidates).where(in_range).join(wanted, F.struct(*keys) == F.col("_key"), "left_semi")
+        found = {
+            "/".join(f"{name}={_NULL_DAY if value is None else value}" for name, value in labels.asDict().items())
+            for labels in matches.select("write", *self._divided_by()).distinct().collect()
+        }
         return [part for part in candidates if part.folder in found]
 
+    def parts_from(self, rows: DataFrame, time: Column) -> list[Part]:
+        """The parts that can hold rows as late as the earliest `time` of `rows`, or later."""
+        if not self._parts:
+            return []
+        day, hour = rows.agg(F.min(time).alias("time")).select(utc_day("time"), utc_hour("time")).first()
+        earliest = (day.isoformat(), hour) if day else ("", 0)
+        return [part for part in self._parts if part.hour is None or (part.day, part.hour) >= earliest]
+
     def progress(self, source: Table) -> int:
         """The last version of `source` that this table has followed."""
         return self._followed.get(source.name, 0)
@@ -141,13 +180,16 @@ class Table:
         self._followed = {}
         self.publish(Staged([], self.schema), kept=[])
 
-    def overwrite(self, rows: DataFrame, follows: Table | None = None) -> None:
+    def overwrite(self, rows: DataFrame, follows: Followed = ()) -> None:
         self.publish(self.stage(rows), [], follows)
 
-    def append(self, rows: DataFrame, follows: Table | None = None) -> None:
-        self.publish(self.stage(self._in_stored_shape(rows)), self._parts, follows)
+    def append(self, rows: DataFrame, follows: Followed = ()) -> None:
+        """Add rows. If there are none, and nothing else is to be recorded, the version stays as it is."""
+        staged = self.stage(self._in_stored_shape(rows))
+        if staged.parts or follows or not self.exists:
+            self.publish(staged, self._parts, follows)
 
-    def replace_days(self, rows: DataFrame, days: Days | None = None, follows: Table | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Days | None = None, follows: Followed = ()) -> None:
         """Replace `days`, even those for which `rows` has nothing. By default, the days that it covers."""
         staged = self.stage(self._in_stored_shape(rows))
         written = {part.day for part in staged.parts}
@@ -156,39 +198,52 @@ class Table:
             raise ValueError(f"Rows of {sorted(written - replaced)} lie outside the days to replace.")
         self.publish(staged, [part for part in self._parts if part.day not in replaced], follows)
 
-    def replace_parts(self, rows: DataFrame, parts: Sequence[Part]) -> None:
-        self.publish(self.stage(self._in_stored_shape(rows)), [part for part in self._parts if part not in parts])
+    def replace_parts(self, rows: DataFrame, parts: Sequence[Part], follows: Followed = ()) -> None:
+        self.publish(self.stage(self._in_stored_shape(rows)), self._without(parts), follows)
 
     def compact(self, days: Days | None = None, above: int = 1) -> None:
-        """Merge the files of days with more parts than `above`. Tables that follow this one must have caught up."""
-        n_parts = Counter(part.day for part in self._parts)
-        if parts := [part for part in self.parts(days) if n_parts[part.day] > above]:
+        """Merge the parts of a day or hour once more than `above` of them have been merged equally often.
+
+        A large part is thus not rewritten for the sake of a few small ones. Tables that follow this one
+        must have caught up.
+        """
+        days, peers = None if days is None else list(days), defaultdict(list)
+        for part in self.parts(days):
+            peers[part.n_merges, part.day, part.hour].append(part)
+        crowded = [part for group in peers.values() if len(group) > max(above, 1) for part in group]
+        if crowded:
+            n_merges = min(part.n_merges for part in crowded)
+            parts = [part for part in crowded if part.n_merges == n_merges]
             staged = self.stage(self.read_parts(parts))
             # Under their old version number, the rows do not count as new to a follower.
-            merged = [part._replace(version=max(old.version for old in parts)) for part in staged.parts]
-            self.publish(staged._replace(parts=merged), [part for part in self._parts if part not in parts])
+            version = max(part.version for part in parts)
+            merged = [part._replace(version=version, n_merges=n_merges + 1) for part in staged.parts]
+            self.publish(staged._replace(parts=merged), self._without(parts))
+            self.compact(days, above)
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write files without making them visible."""
-        folder = f"write={uuid.uuid4().hex}"
-        partitioning = [name for name in (self.by, self._then_by) if name]
+        write, schema = f"write={uuid.uuid4().hex}", rows.schema
+        if self._timed_by:
+            # Otherwise every task would leave a small file in every hour.
+            rows = rows.withColumn(_HOUR, _hour(F.col(self.by), F.expr(self._timed_by)))
+            rows = rows.hint("rebalance", self.by, _HOUR)
+        partitioning = [*self._divided_by(), *filter(None, [self._then_by])]
         in_order = rows.sortWithinPartitions(*partitioning, *self._sorted_by) if self._sorted_by else rows
         writer = in_order.write.format(self._format).partitionBy(partitioning)
         writer = writer.options(**csv_files.WRITE_OPTIONS) if self._format == "csv" else writer
-        writer.save(f"{self._data}/{folder}")
-        if not self.by:
-            return Staged([Part(folder, None, self.version + 1)], rows.schema)
-        names = self._files.names(f"{self._data}/{folder}/{self.by}=*")
-        parts = [Part(f"{folder}/{name}", name.partition("=")[2], self.version + 1) for name in names]
-        return Staged(parts, rows.schema)
+        writer.save(f"{self._data}/{write}")
+        return Staged([self._new_part(folder) for folder in self._folders_of(write)], schema)
 
-    def publish(self, staged: Staged, kept: list[Part], follows: Table | None = None) -> None:
-        """Make the table consist of the `kept` and the staged parts, in one step."""
+    def publish(self, staged: Staged, kept: list[Part], follows: Followed = (), commit: str | None = None) -> None:
+        """Make the table consist of the `kept` and the staged parts, in one step or once `commit` succeeds."""
         parts = [*kept, *staged.parts]
-        followed = {**self._followed, **({follows.name: follows.version} if follows else {})}
+        sources = [follows] if isinstance(follows, Table) else follows
+        followed = {**self._followed, **{source.name: source.version for source in sources}}
         state = {
             "version": self.version + 1,
             "by": self.by,
+            "timed_by": self._timed_by,
             "then_by": self._then_by,
             "sorted_by": self._sorted_by,
             "format": self._format,
@@ -196,27 +251,85 @@ class Table:
             "parts": parts,
             "followed": followed,
         }
+        # This write builds on what came before an unfinished commit, which therefore must never succeed.
+        if self._open_commit and self._decide(self._open_commit, "abandoned"):
+            raise ConcurrentWriteError(self.path)
+        content = {**state, "commit": commit, "before": self._state} if commit else state
         try:
-            self._files.create_text(f"{self.path}/_versions/{self.version + 1:012d}.json", json.dumps(state))
+            self._files.create_text(f"{self.path}/_versions/{self.version + 1:012d}.json", json.dumps(content))
         except FileExistsError as error:
             raise ConcurrentWriteError(self.path) from error
         self.version += 1
+        self._state, self._open_commit = state, None
         self.schema, self._parts, self._followed = staged.schema, parts, followed
 
+    @staticmethod
+    def publish_together(contents: Mapping[Table, Staged]) -> None:
+        """Replace the content of several tables of one lake. One last small file makes all of them current."""
+        commit = uuid.uuid4().hex
+        for table, staged in contents.items():
+            table.publish(staged, kept=[], commit=commit)
+        if contents and not next(iter(contents))._decide(commit, "committed"):
+            raise ConcurrentWriteError(", ".join(table.path for table in contents))
+
     def unused_folders(self) -> list[str]:
         """Data of replaced versions and failed writes. Ask only while no job is writing the table."""
-        folders = [f"{self._data}/{name}" for name in self._files.names(f"{self._data}/write=*")]
-        if self.by:
-            folders = [f"{write}/{day}" for write in folders for day in self._files.names(f"{write}/*=*")]
-        return sorted(set(folders) - set(self.folders()))
+        return sorted({f"{self._data}/{folder}" for folder in self._folders_of("write=*")} - set(self.folders()))
+
+    def _decide(self, commit: str, outcome: str) -> bool:
+        """Record a commit's outcome unless it has one, and say whether it has succeeded."""
+        with suppress(FileExistsError):
+            self._files.create_text(f"{self._commits}/{commit}", outcome)
+        return self._is_committed(commit)
+
+    def _is_committed(self, commit: str) -> bool:
+        record = f"{self._commits}/{commit}"
+        return self._files.exists(record) and self._files.read_text(record) == "committed"
+
+    def _near(self, rows: DataFrame, margin: int = 0, until: int | None = None) -> tuple[list[Part], Column]:
+        """The parts that `read_near` reads, and a filter by which Parquet can skip most of their rows."""
+        parts = self.parts(until=until)
+        if not (parts and self.by):
+            return parts, F.lit(True)
+        if not self._timed_by:
+            return self.parts(None if margin else distinct_days(rows, self.by), until=until), F.lit(True)
+        time = F.expr(self._timed_by)
+        moments = [(F.col(self.by), time)]
+        moments += [(utc_day(time + float(shift)), time + float(shift)) for shift in (-margin, margin) if shift]
+        places = F.array(*(F.struct(day.alias("day"), _hour(day, moment).alias("hour")) for day, moment in moments))
+        touching = rows.select(time.alias("time"), F.inline(F.array_distinct(places)))
+        hours = touching.groupBy("day", "hour").agg(F.min("time"), F.max("time")).collect()
+        wanted = {(day.isoformat() if day else _NULL_DAY, hour) for day, hour, *_ in hours}
+        ranges = {(first - margin, last + margin) for _, hour, first, last in hours if hour is not None}
+        in_range = F.lit(True)
+        if len(ranges) <= _MAX_PUSHED_RANGES and all(hour is not None for _, hour in wanted):
+            in_range = reduce(or_, (time.between(*bounds) for bounds in ranges), F.lit(False))
+        return [part for part in parts if (part.day, part.hour) in wanted], in_range
+
+    def _divided_by(self) -> list[str]:
+        return [name for name in (self.by, self._timed_by and _HOUR) if name]
+
+    def _folders_of(self, writes: str) -> list[str]:
+        levels = [writes, *(f"{name}=*" for name in self._divided_by())]
+        return self._files.names("/".join([self._data, *levels]), len(levels))
+
+    def _new_part(self, folder: str) -> Part:
+        labels = dict(level.split("=", 1) for level in folder.split("/"))
+        hour = labels.get(_HOUR, _NULL_DAY)
+        return Part(folder, labels.get(self.by), self.version + 1, None if hour == _NULL_DAY else int(hour))
+
+    def _without(self, parts: Sequence[Part]) -> list[Part]:
+        replaced = set(parts)
+        return [part for part in self._parts if part not in replaced]
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        with_write_id = StructType(list(self.schema)).add("write", "string")
+        labelled = StructType(list(self.schema)).add("write", "string")
+        labelled = labelled.add(_HOUR, "integer") if self._timed_by else labelled
         if not parts:
-            return local_frame(self.spark, [], with_write_id)
-        reader = self.spark.read.format(self._format).schema(with_write_id).option("basePath", self._data)
+            return local_frame(self.spark, [], labelled)
+        reader = self.spark.read.format(self._format).schema(labelled).option("basePath", self._data)
         reader = reader.options(**csv_files.READ_OPTIONS) if self._format == "csv" else reader
         return reader.load([f"{self._data}/{part.folder}" for part in parts])
 
@@ -233,5 +346,12 @@ class Table:
         return rows.select(*self.schema.names)
 
 
+Followed = Table | Sequence[Table]
+
+
+def _hour(day: Column, time: Column) -> Column:
+    return F.when(day.isNotNull(), utc_hour(time))
+
+
 def _declared(spec: TableSpec) -> StructType | None:
     return StructType.fromDDL(spec.schema) if spec.schema else None
