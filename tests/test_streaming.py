@@ -1,14 +1,30 @@
 """Streams end with the same table however their input is batched, and wherever they are stopped."""
 
+from collections import defaultdict
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, crash_before_publishing, snapshot, tuples, write_files
-from wakeline import Dataset, Lake
+from tests.support import (
+    JANUARY,
+    MIDNIGHT,
+    assert_matches_sql,
+    assert_rows,
+    crash_before_publishing,
+    frame,
+    observations,
+    snapshot,
+    tuples,
+    write_files,
+)
+from wakeline import Dataset, Lake, schemas
+from wakeline.parallel import run_together
 from wakeline.queries import sql_text
 from wakeline.sources.folders import stream_dated_files
+from wakeline.sources.table import Table
 from wakeline.streaming import aircraft, ingest, runner, traffic
 from wakeline.streaming.runner import StreamJob
 
@@ -93,11 +109,55 @@ def test_a_folder_of_snapshot_files_is_streamed_a_few_at_a_time(spark, tmp_path,
     ],
 )
 def test_merging_files_between_batches_changes_no_result(run_with_stops, awkward, lake, monkeypatch, name, build):
-    monkeypatch.setattr(runner, "MAX_PARTS_PER_DAY", 1)
+    monkeypatch.setattr(runner, "MAX_PARTS_ALIKE", 1)
     result = run_with_stops("observations", lambda stream: build(stream, lake))
     assert_matches_sql(result.drop("start_day"), awkward.folder, sql_text(name))
     ledger = lake.open(f"ledgers/live/{name.removeprefix('stream_')}")
-    assert len(ledger.parts()) == len(ledger.days())
+    assert len(ledger.parts()) == len({(part.day, part.hour, part.n_merges) for part in ledger.parts()})
+    assert any(part.n_merges for part in ledger.parts())
+
+
+def test_a_batch_reads_and_rewrites_no_more_as_the_day_fills(spark, awkward, tmp_path):
+    """Twenty batches of one day, an hour apart, each of which also repeats a report of the one before."""
+    n_batches, touched = 20, defaultdict(set)
+    scan = Table._scan
+
+    def recording_scan(table, parts):
+        touched[table.path.removesuffix(f"/{table.name}")].update(part.folder for part in parts)
+        return scan(table, parts)
+
+    def reports(hour):
+        rows = [
+            {"obs_id": 2 * at + number, "hex": icao, "ts": MIDNIGHT + 3_600 * at + 1_800, "emergency": "general"}
+            for at in {max(hour - 1, 0), hour}
+            for number, icao in enumerate("ab")
+        ]
+        return observations(spark, [row | {"lat": 1.0, "lon": 2.0} for row in rows])
+
+    def files(hour):
+        bodies = {f"{hour}/{at}": snapshot(MIDNIGHT + 3_600 * at, {"hex": "a"}) for at in {max(hour - 1, 0), hour}}
+        rows = [(path, "north", JANUARY, "a.json.gz", None, body) for path, body in bodies.items()]
+        return frame(spark, schemas.RAW_SNAPSHOTS, rows)
+
+    def parts_per_batch(batch_of, build, *lookups):
+        lake, counts = Lake(spark, tmp_path / build.__name__), []
+        for hour in range(n_batches):
+            job = build(batch_of(hour).coalesce(1), *awkward.tables(*lookups), lake)
+            job.apply_batch(job.stream)
+            counts.append(len(touched.pop(lake.root, ())))
+        return counts
+
+    with patch.object(Table, "_scan", recording_scan):
+        costs = run_together(
+            partial(parts_per_batch, files, ingest.ingest_new_snapshots),
+            partial(parts_per_batch, reports, ingest.deduplicate_positions),
+            partial(parts_per_batch, reports, aircraft.update_daily_co2, "aircraft", "fuel_rates"),
+            partial(parts_per_batch, reports, traffic.count_traffic_windows),
+            partial(parts_per_batch, reports, traffic.track_contact_sessions),
+            partial(parts_per_batch, reports, traffic.match_traffic_near_emergency),
+        )
+    for counts in costs:
+        assert set(counts[2:]) == {counts[2]} and 0 < counts[2] <= 4, costs
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):

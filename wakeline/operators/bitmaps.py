@@ -36,9 +36,15 @@ def pack_steps(rows: DataFrame, keys: Sequence[str], value: str, step: int, merg
     return rows.groupBy(*keys, (number - bit * step).alias("first")).agg(word.alias("word"), *merged)
 
 
-def count_packed(words: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Each key's number of distinct values in several results of `pack_steps`, which may overlap."""
-    return _count_bits(words.groupBy(*keys, "first").agg(F.bit_or("word").alias("word")), keys, name)
+def count_new(words: DataFrame, known: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """For each key that has any, the number of distinct values in `words` that are not in `known`.
+
+    Both hold results of `pack_steps`, which may overlap.
+    """
+    none = F.lit(0).cast("bigint")
+    both = words.withColumn("known", none).unionByName(known.withColumns({"known": F.col("word"), "word": none}))
+    new_bits = F.bit_or("word").bitwiseAND(F.bitwise_not(F.bit_or("known")))
+    return _count_bits(both.groupBy(*keys, "first").agg(new_bits.alias("word")).where("word <> 0"), keys, name)
 
 
 def _count_bits(words: DataFrame, keys: Sequence[str], name: str, merged: Sequence[Column] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Reports can be a day late and still have to count, so no job drops rows by a watermark. Spark's state
 store is used where it holds one entry per aircraft or alert. Where every report must be remembered,
-that memory is a ledger table in the lake, of which a batch reads only the days that it touches.
+that memory is a ledger table in the lake, of which a batch reads only the hours that it touches.
 
 Every batch can be replayed without changing the result.
 """

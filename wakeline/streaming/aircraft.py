@@ -9,8 +9,8 @@ from wakeline.functions.days import utc_day
 from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import is_on_globe
 from wakeline.functions.telemetry import is_emergency
-from wakeline.operators.bitmaps import count_packed, pack_steps
-from wakeline.operators.lookup import narrow_to
+from wakeline.operators.bitmaps import count_new, pack_steps
+from wakeline.operators.frames import union_batches
 from wakeline.reports.emissions import daily_co2
 from wakeline.reports.fleet import STATISTICS, merged_statistics, observed_statistics
 from wakeline.reports.positions import keyed_reports
@@ -57,7 +57,7 @@ def raise_emergency_alerts(observations: DataFrame, aircraft: DataFrame, lake: L
 
 
 def update_daily_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame, lake: Lake) -> StreamJob:
-    """Keep each aircraft's daily hours and CO2, counting again the aircraft-days that a batch touches.
+    """Keep each aircraft's daily hours and CO2, adding the instants that a batch is the first to bring.
 
     The ledger holds instants as bitmaps, so it stays small and an instant that comes twice counts once.
     """
@@ -67,12 +67,14 @@ def update_daily_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: D
         ledger.append(pack_steps(batch, key, "ts", SNAPSHOT_SECONDS))
 
     def update(result: Table, ledger: Table) -> None:
-        days, seen = result.days_behind(ledger), result.progress(ledger)
-        words = ledger.read(since=seen)
-        if ledger.parts(days, until=seen):
-            words = narrow_to(ledger.read(days), words.select(*key))
-        counts = count_packed(words, key, "n_positions")
+        seen = result.progress(ledger)
+        new = ledger.read(since=seen)
+        counts = count_new(new, ledger.read_near(new, until=seen), key, "n_positions")
+        if result.parts():
+            both = union_batches(counts.withColumn("is_new", F.lit(True)), result.read(result.days_behind(ledger)))
+            totals = both.groupBy(*key).agg(F.sum("n_positions").alias("n_positions"), F.max("is_new").alias("is_new"))
+            counts = totals.where("is_new").drop("is_new")
         replace_groups_in(result, daily_co2(counts, aircraft, fuel_rates), key, follows=ledger)
 
     instants = keyed_reports(observations, utc_day("ts").alias("event_day"))
-    return ledger_job(lake, DAILY_CO2, instants, record, update)
+    return ledger_job(lake, DAILY_CO2, instants, record, update, time="first")

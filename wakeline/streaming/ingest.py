@@ -17,8 +17,8 @@ from wakeline.sources.snapshots import TimePolicy, explode_snapshots, read_snaps
 from wakeline.sources.table import TableSpec
 from wakeline.streaming.runner import StreamJob
 
-SNAPSHOT_POSITIONS = TableSpec("live/snapshot_positions", by="event_day", sorted_by=BY_TRACK)
-UNIQUE_POSITIONS = TableSpec("live/positions", by="event_day", sorted_by=BY_TRACK)
+SNAPSHOT_POSITIONS = TableSpec("live/snapshot_positions", by="event_day", timed_by="ts", sorted_by=BY_TRACK)
+UNIQUE_POSITIONS = TableSpec("live/positions", by="event_day", timed_by="ts", sorted_by=BY_TRACK)
 CURRENT_REGISTRY = TableSpec("live/registry")
 
 UNUSABLE_FILES = TableSpec("quarantine/live_snapshots", by="batch_day")
@@ -40,7 +40,7 @@ def ingest_new_snapshots(files: DataFrame, lake: Lake) -> StreamJob:
             positions = identified_positions(records, "file_path", "pos", utc_day("ts").alias("event_day"))
             keep_latest_in(lake.open(SNAPSHOT_POSITIONS), positions, POSITION_KEY, ["file_path", "pos"])
 
-    return StreamJob(lake, SNAPSHOT_POSITIONS, files, apply_batch)
+    return StreamJob(lake, SNAPSHOT_POSITIONS, files, apply_batch, [UNUSABLE_FILES])
 
 
 def deduplicate_positions(observations: DataFrame, lake: Lake) -> StreamJob:
@@ -58,7 +58,7 @@ def deduplicate_positions(observations: DataFrame, lake: Lake) -> StreamJob:
     # Spark cannot prune the columns of a batch, so only the rows bound for quarantine keep all of theirs.
     whole_row = F.when(~is_keyed(), F.struct(*observations.columns)).alias("keyless")
     reports = observations.withColumn("icao", F.col("hex")).select(*columns, whole_row)
-    return StreamJob(lake, UNIQUE_POSITIONS, reports, apply_batch)
+    return StreamJob(lake, UNIQUE_POSITIONS, reports, apply_batch, [KEYLESS_REPORTS])
 
 
 def update_registry(lines: DataFrame, lake: Lake) -> StreamJob:
@@ -71,4 +71,4 @@ def update_registry(lines: DataFrame, lake: Lake) -> StreamJob:
             entries = comparable_entries(drop_blank_icao(parsed)).select("icao", *order, *REGISTRY_ATTRIBUTES)
             keep_latest_in(lake.open(CURRENT_REGISTRY), entries, ["icao"], order)
 
-    return StreamJob(lake, CURRENT_REGISTRY, lines, apply_batch)
+    return StreamJob(lake, CURRENT_REGISTRY, lines, apply_batch, [INVALID_LINES])

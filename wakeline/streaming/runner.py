@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,18 +13,19 @@ from wakeline.sources.lake import Lake
 from wakeline.sources.sinks import insert_missing_into, replace_groups_in
 from wakeline.sources.table import Table, TableSpec
 
-# Every batch adds files. They are merged once a day has been written to more often than this.
-MAX_PARTS_PER_DAY = 50
+# Every batch adds files. Those of an hour or day are merged once there are more of one size than this.
+MAX_PARTS_ALIKE = 20
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and the table that this maintains."""
+    """A stream, what to do with each of its batches, the table that this maintains, and any others it writes."""
 
     lake: Lake
     result: TableSpec
     stream: DataFrame
     apply_batch: Callable[[DataFrame], None]
+    side_tables: Sequence[TableSpec] = ()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, with a batch every `interval`, or until the backlog is gone."""
@@ -47,7 +47,8 @@ class StreamJob:
 
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         self.apply_batch(batch)
-        self.lake.open(self.result).compact(above=MAX_PARTS_PER_DAY)
+        for table in (self.result, *self.side_tables):
+            self.lake.open(table).compact(above=MAX_PARTS_ALIKE)
 
 
 def aggregate_job(lake: Lake, result: TableSpec, aggregated: DataFrame, keys: Sequence[str]) -> StreamJob:
@@ -66,29 +67,23 @@ def ledger_job(
     entries: DataFrame,
     record: Callable[[Table, DataFrame], None],
     update: Callable[[Table, Table], None],
+    time: str = "ts",
 ) -> StreamJob:
     """For each batch of `entries`, `record(ledger, batch)` and then `update(result, ledger)`.
 
-    The ledger is kept by `event_day`. The update must write with `follows=ledger`. It then sees every
-    recorded row as new exactly once, even if the job is stopped between the two writes.
+    The ledger is kept by `event_day` and the hour of `time`. The update must write with `follows=ledger`.
+    It then sees every recorded row as new exactly once, even if the job is stopped between the two writes.
     """
+    spec = TableSpec(f"ledgers/{result.name}", by="event_day", timed_by=time, sorted_by=(time,))
 
     def apply_batch(batch: DataFrame) -> None:
-        ledger = lake.open(TableSpec(f"ledgers/{result.name}", by="event_day"))
+        ledger = lake.open(spec)
         record(ledger, batch)
         update(lake.open(result), ledger)
-        ledger.compact(above=MAX_PARTS_PER_DAY)
 
-    return StreamJob(lake, result, entries, apply_batch)
+    return StreamJob(lake, result, entries, apply_batch, [spec])
 
 
 def once_per(*keys: str) -> Callable[[Table, DataFrame], None]:
     """A `record` step that passes over the keys that the ledger holds already."""
     return lambda ledger, batch: insert_missing_into(ledger, batch, keys)
-
-
-def with_adjacent_days(days: Iterable[date | None]) -> set[date | None]:
-    """Days together with the ones before and after them, for work that reaches across midnight."""
-    widened = set(days)
-    numbers = {day.toordinal() + step for day in widened if day for step in (-1, 1)}
-    return widened | {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}

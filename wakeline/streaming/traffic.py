@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,20 +10,21 @@ from wakeline.functions.geo import is_on_globe
 from wakeline.functions.telemetry import is_emergency
 from wakeline.operators.lookup import narrow_to
 from wakeline.reports.positions import keyed_reports
-from wakeline.reports.traffic import traffic_near
+from wakeline.reports.traffic import NEARBY_SECONDS, traffic_near
 from wakeline.sources.lake import Lake
 from wakeline.sources.sinks import replace_groups_in
 from wakeline.sources.table import Table, TableSpec
-from wakeline.streaming.runner import StreamJob, ledger_job, once_per, with_adjacent_days
+from wakeline.streaming.runner import StreamJob, ledger_job, once_per
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 60
 SESSION_GAP_SECONDS = 30
 
-TRAFFIC_WINDOWS = TableSpec("live/traffic_windows", by="start_day")
+TRAFFIC_WINDOWS = TableSpec("live/traffic_windows", by="start_day", timed_by="window_start")
 CONTACT_SESSIONS = TableSpec(
     "live/contact_sessions",
     by="end_day",
+    timed_by="end_ts",
     schema="feed string, icao string, start_ts double, end_ts double, n_snapshots bigint, end_day date",
 )
 TRAFFIC_NEAR_EMERGENCY = TableSpec("live/traffic_near_emergency")
@@ -41,38 +40,37 @@ def count_traffic_windows(observations: DataFrame, lake: Lake) -> StreamJob:
     key = ["feed", "window_start"]
 
     def update(result: Table, ledger: Table) -> None:
-        days, seen = with_adjacent_days(result.days_behind(ledger)), result.progress(ledger)
+        seen = result.progress(ledger)
         new = ledger.read(since=seen)
-        if ledger.parts(days, until=seen):
+        if ledger.parts(until=seen):
             windows = new.select("feed", "minute").distinct().select("feed", _windows_holding("minute")).distinct()
             minutes = windows.select("feed", _minutes_from(F.col("window_start")).alias("minute"))
-            counts = _window_counts(narrow_to(ledger.read(days), minutes)).join(windows, key)
+            counts = _window_counts(narrow_to(ledger.read_near(new, WINDOW_SECONDS), minutes)).join(windows, key)
         else:
             counts = _window_counts(new)
         replace_groups_in(result, counts.withColumn("start_day", utc_day("window_start")), key, follows=ledger)
 
     minute = F.try_multiply(F.floor(F.col("ts") / SLIDE_SECONDS), F.lit(SLIDE_SECONDS)).alias("minute")
     reports = _entries(observations, "obs_id", _is_alarm(), minute).drop("ts")
-    return ledger_job(lake, TRAFFIC_WINDOWS, reports, once_per("obs_id"), update)
+    return ledger_job(lake, TRAFFIC_WINDOWS, reports, once_per("obs_id"), update, time="minute")
 
 
 def track_contact_sessions(observations: DataFrame, lake: Lake) -> StreamJob:
     """Keep the stretches during which a feed hears an aircraft. A late report may join two into one.
 
-    Sessions are kept by the day on which they end, because a report can only affect those that end
-    around its own time or later.
+    Sessions are kept by the hour in which they end, because a report can only affect those that end
+    around its own time or later. Of those hours, the parts with a contact of the batch are rewritten.
     """
 
     def update(result: Table, ledger: Table) -> None:
-        days = with_adjacent_days(result.days_behind(ledger))
-        earliest = min(filter(None, days), default=date.max)
-        days |= {day for day in result.days() if day and day > earliest}
         heard = ledger.read(since=result.progress(ledger))
-        stored = result.read(days).drop("end_day")
+        in_reach = result.parts_from(heard, F.col("ts") - SESSION_GAP_SECONDS - 1)
+        parts = result.parts_holding(heard, _CONTACT, among=in_reach)
+        stored = result.read_parts(parts).drop("end_day")
         contacts = heard.select(*_CONTACT).distinct()
         merged = _merge_sessions(stored.join(contacts, _CONTACT, "left_semi").unionByName(_short_sessions(heard)))
         sessions = stored.join(contacts, _CONTACT, "left_anti").unionByName(merged)
-        result.replace_days(sessions.withColumn("end_day", utc_day("end_ts")), days, follows=ledger)
+        result.replace_parts(sessions.withColumn("end_day", utc_day("end_ts")), parts, follows=ledger)
 
     return ledger_job(lake, CONTACT_SESSIONS, _entries(observations), once_per(*_CONTACT, "ts"), update)
 
@@ -81,10 +79,11 @@ def match_traffic_near_emergency(observations: DataFrame, lake: Lake) -> StreamJ
     """Append the reports near each emergency report, in the batch that brings the later of the two."""
 
     def update(result: Table, ledger: Table) -> None:
-        days, seen = with_adjacent_days(result.days_behind(ledger)), result.progress(ledger)
-        new, earlier = ledger.read(since=seen), ledger.read(days, until=seen)
-        pairs = traffic_near(new.where("is_alarm"), ledger.read(days))
-        if ledger.parts(days, until=seen):
+        seen = result.progress(ledger)
+        new = ledger.read(since=seen)
+        earlier = ledger.read_near(new, NEARBY_SECONDS + 1, until=seen)
+        pairs = traffic_near(new.where("is_alarm"), new.union(earlier))
+        if ledger.parts(until=seen):
             pairs = pairs.union(traffic_near(earlier.where("is_alarm"), new))
         result.append(pairs, follows=ledger)
 
