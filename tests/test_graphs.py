@@ -8,6 +8,7 @@ from tests import by_hand
 from tests.support import assert_rows, frame
 from wakeline.operators.chunks import EDGES_PER_CHUNK
 from wakeline.operators.components import connected_components
+from wakeline.operators.matching import greedy_matching
 from wakeline.operators.networks import hop_counts, page_rank
 
 
@@ -44,3 +45,14 @@ def test_hops_follow_direction_and_shortcuts_to_any_depth(spark, length, edges_p
     hops = hop_counts(frame(spark, "src long, dst long", edges), frame(spark, "node long", [(0,)]), edges_per_chunk)
     expected = by_hand.hops_from(0, by_hand.grouped(edges).__getitem__)
     assert_rows(hops, [(node, expected.get(node)) for node in range(-3, length)])
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_matching_in_passes_equals_going_through_the_edges_in_order(spark):
+    pairs = random.Random(7).sample([(a, b) for a in range(30) for b in range(30)], 150)
+    expected = {}
+    for a, b in pairs:
+        if a not in expected and b not in expected.values():
+            expected[a] = b
+    edges = frame(spark, "a int, b int, rank int", [(*pair, rank) for rank, pair in enumerate(pairs)])
+    assert sorted(greedy_matching(edges).collect()) == sorted(expected.items())

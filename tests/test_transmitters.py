@@ -49,9 +49,18 @@ def test_every_report_goes_to_the_transmitter_that_sent_it(reports):
     assert {row.icao for row in assigned if row.is_shared} == {"twin", "000001"}
 
 
-def test_beacons_are_also_told_apart_region_by_region(reports):
-    assigned = transmitters.assign_transmitters(reports.where("hex = '000001'"), pieces_per_task=1)
-    assert sorted(row["count"] for row in assigned.groupBy("transmitter").count().collect()) == [50, 50, 100]
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("first_steps", [(), (30, 200)])
+def test_holes_of_any_width_are_bridged_however_the_search_is_staged(spark, monkeypatch, first_steps):
+    monkeypatch.setattr(transmitters, "SEARCH_STEPS_NM", (*first_steps, transmitters.SEARCH_STEPS_NM[-1]))
+    stretches = [range(20), range(60, 80), range(300, 320), range(2_500, 2_520)]
+    sent = [
+        track("twin", "north", -20.0, 8.0, 450, [step for stretch in stretches for step in stretch]),
+        track("twin", "north", -22.0, 9.0, 450, [*range(30), *range(290, 330)]),
+        track("twin", "south", 60.0, -170.0, 100, [*range(25), *range(70, 95)]),
+    ]
+    assigned = transmitters.assign_transmitters(observations(spark, [report for one in sent for report in one]))
+    assert_rows(assigned.groupBy("transmitter").count(), [("twin/0", 80), ("twin/80", 70), ("twin/150", 50)])
 
 
 def test_each_transmitter_of_a_shared_address_burns_fuel_at_its_own_rate(spark, reports):

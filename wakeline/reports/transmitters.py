@@ -5,16 +5,17 @@
 2. An address is shared on a day if one lasting spot cannot be reached from the one before it. All
    other addresses are a single transmitter, and take no part in the steps below.
 3. Spots within reach of each other are linked, and each connected set is a piece of track.
-4. Pieces are chained across reception holes, each to the nearest earlier one that could have led to it.
+4. Pieces are chained across reception holes: of all ends and starts that could belong together, those
+   nearest in place and time are joined first. This is done by keyed joins, alike for few pieces and many.
 
 Transmitters that pass within a few miles of each other at the same time are taken for one.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import most_frequent
@@ -28,6 +29,7 @@ from wakeline.operators.bitmaps import pack_steps
 from wakeline.operators.components import connected_components
 from wakeline.operators.frames import union_batches
 from wakeline.operators.lookup import Lookup
+from wakeline.operators.matching import greedy_matching
 from wakeline.operators.proximity import pairs_within
 from wakeline.operators.sequences import with_neighbours
 from wakeline.reports.emissions import attach_fuel_rate, with_emissions
@@ -44,16 +46,20 @@ LINK_PERIODS = 2
 TOP_KNOTS = 700
 SLACK_NM = 6
 
-# An address with more pieces than this in a day is chained region by region, to keep tasks small.
-PIECES_PER_TASK = 5_000
-REGION_DEGREES = 2
+# The width of a gap between two pieces is their distance, plus this many miles for each hour of silence.
+DRIFT_KNOTS = 100
+
+_FARTHEST_NM = math.pi * EARTH_RADIUS_NM
+
+# The widths up to which gaps are searched for in turn. The last covers all, so the others change no result.
+SEARCH_STEPS_NM = (100, 1_000, _FARTHEST_NM + 24 * DRIFT_KNOTS)
 
 ADDRESS_DAY = ["icao", "event_day"]
 _FEED_DAY = [*ADDRESS_DAY, "feed"]
 _SPOT = [*ADDRESS_DAY, "period", "cell_lat", "cell_lon"]
 
 
-def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def assign_transmitters(observations: DataFrame) -> DataFrame:
     """Name the `transmitter` of every keyed observation.
 
     That is the address itself, unless it `is_shared` that day. Then it is `<address>/<first obs_id>`.
@@ -77,7 +83,7 @@ def assign_transmitters(observations: DataFrame, pieces_per_task: int = PIECES_P
     shared = Lookup(_shared_addresses(heard).withColumn("is_shared", F.lit(True)), ADDRESS_DAY)
     contested = shared.attach_to(heard, "left_semi")
     spots = materialize(_condensed(contested), "shared-spots")
-    owners = Lookup(_owned_spots(spots, pieces_per_task).select(*_SPOT, "owner"), _SPOT)
+    owners = Lookup(_owned_spots(spots).select(*_SPOT, "owner"), _SPOT)
     usual_owners = Lookup(_usual_owners(owners.attach_to(contested)), _FEED_DAY)
     attributed = owners.attach_to(usual_owners.attach_to(shared.attach_to(reports), "left"), "left")
     suffix = F.coalesce(F.coalesce("owner", "usual_owner").cast("string"), F.lit("unplaced"))
@@ -146,7 +152,7 @@ def _shared_addresses(spots: DataFrame) -> DataFrame:
     )
 
 
-def _owned_spots(spots: DataFrame, pieces_per_task: int) -> DataFrame:
+def _owned_spots(spots: DataFrame) -> DataFrame:
     """Add the `owner` to every spot that is part of a lasting piece of track."""
     places = spots.select(*ADDRESS_DAY, "period", "spot_id", "ts", "lat", "lon", "knots")
     probes = places.withColumn("period", F.explode(F.sequence("period", F.col("period") + LINK_PERIODS)))
@@ -158,17 +164,16 @@ def _owned_spots(spots: DataFrame, pieces_per_task: int) -> DataFrame:
         .select(F.col("probe.spot_id").alias("a"), F.col("target.spot_id").alias("b"))
     )
     labelled = spots.join(connected_components(materialize(links, "spot-links")).toDF("spot_id", "piece"), "spot_id")
-    ends = {"start": F.min_by, "end": F.max_by}
     in_time = F.struct("ts", "spot_id")
     pieces = labelled.groupBy(*ADDRESS_DAY, "piece").agg(
         F.min("spot_id").alias("first_id"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        (F.min("knots") > 0).alias("moves"),
-        *(pick(axis, in_time).alias(f"{end}_{axis}") for end, pick in ends.items() for axis in ("lat", "lon")),
+        F.min("knots").alias("least_knots"),
+        F.min_by(F.struct("lat", "lon"), in_time).withField("ts", F.min("first_ts")).alias("start"),
+        F.max_by(F.struct("lat", "lon"), in_time).withField("ts", F.max("last_ts")).alias("end"),
     )
-    chains = _chained(materialize(pieces.where(_lasts()), "track-pieces"), pieces_per_task)
-    return labelled.join(chains, "piece")
+    moves = (F.col("least_knots") > 0) | (distance_nm("start", "end") > SLACK_NM)
+    lasting = pieces.where(F.col("end.ts") > F.col("start.ts")).withColumn("moves", moves)
+    return labelled.join(_owners(materialize(lasting, "track-pieces")), "piece")
 
 
 def _usual_owners(owned_spots: DataFrame) -> DataFrame:
@@ -176,41 +181,59 @@ def _usual_owners(owned_spots: DataFrame) -> DataFrame:
     return counts.groupBy(*_FEED_DAY).agg(most_frequent("owner", "count").alias("usual_owner"))
 
 
-def _chained(pieces: DataFrame, pieces_per_task: int) -> DataFrame:
-    sizes = Lookup(pieces.groupBy(*ADDRESS_DAY).agg(F.count("*").alias("n_pieces")), ADDRESS_DAY)
-    region = {
-        f"region_{axis}": F.when(F.col("n_pieces") > pieces_per_task, grid_cell(f"start_{axis}", 1 / REGION_DEGREES))
-        for axis in ("lat", "lon")
-    }
-    grouped = sizes.attach_to(pieces).withColumns(region).groupBy(*ADDRESS_DAY, *region)
-    return grouped.applyInPandas(_chain, "piece long, owner long")
-
-
-def _chain(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Go through pieces in time order, keeping the time and place at which each transmitter was last heard."""
-    pieces = pieces.sort_values(["first_ts", "first_id"])
-    starts, ends = (_unit_vectors(pieces[f"{end}_lat"], pieces[f"{end}_lon"]) for end in ("start", "end"))
-    last_ts, moves = pieces["last_ts"].to_numpy(), pieces["moves"].to_numpy()
-    owner = pieces["first_id"].to_numpy(copy=True)
-    tails = np.empty(0, int)
-    for index, first_ts in enumerate(pieces["first_ts"]):
-        silence = first_ts - last_ts[tails]
-        distance = EARTH_RADIUS_NM * np.arccos((ends[tails] @ starts[index]).clip(-1, 1))
-        # A fixed beacon does not turn up elsewhere, however long it has been silent.
-        knots = np.where(moves[tails] | moves[index], TOP_KNOTS, 0)
-        distance[(silence <= 0) | (distance > SLACK_NM + knots * silence / HOUR_SECONDS)] = np.inf
-        if np.isfinite(distance).any():
-            nearest = distance.argmin()
-            owner[index] = owner[tails[nearest]]
-            tails[nearest] = index
-        else:
-            tails = np.append(tails, index)
-    return pd.DataFrame({"piece": pieces["piece"], "owner": owner})
-
-
-def _unit_vectors(lat: pd.Series, lon: pd.Series) -> np.ndarray:
-    lat, lon = np.radians(lat), np.radians(lon)
-    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+def _owners(pieces: DataFrame) -> DataFrame:
+    """Each `piece` with its `owner`, the first id of the chain of pieces that it belongs to."""
+    chains = connected_components(_continuations(pieces)).toDF("piece", "chain")
+    chained = pieces.join(chains, "piece", "left").select("piece", "first_id", F.nvl("chain", "piece").alias("chain"))
+    # The pieces of a chain follow each other in time, so the length of a day bounds this window.
+    return chained.select("piece", F.min("first_id").over(Window.partitionBy("chain")).alias("owner"))
+
+
+def _continuations(pieces: DataFrame) -> DataFrame:
+    """Join the end of piece `a` to the start of piece `b`, narrowest gaps first and each at most once.
+
+    Beacons that resume where they stood are joined first. The other gaps are searched for in widening
+    steps, each among what is still loose, so distant pieces are compared only where no near one fits.
+    """
+    ends, starts = (
+        pieces.select(*ADDRESS_DAY, "piece", "first_id", "moves", f"{side}.*") for side in ("end", "start")
+    )
+    still_ends, still_starts = ends.where("NOT moves"), starts.where("NOT moves")
+    joins = [greedy_matching(_gaps(pairs_within(still_ends, still_starts, SLACK_NM, ADDRESS_DAY)))]
+    for widest in SEARCH_STEPS_NM:
+        ends, starts = _still_loose(ends, starts, joins[-1])
+        if ends.isEmpty():
+            break
+        period = F.floor(F.col("ts") / (widest / DRIFT_KNOTS * HOUR_SECONDS))
+        # A fixed beacon does not turn up elsewhere, so one of the two pieces must move.
+        probes = ends.withColumn("kind", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("moves")))))
+        probes = probes.withColumn("period", F.explode(F.array(period, period + 1)))
+        targets = starts.withColumns({"kind": F.col("moves"), "period": period})
+        pairs = pairs_within(probes, targets, min(widest, _FARTHEST_NM), [*ADDRESS_DAY, "kind", "period"])
+        joins.append(greedy_matching(_gaps(pairs).where(F.col("rank.width") <= widest)))
+    return union_batches(*joins)
+
+
+def _gaps(pairs: DataFrame) -> DataFrame:
+    """The pairs of an end and a start that one transmitter could have made, ranked by distance and silence."""
+    silence = F.col("target.ts") - F.col("probe.ts")
+    width = F.col("distance_nm") + DRIFT_KNOTS * silence / HOUR_SECONDS
+    ties = [F.col(f"{side}.first_id").alias(side) for side in ("probe", "target")]
+    possible = pairs.where((silence > 0) & (F.col("distance_nm") <= _reach_nm(F.lit(TOP_KNOTS), silence)))
+    return possible.select("probe.piece", "target.piece", F.struct(width.alias("width"), *ties)).toDF("a", "b", "rank")
+
+
+def _still_loose(ends: DataFrame, starts: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ends that are not `joined` and that some such start comes after, and those starts."""
+    loose = union_batches(
+        ends.join(joined, F.col("piece") == F.col("a"), "left_anti").withColumn("is_end", F.lit(True)),
+        starts.join(joined, F.col("piece") == F.col("b"), "left_anti").withColumn("is_end", F.lit(False)),
+    )
+    bounds = F.expr("min(if(is_end, ts, NULL)) AS first_end"), F.expr("max(if(is_end, NULL, ts)) AS last_start")
+    bounded = Lookup(loose.groupBy(*ADDRESS_DAY).agg(*bounds), ADDRESS_DAY).attach_to(loose, row_id="piece")
+    hopeful = bounded.where("if(is_end, ts < last_start, ts > first_end)").select(*loose.columns)
+    hopeful = materialize(hopeful, "loose-ends")
+    return hopeful.where("is_end").drop("is_end"), hopeful.where("NOT is_end").drop("is_end")
 
 
 def _lasts() -> Column:
