@@ -124,6 +124,17 @@ def test_a_held_out_aircraft_never_trains_but_a_single_other_one_does(spark, lak
     assert categories.classify_emitter_category(rows, lake).first().predicted_category == predicted
 
 
+@pytest.mark.parametrize("n_classes", [40, 120])
+def test_every_category_is_trained_on(spark, lake, n_classes):
+    rows = [
+        {"hex": f"{kind:04d}{copy}9", "alt_baro": str(300 * kind), "gs": str(5 * kind), "category": f"C{kind:03d}"}
+        for kind in range(n_classes)
+        for copy in range(4)
+    ]
+    scored = categories.classify_emitter_category(observations(spark, rows * 5), lake).collect()
+    assert max(row.predicted_category for row in scored) > f"C{n_classes - 8:03d}"
+
+
 def test_identical_days_form_one_segment(spark, lake):
     rows = observations(spark, [{"hex": icao, "ts": 1.0, "alt_baro": "900", "gs": "80"} for icao in "ab" * 5])
     found = segments.cluster_flight_profiles(rows, lake).select("cluster", "center_altitude", "center_speed")

@@ -22,9 +22,6 @@ from wakeline.sources.table import TableSpec
 
 EVALUATION = TableSpec("evaluation/emitter_category")
 
-# ADS-B defines this many categories, A0 to D7. Any values beyond the commonest 32 are junk.
-_MAX_CLASSES = 32
-
 
 def classify_emitter_category(observations: DataFrame, lake: Lake) -> DataFrame:
     """Learn the category from motion alone, and predict it for every aircraft.
@@ -38,11 +35,13 @@ def classify_emitter_category(observations: DataFrame, lake: Lake) -> DataFrame:
 
     training = labelled.where(F.col("role") == "train")
     by_frequency = training.groupBy("known_category").count().orderBy(F.desc("count"), "known_category")
-    classes = [row.known_category for row in by_frequency.take(_MAX_CLASSES)]
+    classes = [row.known_category for row in by_frequency.collect()]
     if not classes:
         return labelled.withColumn("predicted_category", F.lit(None).cast("string")).select(*columns)
     label = F.array_position(F.lit(classes), F.col("known_category")) - 1
-    examples = with_feature_vector(training, MOTION_FEATURES).withColumn("label", label).where("label >= 0")
+    # Unless it is told their number, the classifier refuses more than a hundred classes.
+    n_classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+    examples = with_feature_vector(training, MOTION_FEATURES).select("*", label.alias("label", metadata=n_classes))
     stages = [
         RandomForestClassifier(numTrees=20, maxDepth=7, featureSubsetStrategy="0.5", seed=1),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes),
