@@ -41,11 +41,13 @@ _STRING = _cast_if("= 'STRING'", "string")
 # A key that spells an ASCII character as an escape could be any key.
 _ESCAPED_KEY = r"\w*\\u00[3-7]"
 
-# An 'object' is kept as JSON text, and a 'number or string' as the text for `to_number` to judge.
+# An 'object' is kept as JSON text, and a 'number or string' as the text for `to_number` to judge. An
+# 'unreliable integer' means the same as an 'integer'. It costs a little more, but `from_json` accepts any value for it.
 _KINDS = {
     "number": _Kind("double", variant_to_raw=_cast_if("NOT IN ('STRING', 'BOOLEAN')", "double")),
     "integer": _Kind("bigint", variant_to_raw=_cast_if("= 'BIGINT'", "bigint")),
-    "number or string": _Kind("string", variant_to_raw="try_cast({0} AS string)"),
+    "unreliable integer": _Kind("variant", raw_to_typed=_cast_if("= 'BIGINT'", "bigint")),
+    "number or string": _Kind("variant", raw_to_typed="try_cast({0} AS string)"),
     "string": _Kind("string", variant_to_raw=_STRING, coerced=r'[^"n\s]'),
     "object": _Kind("variant", raw_to_typed=_cast_if("LIKE 'OBJECT%'", "string")),
     "string array": _Kind(

@@ -7,7 +7,7 @@ Columns named `ts`, `now` and `timestamp` hold epoch seconds, and all days are U
 LAST_POSITION_FIELDS = {
     "lat": "number",
     "lon": "number",
-    "nic": "integer",
+    "nic": "unreliable integer",
     "rc": "integer",
     "seen_pos": "number",
 }
@@ -19,7 +19,8 @@ _RECORD_KEYS = {
     "number": """timestamp lat lon seen seen_pos rssi alt_geom ias tas mach track track_rate roll
         mag_heading true_heading baro_rate geom_rate nav_qnh nav_altitude_mcp nav_altitude_fms
         nav_heading wd ws oat tat rr_lat rr_lon gpsOkBefore""",
-    "integer": "dbFlags nic rc version nic_baro nac_p nac_v sil gva sda messages alert spi",
+    "integer": "dbFlags rc version nic_baro nac_p nac_v sil gva sda messages alert spi",
+    "unreliable integer": "nic",
     "string array": "nav_modes mlat tisb",
     "object": "acas_ra",
 }
@@ -54,7 +55,9 @@ RAW_SNAPSHOTS = (
     "file_path string, feed string, batch_day date, file_name string, stored_at timestamp, body string"
 )
 SOURCE_FILES = "url string, feed string, batch_day date, file_name string, status int, content binary"
-LANDED_FILES = "url string, feed string, batch_day date, file_name string, size_bytes bigint, content binary"
+LANDED_FILES = (
+    "url string, feed string, batch_day date, file_name string, stored_at timestamp, size_bytes bigint, content binary"
+)
 INDEX_PAGES = "page_url string, feed string, batch_day date, html string"
 LAKE_OBJECTS = "object_key string, size_bytes bigint, modified_at timestamp"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -18,7 +19,8 @@ from wakeline.operators.frames import evaluate_once
 _GZIP_MAGIC = b"\x1f\x8b"
 _ZIPPED_BYTES_AT_ONCE = 2**20
 
-_END_MARK = "wakeline_end_of_text"
+# A key that no text can be made to contain.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
