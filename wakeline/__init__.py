@@ -5,11 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from wakeline.session import build_session
-from wakeline.sources.archive import MirrorArchive, WebArchive
+from wakeline.sources.archive import MirrorArchive, RetryingArchive, WebArchive
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
 
-__all__ = ["Dataset", "Lake", "MirrorArchive", "WebArchive", "build_session"]
+__all__ = ["Dataset", "Lake", "MirrorArchive", "RetryingArchive", "WebArchive", "build_session"]
 
 # The few helpers that run in Python workers travel with their tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -26,7 +26,9 @@ from wakeline.sources.snapshots import (
     ARRIVAL_ORDER,
     Require,
     TimePolicy,
+    UnusableFileError,
     explode_snapshots,
+    file_names,
     read_snapshots,
     silver_records,
     snapshot_files,
@@ -50,7 +52,7 @@ def prepare_day(
 ) -> None:
     """Replace each day's three prepared CSV tables. Rows are sorted across a day's files in name order."""
     files = snapshot_files(lake.spark, source, days)
-    covered = covered_days(files, days)
+    covered = covered_days(file_names(lake.spark, source, days), days)
     parsed = read_snapshots(files, _FIELDS, Require.NOW)
     with screened(parsed, lake.open(PREPARE_QUARANTINE), covered, strict) as snapshots:
         records = _records(snapshots)
@@ -63,6 +65,20 @@ def prepare_day(
         run_together(*(partial(lake.open(spec).replace_days, rows, covered) for spec, rows in contents.items()))
 
 
+def prepared_aircraft(lake: Lake) -> DataFrame:
+    """Every identity in any day's prepared tables."""
+    return fleet.union_aircraft(lake.read(PREPARED_AIRCRAFT))
+
+
+def prepared_positions(lake: Lake) -> DataFrame:
+    return lake.read(PREPARED_POSITIONS).drop("batch_day")
+
+
+def prepared_statistics(lake: Lake) -> DataFrame:
+    """Each aircraft's statistics over all prepared days."""
+    return lake.read(PREPARED_STATISTICS).groupBy("icao").agg(*fleet.merged_statistics())
+
+
 def prepared_summary(lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     """Read the prepared tables back: per day and aircraft, its statistics and its rows in the other two."""
     key = ["batch_day", "icao"]
@@ -77,10 +93,15 @@ def prepared_summary(lake: Lake, days: Sequence[date] | None = None) -> DataFram
 
 
 def refresh_serving_tables(source: DataFrame | str, lake: Lake, strict: bool = False) -> None:
-    """Rebuild the served aircraft, positions and statistics from all files. A failure changes none of them."""
-    aircraft, positions, statistics = lake.ensure_tables([AIRCRAFT, POSITIONS, STATISTICS])
+    """Rebuild the served aircraft, positions and statistics from all files. A failure changes none of them.
+
+    A folder whose snapshots are all undated is taken for the wrong one, and raises `UnusableFileError`.
+    """
+    aircraft, positions, statistics = map(lake.open, [AIRCRAFT, POSITIONS, STATISTICS])
     parsed = read_snapshots(snapshot_files(lake.spark, source), _FIELDS, Require.NOW)
     with screened(parsed, lake.open(REFRESH_QUARANTINE), None, strict) as snapshots:
+        if "is_dated" in parsed.columns and snapshots.isEmpty() and not parsed.where("verdict = 'undated'").isEmpty():
+            raise UnusableFileError(f"{source} has only undated snapshots.")
         records = _records(snapshots)
         reports = identified_positions(records, *measures(), *ARRIVAL_ORDER)
         last_reports = one_per_key(reports, ["id"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
@@ -104,7 +125,7 @@ def bronze_to_silver(
 ) -> None:
     """Replace days of the silver table, which has one typed row for every record of every usable file."""
     files = snapshot_files(lake.spark, source, days)
-    covered = covered_days(files, days)
+    covered = covered_days(file_names(lake.spark, source, days), days)
     with screened(read_snapshots(files), lake.open(SILVER_QUARANTINE), covered, strict) as snapshots:
         lake.open(SILVER_RECORDS).replace_days(silver_records(snapshots, TimePolicy.RECORD_OR_SEEN), covered)
 

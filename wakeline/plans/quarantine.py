@@ -25,14 +25,14 @@ VERDICT_SUMMARY = TableSpec("audit/file_summary", by="batch_day")
 def screened(snapshots: DataFrame, quarantine: Table, days: Days | None, strict: bool = False) -> Iterator[DataFrame]:
     """Have `read_snapshots` run once, quarantine the unusable files, and give the others to the block.
 
-    The quarantine of `days` is replaced, so a mended file leaves it. None stands for all days.
+    The quarantine of `days` and of undated files is replaced, so a mended file leaves it. None stands for all days.
     """
     with cached(snapshots):
         usable, rejected = split_malformed(snapshots, strict)
         if days is None:
             quarantine.overwrite(rejected)
         else:
-            quarantine.replace_days(rejected, days)
+            quarantine.replace_days(rejected, {*days, None})
         yield usable
 
 
@@ -44,6 +44,7 @@ def covered_days(files: DataFrame, days: Sequence[date] | None) -> set[date]:
 def audit_snapshot_files(source: DataFrame | str, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
     """Judge every downloaded file, quarantine the rejects, and report on each feed and day."""
     files = snapshot_files(lake.spark, source, days)
+    days = None if days is None else [*days, None]
     verdicts = lake.open(VERDICTS)
     before = verdicts.version
     judged = read_snapshots(files.withColumn("gzipped", is_gzip("content")), fields=[]).drop("records")

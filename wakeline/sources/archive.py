@@ -5,7 +5,12 @@ Jobs talk to it through `Archive`, and so run alike against a web server and a s
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import gzip
+import io
+import shutil
+import time
+import zlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 from http.client import HTTPException
@@ -20,10 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.functions.file_names import SLOTS_PER_DAY, index_url, slot_name
+from wakeline.filesystem import FileSystem
+from wakeline.functions.file_names import SLOTS_PER_DAY, index_url, is_snapshot_name, slot_name
 from wakeline.operators.frames import local_frame, on_days, union_batches
-from wakeline.scratch import materialize
+from wakeline.scratch import materialize, scratch_path
 from wakeline.sources.documents import decode_text
+from wakeline.sources.index_pages import listed_files
+from wakeline.task_files import attempt_file_name, create_file
 
 REQUEST_COLUMNS = ["url", "feed", "batch_day", "file_name"]
 
@@ -39,6 +47,9 @@ class Archive(Protocol):
     def index_pages(self, days: Sequence[date] | None) -> DataFrame:
         """The directory pages of those days, as in `schemas.INDEX_PAGES`."""
 
+    def snapshot_urls(self, days: Sequence[date] | None) -> DataFrame:
+        """A request for each snapshot file that the archive is known to have for those days."""
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One response for each of the distinct URLs in `requests`."""
 
@@ -63,6 +74,9 @@ class MirrorArchive:
             raise ValueError("This mirror has no directory pages.")
         return on_days(self._pages, "batch_day", days)
 
+    def snapshot_urls(self, days: Sequence[date] | None) -> DataFrame:
+        return on_days(self._responses, "batch_day", days).where(is_snapshot_name("file_name")).select(*REQUEST_COLUMNS)
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         # Unlike one outer join, these two need not shuffle the payloads when there are few requests.
         found = self._responses.join(requests, "url", "left_semi")
@@ -99,6 +113,9 @@ class WebArchive:
         html = F.make_valid_utf8(F.col("content").cast("string"))
         return pages.select(F.col("url").alias("page_url"), "feed", "batch_day", html.alias("html"))
 
+    def snapshot_urls(self, days: Sequence[date] | None) -> DataFrame:
+        return listed_files(self.index_pages(days)).select(*REQUEST_COLUMNS)
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         return self._fetch(requests.select(*REQUEST_COLUMNS))
 
@@ -108,6 +125,55 @@ class WebArchive:
         return self.fetch(files.withColumn("url", F.concat(self._folder_url, "file_name")))
 
 
+class RetryingArchive:
+    """Another archive, in which a failed request is repeated up to `retries` times, `wait_seconds` apart.
+
+    The failures of a whole pass are repeated together, so no executor sleeps. Responses also have `n_attempts`.
+    """
+
+    def __init__(self, archive: Archive, retries: int = 1, wait_seconds: float = 5):
+        if retries < 0 or wait_seconds < 0:
+            raise ValueError("retries and wait_seconds must not be negative.")
+        self._archive = archive
+        self._retries = retries
+        self._wait_seconds = wait_seconds
+
+    def folders(self, days: Sequence[date] | None) -> DataFrame:
+        return self._archive.folders(days)
+
+    def index_pages(self, days: Sequence[date] | None) -> DataFrame:
+        return self._list_patiently(partial(self._archive.index_pages, days))
+
+    def snapshot_urls(self, days: Sequence[date] | None) -> DataFrame:
+        return self._list_patiently(partial(self._archive.snapshot_urls, days))
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        return self._repeat_failures(self._archive.fetch(requests))
+
+    def fetch_manifest(self, days: Sequence[date] | None, manifest: DataFrame) -> DataFrame:
+        return self._repeat_failures(self._archive.fetch_manifest(days, manifest))
+
+    def _list_patiently(self, listing: Callable[[], DataFrame]) -> DataFrame:
+        for _ in range(self._retries):
+            try:
+                return listing()
+            except OSError:
+                time.sleep(self._wait_seconds)
+        return listing()
+
+    def _repeat_failures(self, responses: DataFrame) -> DataFrame:
+        passes = []
+        while len(passes) < self._retries:
+            failed = materialize(responses.where(~has_landed()).select(*REQUEST_COLUMNS), "requests")
+            if failed.isEmpty():
+                break
+            passes.append(responses.where(has_landed()))
+            time.sleep(self._wait_seconds)
+            responses = self._archive.fetch(failed)
+        numbered = enumerate([*passes, responses], 1)
+        return union_batches(*(answers.withColumn("n_attempts", F.lit(number)) for number, answers in numbered))
+
+
 def snapshot_manifest(spark: SparkSession, file_limit: int | None = None) -> DataFrame:
     """The `slot` and `file_name` of a complete day's files, or of its first `file_limit`."""
     slots = spark.range(manifest_size(file_limit), numPartitions=1).toDF("slot")
@@ -148,6 +214,21 @@ def fetch_texts(spark: SparkSession, urls: Mapping[date, str], timeout: float =
     return responses.select("day", F.coalesce(decode_text(F.col("content")), undecodable).alias("text"))
 
 
+def fetch_unzipped(spark: SparkSession, urls: Mapping[date, str], timeout: float = 60) -> dict[date, str]:
+    """Stream each day's gzip or plain file into shared storage, unzipped so that Spark can split it; its path.
+
+    Any failure raises OSError.
+    """
+    folder = scratch_path(spark, "downloads")
+    requests = local_frame(spark, urls.items(), "day date, url string")
+    store_all = partial(_store_all, FileSystem(spark, folder).uri(folder), timeout)
+    stored = requests.mapInArrow(store_all, "day date, url string, name string, error string").collect()
+    for file in stored:
+        if file.error:
+            raise OSError(f"Could not download {file.url}: {file.error}")
+    return {file.day: f"{folder}/{file.name}" for file in stored}
+
+
 def download(url: str, timeout: float, schemes: Sequence[str]) -> tuple[int | None, bytes | None, str | None]:
     """One URL's status, content and error. As on a web server, a local folder stands for its index.html."""
     url += "index.html" if url.startswith("file:") and url.endswith("/") else ""
@@ -176,3 +257,23 @@ def _download_all(
                 .append_column("content", pa.array([content], pa.binary()))
                 .append_column("error", pa.array([error], pa.string()))
             )
+
+
+def _store_all(folder: str, timeout: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = [attempt_file_name(".txt") for _ in range(len(batch))]
+        errors = [_store(url, folder, name, timeout) for url, name in zip(batch["url"].to_pylist(), names, strict=True)]
+        yield batch.append_column("name", pa.array(names)).append_column("error", pa.array(errors, pa.string()))
+
+
+def _store(url: str, folder: str, name: str, timeout: float) -> str | None:
+    try:
+        with urlopen(url, timeout=timeout) as response, create_file(folder, name) as file:
+            payload = io.BufferedReader(response)
+            is_zipped = payload.peek(2)[:2] == b"\x1f\x8b"
+            shutil.copyfileobj(gzip.GzipFile(fileobj=payload, mode="rb") if is_zipped else payload, file)
+            if getattr(response, "length", None):
+                return "the connection closed before the end"
+    except (OSError, HTTPException, ValueError, EOFError, zlib.error) as error:
+        return repr(error)
+    return None

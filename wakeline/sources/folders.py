@@ -10,17 +10,24 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline import schemas
 from wakeline.filesystem import FileSystem
-from wakeline.functions.days import DAY_FOLDER, folder_day
-from wakeline.functions.file_names import last_segment
-from wakeline.operators.frames import local_frame, on_days, spread
+from wakeline.functions.days import DAY_FOLDER, day_literal, folder_day
+from wakeline.functions.file_names import is_snapshot_name, last_segment
+from wakeline.operators.frames import local_frame, spread
 from wakeline.scratch import materialize
+from wakeline.task_files import locate
 
 # The first levels (layer, feed, year or day) are listed one by one and their subfolders dealt out anew.
 _DEALT_LEVELS = 3
 
+# Gzipped text is about a tenth of its size, so tasks get fewer bytes than Spark would give them.
+_BYTES_PER_TASK = 16 * 2**20
+_BYTES_AT_ONCE = 4 * 2**20
+_OPENING_COST_BYTES = 16 * 2**10
+
 _ENTRY = f"{schemas.LAKE_OBJECTS}, is_folder boolean"
 _DATED_PATH = rf"([^/]*)/({DAY_FOLDER})/[^/]*\z"
 
@@ -30,7 +37,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's own file sources would leave out empty files and markers such as _SUCCESS.
     """
-    location = FileSystem(spark, root).uri(root).replace("s3a://", "s3://", 1)
+    location = FileSystem(spark, root).uri(root)
     entries = local_frame(spark, [("", None, None, True)], _ENTRY)
     for level in range(_DEALT_LEVELS + 1):
         expand = partial(_expand_folders, location, level == _DEALT_LEVELS)
@@ -38,44 +45,76 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
-def read_dated_files(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
-    """The files under `root` as `file_path`, `feed`, `batch_day`, `file_name` and unparsed `content`.
+def list_dated_files(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The files under `root` as `file_path`, `feed`, `batch_day`, `file_name`, `stored_at`, key and size.
 
-    A file's folder names its day, as YYYY/MM/DD, YYYY-MM-DD or day=YYYYMMDD, and the folder above
-    that its feed. Files outside a dated folder, or outside `days`, are not opened.
+    A file's folder names its day, as YYYY/MM/DD, YYYY-MM-DD or day=YYYYMMDD, and the folder above that its
+    feed. Files of other days than `days` are left out. Those outside any dated folder are always listed,
+    with `is_dated` false, so that they get a verdict.
     """
     path = F.concat_ws("/", F.lit(FileSystem(spark, root).qualified(root)), "object_key")
-    listed = _describe(list_files(spark, root).withColumn("path", path), "size_bytes")
-    is_marker = F.col("file_name").rlike(r"\A[._]")
-    listed = materialize(on_days(listed, "batch_day", days).where(~is_marker), "file-listing")
-    # Spark's reader passes over empty files, but they too need a verdict.
-    files = listed.where(F.col("size_bytes") == 0).drop("size_bytes").withColumn("content", F.lit(b""))
-    folders = [row[0] for row in listed.select(F.regexp_replace("file_path", r"/[^/]*\z", "")).distinct().collect()]
-    return files.union(_describe(spark.read.format("binaryFile").load(folders), "content")) if folders else files
+    listed = _describe(list_files(spark, root).withColumn("path", path), "modified_at", "object_key", "size_bytes")
+    if days is None:
+        return listed
+    return listed.where(~F.col("is_dated") | F.col("batch_day").isin([day_literal(day) for day in days]))
+
+
+def read_dated_files(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
+    """`list_dated_files` with each file's unparsed `content`, which tasks read straight from the listing."""
+    listed = materialize(list_dated_files(spark, root, days), "file-listing")
+    n_bytes = listed.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
+    # A file that is neither dated nor named like a snapshot could be anything, of any size.
+    is_wanted = F.col("is_dated") | is_snapshot_name("file_name")
+    dealt = listed.withColumn("object_key", F.when(is_wanted, F.col("object_key"))).repartition(n_tasks, "file_path")
+    schema = StructType(list(dealt.schema)).add("content", "binary")
+    read = partial(_read_files, FileSystem(spark, root).uri(root))
+    return dealt.mapInArrow(read, schema).drop("object_key", "size_bytes")
 
 
 def stream_dated_files(spark: SparkSession, root: str, files_per_batch: int = 100) -> DataFrame:
-    """`read_dated_files` as a stream of new files. Spark never delivers an empty one."""
+    """`read_dated_files` as a stream of new files.
+
+    Spark takes a file that is empty, or whose name starts with '.' or '_', for one that is still being written.
+    """
     reader = spark.readStream.format("binaryFile").options(
         recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _describe(reader.schema(schema).load(root), "content")
+    return _describe(reader.schema(schema).load(root), "modificationTime", "content")
 
 
-def _describe(files: DataFrame, carried: str) -> DataFrame:
+def _describe(files: DataFrame, stored_at: str, *carried: str) -> DataFrame:
+    day = folder_day(F.regexp_extract("path", _DATED_PATH, 2))
     return files.select(
         F.col("path").alias("file_path"),
         F.regexp_extract("path", _DATED_PATH, 1).alias("feed"),
-        folder_day(F.regexp_extract("path", _DATED_PATH, 2)).alias("batch_day"),
+        day.alias("batch_day"),
         last_segment("path").alias("file_name"),
-        carried,
-    ).where(F.isnotnull("batch_day"))
+        day.isNotNull().alias("is_dated"),
+        F.col(stored_at).alias("stored_at"),
+        *carried,
+    )
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, base = locate(root)
+
+    def read(key: str) -> bytes:
+        with store.open_input_file(f"{base.rstrip('/')}/{key}") as file:
+            return file.read()
+
+    for batch in batches:
+        step = max(1, _BYTES_AT_ONCE // max(1, *batch["size_bytes"].to_pylist()))
+        for start in range(0, len(batch), step):
+            files = batch.slice(start, step)
+            contents = [key and read(key) for key in files["object_key"].to_pylist()]
+            yield files.append_column("content", pa.array(contents, pa.binary()))
 
 
 def _expand_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what it contains."""
-    store, base = fs.FileSystem.from_uri(root)
+    store, base = locate(root)
     base = base.rstrip("/")
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)

@@ -15,7 +15,7 @@ from wakeline.functions.text import blank_if_null, null_if_blank, strip
 from wakeline.operators.frames import evaluate_once, spread, union_batches
 from wakeline.operators.ordering import number_in_blocks
 from wakeline.schemas import REGISTRY_ATTRIBUTES
-from wakeline.sources.archive import fetch_texts
+from wakeline.sources.archive import fetch_unzipped
 from wakeline.sources.documents import document_sql, with_document
 
 
@@ -30,8 +30,7 @@ def read_registry_lines(spark: SparkSession, dumps: Mapping[date, str]) -> DataF
 
 def fetch_registry_lines(spark: SparkSession, urls: Mapping[date, str]) -> DataFrame:
     """Like `read_registry_lines`, for dumps that have to be downloaded."""
-    line = F.explode(F.split(F.regexp_replace("text", r"\r?\n\z", ""), r"\r?\n"))
-    return _numbered(fetch_texts(spark, urls).select("day", line).toDF("dump_day", "line"), ["dump_day"])
+    return read_registry_lines(spark, fetch_unzipped(spark, urls))
 
 
 def parse_registry_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Snapshot files: checking, parsing and flattening them.
 
 A frame of files has `file_name` and either the text `body` or the bytes `content`, and may have the
-HTTP `status`. Its other columns are carried along.
+HTTP `status` and `is_dated`. Its other columns are carried along.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from wakeline.operators.frames import evaluate_once, on_days
 from wakeline.schemas import RECORD_FIELDS
 from wakeline.sources.archive import has_landed
 from wakeline.sources.documents import decode_and_search, decode_text, document_sql, with_document, with_regular_object
-from wakeline.sources.folders import read_dated_files
+from wakeline.sources.folders import list_dated_files, read_dated_files
 
 FILE_COLUMNS = ["file_path", "feed", "batch_day", "file_name"]
 
@@ -69,6 +69,13 @@ def snapshot_files(spark: SparkSession, source: DataFrame | str, days: Sequence[
     return on_days(source.withColumnRenamed("url", "file_path"), "batch_day", days)
 
 
+def file_names(spark: SparkSession, source: DataFrame | str, days: Sequence[date] | None = None) -> DataFrame:
+    """The `FILE_COLUMNS` of `snapshot_files`, for which no file is opened."""
+    if isinstance(source, DataFrame):
+        return snapshot_files(spark, source, days).select(*FILE_COLUMNS)
+    return list_dated_files(spark, str(source), days).select(*FILE_COLUMNS)
+
+
 def filter_snapshot_files(files: DataFrame) -> DataFrame:
     return files.where(is_snapshot_name("file_name"))
 
@@ -84,14 +91,16 @@ def read_snapshots(
 ) -> DataFrame:
     """Parse every file once, and give it a `verdict`.
 
-    Also adds `now`, `records` with the given `fields`, `n_records` and, for a file that is not usable,
-    its bytes as `rejected_content`. Oddities inside records never change a verdict.
+    Also adds `now`, `has_envelope`, `records` with the given `fields`, `n_records` and, for a file that is not
+    usable, its bytes as `rejected_content`. Oddities inside records never change a verdict, except that
+    Spark's parser takes nesting over 1,000 levels deep for invalid JSON.
     """
     snapshots = _parse(files, {name: RECORD_FIELDS[name] for name in [*fields, *_CLOCK_FIELDS]})
     stored = _payload_column(files)
     faults = {
         "not_snapshot": ~is_snapshot_name("file_name"),
         "http_error": ~_has_arrived(files),
+        "undated": ~F.col("is_dated") if "is_dated" in files.columns else F.lit(False),
         "empty_file": F.coalesce(F.octet_length(stored), F.lit(0)) == 0,
         "bad_encoding": F.isnull("text"),
         "bad_json": ~F.col("is_json"),
@@ -107,7 +116,7 @@ def read_snapshots(
     carried = [name for name in files.columns if name != stored]
     rejected_content = F.when(~is_usable(), F.col(stored).cast("binary")).alias("rejected_content")
     judged = evaluate_once(snapshots, verdict=verdict, records=F.col("records"))
-    return judged.select(*carried, "verdict", "now", "records", "n_records", rejected_content)
+    return judged.select(*carried, "verdict", "now", "has_envelope", "records", "n_records", rejected_content)
 
 
 def normalize_envelope(documents: DataFrame, record_type: str = "variant") -> DataFrame:
@@ -178,9 +187,9 @@ def resolve_timestamp(records: DataFrame, policy: TimePolicy) -> DataFrame:
     return records.withColumns({"ts": F.coalesce(*clocks.values()), "ts_source": source})
 
 
-def silver_records(snapshots: DataFrame, policy: TimePolicy) -> DataFrame:
+def silver_records(snapshots: DataFrame, policy: TimePolicy, carried: Sequence[str] = ()) -> DataFrame:
     """Records in which `alt_baro` and `gs` are numbers. `on_ground` keeps what that would lose."""
-    return explode_snapshots(snapshots, policy).withColumns(
+    return explode_snapshots(snapshots, policy, carried).withColumns(
         {"on_ground": is_on_ground("alt_baro"), "alt_baro": to_number("alt_baro"), "gs": to_number("gs")}
     )
 
