@@ -6,8 +6,8 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.support import FEBRUARY, JANUARY, assert_rows, frame, write_files
-from wakeline import MirrorArchive, WebArchive, schemas
-from wakeline.plans import download
+from wakeline import MirrorArchive, RetryingArchive, WebArchive, schemas
+from wakeline.plans import download, landing
 from wakeline.reports.inventory import lake_inventory
 from wakeline.sources import archive
 
@@ -46,6 +46,33 @@ def test_a_day_on_which_nothing_lands_is_cleared(spark, lake):
     assert lake.read(download.RAW).isEmpty()
 
 
+def test_a_503_followed_by_a_200_lands_the_file(spark, lake):
+    busy, recovered = (
+        MirrorArchive(frame(spark, schemas.SOURCE_FILES, [("u", "north", JANUARY, "000000Z.json.gz", status, b"x")]))
+        for status in (503, 200)
+    )
+    with patch.object(busy, "fetch", recovered.fetch):
+        report = download.download_day(RetryingArchive(busy, wait_seconds=0), lake)
+    assert_rows(report.select("n_files", "n_failed"), [(1, 0)])
+
+
+def test_completing_a_day_asks_only_for_what_is_missing_or_empty(web, lake, tmp_path):
+    day = tmp_path / "web/north/2024/01/01"
+    write_files(day, {"index.html": "".join(f"<a href=0000{second:02d}Z.json.gz>" for second in (0, 5, 10, 20))})
+
+    def complete():
+        report = landing.retry_failed_downloads(web, lake, [JANUARY], retries=2, wait_seconds=7)
+        return report.selectExpr("int(substr(file_name, 5, 2))", "n_attempts", "status", "n_bytes")
+
+    with patch.object(archive, "time") as clock:
+        clock.sleep.side_effect = lambda _: write_files(day, {"000005Z.json.gz": b"late"})
+        assert_rows(complete(), [(0, 1, 200, 19), (5, 2, 200, 4), (10, 1, 200, 0), (20, 3, 404, None)])
+        assert_rows(complete(), [(10, 1, 200, 0), (20, 3, 404, None)])
+    clock.sleep.assert_called_with(7)
+    assert_rows(lake.read(landing.BRONZE).select("size_bytes"), [(19,), (4,), (0,)])
+    assert_rows(lake.read(landing.FAILED_DOWNLOADS).select("file_name", "status"), [("000020Z.json.gz", 404)])
+
+
 @pytest.mark.parametrize("limit, size", [(None, 17_280), (0, 0), (100, 100), (99_999, 17_280)])
 def test_a_manifest_ends_at_the_limit_or_with_the_day(spark, limit, size):
     assert archive.snapshot_manifest(spark, limit).select("file_name").distinct().count() == size

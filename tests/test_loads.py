@@ -7,6 +7,7 @@ import gzip
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,11 +26,25 @@ from tests.support import (
     write_files,
 )
 from wakeline import Dataset, Lake, WebArchive, schemas
-from wakeline.plans import backfill, emissions, fuel, gold, positions, prepare, quarantine, registry, summaries
+from wakeline.plans import (
+    backfill,
+    download,
+    emissions,
+    fuel,
+    gold,
+    landing,
+    positions,
+    prepare,
+    quarantine,
+    registry,
+    summaries,
+)
 from wakeline.plans.observations import load_observations
-from wakeline.plans.requests import serve_requests
+from wakeline.plans.requests import UNANSWERED, serve_from_prepared, serve_requests
+from wakeline.sources import snapshots
+from wakeline.sources.documents import with_document
 from wakeline.sources.fuel import fetch_fuel_documents
-from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, FUEL_RATES, POSITIONS
+from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, FUEL_RATES, OBSERVATIONS, POSITIONS, STATISTICS
 from wakeline.sources.registry import fetch_registry_lines
 from wakeline.sources.snapshots import TimePolicy, UnusableFileError, explode_snapshots, read_snapshots, silver_records
 
@@ -93,8 +108,60 @@ def test_strict_mode_stops_at_a_bad_file(folder, lake, job):
         job(str(folder), lake, strict=True)
 
 
+@pytest.mark.parametrize("days", [None, [JANUARY]])
+def test_every_file_of_a_folder_is_loaded_or_quarantined(tmp_path, lake, days):
+    body = snapshot(MIDNIGHT, {"hex": "a"})
+    files = {f"north/2024/01/01/{name}": body for name in ("_a.json.gz", ".b.json.gz", "_SUCCESS")}
+    root = write_files(tmp_path / "raw files", files | {"flat.json.gz": body, "north/2024/02/30/c.json.gz": body})
+    prepare.bronze_to_silver(str(root), lake, days)
+    assert_rows(lake.read(prepare.SILVER_RECORDS).select("file_name"), [("_a.json.gz",), (".b.json.gz",)])
+    assert_rows(
+        lake.read(prepare.SILVER_QUARANTINE).select("file_name", "verdict"),
+        [("_SUCCESS", "not_snapshot"), ("flat.json.gz", "undated"), ("c.json.gz", "undated")],
+    )
+    assert quarantine.audit_snapshot_files(str(root), lake, days).count() == 5
+    with pytest.raises(UnusableFileError, match="undated"):
+        prepare.bronze_to_silver(str(root), lake, days, strict=True)
+
+
+def test_a_refresh_changes_all_three_tables_or_none(tmp_path, folder, lake):
+    def served():
+        return [{row.icao for row in lake.read(spec).collect()} for spec in (AIRCRAFT, POSITIONS, STATISTICS)]
+
+    prepare.refresh_serving_tables(str(folder), lake)
+    body = snapshot(MIDNIGHT, {"hex": "new"})
+    write_files(tmp_path, {"flat/a.json.gz": body, "dated/north/2024/01/01/a.json.gz": body})
+    with pytest.raises(UnusableFileError, match="only undated"):
+        prepare.refresh_serving_tables(str(tmp_path / "flat"), lake)
+    for spec in (AIRCRAFT, POSITIONS, STATISTICS):
+        with crash_before_publishing(spec):
+            prepare.refresh_serving_tables(str(tmp_path / "dated"), lake)
+        assert served() == [{"a", "b"}] * 3
+    prepare.refresh_serving_tables(str(tmp_path / "dated"), lake)
+    assert served() == [{"new"}] * 3
+
+
+def test_the_usual_dirt_needs_no_second_parse(spark):
+    dirty = [{"nic": 7.5, "gs": "90"}, {"nic": 8.0, "gs": 450.0}, {"nic": "8", "lastPosition": {"nic": 0.5}}]
+    files = frame(spark, schemas.RAW_SNAPSHOTS, [{"file_name": "a.json.gz", "body": snapshot(5, *dirty, {"nic": 8})}])
+
+    def parse_nothing(rows, _text):
+        return with_document(rows, F.lit(None).cast("string"))
+
+    with patch.object(snapshots, "with_document", parse_nothing):
+        records = explode_snapshots(read_snapshots(files))
+    assert_rows(records.select("nic", "gs"), [(None, "90"), (None, "450"), (None, None), (8, None)])
+
+
+def test_nothing_after_a_document_can_pass_for_its_end(spark):
+    tails = [',{"wakeline_end_of_text":true}] junk', ',{"end":true}]}', "] ", ", 1"]
+    rows = [{"file_name": "a.json.gz", "body": snapshot(5, {"hex": "a"}) + tail} for tail in tails]
+    assert_rows(read_snapshots(frame(spark, schemas.RAW_SNAPSHOTS, rows)).select("verdict"), [("bad_json",)] * 4)
+
+
 def test_one_odd_record_does_not_change_how_the_others_are_read(spark):
-    values = {"string": "é\n", "number": -1.5e-3, "integer": 2**40, "number or string": 12.5, "string array": ["x"]}
+    values = {"string": "é\n", "number": -1.5e-3, "number or string": 450.0, "string array": ["x"]}
+    values |= {"integer": 2**40, "unreliable integer": 8}
     record = {key: values.get(str(kind), {"lat": 1.5, "rc": 2}) for key, kind in schemas.RECORD_FIELDS.items()}
     bodies = {"regular": snapshot(5, record), "irregular": snapshot(5, record, "no record")}
     rows = [{"file_path": path, "file_name": "a.json.gz", "body": body} for path, body in bodies.items()]
@@ -130,6 +197,14 @@ def test_observation_ids_stay_unique_and_in_order_when_days_are_loaded_apart(fol
     assert len({row.obs_id for row in loaded}) == 4
 
 
+def test_downloaded_observations_have_an_arrival_time_and_the_same_ids_in_any_run(archive, lake):
+    download.download_day(archive, lake, [JANUARY, FEBRUARY], file_limit=4)
+    load_observations(lake.read(download.RAW), lake)
+    together = tuples(lake.read(OBSERVATIONS).dropna(subset="received_at"))
+    load_observations(lake.read(download.RAW), lake, [FEBRUARY])
+    assert len(together) == 4 and tuples(lake.read(OBSERVATIONS)) == together
+
+
 def test_audit_reports_and_quarantines(folder, lake):
     quarantine.audit_snapshot_files(str(folder), lake)
     assert_rows(
@@ -146,33 +221,53 @@ def test_each_limited_positions_run_takes_the_next_file_in_page_order(archive, l
     assert lake.read(POSITIONS).count() == 3
 
 
-@pytest.mark.parametrize("last_step", [positions.SILVER, POSITIONS], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("last_step", [landing.SILVER, POSITIONS], ids=lambda spec: spec.name)
 def test_positions_that_landed_before_a_stop_are_loaded_after_it(archive, lake, last_step):
     with crash_before_publishing(last_step):
         positions.load_positions(archive, lake, [JANUARY])
     positions.load_positions(archive, lake, [JANUARY])
-    tables = positions.BRONZE, positions.SILVER, POSITIONS, positions.QUARANTINE, positions.FAILED_DOWNLOADS
+    tables = landing.BRONZE, landing.SILVER, POSITIONS, landing.QUARANTINE, landing.FAILED_DOWNLOADS
     assert [lake.read(spec).count() for spec in tables] == [3, 3, 3, 1, 1]
 
 
 def test_strict_positions_load_stops_at_a_failed_download(archive, lake):
     with pytest.raises(OSError, match="000020Z"):
         positions.load_positions(archive, lake, [JANUARY], strict=True)
-    assert not lake.open(positions.BRONZE).exists
+    assert not lake.open(landing.BRONZE).exists
 
 
 def test_gold_restarts_at_its_missing_output_and_then_takes_in_a_late_file(archive, folder, lake):
     with crash_before_publishing(gold.GOLD_COUNTS):
         gold.build_daily_gold(archive, lake, [JANUARY])
-    finished = versions(lake, gold.SILVER, gold.GOLD_AIRCRAFT, AIRCRAFT)
+    finished = versions(lake, landing.SILVER, gold.GOLD_AIRCRAFT, AIRCRAFT)
     gold.build_daily_gold(archive, lake, [JANUARY])
-    assert versions(lake, gold.SILVER, gold.GOLD_AIRCRAFT, AIRCRAFT) == finished
+    assert versions(lake, landing.SILVER, gold.GOLD_AIRCRAFT, AIRCRAFT) == finished
     assert_rows(lake.read(DAILY_COUNTS), [("a", JANUARY, 1), ("b", JANUARY, 2)])
 
     write_files(folder, {"north/2024/01/01/000020Z.json.gz": snapshot(None, {"hex": "b"})})
     gold.build_daily_gold(archive, lake, [JANUARY])
     assert_rows(lake.read(DAILY_COUNTS), [("a", JANUARY, 1), ("b", JANUARY, 3)])
-    assert lake.read(gold.SILVER).where("ts = 0").count() == 1
+    assert lake.read(landing.SILVER).where("now = 0").count() == 1
+
+
+def test_a_late_file_is_the_only_one_parsed_and_rewrites_only_its_own_hour(archive, folder, lake):
+    stored = [(f"z_{MIDNIGHT + 3_600 * hour}", "z", None, None, None, 5.0, None) for hour in range(3)]
+    positions.import_positions(frame(lake.spark, schemas.POSITIONS, stored), lake)
+    loads = gold.build_daily_gold, positions.load_positions
+    for load in loads:
+        load(archive, lake, [JANUARY])
+    before = set(lake.open(POSITIONS).parts())
+
+    late = snapshot(MIDNIGHT + 20, {"hex": "b"}, {"hex": "z", "timestamp": MIDNIGHT + 3_600, "lat": 9})
+    write_files(folder, {"north/2024/01/01/000020Z.json.gz": late})
+    with patch.object(landing, "read_snapshots", wraps=read_snapshots) as parse:
+        for load in loads:
+            load(archive, lake, [JANUARY])
+    assert [call.args[0].count() for call in parse.call_args_list] == [1]
+    assert [part.hour for part in before - set(lake.open(POSITIONS).parts())] == [1]
+    assert_rows(lake.read(POSITIONS).where("lat = 9").select("altitude_baro"), [(5.0,)])
+    served = gold.served_counts(lake).select("icao", "n_records", "type")
+    assert_rows(served, [("a", 1, None), ("b", 3, "OLD"), ("z", 1, None)])
 
 
 def test_gold_keeps_the_newest_identity_when_an_older_month_is_loaded_later(archive, lake):
@@ -183,7 +278,7 @@ def test_gold_keeps_the_newest_identity_when_an_older_month_is_loaded_later(arch
 
 def test_gold_writes_nothing_for_an_empty_day(archive, lake):
     gold.build_daily_gold(archive, lake, [MARCH])
-    assert versions(lake, gold.SILVER, gold.GOLD_AIRCRAFT, gold.GOLD_COUNTS) == [0, 0, 0]
+    assert versions(lake, landing.SILVER, gold.GOLD_AIRCRAFT, gold.GOLD_COUNTS) == [0, 0, 0]
     assert gold.served_counts(lake).isEmpty()
 
 
@@ -223,6 +318,9 @@ def test_registry_and_fuel_files_can_be_downloaded(spark, tmp_path):
     assert_rows(fetch_fuel_documents(spark, urls["rates"]), [(JANUARY, "{}")])
     with pytest.raises(OSError, match="absent"):
         fetch_fuel_documents(spark, urls["absent"])
+    for name in ("absent", "broken"):
+        with pytest.raises(OSError, match=name):
+            fetch_registry_lines(spark, urls[name])
     with pytest.raises(Exception, match="Broken gzip"):
         fetch_fuel_documents(spark, urls["broken"]).collect()
 
@@ -241,9 +339,9 @@ def test_an_interrupted_backfill_ends_like_the_loads_run_one_after_another(spark
     months = JANUARY, date(2024, 6, 30)
     with crash_before_publishing(registry.SILVER):
         backfill.monthly_backfill(sources, lake, *months)
-    finished = versions(lake, positions.BRONZE, gold.BRONZE, fuel.BRONZE)
+    finished = versions(lake, landing.BRONZE, landing.SILVER, fuel.BRONZE)
     report = backfill.monthly_backfill(sources, lake, *months, months_per_batch=4)
-    assert versions(lake, positions.BRONZE, gold.BRONZE, fuel.BRONZE) == finished
+    assert versions(lake, landing.BRONZE, landing.SILVER, fuel.BRONZE) == finished
 
     plain = Lake(spark, tmp_path / "plain")
     positions.load_positions(sources.archive, plain, [JANUARY, FEBRUARY, MARCH])
@@ -256,6 +354,30 @@ def test_an_interrupted_backfill_ends_like_the_loads_run_one_after_another(spark
     assert (date(2024, 6, 1), "registry", 1, 0, 1, 0) in tuples(report)
 
 
+@pytest.mark.parametrize("months_per_batch", [1, 12])
+def test_a_backfill_fetches_each_url_once_and_serves_the_latest_identity(spark, archive, lake, months_per_batch):
+    lines = [(number, JANUARY, json.dumps({"icao": icao, "icaotype": "DUMP"})) for number, icao in enumerate("ab")]
+    dumps, no_rates = frame(spark, schemas.REGISTRY_LINES, lines), frame(spark, schemas.FUEL_DOCUMENTS, [])
+    sources = backfill.BackfillSources(archive, dumps, no_rates)
+    with patch.object(archive, "fetch", wraps=archive.fetch) as fetch:
+        backfill.monthly_backfill(sources, lake, JANUARY, FEBRUARY, months_per_batch=months_per_batch)
+    asked = [row.url for call in fetch.call_args_list for row in call.args[0].collect()]
+    assert len(asked) == len(set(asked)) == 5
+    assert_rows(lake.read(AIRCRAFT).select("icao", "type"), [("a", "DUMP"), ("b", "NEW")])
+
+
+def test_a_second_backfill_loads_input_that_the_first_did_not_have(spark, archive, folder, lake):
+    def run(*fuel_documents):
+        inputs = frame(spark, schemas.REGISTRY_LINES, []), frame(spark, schemas.FUEL_DOCUMENTS, fuel_documents)
+        backfill.monthly_backfill(backfill.BackfillSources(archive, *inputs), lake, MARCH, MARCH)
+
+    run()
+    files = {"index.html": "<a href=a.json.gz>", "a.json.gz": snapshot(5, {"hex": "a"})}
+    write_files(folder / "north/2024/03/01", files)
+    run((MARCH, '{"B738": {"galph": 850}}'))
+    assert [lake.read(spec).count() for spec in (FUEL_RATES, POSITIONS, DAILY_COUNTS)] == [1, 1, 1]
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_an_export_is_sorted_across_its_files_and_replaces_the_last(spark, lake):
     positions.export_sorted_positions(observations(spark, [{"hex": "earlier", "ts": 1.0}]), lake)
@@ -285,3 +407,15 @@ def test_rejected_requests_are_stored_with_their_problem(spark, awkward, lake):
     serve_requests(frame(spark, schemas.API_REQUESTS, rows), "co2", awkward, lake)
     stored = lake.read("quarantine/requests/co2").select("request_id", "problem")
     assert_rows(stored, [(1, "invalid_day"), (2, "missing_icao")])
+
+
+def test_prepared_tables_answer_once_they_exist_and_say_what_they_cannot(spark, folder, lake):
+    asked = [("stats", "b", None), ("stats", "B", None), ("list", None, -1), ("co2", "b", None)]
+    rows = [(number, None, endpoint, icao, None, None, page) for number, (endpoint, icao, page) in enumerate(asked)]
+    requests = frame(spark, schemas.API_REQUESTS, rows)
+    with pytest.raises(FileNotFoundError, match="prepared"):
+        serve_from_prepared(requests, lake)
+    prepare.prepare_day(str(folder), lake)
+    assert_rows(serve_from_prepared(requests, lake).select("request_id", "max_ground_speed"), [(0, 90.0)])
+    unanswered = lake.read(UNANSWERED).select("request_id", "problem")
+    assert_rows(unanswered, [(1, "unknown_aircraft"), (2, "negative_paging")])

@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.frames import union_batches
-from wakeline.reports.fleet import addressed, first_seen_aircraft
+from wakeline.reports.fleet import IDENTITY, addressed, first_seen_aircraft
 from wakeline.reports.registry import enrich_seen_aircraft
-from wakeline.sources.lake import AIRCRAFT, Lake
-from wakeline.sources.sinks import insert_missing_into, upsert_into
+from wakeline.sources.lake import AIRCRAFT, GOLD_AIRCRAFT, REGISTRY_HISTORY, Lake
+from wakeline.sources.sinks import insert_missing_into, upsert_into, upsert_new_days
 from wakeline.sources.table import TableSpec
 
 AIRCRAFT_DETAILS = TableSpec("serving/aircraft_details")
 
 
+def upsert_newest_identities(lake: Lake) -> None:
+    """Serve the registration and type of each aircraft's latest day in daily gold or in the registry.
+
+    On the same day the registry wins. Which of the two was loaded first, and in what batches, does not matter.
+    """
+    (aircraft,) = lake.ensure_tables([AIRCRAFT])
+    upsert_new_days(aircraft, [lake.open(GOLD_AIRCRAFT), lake.open(REGISTRY_HISTORY)], IDENTITY, ["icao"])
+
+
 def upsert_seen_aircraft(observations: DataFrame, lake: Lake) -> DataFrame:
     """Give each seen aircraft the registration and type that it first reported in its latest batch.
 

@@ -2,29 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.days import day_literal, source_day, source_days
-from wakeline.operators.frames import local_frame, on_days, union_batches
+from wakeline.operators.frames import local_frame, union_batches
 from wakeline.parallel import run_together
-from wakeline.plans import fuel, gold, positions, registry
-from wakeline.sources.archive import Archive
+from wakeline.plans import fuel, gold, landing, positions, registry
+from wakeline.scratch import materialize
+from wakeline.sources.archive import REQUEST_COLUMNS, Archive
+from wakeline.sources.index_pages import listed_files
 from wakeline.sources.lake import Lake
 from wakeline.sources.table import TableSpec
 
-# For each load, the tables whose rows its report counts.
+LOADED_MONTHS = TableSpec("backfill/loaded_months", schema="month date")
+
 _COUNTED = ["n_landed", "n_failed", "n_rejected", "n_silver_rows"]
+_SNAPSHOT_TABLES = [
+    ("n_landed", landing.BRONZE),
+    ("n_failed", landing.FAILED_DOWNLOADS),
+    ("n_rejected", landing.QUARANTINE),
+    ("n_silver_rows", landing.SILVER),
+]
+
+# For each load, the tables whose rows its report counts.
 _TABLES = {
-    "positions": [positions.BRONZE, positions.FAILED_DOWNLOADS, positions.QUARANTINE, positions.SILVER],
-    "daily_gold": [gold.BRONZE, gold.FAILED_DOWNLOADS, gold.QUARANTINE, gold.SILVER],
-    "registry": [registry.BRONZE, None, registry.SKIPPED_LINES, registry.SILVER],
-    "fuel_rates": [fuel.BRONZE, None, fuel.SKIPPED_ENTRIES, fuel.SILVER],
+    "positions": _SNAPSHOT_TABLES,
+    "daily_gold": [*_SNAPSHOT_TABLES, ("n_rejected", gold.SKIPPED_FILES)],
+    "registry": [
+        ("n_landed", registry.BRONZE),
+        ("n_rejected", registry.SKIPPED_LINES),
+        ("n_silver_rows", registry.SILVER),
+    ],
+    "fuel_rates": [("n_landed", fuel.BRONZE), ("n_rejected", fuel.SKIPPED_ENTRIES), ("n_silver_rows", fuel.SILVER)],
 }
 
 
@@ -47,56 +63,57 @@ def monthly_backfill(
 ) -> DataFrame:
     """Load positions, daily gold, registry dumps and fuel rates for the months from `first` to `last`.
 
-    Each load keeps a journal of its finished months, and a rerun after a failure passes over them. With
-    `revisit` they are run again, which retries failed downloads and redoes nothing else.
+    The tables themselves record what has been loaded, so a rerun finishes a failed run and takes in input that
+    has appeared since. The outcome does not depend on `months_per_batch`, which bounds the work that a failure
+    can undo. A month whose archive files have been loaded is not listed again, except with `revisit`, which
+    also retries its failed downloads.
 
-    Returns one row per month and load with the inputs that landed (files, lines or documents), the URLs
-    that have failed, the inputs set aside, and the rows in silver.
+    Returns `backfill_report`.
     """
-    loads: dict[str, Callable[[list[date]], None]] = {
-        "positions": lambda months: positions.load_positions(
-            sources.archive, lake, months, file_limit, sources.stored_elsewhere
-        ),
-        "daily_gold": lambda months: gold.build_daily_gold(sources.archive, lake, months, file_limit),
-        "registry": lambda months: registry.load_registry(_in_months(sources.registry_lines, "dump_day", months), lake),
-        "fuel_rates": lambda months: fuel.load_fuel_rates(_in_months(sources.fuel_documents, "doc_day", months), lake),
-    }
-
-    def run(batch: list[date], *names: str) -> None:
-        for name in names:
-            journal = lake.open(_journal(name))
-            finished = {row.month for row in journal.read().collect()}
-            unfinished = [month for month in batch if month not in finished]
-            if due := batch if revisit else unfinished:
-                loads[name](due)
-                journal.append(local_frame(lake.spark, [(month, name) for month in unfinished], journal.schema))
-
     months = source_days(first, last)
     for start in range(0, len(months), months_per_batch):
         batch = months[start : start + months_per_batch]
-        # Gold and registry both write the served aircraft, so they take turns, and the registry's word is last.
         run_together(
-            partial(run, batch, "positions"),
-            partial(run, batch, "daily_gold", "registry"),
-            partial(run, batch, "fuel_rates"),
+            partial(_load_flights_and_registry, sources, lake, batch, file_limit, revisit),
+            partial(fuel.load_fuel_rates, _in_months(sources.fuel_documents, "doc_day", batch), lake),
         )
-    return on_days(backfill_report(lake), "month", months)
+    return backfill_report(lake, months)
 
 
-def backfill_report(lake: Lake) -> DataFrame:
-    """The row counts of every month and load that a backfill of this lake has finished."""
-    rows = [lake.read(_journal(name)).withColumn("counted", F.lit("journal")) for name in _TABLES]
+def backfill_report(lake: Lake, months: Sequence[date]) -> DataFrame:
+    """Per month and load: the inputs that landed, the URLs that have failed, the inputs set aside, silver's rows."""
+    asked = local_frame(lake.spark, product(months, _TABLES, ["asked"]), "month date, load string, counted string")
+    rows = [asked]
     for name, specs in _TABLES.items():
-        for counted, spec in zip(_COUNTED, specs, strict=True):
-            if spec and (table := lake.open(spec)).exists:
+        for counted, spec in specs:
+            if (table := lake.open(spec)).exists:
                 labels = source_day(table.by), F.lit(name), F.lit(counted)
-                rows.append(table.read().select(*labels).toDF("month", "load", "counted"))
-    counts = [F.count_if(F.col("counted") == counted).alias(counted) for counted in ["journal", *_COUNTED]]
-    return union_batches(*rows).groupBy("month", "load").agg(*counts).where("journal > 0").drop("journal")
-
-
-def _journal(load: str) -> TableSpec:
-    return TableSpec(f"backfill/{load}", schema="month date, load string")
+                rows.append(table.read().select(*labels).toDF(*asked.columns))
+    counts = [F.count_if(F.col("counted") == counted).alias(counted) for counted in ["asked", *_COUNTED]]
+    return union_batches(*rows).groupBy("month", "load").agg(*counts).where("asked > 0").drop("asked")
+
+
+def _load_flights_and_registry(
+    sources: BackfillSources, lake: Lake, months: list[date], file_limit: int | None, revisit: bool
+) -> None:
+    """Gold and the registry both write the served aircraft, so they take turns."""
+    journal = lake.open(LOADED_MONTHS)
+    loaded = {row.month for row in journal.read().collect()}
+    if due := [month for month in months if revisit or month not in loaded]:
+        listed = materialize(listed_files(sources.archive.index_pages(due)), "listed-files")
+        wanted = union_batches(
+            positions.wanted_files(listed, lake, file_limit, sources.stored_elsewhere),
+            gold.wanted_files(listed, lake, file_limit),
+        )
+        landing.write_bronze(sources.archive, wanted.select(*REQUEST_COLUMNS).distinct(), lake)
+        silver = landing.convert_new_files(lake)
+        run_together(
+            partial(positions.serve_positions, silver, lake, sources.stored_elsewhere),
+            partial(gold.serve_gold, silver, lake),
+        )
+        with_files = lake.open(landing.BRONZE).days().intersection(due)
+        journal.append(local_frame(lake.spark, zip(with_files - loaded), journal.schema))
+    registry.load_registry(_in_months(sources.registry_lines, "dump_day", months), lake)
 
 
 def _in_months(rows: DataFrame, day_column: str, months: list[date]) -> DataFrame:

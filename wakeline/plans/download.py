@@ -1,4 +1,4 @@
-"""Downloading snapshot files: whole days by their manifest, or the new ones of a directory page."""
+"""Downloading whole days of snapshot files by their manifest."""
 
 from __future__ import annotations
 
@@ -11,19 +11,10 @@ from pyspark.sql import functions as F
 from wakeline.operators.frames import union_batches
 from wakeline.parallel import run_together
 from wakeline.plans.quarantine import covered_days
-from wakeline.scratch import materialize
-from wakeline.sources.archive import (
-    REQUEST_COLUMNS,
-    Archive,
-    has_landed,
-    manifest_size,
-    raise_on_failure,
-    snapshot_manifest,
-)
+from wakeline.sources.archive import REQUEST_COLUMNS, Archive, has_landed, manifest_size, snapshot_manifest
 from wakeline.sources.index_pages import FOLDER
 from wakeline.sources.lake import Lake
-from wakeline.sources.sinks import upsert_into
-from wakeline.sources.table import Table, TableSpec
+from wakeline.sources.table import TableSpec
 
 RAW = TableSpec("raw/snapshots", by="batch_day")
 FAILED_DOWNLOADS = TableSpec("failures/download", by="batch_day")
@@ -47,25 +38,12 @@ def download_day(
     return ingest_report(folders, raw.read(covered), failures.read(covered), manifest_size(file_limit))
 
 
-def write_bronze(archive: Archive, requests: DataFrame, bronze: Table, failures: Table, strict: bool = False) -> None:
-    """Download files, append them to `bronze` and keep each URL's last failure in `failures`.
-
-    In `strict` mode a failure raises OSError before anything is stored.
-    """
-    responses = archive.fetch(materialize(requests.select(*REQUEST_COLUMNS), "requests"))
-    if strict:
-        raise_on_failure(responses)
-    run_together(
-        lambda: bronze.append(landed_files(responses)),
-        lambda: upsert_into(failures, failed_requests(responses), ["url"]),
-    )
-
-
 def landed_files(responses: DataFrame) -> DataFrame:
     """Payloads byte for byte, as rows: a table spares the store 17,280 small files per feed and day."""
     content = F.coalesce("content", F.lit(b""))
     size = F.octet_length(content).cast("bigint")
-    return responses.where(has_landed()).select(*REQUEST_COLUMNS, size.alias("size_bytes"), content.alias("content"))
+    stored = [F.current_timestamp().alias("stored_at"), size.alias("size_bytes"), content.alias("content")]
+    return responses.where(has_landed()).select(*REQUEST_COLUMNS, *stored)
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:

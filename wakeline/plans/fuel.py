@@ -32,4 +32,4 @@ def load_fuel_rates(source: DataFrame | Mapping[date, str], lake: Lake, days: Se
         lake.open(SKIPPED_ENTRIES).replace_days(skipped_entries(entries), new_days)
         silver.replace_days(drop_unrated(entries), new_days, follows=bronze)
     (rates,) = lake.ensure_tables([FUEL_RATES])
-    upsert_new_days(rates, silver, rates.schema.names, ["aircraft_type"])
+    upsert_new_days(rates, [silver], rates.schema.names, ["aircraft_type"])

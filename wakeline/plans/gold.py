@@ -6,33 +6,30 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wakeline import schemas
 from wakeline.functions.days import first_days
+from wakeline.operators.keyed import first_per_key
 from wakeline.parallel import run_together
-from wakeline.plans.download import write_bronze
-from wakeline.plans.quarantine import screened
-from wakeline.reports.fleet import IDENTITY, daily_counts, first_seen_aircraft
+from wakeline.plans import landing
+from wakeline.plans.aircraft import upsert_newest_identities
+from wakeline.reports.fleet import IDENTITY, addressed, select_identity
 from wakeline.sources.archive import Archive
 from wakeline.sources.index_pages import NAME_ORDER, first_n_files, listed_files, pending_files
-from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, Lake
-from wakeline.sources.sinks import upsert_into, upsert_new_days
-from wakeline.sources.snapshots import (
-    ARRIVAL_ORDER,
-    Require,
-    TimePolicy,
-    read_snapshots,
-    silver_records,
-    snapshot_files,
-)
+from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, GOLD_AIRCRAFT, Lake
+from wakeline.sources.sinks import upsert_into
+from wakeline.sources.snapshots import ARRIVAL_ORDER, FILE_COLUMNS
 from wakeline.sources.table import Table, TableSpec
 
-BRONZE = TableSpec("bronze/daily_files", by="batch_day", schema=schemas.LANDED_FILES)
-SILVER = TableSpec("silver/daily_records", by="batch_day")
-GOLD_AIRCRAFT = TableSpec("gold/daily_aircraft", by="batch_day")
-GOLD_COUNTS = TableSpec("gold/daily_counts", by="batch_day")
-QUARANTINE = TableSpec("quarantine/daily", by="batch_day")
-FAILED_DOWNLOADS = TableSpec("failures/daily", by="batch_day")
+GOLD_COUNTS = TableSpec("gold/record_counts", by="batch_day")
+
+# Readable files that gold passes over because they are bare arrays. Unreadable ones are in `landing.QUARANTINE`.
+SKIPPED_FILES = TableSpec("quarantine/daily_gold", by="batch_day")
+
+_KEY = ["icao", "batch_day"]
+_ORDER_IN_DAY = [name for name in ARRIVAL_ORDER if name not in _KEY]
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def build_daily_gold(
@@ -40,23 +37,26 @@ def build_daily_gold(
 ) -> None:
     """Load the source days of `months`, and upsert the aircraft seen and their record counts.
 
-    Each table redoes just the days that have changed in the table before it. So a restart skips what
-    is finished, and a file that arrives on a later try is carried through. `file_limit` keeps to the
+    Each table takes in just the rows that are new in the table before it. So a restart skips what is
+    finished, and a file that arrives on a later try is the only one parsed. `file_limit` asks only for the
     first names of each feed and day.
     """
-    bronze, silver = lake.open(BRONZE), lake.open(SILVER)
-    listed = first_n_files(listed_files(archive.index_pages(first_days(months))), file_limit, NAME_ORDER)
-    write_bronze(archive, pending_files(listed, bronze.read(), "url"), bronze, lake.open(FAILED_DOWNLOADS))
+    listed = listed_files(archive.index_pages(first_days(months)))
+    landing.write_bronze(archive, wanted_files(listed, lake, file_limit), lake)
+    serve_gold(landing.convert_new_files(lake), lake)
+
+
+def wanted_files(listed: DataFrame, lake: Lake, file_limit: int | None) -> DataFrame:
+    """Those of the first `file_limit` listed files that have not landed."""
+    return pending_files(first_n_files(listed, file_limit, NAME_ORDER), lake.open(landing.BRONZE).read(), "url")
 
-    if days := silver.days_behind(bronze):
-        parsed = read_snapshots(snapshot_files(lake.spark, bronze.read(days)), require=Require.ENVELOPE)
-        with screened(parsed, lake.open(QUARANTINE), days) as snapshots:
-            silver.replace_days(silver_records(snapshots, TimePolicy.SNAPSHOT), days, follows=bronze)
 
-    aircraft, counts = lake.ensure_tables([AIRCRAFT, DAILY_COUNTS])
+def serve_gold(silver: Table, lake: Lake) -> None:
+    """Merge silver's new records into both gold tables, and those into the serving tables."""
     run_together(
-        lambda: _serve_aircraft(silver, lake.open(GOLD_AIRCRAFT), aircraft),
-        lambda: _serve_counts(silver, lake.open(GOLD_COUNTS), counts),
+        lambda: _serve_aircraft(silver, lake),
+        lambda: _serve_counts(silver, lake),
+        lambda: _report_skipped(silver, lake.open(SKIPPED_FILES)),
     )
 
 
@@ -65,17 +65,36 @@ def served_counts(lake: Lake) -> DataFrame:
     return lake.read(DAILY_COUNTS).join(lake.read(AIRCRAFT).select(*IDENTITY, "owner"), "icao")
 
 
-def _serve_aircraft(silver: Table, gold: Table, served: Table) -> None:
-    _derive_days(silver, gold, lambda records: first_seen_aircraft(records, ARRIVAL_ORDER, "batch_day"))
-    upsert_new_days(served, gold, IDENTITY, ["icao"])
+def _serve_aircraft(silver: Table, lake: Lake) -> None:
+    _merge_new_records(
+        silver,
+        lake.open(GOLD_AIRCRAFT),
+        lambda records: select_identity(records, *ARRIVAL_ORDER),
+        lambda sightings: first_per_key(sightings, _KEY, _ORDER_IN_DAY),
+    )
+    upsert_newest_identities(lake)
 
 
-def _serve_counts(silver: Table, gold: Table, served: Table) -> None:
-    _derive_days(silver, gold, daily_counts)
+def _serve_counts(silver: Table, lake: Lake) -> None:
+    gold, (served,) = lake.open(GOLD_COUNTS), lake.ensure_tables([DAILY_COUNTS])
+    _merge_new_records(
+        silver,
+        gold,
+        lambda records: addressed(records, "batch_day", F.lit(1).alias("n_records")),
+        lambda counts: counts.groupBy(*_KEY).agg(F.sum("n_records").alias("n_records")),
+    )
     if days := served.days_behind(gold):
-        upsert_into(served, gold.read(days), ["icao", "batch_day"], follows=gold)
+        upsert_into(served, gold.read(days), _KEY, follows=gold)
 
 
-def _derive_days(silver: Table, gold: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+def _merge_new_records(silver: Table, gold: Table, select: Step, merge: Step) -> None:
+    """Gold's rows stand for the records behind them, so merging them with the new ones equals starting over."""
     if days := gold.days_behind(silver):
-        gold.replace_days(derive(silver.read(days)), days, follows=silver)
+        new = select(silver.read(since=gold.progress(silver)).where("has_envelope"))
+        gold.replace_days(merge(gold.read(days).unionByName(new) if gold.exists else new), days, follows=silver)
+
+
+def _report_skipped(silver: Table, skipped: Table) -> None:
+    if skipped.days_behind(silver):
+        records = silver.read(since=skipped.progress(silver)).where("NOT has_envelope")
+        skipped.append(records.select(*FILE_COLUMNS, F.lit("bare_array").alias("verdict")).distinct(), follows=silver)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.ordering import number_in_blocks
+from wakeline.operators.lookup import Lookup
 from wakeline.plans.quarantine import covered_days, screened
 from wakeline.schemas import RECORD_FIELDS
+from wakeline.scratch import materialize
 from wakeline.sources.lake import OBSERVATIONS, Lake
-from wakeline.sources.snapshots import TimePolicy, explode_snapshots, read_snapshots, snapshot_files
+from wakeline.sources.snapshots import TimePolicy, explode_snapshots, file_names, read_snapshots, snapshot_files
 from wakeline.sources.table import TableSpec
 
 QUARANTINE = TableSpec("quarantine/observations", by="batch_day")
@@ -20,7 +21,6 @@ QUARANTINE = TableSpec("quarantine/observations", by="batch_day")
 # Each day has a range of ids of its own, so days can be loaded and redone in any order.
 IDS_PER_DAY = 10**14
 
-_FILE_ORDER = ["batch_day", "file_name", "feed", "file_path"]
 # The columns that are named differently in a record.
 _RECORD_KEYS = {"db_flags": "dbFlags", "last_position": "lastPosition"}
 
@@ -30,22 +30,41 @@ def load_observations(
 ) -> None:
     """Replace days of the lake's observations with one uncleaned row for each record of their files.
 
-    `obs_id` rises with the day, the file's name, the feed and the place in the file. `received_at` is
-    the file's `stored_at`, and null for a source that does not have one.
+    `obs_id` rises with the day, the file's name, its feed and folder, and the place in the file. It depends
+    on that day's files alone. `received_at` is the file's `stored_at`, or else the time of this load.
     """
     table = lake.open(OBSERVATIONS)
     files = snapshot_files(lake.spark, source, days)
-    covered = covered_days(files, days)
-    stored_at = F.col("stored_at") if "stored_at" in files.columns else F.lit(None).cast("timestamp")
-    # Numbering the files moves far less data than numbering their records would.
-    numbered, _ = number_in_blocks(files.orderBy(*_FILE_ORDER), [F.spark_partition_id()])
+    received_at = F.coalesce(*{"stored_at"}.intersection(files.columns), F.current_timestamp())
+    names = materialize(file_names(lake.spark, source, days), "file-names")
+    covered = covered_days(names, days)
 
     keys = {name: _RECORD_KEYS.get(name, name) for name in table.schema.names}
     fields = [key for key in keys.values() if key in RECORD_FIELDS]
-    parsed = read_snapshots(numbered.withColumn("received_at", stored_at), fields)
+    parsed = read_snapshots(_with_file_no(files.withColumn("received_at", received_at), names), fields)
     with screened(parsed, lake.open(QUARANTINE), covered, strict) as snapshots:
-        ids_per_file = snapshots.agg(F.max("n_records")).first()[0] or 0
-        obs_id = F.unix_date("batch_day") * IDS_PER_DAY + F.col("row_no") * ids_per_file + F.col("pos")
-        records = explode_snapshots(snapshots, TimePolicy.RECORD, carried=["row_no", "received_at"])
-        columns = [F.col(key).alias(name) for name, key in keys.items()]
-        table.replace_days(records.withColumn("obs_id", obs_id).select(*columns), covered)
+        widest = snapshots.groupBy("batch_day").agg(F.max("n_records").alias("ids_per_file"))
+        # The calendar bounds the number of days.
+        sized = snapshots.join(F.broadcast(widest), "batch_day")
+        in_day = F.col("file_no") * F.col("ids_per_file") + F.col("pos")
+        in_day = F.when(in_day < IDS_PER_DAY, in_day).otherwise(F.raise_error("A day has run out of observation ids."))
+        records = explode_snapshots(sized, TimePolicy.RECORD, carried=["file_no", "ids_per_file", "received_at"])
+        numbered = records.withColumn("obs_id", F.unix_date("batch_day") * IDS_PER_DAY + in_day)
+        table.replace_days(numbered.select(*(F.col(key).alias(name) for name, key in keys.items())), covered)
+
+
+def _with_file_no(files: DataFrame, names: DataFrame) -> DataFrame:
+    """Number each day's files by name and then by folder, with gaps.
+
+    A day has far fewer names and folders than files, so their numbers can be sent to where the payloads lie.
+    """
+    ends_in_name = F.endswith("file_path", "file_name")
+    n_kept = F.length("file_path") - F.when(ends_in_name, F.length("file_name")).otherwise(0)
+    folder = F.struct("feed", F.left("file_path", n_kept).alias("path"), ends_in_name.alias("is_parent"))
+    files, names = files.withColumn("folder", folder), names.withColumn("folder", folder)
+    for part in ("file_name", "folder"):
+        of_day = Window.partitionBy("batch_day")
+        places = {f"{part}_no": F.row_number().over(of_day.orderBy(part)) - 1, f"n_{part}s": F.count("*").over(of_day)}
+        numbered = names.select("batch_day", part).distinct().withColumns(places)
+        files = Lookup(numbered, ["batch_day", part]).attach_to(files, "left", row_id="file_path")
+    return files.withColumn("file_no", F.col("file_name_no") * F.col("n_folders") + F.col("folder_no"))

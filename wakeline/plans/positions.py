@@ -8,26 +8,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline import schemas
 from wakeline.functions.days import DAY_SECONDS, day_literal, day_start, first_days, utc_day
 from wakeline.functions.file_names import bronze_key
 from wakeline.functions.telemetry import position_id_day
 from wakeline.operators.ordering import number_in_blocks
-from wakeline.plans.download import write_bronze
+from wakeline.plans import landing
 from wakeline.reports.positions import identified_positions, latest_reports, select_positions, sort_positions
 from wakeline.scratch import cached
 from wakeline.sources.archive import Archive
 from wakeline.sources.index_pages import PAGE_ORDER, first_n_files, listed_files, pending_files
 from wakeline.sources.lake import BY_TRACK, POSITIONS, Lake
-from wakeline.sources.sinks import insert_missing_into, upsert_into
-from wakeline.sources.snapshots import TimePolicy, read_snapshots, silver_records, snapshot_files, split_malformed
+from wakeline.sources.sinks import upsert_into
 from wakeline.sources.table import Table, TableSpec
 
-BRONZE = TableSpec("bronze/position_files", by="batch_day", schema=schemas.LANDED_FILES)
-SILVER = TableSpec("silver/position_records", by="batch_day")
-QUARANTINE = TableSpec("quarantine/positions", by="batch_day")
-FAILED_DOWNLOADS = TableSpec("failures/positions", by="batch_day")
-
 # Positions without ids, kept by the day of their own time so that a range of days can be redone.
 POSITION_DAYS = TableSpec(
     "serving/position_days",
@@ -52,13 +45,26 @@ def load_positions(
     the work of one that was stopped. `file_limit` bounds the new files per feed and day, in page order.
     `stored_elsewhere` lists a file lake (`schemas.LAKE_OBJECTS`) whose bronze files are not loaded again.
     """
-    bronze, silver = lake.open(BRONZE), lake.open(SILVER)
-    wanted = pending_files(listed_files(archive.index_pages(first_days(months))), bronze.read(), "url")
-    if stored_elsewhere is not None:
-        wanted = pending_files(wanted.withColumn("object_key", bronze_key("url")), stored_elsewhere, "object_key")
-    write_bronze(archive, first_n_files(wanted, file_limit, PAGE_ORDER), bronze, lake.open(FAILED_DOWNLOADS), strict)
-    _convert_new_files(lake, bronze, silver, strict)
-    _upsert_new_records(silver, *lake.ensure_tables([POSITIONS]))
+    listed = listed_files(archive.index_pages(first_days(months)))
+    landing.write_bronze(archive, wanted_files(listed, lake, file_limit, stored_elsewhere), lake, strict)
+    serve_positions(landing.convert_new_files(lake, strict), lake, stored_elsewhere)
+
+
+def wanted_files(
+    listed: DataFrame, lake: Lake, file_limit: int | None, stored_elsewhere: DataFrame | None
+) -> DataFrame:
+    """The next `file_limit` of the listed files that have not landed."""
+    pending = pending_files(listed, lake.open(landing.BRONZE).read(), "url")
+    return first_n_files(_not_stored(pending, "url", stored_elsewhere), file_limit, PAGE_ORDER)
+
+
+def serve_positions(silver: Table, lake: Lake, stored_elsewhere: DataFrame | None = None) -> None:
+    """Upsert the positions of silver's new records. Only the parts that hold one of their ids are rewritten."""
+    (positions,) = lake.ensure_tables([POSITIONS])
+    if positions.days_behind(silver):
+        records = _not_stored(silver.read(since=positions.progress(silver)), "file_path", stored_elsewhere)
+        with cached(identified_positions(records, "file_path", "pos", utc_day("ts").alias("id_day"))) as incoming:
+            upsert_into(positions, incoming, ["id"], order=["file_path", "pos"], follows=silver)
 
 
 def import_positions(positions: DataFrame, lake: Lake) -> None:
@@ -95,19 +101,10 @@ def read_position_export(lake: Lake) -> DataFrame:
     return number_in_blocks(lake.read(EXPORT), block)[0]
 
 
-def _convert_new_files(lake: Lake, bronze: Table, silver: Table, strict: bool) -> None:
-    files = snapshot_files(lake.spark, bronze.read(since=silver.progress(bronze)))
-    with cached(read_snapshots(files)) as snapshots:
-        usable, rejected = split_malformed(snapshots, strict)
-        insert_missing_into(lake.open(QUARANTINE), rejected, ["file_path"])
-        silver.append(silver_records(usable, TimePolicy.RECORD), follows=bronze)
-
-
-def _upsert_new_records(silver: Table, positions: Table) -> None:
-    if positions.days_behind(silver):
-        records = silver.read(since=positions.progress(silver))
-        incoming = identified_positions(records, "file_path", "pos", utc_day("ts").alias("id_day"))
-        upsert_into(positions, incoming, ["id"], order=["file_path", "pos"], follows=silver)
+def _not_stored(rows: DataFrame, url: str, stored_elsewhere: DataFrame | None) -> DataFrame:
+    if stored_elsewhere is None:
+        return rows
+    return pending_files(rows.withColumn("object_key", bronze_key(url)), stored_elsewhere, "object_key")
 
 
 def _by_event_day(positions: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from wakeline.operators.frames import distinct_days, on_days
 from wakeline.operators.keyed import last_per_key
+from wakeline.plans.aircraft import upsert_newest_identities
 from wakeline.reports import registry
-from wakeline.reports.fleet import IDENTITY
 from wakeline.scratch import cached
-from wakeline.sources.lake import AIRCRAFT, REGISTRY_HISTORY, Lake
+from wakeline.sources.lake import REGISTRY_HISTORY, Lake
 from wakeline.sources.registry import normalize_registry, parse_registry_lines, read_registry_lines, skipped_lines
-from wakeline.sources.sinks import upsert_new_days, write_if_absent
+from wakeline.sources.sinks import write_if_absent
 from wakeline.sources.table import TableSpec
 
 BRONZE = TableSpec("bronze/registry", by="dump_day")
@@ -40,8 +40,7 @@ def load_registry(source: DataFrame | Mapping[date, str], lake: Lake, days: Sequ
             entries = normalize_registry(parsed)
             lake.open(SILVER).replace_days(entries.drop("entry_id"), new_days)
             history.replace_days(last_per_key(entries, ["icao", "dump_day"], ["entry_id"]), new_days, follows=bronze)
-    (aircraft,) = lake.ensure_tables([AIRCRAFT])
-    upsert_new_days(aircraft, history, IDENTITY, ["icao"])
+    upsert_newest_identities(lake)
 
 
 def audit_registry_lines(lines: DataFrame, lake: Lake) -> DataFrame:
