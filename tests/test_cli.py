@@ -34,6 +34,27 @@ def test_from_download_to_answers(run, tmp_path):
     assert run("positions", "a1", *lake, "--num-results", 3, "--page", 1) == [["a1", "1.704067215E9", "1.0", "2.0"]]
     assert run("stats", "a1", *lake) == [["a1", "900.0", "140.5", "false"]]
     assert run("co2", "a1", "2024-01-01", *lake) == [["a1", "0.01", "0.09"]]
+    assert [row[1] for row in run("day", "a1", "2024-01-01", *lake)] == ["0", "1", "2", "3"]
+
+
+def test_answers_come_from_the_prepared_tables_and_never_from_missing_ones(run, tmp_path):
+    files = {
+        f"web/north/2024/{month:02d}/01/000000Z.json.gz": snapshot(month, {"hex": "a1", "r": "N1", **record})
+        for month, record in ((1, {"alt_baro": 2300, "emergency": "general"}), (2, {"gs": 184.1, "lat": 1}))
+    }
+    lake, web = ("--lake", tmp_path / "lake"), ("--url", (write_files(tmp_path, files) / "web").as_uri())
+    questions = [["aircraft"], ["positions", "a1"], ["stats", "a1"]]
+    for question in [*questions, ["co2", "a1", "2024-01-01"], ["day", "a1", "2024-01-01"]]:
+        with pytest.raises(SystemExit, match="no table"):
+            run(*question, *lake)
+
+    run("download", *lake, *web, "--feeds", "north", "--days", "2024-01-01", "2024-02-01", "--file-limit", 1)
+    run("prepare", *lake)
+    assert [run(*question, *lake) for question in questions] == [
+        [["a1", "N1", "NULL"]],
+        [["a1", "1.0", "NULL", "NULL"], ["a1", "2.0", "1.0", "NULL"]],
+        [["a1", "2300.0", "184.1", "true"]],
+    ]
 
 
 def test_reports_and_derived_tables_from_a_lake_alone(run, tmp_path, capsys):

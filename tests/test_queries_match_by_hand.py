@@ -1,6 +1,7 @@
 """Queries that parse files or walk graphs, against plain Python over the same tables."""
 
 import math
+import re
 from collections import Counter
 from hashlib import md5
 from itertools import pairwise, product
@@ -93,6 +94,37 @@ def test_prepare_day_csv(run, table):
     )
 
 
+def test_download_prepare_answer(run, table):
+    on_grid = re.compile(r"([01]\d|2[0-3])[0-5]\d[0-5][05]Z\.json\.gz")
+    tracks = grouped(
+        (record["hex"], {**record, "now": now})
+        for _, document in documents(file for file in table("source_files") if on_grid.fullmatch(file["file_name"]))
+        if (now := number(document, "now")) is not None
+        for record in records_of(document)
+        if text(record, "hex")
+    )
+
+    def page_of(entries, request, default_size):
+        size, page = default_size if request["num_results"] is None else request["num_results"], request["page"] or 0
+        in_order = sorted(entries, key=lambda entry: [(value is None, value) for value in entry])
+        return list(enumerate(in_order))[page * size : (page + 1) * size] if min(size, page) >= 0 else []
+
+    identities = {(icao, text(r, "r"), text(r, "t"), *[None] * 6) for icao, rs in tracks.items() for r in rs}
+    expected = []
+    for request in table("api_requests"):
+        icao, endpoint, records = request["icao"], request["endpoint"], tracks.get(request["icao"], [])
+        places = [(icao, None, None, r["now"], number(r, "lat"), number(r, "lon"), None, None, None) for r in records]
+        answers = {
+            "list": page_of(identities, request, 100) if endpoint == "list" else [],
+            "positions": page_of(places, request, 1_000),
+            "stats": [(0, (icao, *[None] * 5, *by_hand.statistics(records)))] if records else [],
+        }
+        expected += [(request["request_id"], row_no, endpoint, *entry) for row_no, entry in answers.get(endpoint, [])]
+    columns = f"""request_id bigint, row_no bigint, endpoint string, icao string, registration string, type string,
+        ts double, lat double, lon double, {STATISTICS}"""
+    assert_rows(run("download_prepare_answer", columns), expected)
+
+
 def test_refresh_serving_tables(run, table):
     groups = grouped((r["hex"], {**r, "now": now}) for _, now, r in stamped_records(table) if r["hex"])
     columns = f"icao string, registration string, type string, n_positions bigint, {STATISTICS}"

@@ -16,11 +16,13 @@ from wakeline.plans import (
     emissions,
     fuel,
     gold,
+    landing,
     observations,
     positions,
     prepare,
     quarantine,
     registry,
+    requests,
     summaries,
 )
 from wakeline.plans.aircraft import (
@@ -32,12 +34,13 @@ from wakeline.plans.aircraft import (
 from wakeline.queries.catalog import QUERIES
 from wakeline.reports import inventory, lookups
 from wakeline.session import build_session
-from wakeline.sources.archive import Archive, WebArchive
+from wakeline.sources.archive import Archive, RetryingArchive, WebArchive
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.folders import stream_dated_files
 from wakeline.sources.fuel import fetch_fuel_documents, read_fuel_documents
 from wakeline.sources.lake import AIRCRAFT, FUEL_RATES, POSITIONS, STATISTICS, Lake
 from wakeline.sources.registry import fetch_registry_lines, read_registry_lines
+from wakeline.sources.table import TableSpec
 from wakeline.streaming import aircraft, ingest, traffic
 from wakeline.streaming.runner import StreamJob
 
@@ -67,12 +70,21 @@ class Run(argparse.Namespace):
 
     @property
     def archive(self) -> Archive:
+        """A mirror gives the same answer every time, so only a web server is asked again."""
+        return RetryingArchive(self.source, self.retries, self.retry_wait) if self.url else self.source
+
+    @property
+    def source(self) -> Archive:
         if not self.url:
             return self.data.archive()
         if not self.feeds:
             raise SystemExit(f"{self.command}: --url needs --feeds")
         return WebArchive(self.spark, self.url, self.feeds, self.timeout, self.max_parallel)
 
+    def answers_from_prepared(self, served: TableSpec) -> bool:
+        """Whether to use what `prepare` has written: on request, or because the serving table does not exist."""
+        return self.prepared or not self.lake.open(served).exists
+
     def snapshots(self, table: str) -> DataFrame | str:
         """A folder of files, else a dataset's table, else what `download` has put into the lake."""
         return self.folder or (self.data.documents(table) if self.data_dir else self.lake.read(download.RAW))
@@ -154,6 +166,10 @@ _OPTIONS = {
     "--feeds": {"nargs": "+", "help": "the feeds to fetch from --url"},
     "--timeout": {"type": float, "default": 30, "help": "seconds to wait for a response"},
     "--max-parallel": {"type": int, "default": 10, "help": "requests that may be open at once"},
+    "--retries": {"type": int, "default": 1, "help": "how often to repeat a failed request"},
+    "--retry-wait": {"type": float, "default": 5, "help": "seconds to wait before repeating failed requests"},
+    "--prepared": {"action": "store_true", "help": "use the prepared CSV tables even if there are serving tables"},
+    "--reload": {"action": "store_true", "help": "replace whole tables, which also drops rows that the lake has lost"},
     "--days": {"type": _day, "nargs": "+", "help": "YYYY-MM-DD; by default all that the source has"},
     "--months": {"type": _day, "nargs": "+", "help": "YYYY-MM; by default all that the source has"},
     "--file-limit": {"type": int, "help": "the most files to take per feed and day"},
@@ -165,7 +181,8 @@ _OPTIONS = {
     "--page": {"type": int, "default": argparse.SUPPRESS, "help": "counted from 0"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
-_ARCHIVE = ("--lake", "--data", "--url", "--feeds", "--timeout", "--max-parallel", "--file-limit")
+_SOURCE = ("--lake", "--data", "--url", "--feeds", "--timeout", "--max-parallel", "--retries", "--retry-wait")
+_ARCHIVE = (*_SOURCE, "--file-limit")
 _SNAPSHOTS = ("--lake", "--data", "--folder")
 
 _ROWS_SHOWN = 1_000
@@ -201,12 +218,31 @@ def _download(run: Run) -> DataFrame:
     return download.download_day(run.archive, run.lake, run.days, run.file_limit).drop("files")
 
 
+@_command("complete", *_SOURCE, "--days", "--output")
+def _complete(run: Run) -> DataFrame:
+    """Fetch only the files that bronze lacks, giving each failed request further tries."""
+    return landing.retry_failed_downloads(run.source, run.lake, run.days, run.retries, run.retry_wait)
+
+
 @_command("prepare", *_SNAPSHOTS, "--days", "--strict")
 def _prepare(run: Run) -> None:
     """Turn raw files into each day's aircraft, positions and statistics as CSV."""
     prepare.prepare_day(run.snapshots("raw_snapshots"), run.lake, run.days, run.strict)
 
 
+@_command("answer", "--lake", "--data", "--output")
+def _answer(run: Run) -> DataFrame:
+    """Answer the requests in --data from the prepared tables."""
+    return requests.serve_from_prepared(run.data.table("api_requests"), run.lake)
+
+
+@_command("download-and-answer", *_ARCHIVE, "--days", "--output")
+def _download_and_answer(run: Run) -> DataFrame:
+    """Download, prepare and answer the requests in --data, in one go."""
+    asked = run.data.table("api_requests")
+    return requests.download_prepare_answer(run.archive, asked, run.lake, run.days, run.file_limit)
+
+
 @_command("refresh", *_SNAPSHOTS, "--strict")
 def _refresh(run: Run) -> None:
     """Rebuild the served aircraft, positions and statistics from raw files."""
@@ -288,10 +324,17 @@ def _export(run: Run) -> None:
     print(positions.export_sorted_positions(run.data_or_lake.table("observations"), run.lake))
 
 
-@_command("publish", "jdbc_url", "--lake")
+@_command("publish", "jdbc_url", "--lake", "--reload")
 def _publish(run: Run) -> None:
-    """Copy the serving tables into a relational database."""
-    database.publish_serving_tables(run.lake, run.jdbc_url)
+    """Merge what is new in the serving tables into a relational database."""
+    database.publish_serving_tables(run.lake, run.jdbc_url, reload=run.reload)
+
+
+@_command("publish-batches", "jdbc_url", "--lake", "--data")
+def _publish_batches(run: Run) -> None:
+    """Merge each new day of sightings and each new registry dump into a relational database."""
+    tables = run.data_or_lake.tables("observations", "registry_history")
+    database.publish_batches(*tables, database.Publisher(run.spark, run.jdbc_url))
 
 
 @_command("stream", "job", *_SNAPSHOTS, "--every", "--files-per-batch")
@@ -300,9 +343,11 @@ def _stream(run: Run) -> None:
     _stream_job(run).start(run.every).awaitTermination()
 
 
-@_command("aircraft", "--lake", "--num-results", "--page", "--output")
+@_command("aircraft", "--lake", "--prepared", "--num-results", "--page", "--output")
 def _aircraft(run: Run) -> DataFrame:
-    """Show a page of the served aircraft."""
+    """Show a page of the served or prepared aircraft."""
+    if run.answers_from_prepared(AIRCRAFT):
+        return lookups.list_aircraft(prepare.prepared_aircraft(run.lake), **_paging(run))
     return lookups.list_aircraft_details(run.lake.read(AIRCRAFT), **_paging(run))
 
 
@@ -312,15 +357,24 @@ def _details(run: Run) -> DataFrame:
     return lookups.list_aircraft_details(run.lake.read(AIRCRAFT_DETAILS), **_paging(run))
 
 
-@_command("positions", "icao", "--lake", "--num-results", "--page", "--output")
+@_command("positions", "icao", "--lake", "--prepared", "--num-results", "--page", "--output")
 def _positions(run: Run) -> DataFrame:
     """Show a page of an aircraft's positions."""
-    return lookups.aircraft_positions(run.lake.read(POSITIONS), run.icao, **_paging(run))
+    tracks = prepare.prepared_positions(run.lake) if run.answers_from_prepared(POSITIONS) else run.lake.read(POSITIONS)
+    return lookups.aircraft_positions(tracks, run.icao, **_paging(run))
+
+
+@_command("day", "icao", "day", "--lake", "--output")
+def _aircraft_day(run: Run) -> DataFrame:
+    """Show the served positions behind an aircraft's hours on a day."""
+    return lookups.aircraft_day(run.lake.read(POSITIONS), run.icao, run.day).orderBy("row_no")
 
 
-@_command("stats", "icao", "--lake", "--output")
+@_command("stats", "icao", "--lake", "--prepared", "--output")
 def _stats(run: Run) -> DataFrame:
     """Show an aircraft's highest altitude, highest speed and emergency flag."""
+    if run.answers_from_prepared(STATISTICS):
+        return lookups.aircraft_statistics(prepare.prepared_statistics(run.lake), run.icao)
     return lookups.aircraft_statistics(run.lake.read(STATISTICS), run.icao)
 
 
@@ -363,7 +417,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument(option, **_OPTIONS[option])
 
     run = parser.parse_args(arguments, Run())
-    result = _COMMANDS[run.command][0](run)
+    try:
+        result = _COMMANDS[run.command][0](run)
+    except FileNotFoundError as error:
+        raise SystemExit(f"{run.command}: {error}") from error
     if result is not None and run.output:
         result.write.parquet(run.output)
     elif result is not None:

@@ -29,9 +29,13 @@ def expand_range(rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
     return spread(pieces, *pieces.columns).withColumn(name, F.explode(numbers)).drop(start, end, "_piece")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add `row_no`, each row's place in the total order (nulls last) from 0. Also gives the row count."""
-    return number_in_blocks(sort_with_copies(rows, nulls_last(*order)), [F.spark_partition_id()])
+def number_rows(rows: DataFrame, order: Sequence[str], is_unique: bool = False) -> tuple[DataFrame, int]:
+    """Add `row_no`, each row's place in the total order (nulls last) from 0. Also gives the row count.
+
+    An order that `is_unique` has no copies to share out, which spares a sort.
+    """
+    in_order = rows.orderBy(*nulls_last(*order)) if is_unique else sort_with_copies(rows, nulls_last(*order))
+    return number_in_blocks(in_order, [F.spark_partition_id()])
 
 
 def number_in_blocks(rows: DataFrame, block: Sequence[Column]) -> tuple[DataFrame, int]:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.parallel import run_together
+from wakeline.plans import download, prepare
 from wakeline.reports import requests
+from wakeline.sources.archive import Archive
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
+from wakeline.sources.table import TableSpec
+
+UNANSWERED = TableSpec("quarantine/requests/prepared")
 
 # How each endpoint is answered, and from which tables.
 _ANSWERS = {
@@ -31,3 +39,23 @@ def serve_requests(asked: DataFrame, endpoint: str, data: Dataset, lake: Lake) -
         lambda: lake.open(f"quarantine/requests/{endpoint}").overwrite(rejected),
     )
     return answers
+
+
+def serve_from_prepared(asked: DataFrame, lake: Lake) -> DataFrame:
+    """Answer list, position and statistics requests from the lake's prepared CSV tables alone.
+
+    Requests that get no answer are listed in `UNANSWERED`. Before `prepare_day` this raises `FileNotFoundError`.
+    """
+    tables = prepare.prepared_aircraft(lake), prepare.prepared_positions(lake), prepare.prepared_statistics(lake)
+    answers, unanswered = requests.answer_from_prepared(asked, *tables)
+    lake.open(UNANSWERED).overwrite(unanswered)
+    return answers
+
+
+def download_prepare_answer(
+    archive: Archive, asked: DataFrame, lake: Lake, days: Sequence[date] | None = None, file_limit: int | None = None
+) -> DataFrame:
+    """The whole way from an empty lake: download days, prepare their CSV tables, and answer from those."""
+    download.download_day(archive, lake, days, file_limit)
+    prepare.prepare_day(lake.read(download.RAW), lake, days)
+    return serve_from_prepared(asked, lake)

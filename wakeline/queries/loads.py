@@ -20,9 +20,11 @@ from wakeline.plans import (
     positions,
     prepare,
     registry,
+    requests,
 )
+from wakeline.scratch import materialize
 from wakeline.sources.dataset import Dataset
-from wakeline.sources.jdbc import DatabaseTable, embedded_database_url
+from wakeline.sources.jdbc import DatabaseTable, embedded_database
 from wakeline.sources.lake import AIRCRAFT, FUEL_RATES, OBSERVATIONS, POSITIONS, Lake
 
 BACKFILL_RANGE = (date(2024, 1, 1), date(2024, 6, 30))
@@ -41,6 +43,12 @@ def prepare_day_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepared_summary(lake)
 
 
+def download_prepare_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the archive and prepare its CSV tables; the list, position and statistics requests answered."""
+    data = Dataset(spark, data_dir)
+    return requests.download_prepare_answer(data.archive(), data.table("api_requests"), Lake.scratch(spark))
+
+
 def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the served aircraft, positions and statistics from raw files; one row per aircraft."""
     data = Dataset(spark, data_dir)
@@ -62,7 +70,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw files into observations, which is the form that the reports read; that table."""
     lake = Lake.scratch(spark)
-    observations.load_observations(Dataset(spark, data_dir).table("raw_snapshots"), lake)
+    observations.load_observations(Dataset(spark, data_dir).documents("raw_snapshots"), lake)
     return lake.read(OBSERVATIONS)
 
 
@@ -148,11 +156,25 @@ def database_upsert_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a local session can reach that database. On a cluster, give `publish_positions` a shared one.
     """
     data = Dataset(spark, data_dir)
-    table = DatabaseTable(spark, embedded_database_url(spark), "positions", schemas.POSITIONS, ["id"])
-    table.ensure()
-    table.overwrite(data.table("stored_positions"))
-    database.publish_positions(data.table("observations"), table)
-    return table.read(split_by="ts")
+    with embedded_database(spark) as url:
+        table = DatabaseTable(spark, url, "positions", schemas.POSITIONS, ["id"])
+        table.ensure()
+        table.overwrite(data.table("stored_positions"))
+        database.publish_positions(data.table("observations"), table)
+        return materialize(table.read(split_by="ts"), "database-positions")
+
+
+def database_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each day's sightings and registry dump into an embedded database; its aircraft with their counts.
+
+    Only a local session can reach that database. On a cluster, give the `Publisher` a shared one.
+    """
+    data = Dataset(spark, data_dir)
+    with embedded_database(spark) as url:
+        publisher = database.Publisher(spark, url)
+        publisher.merge("aircraft", "initial", 1, data.table("aircraft"))
+        database.publish_batches(*data.tables("observations", "registry_history"), publisher)
+        return materialize(database.published_counts(publisher), "database-counts")
 
 
 def _lake_serving(data: Dataset, *tables: str) -> Lake:

@@ -1,9 +1,9 @@
-"""Answers to all requests of one endpoint at a time."""
+"""Answers to all requests of one endpoint at a time, and to a single question."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.plans.requests import serve_requests
-from wakeline.reports import requests
+from wakeline.reports import lookups, requests
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.lake import Lake
 
@@ -38,6 +38,13 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.rejected_requests(Dataset(spark, data_dir).table("api_requests"))
 
 
+def aircraft_day_lookup(
+    spark: SparkSession, data_dir: str, icao: str = "000001", day: str = "2023-12-01"
+) -> DataFrame:
+    """One aircraft's served positions on one UTC day, in order: the rows behind its hours and CO2."""
+    return lookups.aircraft_day(Dataset(spark, data_dir).table("stored_positions"), icao, day)
+
+
 def _served(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return serve_requests(data.table("api_requests"), endpoint, data, Lake.scratch(spark))

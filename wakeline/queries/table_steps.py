@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wakeline import schemas
 from wakeline.functions import emissions as formulas
 from wakeline.operators import frames, keyed, ordering
-from wakeline.plans import download, gold
-from wakeline.reports import emissions, fleet, lookups, positions
+from wakeline.plans import landing
+from wakeline.reports import emissions, fleet, lookups, positions, registry
 from wakeline.scratch import scratch_path
 from wakeline.sources import csv_files, sinks
 from wakeline.sources.dataset import Dataset
@@ -15,7 +15,6 @@ from wakeline.sources.index_pages import listed_files
 from wakeline.sources.lake import AIRCRAFT, DAILY_COUNTS, STATISTICS, Lake
 from wakeline.sources.table import TableSpec
 
-_ENTRY_ORDER = ["dump_day", "entry_id"]
 _POSITION_COUNTS = TableSpec("gold/position_counts", by="event_day")
 
 
@@ -104,12 +103,13 @@ def first_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served aircraft, numbered in order of address."""
-    return ordering.number_rows(Dataset(spark, data_dir).table("aircraft"), fleet.IDENTITY)[0]
+    return ordering.number_rows(Dataset(spark, data_dir).table("aircraft"), fleet.IDENTITY, is_unique=True)[0]
 
 
 def sort_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served positions in order of address and time."""
-    return positions.sort_positions(Dataset(spark, data_dir).table("stored_positions"))
+    """The served positions, numbered in order of address and time."""
+    order = ["icao", *positions.TRACK_ORDER, "id"]
+    return ordering.number_rows(Dataset(spark, data_dir).table("stored_positions"), order, is_unique=True)[0]
 
 
 def paginate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +131,14 @@ def union_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served aircraft with each registered one's whole row replaced by its newest entry."""
-    return keyed.upsert(*Dataset(spark, data_dir).tables("aircraft", "registry_history"), ["icao"], _ENTRY_ORDER)
+    aircraft, history = Dataset(spark, data_dir).tables("aircraft", "registry_history")
+    return keyed.upsert(aircraft, registry.as_served_aircraft(history, aircraft), ["icao"])
 
 
 def upsert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served aircraft with only registration and type taken from their newest registry entry."""
     aircraft, history = Dataset(spark, data_dir).tables("aircraft", "registry_history")
-    return keyed.upsert(aircraft, history.select(*fleet.IDENTITY, *_ENTRY_ORDER), ["icao"], _ENTRY_ORDER)
+    return keyed.upsert(aircraft, registry.as_served_aircraft(history, aircraft).select(*fleet.IDENTITY), ["icao"])
 
 
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +151,8 @@ def write_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every listed file unparsed; the size and checksum of each as read back."""
     archive, lake = Dataset(spark, data_dir).archive(), Lake.scratch(spark)
     requests = listed_files(archive.index_pages(None))
-    download.write_bronze(archive, requests, lake.open(gold.BRONZE), lake.open(gold.FAILED_DOWNLOADS))
-    return lake.read(gold.BRONZE).select("url", "batch_day", "size_bytes", F.md5("content").alias("md5"))
+    landing.write_bronze(archive, requests, lake)
+    return lake.read(landing.BRONZE).select("url", "batch_day", "size_bytes", F.md5("content").alias("md5"))
 
 
 def write_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.lookup import Lookup
-from wakeline.operators.ordering import paginate
+from wakeline.operators.ordering import number_rows, paginate
 from wakeline.reports.emissions import daily_co2
 from wakeline.reports.fleet import IDENTITY
 from wakeline.reports.positions import TRACK_ORDER, filter_aircraft, filter_day
@@ -49,6 +49,16 @@ def aircraft_statistics(statistics: DataFrame, icao: str) -> DataFrame:
     return filter_aircraft(statistics, icao).agg(F.lit(icao).alias("icao"), *values)
 
 
+def aircraft_day(positions: DataFrame, icao: str, day: date | str) -> DataFrame:
+    """The served positions behind an aircraft's hours on a UTC day, with `row_no` by time and id.
+
+    A text that is no YYYY-MM-DD raises ValueError.
+    """
+    values = ["icao", "ts", "lat", "lon", "altitude_baro", "ground_speed"]
+    heard = filter_day(filter_aircraft(positions, icao), _as_date(day)).select("id", *values)
+    return number_rows(heard, ["ts", "id"], is_unique=True)[0].select("id", "row_no", *values)
+
+
 def count_positions(positions: DataFrame, icao: str, day: date) -> DataFrame:
     """One row with the number of instants at which an aircraft was heard on a UTC day."""
     heard = filter_day(filter_aircraft(positions, icao), day)
@@ -59,8 +69,7 @@ def aircraft_co2(
     positions: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame, icao: str, day: date | str
 ) -> DataFrame:
     """One row with an aircraft's hours and CO2 on a day. A text that is no YYYY-MM-DD raises ValueError."""
-    day = datetime.strptime(day, "%Y-%m-%d").date() if isinstance(day, str) else day
-    counted = count_positions(positions, icao, day)
+    counted = count_positions(positions, icao, _as_date(day))
     return daily_co2(counted, filter_aircraft(aircraft, icao), fuel_rates).drop("n_positions")
 
 
@@ -70,3 +79,7 @@ def first_or_default(asked: DataFrame, answers: DataFrame, defaults: Mapping[str
     default = F.struct(*(F.lit(value).alias(name) for name, value in defaults.items()))
     answered = Lookup(packed, ["icao"]).attach_to(asked, "left")
     return answered.withColumn("_answer", F.coalesce("_answer", default)).select(*asked.columns, "_answer.*")
+
+
+def _as_date(day: date | str) -> date:
+    return datetime.strptime(day, "%Y-%m-%d").date() if isinstance(day, str) else day

@@ -37,6 +37,17 @@ def latest_registry(history: DataFrame) -> DataFrame:
     )
 
 
+def as_served_aircraft(history: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Each newest entry as a row of `schemas.AIRCRAFT`, with its owner or operator as `owner`.
+
+    An address that `aircraft` has takes its spelling from there, so that an upsert does not add it again.
+    """
+    spellings = aircraft.select(F.lower("icao").alias("icao"), F.col("icao").alias("served_as"))
+    entries = latest_entries(history).join(spellings, "icao", "left")
+    icao, owner = F.coalesce("served_as", "icao").alias("icao"), F.col("ownop").alias("owner")
+    return entries.select(icao, "registration", "type", owner, "manufacturer", "model")
+
+
 def enrich_seen_aircraft(observations: DataFrame, history: DataFrame) -> DataFrame:
     """The seen aircraft with registry details. What they first reported wins; the registry fills gaps.
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.days import parse_day
+from wakeline.operators.frames import union_batches
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import expand_range, number_rows
 from wakeline.operators.sequences import time_slice
 from wakeline.reports import lookups
 from wakeline.reports.emissions import fleet_co2
-from wakeline.reports.fleet import IDENTITY, addressed, aircraft_stats, distinct_aircraft
+from wakeline.reports.fleet import IDENTITY, STATISTICS, addressed, aircraft_stats, distinct_aircraft
 from wakeline.reports.positions import TRACK_ORDER, select_positions
 
 PAGED_ENDPOINTS = ["list", "details", "positions"]
@@ -71,6 +72,28 @@ def answer_statistics(requests: DataFrame, observations: DataFrame) -> DataFrame
     return lookups.first_or_default(asked, aircraft_stats(observations), lookups.UNSEEN_STATISTICS)
 
 
+def answer_from_prepared(
+    requests: DataFrame, aircraft: DataFrame, positions: DataFrame, statistics: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Answer the list, position and statistics requests in one table, and list those that get no answer.
+
+    `statistics` has one row per address. An aircraft that it lacks gets the problem 'unknown_aircraft'.
+    """
+    known, asked = Lookup(statistics, ["icao"]), _accepted(requests, "stats")
+    answers = {
+        "list": _pages_of_list(_accepted(requests, "list"), aircraft, IDENTITY),
+        "positions": answer_positions(requests, positions.withColumnRenamed("icao", "hex")),
+        "stats": known.attach_to(asked.select("request_id", "icao")).withColumn("row_no", F.lit(0).cast("bigint")),
+    }
+    answered = union_batches(*(rows.withColumn("endpoint", F.lit(name)) for name, rows in answers.items()))
+    malformed = rejected_requests(requests.where(F.col("endpoint").isin(*answers)))
+    unknown = known.attach_to(asked, "left_anti").withColumn("problem", F.lit("unknown_aircraft"))
+    return (
+        answered.select("request_id", "row_no", "endpoint", *IDENTITY, *TRACK_ORDER, *STATISTICS),
+        malformed.union(unknown.select(*malformed.columns)),
+    )
+
+
 def answer_co2(requests: DataFrame, observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame) -> DataFrame:
     """Each asked aircraft's hours and CO2 on the asked day; no hours and null CO2 if it was not seen."""
     asked = _accepted(requests, "co2").select("request_id", "icao", "event_day")
@@ -100,7 +123,7 @@ def _as_far_as_asked(positions: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def _pages_of_list(requests: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
-    numbered, length = number_rows(entries, order)
+    numbered, length = number_rows(entries, order, is_unique=True)
     return _fill_pages(requests.withColumns({"start": F.lit(0), "length": F.lit(length)}), numbered)
 
 
