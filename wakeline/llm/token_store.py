@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from wakeline.filesystem import FileSystem
 from wakeline.llm.columnar import Texts, offsets_of, slices_by_size, text_slices
-from wakeline.llm.task_files import attempt_file_name, create_file, open_file
 from wakeline.llm.tokens import ENCODING_BYTES, END_OF_DOCUMENT, Tokenizer
+from wakeline.task_files import attempt_file_name, create_file, open_file
 
 MAGIC = b"WLTOKEN1"
 

@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.filesystem import FileSystem
 from wakeline.llm.columnar import text_slices
-from wakeline.llm.task_files import attempt_file_name, create_file, open_file
 from wakeline.operators.lookup import Lookup
 from wakeline.scratch import materialize
+from wakeline.task_files import attempt_file_name, create_file, open_file
 
 CHUNK_BYTES = 2**20
 FILE_BYTES = 2**30
