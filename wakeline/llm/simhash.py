@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.columnar import offsets_of, over_texts, whole_groups
 from wakeline.operators.components import connected_components, lowest_connected
-from wakeline.operators.frames import local_frame, union_batches
+from wakeline.operators.frames import union_batches
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import first_n_per_group
 from wakeline.scratch import materialize
@@ -93,12 +93,11 @@ def link_fingerprints(
     crowded_entries, crowded_masks = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0]
     settled = []
     while crowded_masks:
-        finer = [(mask, narrower) for mask in crowded_masks for narrower in covering_masks(max_distance, mask)]
-        tables = F.broadcast(local_frame(fingerprints.sparkSession, finer, "mask bigint, finer bigint"))
-        entries = crowded_entries.join(tables, "mask").selectExpr(
-            "finer AS mask", "fingerprint & finer AS bucket", "fingerprint"
-        )
-        if all(len(_hidden_bits(mask)) <= _FEW_BITS for _, mask in finer):
+        finer = {mask: covering_masks(max_distance, mask) for mask in crowded_masks}
+        tables = ", ".join(f"{mask}L, array({', '.join(f'{new}L' for new in masks)})" for mask, masks in finer.items())
+        entries = crowded_entries.selectExpr(f"explode(map({tables})[mask]) AS mask", "fingerprint")
+        entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        if all(len(_hidden_bits(mask)) <= _FEW_BITS for mask in chain(*finer.values())):
             settled.append(entries)
             break
         sizes = entries.where(F.bit_count(F.bitwise_not("mask")) > _FEW_BITS).groupBy("mask", "bucket").count()
