@@ -58,9 +58,11 @@ def test_holes_of_any_width_are_bridged_however_the_search_is_staged(spark, monk
         track("twin", "north", -20.0, 8.0, 450, [step for stretch in stretches for step in stretch]),
         track("twin", "north", -22.0, 9.0, 450, [*range(30), *range(290, 330)]),
         track("twin", "south", 60.0, -170.0, 100, [*range(25), *range(70, 95)]),
+        track("twin", "north", -20.0, 7.0, 450, [*range(30), *range(290, 330)]),
     ]
     assigned = transmitters.assign_transmitters(observations(spark, [report for one in sent for report in one]))
-    assert_rows(assigned.groupBy("transmitter").count(), [("twin/0", 80), ("twin/80", 70), ("twin/150", 50)])
+    expected = [("twin/0", 80), ("twin/80", 70), ("twin/150", 50), ("twin/200", 70)]
+    assert_rows(assigned.groupBy("transmitter").count(), expected)
 
 
 def test_each_transmitter_of_a_shared_address_burns_fuel_at_its_own_rate(spark, reports):

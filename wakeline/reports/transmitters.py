@@ -6,7 +6,7 @@
    other addresses are a single transmitter, and take no part in the steps below.
 3. Spots within reach of each other are linked, and each connected set is a piece of track.
 4. Pieces are chained across reception holes: of all ends and starts that could belong together, those
-   nearest in place and time are joined first. This is done by keyed joins, alike for few pieces and many.
+   nearest in place, time and course are joined first. Keyed joins do this alike for few pieces and many.
 
 Transmitters that pass within a few miles of each other at the same time are taken for one.
 """
@@ -46,13 +46,15 @@ LINK_PERIODS = 2
 TOP_KNOTS = 700
 SLACK_NM = 6
 
-# The width of a gap between two pieces is their distance, plus this many miles for each hour of silence.
+# The width of a gap between two pieces is their distance, plus this many miles for each hour of silence,
+# plus this many for each mile that the second lies from where the first was heading.
 DRIFT_KNOTS = 100
+OFF_COURSE_WEIGHT = 2
 
 _FARTHEST_NM = math.pi * EARTH_RADIUS_NM
 
 # The widths up to which gaps are searched for in turn. The last covers all, so the others change no result.
-SEARCH_STEPS_NM = (100, 1_000, _FARTHEST_NM + 24 * DRIFT_KNOTS)
+SEARCH_STEPS_NM = (100, 1_000, (1 + OFF_COURSE_WEIGHT) * _FARTHEST_NM + 24 * DRIFT_KNOTS)
 
 ADDRESS_DAY = ["icao", "event_day"]
 _FEED_DAY = [*ADDRESS_DAY, "feed"]
@@ -168,11 +170,16 @@ def _owned_spots(spots: DataFrame) -> DataFrame:
     pieces = labelled.groupBy(*ADDRESS_DAY, "piece").agg(
         F.min("spot_id").alias("first_id"),
         F.min("knots").alias("least_knots"),
+        F.greatest(F.max("ts") - F.min("ts"), F.lit(SPOT_SECONDS)).alias("seconds"),
         F.min_by(F.struct("lat", "lon"), in_time).withField("ts", F.min("first_ts")).alias("start"),
         F.max_by(F.struct("lat", "lon"), in_time).withField("ts", F.max("last_ts")).alias("end"),
     )
     moves = (F.col("least_knots") > 0) | (distance_nm("start", "end") > SLACK_NM)
-    lasting = pieces.where(F.col("end.ts") > F.col("start.ts")).withColumn("moves", moves)
+    course = {
+        "lat_per_second": F.expr("(end.lat - start.lat) / seconds"),
+        "lon_per_second": F.expr("(pmod(end.lon - start.lon + 180, 360) - 180) / seconds"),
+    }
+    lasting = pieces.where(F.col("end.ts") > F.col("start.ts")).withColumns({"moves": moves, **course})
     return labelled.join(_owners(materialize(lasting, "track-pieces")), "piece")
 
 
@@ -195,9 +202,8 @@ def _continuations(pieces: DataFrame) -> DataFrame:
     Beacons that resume where they stood are joined first. The other gaps are searched for in widening
     steps, each among what is still loose, so distant pieces are compared only where no near one fits.
     """
-    ends, starts = (
-        pieces.select(*ADDRESS_DAY, "piece", "first_id", "moves", f"{side}.*") for side in ("end", "start")
-    )
+    carried = [*ADDRESS_DAY, "piece", "first_id", "moves", "lat_per_second", "lon_per_second"]
+    ends, starts = pieces.select(*carried, "end.*"), pieces.select(*carried, "start.*")
     still_ends, still_starts = ends.where("NOT moves"), starts.where("NOT moves")
     joins = [greedy_matching(_gaps(pairs_within(still_ends, still_starts, SLACK_NM, ADDRESS_DAY)))]
     for widest in SEARCH_STEPS_NM:
@@ -215,9 +221,11 @@ def _continuations(pieces: DataFrame) -> DataFrame:
 
 
 def _gaps(pairs: DataFrame) -> DataFrame:
-    """The pairs of an end and a start that one transmitter could have made, ranked by distance and silence."""
+    """The pairs of an end and a start that one transmitter could have made, ranked by the width of their gap."""
     silence = F.col("target.ts") - F.col("probe.ts")
-    width = F.col("distance_nm") + DRIFT_KNOTS * silence / HOUR_SECONDS
+    ahead = (F.col(f"probe.{axis}") + F.col(f"probe.{axis}_per_second") * silence for axis in ("lat", "lon"))
+    off_course = distance_nm(F.struct(*ahead).cast("struct<lat: double, lon: double>"), "target")
+    width = F.col("distance_nm") + DRIFT_KNOTS * silence / HOUR_SECONDS + OFF_COURSE_WEIGHT * off_course
     ties = [F.col(f"{side}.first_id").alias(side) for side in ("probe", "target")]
     possible = pairs.where((silence > 0) & (F.col("distance_nm") <= _reach_nm(F.lit(TOP_KNOTS), silence)))
     return possible.select("probe.piece", "target.piece", F.struct(width.alias("width"), *ties)).toDF("a", "b", "rank")
