@@ -10,8 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.llm.columnar import (
     ASCII_NON_ALPHANUMERIC,
@@ -25,7 +26,9 @@ from wakeline.llm.columnar import (
     scramble,
     struct_of,
 )
-from wakeline.llm.frames import with_fields
+from wakeline.llm.frames import other_columns, with_fields
+from wakeline.operators.frames import union_batches
+from wakeline.operators.lookup import Lookup
 from wakeline.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -46,7 +49,7 @@ def find_contamination(
     window_words: int = WINDOW_WORDS,
     bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
 ) -> DataFrame:
-    """Mark where the `text` of each document repeats `window_words` consecutive words of a benchmark item.
+    """Mark where each document (`doc_id`, `text`) repeats `window_words` consecutive words of a benchmark item.
 
     Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z lower-cased.
     An item (`item_id`, `text`) with fewer words than a window must occur whole. Added are:
@@ -57,26 +60,36 @@ def find_contamination(
     - `item_ids`, the items that occur, as distinct sorted strings.
 
     A benchmark of more than `bytes_per_pass` is searched for in several passes, with the same result.
+    Each pass reads the documents and keeps only its hits, which the last one merges with its own.
+
     Null texts and texts without words match nothing. An item without an id marks words but is not listed,
     and items that share an id are listed once. Repeated documents each get their row, an empty benchmark
     leaves all clean, and columns that have the name of an added one are replaced.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    found_so_far = [F.array().cast(_SPANS), F.array().cast("array<string>")]
-    for number, items in enumerate(_portions(benchmark, bytes_per_pass)):
-        if number:
-            # Chained in one stage, the passes would hold all their tables in memory at once.
-            documents = materialize(documents, "searched")
-        search = _Search(items, window_words)
-        documents = with_fields(documents, over_texts(search.findings, _FINDINGS, F.col("text"), *found_so_far))
-        found_so_far = [F.col("spans"), F.col("item_ids")]
-    return documents
+    searches = (_Search(items, window_words) for items in _portions(benchmark, bytes_per_pass))
+    search, earlier_passes = next(searches), []
+    for following in searches:
+        earlier_passes.append(materialize(_hits_by_text(documents, search), "benchmark-hits"))
+        search = following
+
+    added = StructType.fromDDL(_FINDINGS).names
+    rows = documents.select(F.struct(*other_columns(documents, added)).alias("document"))
+    earlier = _nothing_found()
+    if earlier_passes:
+        gathered = [F.flatten(F.collect_list(name)).alias(name) for name in earlier]
+        hits = Lookup(union_batches(*earlier_passes).groupBy("text_key").agg(*gathered), ["text_key"])
+        keyed = rows.select("document", "document.doc_id", _text_key("document.text"))
+        rows = hits.attach_to(keyed, "left", row_id="doc_id")
+        earlier = {name: F.coalesce(name, nothing) for name, nothing in earlier.items()}
+    findings = over_texts(search.findings, _FINDINGS, F.col("document.text"), *earlier.values())
+    return with_fields(rows, findings).select("document.*", *added)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents, with their columns as they are, in which `find_contamination` finds nothing."""
-    wrapped = documents.select(F.struct("*").alias("document"), "text")
+    wrapped = documents.select(F.struct("*").alias("document"), "doc_id", "text")
     return find_contamination(wrapped, benchmark, window_words).where("NOT contaminated").select("document.*")
 
 
@@ -201,6 +214,21 @@ class _Search:
         )
 
 
+def _nothing_found() -> dict[str, Column]:
+    return {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+
+
+def _text_key(text: str) -> Column:
+    return F.sha2(F.col(text).cast("string"), 256).alias("text_key")
+
+
+def _hits_by_text(documents: DataFrame, search: _Search) -> DataFrame:
+    """What one pass finds, once for each distinct text in which it finds anything."""
+    findings = over_texts(search.findings, _FINDINGS, F.col("text"), *_nothing_found().values())
+    found = with_fields(documents.select("text"), findings).where("contaminated")
+    return found.select(_text_key("text"), *_nothing_found()).distinct()
+
+
 def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in at least one list. None exceeds `max_bytes` unless a single item does."""
     items = benchmark.where(F.isnotnull("text")).select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
