@@ -86,7 +86,7 @@ def format_conversations(
     turns = turns.select(
         F.col("conv_id").cast("bigint"),
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        *(F.expr(f"make_valid_utf8(coalesce(string({name}), '')) AS {name}") for name in ("role", "text")),
     ).withColumn("conversation", F.struct("conv_id"))
     long = Lookup(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part), ["conversation"])
     short_turns = long.attach_to(turns, "left_anti").withColumn("part", F.lit(0).cast("bigint"))

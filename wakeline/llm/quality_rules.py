@@ -90,11 +90,10 @@ def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFr
     points = measured.selectExpr("*", *(f"if(base_failed, NULL, {x}) AS x{axis}" for axis, x in enumerate(scaled)))
 
     estimator = MinimumCovarianceDeterminant(len(COORDINATES), rules.support, rules.max_broadcast_bytes)
-    estimates = _estimates(estimator, points.where("NOT base_failed").drop("document"), rules.min_group_size)
+    estimates = _estimates(estimator, points.where("NOT base_failed").drop("document"), rules)
     limit = chi_square_quantile(1 - rules.false_alarm_rate, len(COORDINATES)) ** 0.5
     return (
-        Lookup(estimates, ["group"], rules.max_broadcast_bytes)
-        .attach_to(points, "left", row_id="row_id")
+        estimates.attach_to(points, "left", row_id="row_id")
         .withColumn("distance", F.sqrt(estimator.squared_distance()))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
     )
@@ -108,14 +107,15 @@ def _group(lang: Column, source: Column, whole_language: bool) -> Column:
     )
 
 
-def _estimates(estimator: MinimumCovarianceDeterminant, points: DataFrame, min_group_size: int) -> DataFrame:
+def _estimates(estimator: MinimumCovarianceDeterminant, points: DataFrame, rules: QualityRules) -> Lookup:
     """For each language and source its own estimate, or that of the language if it is too small."""
     language = _group(F.col("group.lang"), F.lit(None), whole_language=True)
     fits = estimator.fit(points.withColumn("group", F.explode(F.array("group", language))))
-    reliable = fits.where(F.col("n") >= min_group_size)
-    small = fits.where(F.col("n") < min_group_size).select(F.col("group").alias("small"), language.alias("group"))
-    borrowed = small.join(reliable, "group").drop("group").withColumnRenamed("small", "group")
-    return reliable.unionByName(borrowed)
+    is_reliable, is_language = F.col("n") >= rules.min_group_size, F.col("group.whole_language")
+    languages = Lookup(fits.where(is_reliable & is_language), ["group"], rules.max_broadcast_bytes)
+    small = fits.where(~is_reliable).select(F.col("group").alias("small"), language.alias("group"))
+    borrowed = languages.attach_to(small, row_id="small").drop("group").withColumnRenamed("small", "group")
+    return Lookup(fits.where(is_reliable).unionByName(borrowed), ["group"], rules.max_broadcast_bytes)
 
 
 def _with_statistics(rows: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class TokenTotals:
 
         The frames hold one row per document, as `count_tokens` gives them, with `source` and `lang`. `revised`
         is the counts before and the counts after a change, which may also move a document to another source,
-        language or tokenizer. The work is that of summing these rows, however large the corpus is.
+        language or tokenizer. Only these rows and the totals are read, however large the corpus is.
 
         A null source or language is a group like any other, and a null count is 0. Repeated rows count as
         often as they occur, and other columns are ignored. An empty batch only records its id. A batch that
