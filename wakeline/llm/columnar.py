@@ -9,14 +9,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Index arrays are many times as large as the text that they describe, so batches are cut to about this size.
 PIECE_BYTES = 2**20
 
 # What a row counts for besides its text, so that a piece of the usual size has at most 65,536 rows.
-_BYTES_PER_ROW = 16
+_BYTES_PER_ROW = 32
+
+# A batch is held several times over, outside the JVM's heap and in Python. Spark's default is 64 MB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 * 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -112,8 +116,10 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 def slices_by_size(sizes: np.ndarray, limit: int = PIECE_BYTES) -> list[slice]:
-    """Cut rows into runs whose sizes, but for that of their last row, add up to less than `limit`."""
-    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit)) + 1
+    """Cut rows into even runs of about `limit`: but for its last row, none is more than half as large again."""
+    offsets = offsets_of(sizes)
+    run_size = offsets[-1] // max(1, round(offsets[-1] / limit)) + 1
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // run_size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 
@@ -130,9 +136,18 @@ def over_texts(
         pieces = text_slices(columns[0], limit)
         return pa.concat_arrays([function(*(column[piece] for column in columns)) for piece in pieces])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_pieces, result_type)(text.cast("string"), *others)
 
 
+def over_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut rows that are sorted by `keys` so that no group spans two batches. Each comes with its groups' offsets."""
     unfinished: list[pa.RecordBatch] = []
@@ -147,6 +162,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield rows, np.array([0, len(rows)])
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark offers this only as a setting of the session. One that the user has made is left alone."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _differs_from_previous(column: pa.Array) -> np.ndarray:
     before, after = column[:-1], column[1:]
     differs = pc.coalesce(pc.not_equal(before, after), pc.xor(before.is_null(), after.is_null()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.columnar import Texts, offsets_of, ranges, text_slices
+from wakeline.llm.columnar import Texts, offsets_of, over_batches, ranges, text_slices
 from wakeline.llm.frames import other_columns
 from wakeline.llm.tokens import ENCODING_BYTES, END_OF_DOCUMENT, TokenIds, Tokenizer
 from wakeline.operators.frames import local_frame
@@ -56,7 +56,7 @@ def cut_into_pieces(
                 encoded = tokenizer.encode(batch["text"][rows]).each_followed_by(end_id)
                 yield _pieces(batch["doc_id"][rows], encoded, capacity)
 
-    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(cut, _PIECES)
+    return over_batches(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), cut, _PIECES)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.filesystem import FileSystem
-from wakeline.llm.columnar import Texts, offsets_of, slices_by_size, text_slices
+from wakeline.llm.columnar import Texts, offsets_of, over_batches, slices_by_size, text_slices
 from wakeline.llm.tokens import ENCODING_BYTES, END_OF_DOCUMENT, Tokenizer
 from wakeline.task_files import attempt_file_name, create_file, open_file
 
@@ -75,7 +75,7 @@ def write_token_store(
 
     index = f"index/{len(files.names(f'{path}/index/*')):04d}"
     (
-        documents.mapInArrow(lambda batches: _compress(batches, serializer, dictionary, last_ids), _FRAMES)
+        over_batches(documents, lambda batches: _compress(batches, serializer, dictionary, last_ids), _FRAMES)
         .repartitionById(n_shards, "shard")
         .sortWithinPartitions("doc_id", "n_tokens", "frame")
         .mapInArrow(lambda batches: _write_shard(batches, f"{root}/shards", MAGIC + digest), _INDEX)

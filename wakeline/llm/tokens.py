@@ -27,9 +27,9 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 # Every call searches all remembered fragments, so texts should come about this many bytes at a time.
-ENCODING_BYTES = 4 * 2**20
+ENCODING_BYTES = 2 * 2**20
 
-_MAX_REMEMBERED_BYTES = 40 * 2**20
+_MAX_REMEMBERED_BYTES = 24 * 2**20
 _FRAGMENTS_PER_RUN = 64
 _BYTES_PER_CALL = 2**12
 
@@ -100,6 +100,7 @@ class Encoder:
         fragments = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         ids = self._ids_of(fragments.dictionary).take(fragments.indices)
         offsets = ids.offsets.to_numpy()[cuts.searchsorted(texts.offsets)]
+        pa.default_memory_pool().release_unused()
         return TokenIds(ids.values.to_numpy(), offsets.astype(np.int64))
 
     def _safe_cuts(self, texts: Texts) -> np.ndarray:
