@@ -73,7 +73,11 @@ def apply_quality_rules(
 
 def drop_outliers(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents, with their columns as they are, that `apply_quality_rules` keeps."""
-    return _judge(documents, F.struct("*"), rules).where("kept").select("document.*")
+    group = _group(F.col("lang"), F.col("source"), whole_language=False).alias("group")
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"), group)
+    rejected = _judge(documents, identity, rules).where("NOT kept").select(F.col("document").alias("identity"))
+    rows = documents.select(identity.alias("identity"), F.struct("*").alias("document"))
+    return rows.join(materialize(rejected.distinct(), "outliers"), "identity", "left_anti").select("document.*")
 
 
 def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
