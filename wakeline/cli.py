@@ -174,7 +174,6 @@ _OPTIONS = {
     "--months": {"type": _day, "nargs": "+", "help": "YYYY-MM; by default all that the source has"},
     "--file-limit": {"type": int, "help": "the most files to take per feed and day"},
     "--strict": {"action": "store_true", "help": "fail on a bad file instead of quarantining it"},
-    "--revisit": {"action": "store_true", "help": "retry the failed downloads of finished months"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 100},
     "--num-results": {"type": int, "default": argparse.SUPPRESS, "help": "rows per page"},
@@ -298,11 +297,11 @@ def _raw_to_co2(run: Run) -> DataFrame:
     return emissions.raw_to_co2(run.snapshots("raw_snapshots"), run.fuel_documents, run.lake)
 
 
-@_command("backfill", "first", "last", *_ARCHIVE, "--dumps", "--rates", "--revisit", "--output")
+@_command("backfill", "first", "last", *_ARCHIVE, "--dumps", "--rates", "--output")
 def _backfill(run: Run) -> DataFrame:
     """Run all four loads over a range of months."""
     sources = backfill.BackfillSources(run.archive, run.registry_lines, run.fuel_documents)
-    return backfill.monthly_backfill(sources, run.lake, run.first, run.last, run.file_limit, revisit=run.revisit)
+    return backfill.monthly_backfill(sources, run.lake, run.first, run.last, run.file_limit)
 
 
 @_command("build", "target", "--lake", "--data")

@@ -15,13 +15,8 @@ from wakeline.functions.days import day_literal, source_day, source_days
 from wakeline.operators.frames import local_frame, union_batches
 from wakeline.parallel import run_together
 from wakeline.plans import fuel, gold, landing, positions, registry
-from wakeline.scratch import materialize
-from wakeline.sources.archive import REQUEST_COLUMNS, Archive
-from wakeline.sources.index_pages import listed_files
+from wakeline.sources.archive import Archive
 from wakeline.sources.lake import Lake
-from wakeline.sources.table import TableSpec
-
-LOADED_MONTHS = TableSpec("backfill/loaded_months", schema="month date")
 
 _COUNTED = ["n_landed", "n_failed", "n_rejected", "n_silver_rows"]
 _SNAPSHOT_TABLES = [
@@ -59,14 +54,12 @@ def monthly_backfill(
     last: date,
     file_limit: int | None = None,
     months_per_batch: int = 12,
-    revisit: bool = False,
 ) -> DataFrame:
     """Load positions, daily gold, registry dumps and fuel rates for the months from `first` to `last`.
 
     The tables themselves record what has been loaded, so a rerun finishes a failed run and takes in input that
     has appeared since. The outcome does not depend on `months_per_batch`, which bounds the work that a failure
-    can undo. A month whose archive files have been loaded is not listed again, except with `revisit`, which
-    also retries its failed downloads.
+    can undo. `file_limit` asks only for the first names of each feed and day.
 
     Returns `backfill_report`.
     """
@@ -74,7 +67,7 @@ def monthly_backfill(
     for start in range(0, len(months), months_per_batch):
         batch = months[start : start + months_per_batch]
         run_together(
-            partial(_load_flights_and_registry, sources, lake, batch, file_limit, revisit),
+            partial(_load_flights_and_registry, sources, lake, batch, file_limit),
             partial(fuel.load_fuel_rates, _in_months(sources.fuel_documents, "doc_day", batch), lake),
         )
     return backfill_report(lake, months)
@@ -94,25 +87,15 @@ def backfill_report(lake: Lake, months: Sequence[date]) -> DataFrame:
 
 
 def _load_flights_and_registry(
-    sources: BackfillSources, lake: Lake, months: list[date], file_limit: int | None, revisit: bool
+    sources: BackfillSources, lake: Lake, months: list[date], file_limit: int | None
 ) -> None:
     """Gold and the registry both write the served aircraft, so they take turns."""
-    journal = lake.open(LOADED_MONTHS)
-    loaded = {row.month for row in journal.read().collect()}
-    if due := [month for month in months if revisit or month not in loaded]:
-        listed = materialize(listed_files(sources.archive.index_pages(due)), "listed-files")
-        wanted = union_batches(
-            positions.wanted_files(listed, lake, file_limit, sources.stored_elsewhere),
-            gold.wanted_files(listed, lake, file_limit),
-        )
-        landing.write_bronze(sources.archive, wanted.select(*REQUEST_COLUMNS).distinct(), lake)
-        silver = landing.convert_new_files(lake)
-        run_together(
-            partial(positions.serve_positions, silver, lake, sources.stored_elsewhere),
-            partial(gold.serve_gold, silver, lake),
-        )
-        with_files = lake.open(landing.BRONZE).days().intersection(due)
-        journal.append(local_frame(lake.spark, zip(with_files - loaded), journal.schema))
+    gold.land_first_files(sources.archive, lake, months, file_limit)
+    silver = landing.convert_new_files(lake)
+    run_together(
+        partial(positions.serve_positions, silver, lake, sources.stored_elsewhere),
+        partial(gold.serve_gold, silver, lake),
+    )
     registry.load_registry(_in_months(sources.registry_lines, "dump_day", months), lake)
 
 

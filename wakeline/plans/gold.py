@@ -41,14 +41,14 @@ def build_daily_gold(
     finished, and a file that arrives on a later try is the only one parsed. `file_limit` asks only for the
     first names of each feed and day.
     """
-    listed = listed_files(archive.index_pages(first_days(months)))
-    landing.write_bronze(archive, wanted_files(listed, lake, file_limit), lake)
+    land_first_files(archive, lake, months, file_limit)
     serve_gold(landing.convert_new_files(lake), lake)
 
 
-def wanted_files(listed: DataFrame, lake: Lake, file_limit: int | None) -> DataFrame:
-    """Those of the first `file_limit` listed files that have not landed."""
-    return pending_files(first_n_files(listed, file_limit, NAME_ORDER), lake.open(landing.BRONZE).read(), "url")
+def land_first_files(archive: Archive, lake: Lake, months: Sequence[date] | None, file_limit: int | None) -> None:
+    """Download those of each folder's first `file_limit` listed files that have not landed."""
+    listed = first_n_files(listed_files(archive.index_pages(first_days(months))), file_limit, NAME_ORDER)
+    landing.write_bronze(archive, pending_files(listed, lake.open(landing.BRONZE).read(), "url"), lake)
 
 
 def serve_gold(silver: Table, lake: Lake) -> None:

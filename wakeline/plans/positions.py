@@ -46,18 +46,11 @@ def load_positions(
     `stored_elsewhere` lists a file lake (`schemas.LAKE_OBJECTS`) whose bronze files are not loaded again.
     """
     listed = listed_files(archive.index_pages(first_days(months)))
-    landing.write_bronze(archive, wanted_files(listed, lake, file_limit, stored_elsewhere), lake, strict)
+    wanted = _not_stored(pending_files(listed, lake.open(landing.BRONZE).read(), "url"), "url", stored_elsewhere)
+    landing.write_bronze(archive, first_n_files(wanted, file_limit, PAGE_ORDER), lake, strict)
     serve_positions(landing.convert_new_files(lake, strict), lake, stored_elsewhere)
 
 
-def wanted_files(
-    listed: DataFrame, lake: Lake, file_limit: int | None, stored_elsewhere: DataFrame | None
-) -> DataFrame:
-    """The next `file_limit` of the listed files that have not landed."""
-    pending = pending_files(listed, lake.open(landing.BRONZE).read(), "url")
-    return first_n_files(_not_stored(pending, "url", stored_elsewhere), file_limit, PAGE_ORDER)
-
-
 def serve_positions(silver: Table, lake: Lake, stored_elsewhere: DataFrame | None = None) -> None:
     """Upsert the positions of silver's new records. Only the parts that hold one of their ids are rewritten."""
     (positions,) = lake.ensure_tables([POSITIONS])
