@@ -65,6 +65,21 @@ def test_holes_of_any_width_are_bridged_however_the_search_is_staged(spark, monk
     assert_rows(assigned.groupBy("transmitter").count(), expected)
 
 
+def test_callsigns_part_two_departures_from_one_runway_but_not_one_aircraft_that_changes_its_own(spark):
+    def named(callsign, *arguments):
+        return [report | {"flight": callsign} for report in track(*arguments)]
+
+    first = named("ONE ", "twin", "north", 0, 8.0, 150, range(60))
+    second = named("TWO", "twin", "north", 0, 8.01, 90, range(50))
+    first[7]["flight"], second[9]["lat"] = "@@@@@@@@", None
+    renamed = named("OLD", "lone", "north", 9, 8.0, 200, range(27))
+    renamed += named("NEW", "lone", "north", 9, 8.0, 200, range(27, 40))
+    assigned = transmitters.assign_transmitters(observations(spark, [*second, *first, *renamed]))
+    # The garbled report lies in a cell with both aircraft, so it may go to either.
+    counts = assigned.where("obs_id <> 57").groupBy("transmitter").count()
+    assert_rows(counts, [("twin/0", 50), ("twin/50", 59), ("lone", 40)])
+
+
 def test_each_transmitter_of_a_shared_address_burns_fuel_at_its_own_rate(spark, reports):
     aircraft = frame(spark, schemas.AIRCRAFT, [{"icao": icao, "type": "B738"} for icao in ("twin", "lone")])
     rates = frame(spark, schemas.FUEL_RATES, [("B738", "", 850.0, "", ""), ("C172", "", 9.0, "", "")])

@@ -1,14 +1,14 @@
 """Telling apart transmitters that share one address, such as factory defaults and clones.
 
-1. Located reports are condensed into spots: an address in one small cell during half a minute.
+1. Located reports are condensed into spots: an address and callsign in one small cell during half a minute.
    However many feeds and reports there are, a spot thus has a bounded number of neighbours.
-2. An address is shared on a day if one lasting spot cannot be reached from the one before it. All
-   other addresses are a single transmitter, and take no part in the steps below.
-3. Spots within reach of each other are linked, and each connected set is a piece of track.
+2. An address is shared on a day if one lasting spot cannot be reached from the one before it, or if
+   it keeps sending two callsigns at once. All other addresses are a single transmitter.
+3. Spots of one callsign within reach of each other are linked, and each connected set is a piece of track.
 4. Pieces are chained across reception holes: of all ends and starts that could belong together, those
    nearest in place, time and course are joined first. Keyed joins do this alike for few pieces and many.
 
-Transmitters that pass within a few miles of each other at the same time are taken for one.
+Transmitters that pass within a few miles of each other at the same time are told apart only by callsign.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from wakeline.functions.emissions import hours_flown
 from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import EARTH_RADIUS_NM, distance_nm, grid_cell, is_on_globe
 from wakeline.functions.numbers import to_number
-from wakeline.functions.text import null_if_blank
+from wakeline.functions.text import blank_if_null, null_if_blank
 from wakeline.operators.bitmaps import pack_steps
 from wakeline.operators.components import connected_components
 from wakeline.operators.frames import union_batches
@@ -51,22 +51,26 @@ SLACK_NM = 6
 DRIFT_KNOTS = 100
 OFF_COURSE_WEIGHT = 2
 
+# A callsign changes from flight to flight, so another one only widens a gap by this much.
+NEW_CALLSIGN_NM = 500
+
 _FARTHEST_NM = math.pi * EARTH_RADIUS_NM
 
 # The widths up to which gaps are searched for in turn. The last covers all, so the others change no result.
-SEARCH_STEPS_NM = (100, 1_000, (1 + OFF_COURSE_WEIGHT) * _FARTHEST_NM + 24 * DRIFT_KNOTS)
+SEARCH_STEPS_NM = (100, 1_000, (1 + OFF_COURSE_WEIGHT) * _FARTHEST_NM + 24 * DRIFT_KNOTS + NEW_CALLSIGN_NM)
 
 ADDRESS_DAY = ["icao", "event_day"]
 _FEED_DAY = [*ADDRESS_DAY, "feed"]
-_SPOT = [*ADDRESS_DAY, "period", "cell_lat", "cell_lon"]
+_CELL = [*ADDRESS_DAY, "period", "cell_lat", "cell_lon"]
+_SPOT = [*_CELL, "callsign"]
 
 
 def assign_transmitters(observations: DataFrame) -> DataFrame:
     """Name the `transmitter` of every keyed observation.
 
     That is the address itself, unless it `is_shared` that day. Then it is `<address>/<first obs_id>`.
-    Stray fixes and reports without a position go to the transmitter that their feed hears most, or to
-    `<address>/unplaced` if that feed locates none.
+    Stray fixes and reports without a position go to the transmitter that their feed hears most, if possible
+    under their callsign, or to `<address>/unplaced` if that feed locates none.
     """
     is_located = is_on_globe() & ((F.col("lat") != 0) | (F.col("lon") != 0))
     reports = select_positions(
@@ -74,6 +78,7 @@ def assign_transmitters(observations: DataFrame) -> DataFrame:
         "obs_id",
         "feed",
         null_if_blank("t").alias("type"),
+        blank_if_null(F.regexp_extract("flight", r"\A *(\w+) *\z", 1)).alias("callsign"),
         # Half as much again as the reported speed allows for acceleration. An unknown speed may be any.
         F.least(F.abs(to_number("gs")) * 1.5, F.lit(TOP_KNOTS)).alias("knots"),
         utc_day("ts").alias("event_day"),
@@ -86,9 +91,11 @@ def assign_transmitters(observations: DataFrame) -> DataFrame:
     contested = shared.attach_to(heard, "left_semi")
     spots = materialize(_condensed(contested), "shared-spots")
     owners = Lookup(_owned_spots(spots).select(*_SPOT, "owner"), _SPOT)
-    usual_owners = Lookup(_usual_owners(owners.attach_to(contested)), _FEED_DAY)
-    attributed = owners.attach_to(usual_owners.attach_to(shared.attach_to(reports), "left"), "left")
-    suffix = F.coalesce(F.coalesce("owner", "usual_owner").cast("string"), F.lit("unplaced"))
+    attributed = owners.attach_to(shared.attach_to(reports), "left")
+    fallbacks = {"callsign_owner": [*_FEED_DAY, "callsign"], "feed_owner": _FEED_DAY}
+    for name, keys in fallbacks.items():
+        attributed = _usual_owners(owners.attach_to(contested), keys, name).attach_to(attributed, "left")
+    suffix = F.coalesce(F.coalesce("owner", *fallbacks).cast("string"), F.lit("unplaced"))
     return (
         union_batches(attributed, shared.attach_to(reports, "left_anti"))
         .fillna(False, "is_shared")
@@ -150,18 +157,28 @@ def _shared_addresses(spots: DataFrame) -> DataFrame:
         with_neighbours(instants, "icao")
         .where(in_two_places | (distance_nm("previous.south_west", "south_west") > reach))
         .select("icao", utc_day("ts").alias("event_day"))
+        .union(_with_two_callsigns(spots))
         .distinct()
     )
 
 
+def _with_two_callsigns(spots: DataFrame) -> DataFrame:
+    """A change of callsign puts two into a single period, but not into several periods close together."""
+    periods = spots.where(_lasts() & (F.col("callsign") != "")).groupBy(*ADDRESS_DAY, "period")
+    mixed = periods.agg((F.min("callsign") < F.max("callsign")).alias("is_mixed")).where("is_mixed")
+    return mixed.groupBy(*ADDRESS_DAY, F.expr("period DIV 4")).count().where("count > 1").select(*ADDRESS_DAY)
+
+
 def _owned_spots(spots: DataFrame) -> DataFrame:
     """Add the `owner` to every spot that is part of a lasting piece of track."""
-    places = spots.select(*ADDRESS_DAY, "period", "spot_id", "ts", "lat", "lon", "knots")
+    # Reports that lack a callsign are taken to belong with others in their cell that have one.
+    callsign = F.coalesce(null_if_blank("callsign"), F.max("callsign").over(Window.partitionBy(*_CELL)))
+    places = spots.select(*ADDRESS_DAY, "period", callsign.alias("callsign"), "spot_id", "ts", "lat", "lon", "knots")
     probes = places.withColumn("period", F.explode(F.sequence("period", F.col("period") + LINK_PERIODS)))
     radius = SLACK_NM + TOP_KNOTS * (LINK_PERIODS + 1) * SPOT_SECONDS / HOUR_SECONDS
     reach = _reach_nm(F.greatest("probe.knots", "target.knots"), F.col("target.ts") - F.col("probe.ts"))
     links = (
-        pairs_within(probes, places, radius, [*ADDRESS_DAY, "period"])
+        pairs_within(probes, places, radius, [*ADDRESS_DAY, "period", "callsign"])
         .where(F.col("distance_nm") <= reach)
         .select(F.col("probe.spot_id").alias("a"), F.col("target.spot_id").alias("b"))
     )
@@ -169,6 +186,7 @@ def _owned_spots(spots: DataFrame) -> DataFrame:
     in_time = F.struct("ts", "spot_id")
     pieces = labelled.groupBy(*ADDRESS_DAY, "piece").agg(
         F.min("spot_id").alias("first_id"),
+        F.max("callsign").alias("callsign"),
         F.min("knots").alias("least_knots"),
         F.greatest(F.max("ts") - F.min("ts"), F.lit(SPOT_SECONDS)).alias("seconds"),
         F.min_by(F.struct("lat", "lon"), in_time).withField("ts", F.min("first_ts")).alias("start"),
@@ -183,9 +201,9 @@ def _owned_spots(spots: DataFrame) -> DataFrame:
     return labelled.join(_owners(materialize(lasting, "track-pieces")), "piece")
 
 
-def _usual_owners(owned_spots: DataFrame) -> DataFrame:
-    counts = owned_spots.groupBy(*_FEED_DAY, "owner").count()
-    return counts.groupBy(*_FEED_DAY).agg(most_frequent("owner", "count").alias("usual_owner"))
+def _usual_owners(owned_spots: DataFrame, keys: list[str], name: str) -> Lookup:
+    counts = owned_spots.groupBy(*keys, "owner").count()
+    return Lookup(counts.groupBy(*keys).agg(most_frequent("owner", "count").alias(name)), keys)
 
 
 def _owners(pieces: DataFrame) -> DataFrame:
@@ -202,7 +220,7 @@ def _continuations(pieces: DataFrame) -> DataFrame:
     Beacons that resume where they stood are joined first. The other gaps are searched for in widening
     steps, each among what is still loose, so distant pieces are compared only where no near one fits.
     """
-    carried = [*ADDRESS_DAY, "piece", "first_id", "moves", "lat_per_second", "lon_per_second"]
+    carried = [*ADDRESS_DAY, "piece", "first_id", "callsign", "moves", "lat_per_second", "lon_per_second"]
     ends, starts = pieces.select(*carried, "end.*"), pieces.select(*carried, "start.*")
     still_ends, still_starts = ends.where("NOT moves"), starts.where("NOT moves")
     joins = [greedy_matching(_gaps(pairs_within(still_ends, still_starts, SLACK_NM, ADDRESS_DAY)))]
@@ -226,6 +244,7 @@ def _gaps(pairs: DataFrame) -> DataFrame:
     ahead = (F.col(f"probe.{axis}") + F.col(f"probe.{axis}_per_second") * silence for axis in ("lat", "lon"))
     off_course = distance_nm(F.struct(*ahead).cast("struct<lat: double, lon: double>"), "target")
     width = F.col("distance_nm") + DRIFT_KNOTS * silence / HOUR_SECONDS + OFF_COURSE_WEIGHT * off_course
+    width += F.when(F.col("probe.callsign") == F.col("target.callsign"), 0).otherwise(NEW_CALLSIGN_NM)
     ties = [F.col(f"{side}.first_id").alias(side) for side in ("probe", "target")]
     possible = pairs.where((silence > 0) & (F.col("distance_nm") <= _reach_nm(F.lit(TOP_KNOTS), silence)))
     return possible.select("probe.piece", "target.piece", F.struct(width.alias("width"), *ties)).toDF("a", "b", "rank")
