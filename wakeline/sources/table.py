@@ -163,7 +163,9 @@ class Table:
         """The parts that can hold rows as late as the earliest `time` of `rows`, or later."""
         if not self._parts:
             return []
-        day, hour = rows.agg(F.min(time).alias("time")).select(utc_day("time"), utc_hour("time")).first()
+        first, day, hour = rows.agg(F.min(time).alias("time")).select("time", utc_day("time"), utc_hour("time")).first()
+        if first is None:
+            return []
         earliest = (day.isoformat(), hour) if day else ("", 0)
         return [part for part in self._parts if part.hour is None or (part.day, part.hour) >= earliest]
 
