@@ -75,10 +75,13 @@ def drop_near_duplicates(
     stamped = materialize(stamped, "fingerprints")
     led = _leaders(stamped, F.col("identity"), max_distance).attach_to(stamped, row_id="identity")
     followers = led.where(F.col("identity") != F.col("leader")).select("identity").distinct()
-    rows = documents.select(identity, F.struct("*").alias("document"))
+    # With exactly the stored type, the join needs no cast and can use the partitions of the window.
+    rows = documents.select(identity.cast(stamped.schema["identity"].dataType), F.struct("*").alias("document"))
     rows = rows.withColumn("tie_breaker", F.xxhash64(F.col("document").cast("string")))
     unrepeated = first_n_per_group(rows, ["identity"], ["tie_breaker"], 1, "copy")
-    return unrepeated.join(followers, "identity", "left_anti").select("document.*")
+    # Catalyst would move an anti join below the window, where it needs a shuffle of its own.
+    marked = unrepeated.join(followers.withColumn("follows", F.lit(True)), "identity", "left")
+    return marked.where(F.isnull("follows")).select("document.*")
 
 
 def link_fingerprints(
