@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a skewed join even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small write to many hours is mostly the opening of files, which should not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing the hours of a few days is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Let adaptive execution merge the small partitions of a cached batch as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Micro-batches and graph passes repeat the same plans, whose compiled code overflows the default cache.
