@@ -21,14 +21,19 @@ from wakeline.operators.chunks import EDGES_PER_CHUNK, in_chunks
 from wakeline.scratch import materialize
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK, min_edges_per_task: int | None = None
+) -> DataFrame:
     """Label every `node` of the undirected edges (`a`, `b`) with a `component`.
 
-    The label is one of the component's nodes, but which one may differ from run to run.
+    The label is one of the component's nodes, but which one may differ from run to run. With
+    `min_edges_per_task`, each pass counts its edges and uses no more tasks than they can fill. A shrunken graph
+    that is spread over all shuffle partitions would need many more passes.
     """
     levels = []
     for seed in count():
-        merged = materialize(_merge_locally(edges, seed, edges_per_chunk), "merged-nodes")
+        max_tasks = edges.count() // min_edges_per_task + 1 if min_edges_per_task else None
+        merged = materialize(_merge_locally(edges, seed, edges_per_chunk, max_tasks), "merged-nodes")
         parents = merged.where("at_home").groupBy("node").agg(F.min("root").alias("component"))
         levels.append(parents)
         edges = (
@@ -50,11 +55,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
-def _merge_locally(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, seed: int, edges_per_chunk: int, max_tasks: int | None) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
+    ranged = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")).repartitionByRange("a", "b")
     return (
-        edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-        .repartitionByRange("a", "b")
+        (ranged.coalesce(max_tasks) if max_tasks else ranged)
         .sortWithinPartitions("a")
         .withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
         .mapInArrow(
