@@ -32,6 +32,8 @@ CROWDED_BUCKET = 2_048
 # A bucket whose mask hides no more bits than this cannot hold over 65,536 fingerprints, and is never divided.
 _FEW_BITS = 16
 
+_LINKS_PER_TASK = 100_000
+
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits, as a bigint, that are set in the XXH64 (seed 42) of over half of a text's shingles.
@@ -141,7 +143,7 @@ def _leaders(stamped: DataFrame, rank: Column, max_distance: int) -> Lookup:
     distinct = stamped.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
     distinct = materialize(distinct, "distinct-fingerprints")
     links = materialize(link_fingerprints(distinct, max_distance), "links")
-    components = connected_components(links).toDF("fingerprint", "component")
+    components = connected_components(links, min_edges_per_task=_LINKS_PER_TASK).toDF("fingerprint", "component")
     grouped = distinct.join(components, "fingerprint", "left").where("n_rows > 1 OR component IS NOT NULL")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")), "groups")
     least = Lookup(grouped.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
