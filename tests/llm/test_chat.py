@@ -83,6 +83,19 @@ def test_a_long_conversation_comes_in_parts_that_add_up(spark, many_tasks):
     assert ordered(row[:-1] for row in found) == ordered(digests(rows))
 
 
+def test_a_few_very_long_turns_come_in_parts_too(spark, many_tasks):
+    rows = [
+        *((1, turn, "assistant", f"{turn}é" * 150) for turn in range(5)),
+        *[(2, 0, "user", "Go on."), (2, 1, "assistant", "on and " * 500), (3, 0, "user", "short")],
+        *[(4, None, None, None)] * 7,
+    ]
+    parts = format_conversations(frame(spark, TURNS, rows), turns_per_part=6, bytes_per_part=1_000)
+    assert ordered(parts.select("conv_id", "part", "n_turns").collect()) == ordered(
+        [(1, 0, 2), (1, 1, 2), (1, 2, 1), (2, 0, 1), (2, 1, 1), (3, 0, 1), (4, 0, 6), (4, 1, 1)]
+    )
+    assert ordered(digest_conversations(parts).drop("formatted_chars").collect()) == ordered(digests(rows))
+
+
 def test_every_turn_of_the_sample_is_formatted(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/conversations.parquet").collect()
     formatted = queries.formatted_conversations(spark, sample_dir).collect()

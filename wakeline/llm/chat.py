@@ -18,11 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.columns import nulls_last
-from wakeline.llm.columnar import PIECE_BYTES, Texts, lists_by_row, offsets_of, owner_of, struct_of, whole_groups
+from wakeline.llm.columnar import (
+    PIECE_BYTES,
+    Texts,
+    lists_by_row,
+    offsets_of,
+    over_batches,
+    owner_of,
+    struct_of,
+    whole_groups,
+)
 from wakeline.operators.lookup import Lookup
 from wakeline.operators.ordering import number_rows
 
 TURNS_PER_PART = 2_000
+BYTES_PER_PART = 16 * 2**20
 
 _ORDER = ("conv_id", "turn", "role", "text")
 _FORMATTED = (
@@ -71,33 +81,39 @@ def unescape(text: str) -> str:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
+    bytes_per_part: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Format the rows (`conv_id`, `turn`, `role`, `text`) of each conversation in order of `turn`.
 
     A row of the result has `conv_id`, `part`, `n_turns`, `formatted`, `loss_spans` and `is_whole`. The spans
     cover the texts of the template's trained roles, by character, from 0 and with exclusive ends. A
-    conversation of more than `turns_per_part` rows is not whole: it comes in parts of that many, numbered
-    from 0 and made by different tasks, whose texts add up to the whole one.
+    conversation of more than `turns_per_part` rows, or more than `bytes_per_part` in roles and texts, is not
+    whole: it comes in parts within both limits, numbered from 0 and made by different tasks, whose texts add
+    up to the whole one. A turn is never cut, so one that is too large by itself is a part of its own.
 
     A null role or text is empty. Rows without a turn come last, ties are ordered by role and text, and
     repeated rows are all kept. Rows without a `conv_id` are one conversation. Other columns are ignored.
     """
+    if turns_per_part < 1 or bytes_per_part < 1:
+        raise ValueError("A part needs room for at least one turn and one byte.")
     turns = turns.select(
         F.col("conv_id").cast("bigint"),
         "turn",
         *(F.expr(f"make_valid_utf8(coalesce(string({name}), '')) AS {name}") for name in ("role", "text")),
     ).withColumn("conversation", F.struct("conv_id"))
-    long = Lookup(turns.groupBy("conversation").count().where(F.col("count") > turns_per_part), ["conversation"])
+    long = _long_conversations(turns, turns_per_part, bytes_per_part)
     short_turns = long.attach_to(turns, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
     formatted = _format_parts(short_turns, template).withColumn("is_whole", F.lit(True))
     if long.table.isEmpty():
         return formatted
 
-    numbered, _ = number_rows(long.attach_to(turns, "left_semi"), _ORDER)
+    numbered, _ = number_rows(long.attach_to(turns), _ORDER)
     beginnings = Lookup(numbered.groupBy("conversation").agg(F.min("row_no").alias("first")), ["conversation"])
     long_turns = beginnings.attach_to(numbered, row_id="row_no")
-    parts = _format_parts(long_turns.withColumn("part", F.expr(f"(row_no - first) DIV {turns_per_part:d}")), template)
+    parts = _format_parts(long_turns.withColumn("part", F.expr("(row_no - first) DIV n_per_part")), template)
     return formatted.unionByName(parts.withColumn("is_whole", F.lit(False)))
 
 
@@ -118,7 +134,17 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
             yield pa.record_batch(list(columns), names=list(some[0]))
 
     in_parts = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return formatted.where("is_whole").unionByName(in_parts).mapInArrow(digest, _DIGESTS)
+    return over_batches(formatted.where("is_whole").unionByName(in_parts), digest, _DIGESTS)
+
+
+def _long_conversations(turns: DataFrame, turns_per_part: int, bytes_per_part: int) -> Lookup:
+    """Each conversation beyond a limit, with `n_per_part`: so many of even its longest turn stay within both."""
+    size = F.octet_length("role").cast("bigint") + F.octet_length("text")
+    is_long = (F.count("*") > turns_per_part) | (F.sum(size) > bytes_per_part)
+    n_fitting = F.floor(bytes_per_part / F.greatest(F.max(size), F.lit(1)))
+    n_per_part = F.greatest(F.least(n_fitting, F.lit(turns_per_part)), F.lit(1))
+    measured = turns.groupBy("conversation").agg(is_long.alias("is_long"), n_per_part.alias("n_per_part"))
+    return Lookup(measured.where("is_long").drop("is_long"), ["conversation"])
 
 
 def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -129,7 +155,7 @@ def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     in_order = in_order.sortWithinPartitions("conv_id", "part", *nulls_last(*_ORDER[1:]))
     escaped = [_escaped(F.col(name), template).alias(name) for name in ("role", "text")]
     is_trained = F.col("role").isin(*template.trained_roles).alias("is_trained")
-    return in_order.select("conv_id", "part", is_trained, *escaped).mapInArrow(assemble, _FORMATTED)
+    return over_batches(in_order.select("conv_id", "part", is_trained, *escaped), assemble, _FORMATTED)
 
 
 def _escaped(text: Column, template: ChatTemplate) -> Column:
