@@ -88,3 +88,12 @@ def test_damage_is_noticed(spark, store):
     (store / "dictionary.zdict").write_bytes(b"another dictionary")
     with pytest.raises(ValueError, match="dictionary"):
         read_token_store(spark, store)
+
+
+def test_more_documents_make_more_shards_and_not_larger_ones(spark, tmp_path, tokenizer, encode):
+    rows = [(doc_id, "The same few words.") for doc_id in range(200)]
+    write_token_store(documents(spark, rows), tmp_path, tokenizer, documents_per_shard=10)
+    assert len(list(tmp_path.glob("shards/*.ids"))) == 20
+    n_tokens = len(encode(rows[0][1])) + 1
+    starts = read_token_store(spark, tmp_path).select("doc_id", "start").collect()
+    assert dict(starts) == {doc_id: doc_id * n_tokens for doc_id, _ in rows}

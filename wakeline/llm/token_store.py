@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -34,6 +35,9 @@ MAGIC = b"WLTOKEN1"
 DICTIONARY_BYTES = 110 * 2**10
 SAMPLE_DOCUMENTS = 2_000
 
+# One task sorts and writes a shard. This many documents of a few thousand tokens make about a gigabyte.
+DOCUMENTS_PER_SHARD = 250_000
+
 # The dictionary matters to short documents only, so it is trained on those.
 _MAX_SAMPLE_TEXT_BYTES = 8 * 2**10
 _LEVEL = 3
@@ -49,12 +53,14 @@ def write_token_store(
     end_id: int = END_OF_DOCUMENT,
     n_shards: int | None = None,
     sample_documents: int = SAMPLE_DOCUMENTS,
+    documents_per_shard: int = DOCUMENTS_PER_SHARD,
 ) -> None:
     """Store the ids of every `text`, each followed by `end_id`, in ascending order of `doc_id`.
 
     `path` must not hold a store yet; what a failed write has left there is ignored. There are up to
-    `n_shards` shards, by default as many as shuffle partitions. The dictionary is trained on at most
-    `sample_documents` short documents, and is empty if there are too few to learn from.
+    `n_shards` shards: by default one for every `documents_per_shard`, and at least as many as shuffle
+    partitions. The dictionary is trained on at most `sample_documents` short documents, and is empty if
+    there are too few to learn from.
 
     A null or empty text is stored as the end id alone. Rows without an id come first, and rows that share
     an id are all stored, the shorter first. No documents give an empty store. Other columns are ignored.
@@ -64,8 +70,9 @@ def write_token_store(
     if files.exists(f"{path}/manifest.json"):
         raise FileExistsError(f"{path} already holds a token store.")
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    n_shards = n_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_documents, last_ids = _shard_bounds(documents, n_shards)
+    n_documents, n_partitions = documents.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = n_shards or max(n_partitions, math.ceil(n_documents / documents_per_shard))
+    last_ids = _shard_bounds(documents, n_shards)
 
     serializer = _Serializer(tokenizer, end_id, "<u2" if max(tokenizer.n_ids - 1, end_id) < 2**16 else "<u4")
     dictionary = _train_dictionary(documents, serializer, sample_documents, n_documents)
@@ -128,15 +135,15 @@ class _Serializer:
         return [narrow[start:end] for start, end in pairwise(offsets.tolist())]
 
 
-def _shard_bounds(documents: DataFrame, n_shards: int) -> tuple[int, np.ndarray]:
-    """The number of documents, and the last id of every shard but the last.
+def _shard_bounds(documents: DataFrame, n_shards: int) -> np.ndarray:
+    """The last id of every shard but the last.
 
     A range partitioning would find its own bounds, but would encode every text a second time to do so.
     """
     shares = F.expr(f"array({', '.join(f'{shard / n_shards}D' for shard in range(1, n_shards + 1))})")
     bounds = F.percentile_approx("doc_id", shares, max(10_000, 10 * n_shards))
-    n_documents, last_ids = documents.agg(F.count("*"), bounds).first()
-    return n_documents, np.array(last_ids or [], np.int64)[:-1]
+    (last_ids,) = documents.agg(bounds).first()
+    return np.array(last_ids or [], np.int64)[:-1]
 
 
 def _train_dictionary(documents: DataFrame, serializer: _Serializer, n_samples: int, n_documents: int) -> bytes:
