@@ -98,6 +98,11 @@ def test_archives_of_other_tools_are_read(spark, tmp_path, pack):
     assert ordered(chunks.select("record_type", "data", "error").collect()) == [("resource", b"hello", None)] * 2
 
 
+def test_blank_lines_between_records_lose_none_of_them(spark, tmp_path):
+    chunks = chunks_of(spark, tmp_path / "padded.warc", FOREIGN_RECORD + b"\r\n" + FOREIGN_RECORD + b"\n\n")
+    assert ordered(chunks.select("data", "error").collect()) == [(b"hello", None)] * 2
+
+
 @pytest.mark.parametrize(
     "content",
     [

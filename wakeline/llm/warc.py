@@ -116,7 +116,8 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data:
     `bytes_so_far` and `digest_so_far`, the length and base32 SHA-1 of the payload up to its end. An empty payload
     is one chunk. Without `with_data`, `head` and `data` are null.
 
-    Where an archive is cut off or malformed, one row with only `file` and `error` takes the place of its rest.
+    Blank lines between records are passed over. Where an archive is cut off or otherwise malformed, one row
+    with only `file` and `error` takes the place of its rest.
     """
     files = archives.select("file").dropna().distinct()
 
@@ -270,7 +271,7 @@ def _file_chunks(uri: str, chunk_bytes: int, with_data: bool) -> Iterator[dict]:
     with io.BufferedReader(open_file(uri), 2**20) as file:
         stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2)[:2] == b"\x1f\x8b" else file
         try:
-            while first_line := stream.readline(100):
+            for first_line in filter(bytes.strip, iter(lambda: stream.readline(100), b"")):
                 for chunk in _record_chunks(stream, first_line, chunk_bytes):
                     yield chunk | ({"file": uri} if with_data else {"file": uri, "head": None, "data": None})
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
