@@ -91,5 +91,20 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert ordered(survivors.collect()) == ordered(with_clashing_columns(documents(spark, kept)).collect())
 
 
+def test_repeated_rows_are_thinned_out_without_a_broadcast(spark, many_tasks):
+    text, other = prose(0, 200), prose(1, 200)
+    rows = [*[(1, text)] * 300, *[(2, text)] * 300, (3, other)]
+    survivors = drop_near_duplicates(documents(spark, rows).repartition(5))
+    assert ordered(survivors.select("doc_id", "text").collect()) == [(1, text), (3, other)]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark, sample_dir, sample_documents, capsys):
+    survivors = drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    survivors.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    groups = brute_force([(row["doc_id"], row["text"]) for row in sample_documents])
+    assert sorted(row.doc_id for row in survivors.collect()) == sorted({component for *_, component in groups})
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

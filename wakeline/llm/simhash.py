@@ -70,20 +70,24 @@ def drop_near_duplicates(
     """Exactly one row, with its columns as they are, of each group that `near_duplicate_groups` finds.
 
     It is the one with the smallest `doc_id`, where null comes last. Ties are broken by a hash of the row.
+    The choice is made among narrow rows, so the texts pass through one anti join. Only rows that stay and
+    share both id and text with another have to be compared whole.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     identity = identity.alias("identity")
     stamped = documents.select(identity, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     stamped = materialize(stamped, "fingerprints")
     led = _leaders(stamped, F.col("identity"), max_distance).attach_to(stamped, row_id="identity")
-    followers = led.where(F.col("identity") != F.col("leader")).select("identity").distinct()
-    # With exactly the stored type, the join needs no cast and can use the partitions of the window.
-    rows = documents.select(identity.cast(stamped.schema["identity"].dataType), F.struct("*").alias("document"))
-    rows = rows.withColumn("tie_breaker", F.xxhash64(F.col("document").cast("string")))
-    unrepeated = first_n_per_group(rows, ["identity"], ["tie_breaker"], 1, "copy")
-    # Catalyst would move an anti join below the window, where it needs a shuffle of its own.
-    marked = unrepeated.join(followers.withColumn("follows", F.lit(True)), "identity", "left")
-    return marked.where(F.isnull("follows")).select("document.*")
+    members = led.groupBy("identity", (F.col("identity") == F.col("leader")).alias("leads")).count()
+    contested = materialize(members.where("NOT leads OR count > 1"), "contested")
+    rows = documents.select(identity, F.struct("*").alias("document"))
+    uncontested = rows.join(contested, "identity", "left_anti").select("document.*")
+    repeated_leaders = contested.where("leads")
+    if repeated_leaders.isEmpty():
+        return uncontested
+    rivals = rows.join(repeated_leaders, "identity", "left_semi")
+    rivals = rivals.withColumn("tie_breaker", F.xxhash64(F.col("document").cast("string")))
+    return uncontested.union(first_n_per_group(rivals, ["identity"], ["tie_breaker"], 1, "copy").select("document.*"))
 
 
 def link_fingerprints(
