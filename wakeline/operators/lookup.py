@@ -19,6 +19,9 @@ from wakeline.scratch import materialize_with_size
 # This many of the most frequent keys are salted, so no other key holds more than a 200th of the rows.
 SALTED_KEYS = 200
 
+# Salts are hashed to partitions. With only a few, half of a hot key can still land in one task.
+MIN_SALTS = 64
+
 # Each hash takes eight bytes.
 MAX_BROADCAST_HASHES = 2_000_000
 
@@ -44,7 +47,8 @@ class Lookup:
         key = _key_hash(self.table, self._keys)
         by_frequency = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"))
         is_hot = key.isin([row.key for row in by_frequency.take(SALTED_KEYS)])
-        n_salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = F.when(is_hot, max(n_partitions, MIN_SALTS)).otherwise(1)
         told_apart = rows.withColumn("_salt", F.xxhash64(row_id)) if row_id else with_turn(rows, "_salt")
         salted = told_apart.withColumn("_salt", F.pmod("_salt", n_salts))
         replicas = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
