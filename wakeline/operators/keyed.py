@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.frames import conform_columns, union_batches
+from wakeline.operators.lookup import Lookup
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -84,8 +85,13 @@ def key_violations(rows: DataFrame, keys: Sequence[str], values: Sequence[str] =
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The rows that would break a foreign key. As in SQL, a null reference passes."""
-    return child.where(F.isnotnull(key)).join(parent, key, "left_anti").select(*child.columns)
+    """The rows that would break a foreign key. As in SQL, a null reference passes.
+
+    Each distinct reference meets the parent once. The rows meet only the unknown ones, which are usually few.
+    """
+    referring = child.where(F.isnotnull(key))
+    unknown = Lookup(referring.select(key).distinct().join(parent, key, "left_anti"), [key])
+    return unknown.attach_to(referring, "left_semi").select(*child.columns)
 
 
 def _pick(

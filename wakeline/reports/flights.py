@@ -12,9 +12,11 @@ from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import is_emergency, is_on_ground
 from wakeline.functions.text import null_if_blank
+from wakeline.operators.lookup import Lookup
 from wakeline.operators.sequences import with_close_neighbours, with_runs
-from wakeline.reports.emissions import attach_rate
+from wakeline.reports.emissions import attach_fuel_rate, attach_rate
 from wakeline.reports.positions import latest_reports
+from wakeline.scratch import materialize
 
 # The longest silence that still counts as continuous reception, as one leg, and as one emergency.
 CONTACT_SECONDS = 60
@@ -106,8 +108,10 @@ def leg_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame)
             (F.sum(F.when(is_hole, step).otherwise(0.0)) / HOUR_SECONDS).alias("unheard_hours"),
         )
     )
-    co2 = exact_co2("hours", "galph")
-    return attach_rate(legs, aircraft, fuel_rates).select(*legs.columns, "type", co2.alias("co2"))
+    # Unlike its days, the legs of a shared address can be a large part of all rows.
+    rates = Lookup(attach_fuel_rate(aircraft.select("icao", "type"), fuel_rates).drop("category"), ["icao"])
+    rated = rates.attach_to(materialize(legs, "legs"), "left", row_id="leg_no")
+    return rated.select(*legs.columns, "type", exact_co2("hours", "galph").alias("co2"))
 
 
 def emergency_episodes(observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from wakeline.functions.telemetry import clean_icao, is_keyed, is_on_ground
 from wakeline.functions.text import blank_if_null
 from wakeline.operators.bitmaps import count_distinct_steps
 from wakeline.operators.frames import union_batches
-from wakeline.operators.keyed import key_violations, orphan_rows
+from wakeline.operators.keyed import key_violations
 from wakeline.reports.positions import latest_reports
 
 LATE_AFTER_SECONDS = 60
@@ -42,7 +42,7 @@ def orphan_positions(stored_positions: DataFrame, observations: DataFrame, aircr
     )
     loosely = clean_icao(F.lower("icao")).alias("loosely")
     near_matches = aircraft.groupBy(loosely).agg(F.min("icao").alias("near_match"))
-    orphans = orphan_rows(references, aircraft, "icao").select("*", loosely)
+    orphans = references.dropna(subset="icao").join(aircraft, "icao", "left_anti").select(*references.columns, loosely)
     return orphans.join(near_matches, "loosely", "left").select(*references.columns, "near_match")
 
 
