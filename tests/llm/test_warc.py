@@ -58,6 +58,16 @@ def test_odd_pages_read_back(spark, tmp_path, many_tasks, min_revisit_bytes):
     assert chunks.select("record_id").distinct().count() == len(rows)
 
 
+@pytest.mark.parametrize("min_revisit_bytes", [0, 100], ids=["revisits", "responses"])
+def test_a_much_repeated_row_is_written_by_many_tasks(spark, tmp_path, many_tasks, min_revisit_bytes):
+    rows = [(1, "first", "repeated row"), (2, "second", "repeated row"), (2, "second", "repeated row")] * 400
+    archives = archive_pages(frame(spark, PAGES, rows).repartition(8), tmp_path, min_revisit_bytes=min_revisit_bytes)
+    assert max(file.n_records for file in archives.collect()) < len(rows) / 3
+    chunks = read_chunks(archives)
+    assert ordered(resolve_pages(chunks).drop("url").collect()) == ordered(expected_pages(rows, min_revisit_bytes))
+    assert chunks.select("record_id").distinct().count() == len(rows)
+
+
 def test_files_are_plain_warc_with_a_gzip_member_per_record(spark, tmp_path):
     rows = [(1, "https://example.org/a", "<p>é</p>"), (2, "https://example.org/b", "<p>é</p>")]
     archive_pages(frame(spark, PAGES, rows), tmp_path, chunk_bytes=4)

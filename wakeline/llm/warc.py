@@ -17,12 +17,13 @@ from itertools import chain, count
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.filesystem import FileSystem
 from wakeline.llm.columnar import text_slices
+from wakeline.operators.frames import evaluate_once, union_batches
 from wakeline.operators.lookup import Lookup
 from wakeline.scratch import materialize
 from wakeline.task_files import attempt_file_name, create_file, open_file
@@ -33,6 +34,7 @@ FILE_BYTES = 2**30
 _COMPRESSION_LEVEL = 3
 _MAX_HEAD_BYTES = 16 * 2**20
 _BATCH_BYTES = 4 * 2**20
+_ORIGINAL_COPY = 1
 _END_OF_RECORD = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -81,9 +83,7 @@ def archive_pages(
     each get a record with an id of its own. No pages give no archives, and other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = _with_originals(_described(pages), min_revisit_bytes)
-    payload = F.when(F.isnull("original"), F.col("payload")).otherwise(F.lit(b""))
-    records = records.select(_head(date).alias("head"), payload.alias("payload"))
+    records = _records(_described(pages), min_revisit_bytes).select(_head(date).alias("head"), "payload")
     last = F.expr(f"greatest(octet_length(payload) - 1, 0) DIV {chunk_bytes:d}").cast("int")
     pieces = F.transform(F.sequence(F.lit(0), last), lambda n: F.substring("payload", n * chunk_bytes + 1, chunk_bytes))
     chunks = records.select("head", last.alias("last"), pieces.alias("pieces"))
@@ -164,42 +164,55 @@ def _described(pages: DataFrame) -> DataFrame:
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    return (
-        pages.select(F.col("page_id").cast("bigint"), url.alias("url"), payload.alias("payload"))
-        .withColumn("content", F.unhex(F.sha2("payload", 256)))
-        .withColumn("identity", F.md5(F.concat_ws(" ", F.hex("content"), "url", "page_id")))
+    pages = pages.select(F.col("page_id").cast("bigint"), url.alias("url"), payload.alias("payload"))
+    return evaluate_once(pages, content=F.unhex(F.sha2("payload", 256))).withColumns(
+        {
+            "identity": F.md5(F.concat_ws(" ", F.hex("content"), "url", "page_id")),
+            "size": F.octet_length("payload").cast("bigint"),
+            "sha1": F.sha1("payload"),
+        }
     )
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Number repeated rows as `copy`, and give each revisit the `original` that it refers to.
+def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The pages with the `payload` to write, a `copy` that tells repeated rows apart, and a revisit's `original`.
 
-    Originals are chosen and handed out among narrow rows. Payloads are shuffled by page, never by content.
+    Originals are chosen among narrow rows, from which the revisits and the payloads too small for one are then
+    written. The rows are stored together with their numbers, so a retried task cannot number them anew.
     """
-    may_revisit = F.octet_length("payload") >= min_revisit_bytes
-    rank = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "identity", "url")
-    narrow = materialize(pages.where(may_revisit).select("content", "identity", rank.alias("rank")), "digests")
-    shared = narrow.groupBy("content").agg(F.min("rank").alias("original"), F.count("*").alias("n")).where("n > 1")
-    originals = Lookup(shared, ["content"]).attach_to(narrow, row_id="identity").select("identity", "original")
-    is_original = (F.col("original.identity") == F.col("identity")) & (F.col("copy") == 1)
-    return (
-        pages.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy("page_id")))
-        .join(originals.distinct(), "identity", "left")
-        .withColumn("original", F.when(~is_original, F.col("original")))
-    )
+    may_revisit = F.col("size") >= min_revisit_bytes
+    narrow = pages.withColumn("payload", F.when(may_revisit, F.lit(b"")).otherwise(F.col("payload")))
+    narrow = materialize(narrow.withColumn("copy", F.monotonically_increasing_id() + _ORIGINAL_COPY + 1), "digests")
+    rank = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "identity", "copy", "url")
+    groups = narrow.where(may_revisit).groupBy("content").agg(F.min(rank).alias("original"), F.count("*").alias("n"))
+    shared = Lookup(groups.where("n > 1").drop("n"), ["content"])
+    revisits = shared.attach_to(narrow, row_id="copy").where("copy <> original.copy")
+    originals = _originals(pages.where(may_revisit), revisits).withColumn("copy", F.lit(_ORIGINAL_COPY))
+    return union_batches(originals, revisits, narrow.where(~may_revisit))
+
+
+def _originals(pages: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The pages that are no revisits. Repeated rows are reduced to one first, so the anti join has no hot key."""
+    is_original = (F.col("identity") == F.col("original.identity")).alias("is_original")
+    revisiting = materialize(revisits.groupBy("identity", is_original).count(), "revisiting")
+    repeated = revisiting.where("is_original OR count > 1").select("identity")
+    if not repeated.isEmpty():
+        repeats = Lookup(repeated, ["identity"])
+        pages = repeats.attach_to(pages, "left_anti").union(repeats.attach_to(pages, "left_semi").distinct())
+    return pages.join(revisiting.where("NOT is_original"), "identity", "left_anti")
 
 
 def _head(date: str) -> Column:
-    is_revisit, size = F.isnotnull("original"), F.octet_length("payload").cast("bigint")
+    is_revisit, size = F.isnotnull("original"), F.col("size")
     http = _header_block("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": size})
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("identity"), F.col("copy"), date),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.col("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.sha1("payload"))),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": _record_id(F.col("original.identity"), F.lit(1), date),
+        "WARC-Refers-To": _record_id(F.col("original.identity"), F.lit(_ORIGINAL_COPY), date),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
         "WARC-Refers-To-Date": F.when(is_revisit, date),
         "Page-ID": F.col("page_id"),
