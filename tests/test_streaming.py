@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
@@ -160,6 +161,39 @@ def test_a_batch_reads_and_rewrites_no_more_as_the_day_fills(spark, awkward, tmp
         assert set(counts[2:]) == {counts[2]} and 0 < counts[2] <= 4, costs
 
 
+def test_a_batch_rewrites_no_more_rows_as_its_hour_fills(spark, awkward, tmp_path):
+    """Each batch brings a new aircraft, and changes what the batch before has stored about its own."""
+    n_batches = 5
+
+    def sightings(number):
+        return [(f"a{at}", MIDNIGHT + 360 * (at + 1), number - at) for at in {max(number - 1, 0), number}]
+
+    def reports(number):
+        rows = [{"obs_id": 2 * number + age, "hex": icao, "ts": ts + 10 * age} for icao, ts, age in sightings(number)]
+        return observations(spark, rows)
+
+    def files(number):
+        bodies = {f"{number}/{icao}": snapshot(ts, {"hex": icao}) for icao, ts, _ in sightings(number)}
+        rows = [(path, "north", JANUARY, "a.json.gz", None, body) for path, body in bodies.items()]
+        return frame(spark, schemas.RAW_SNAPSHOTS, rows)
+
+    def rows_written(batch_of, build, *lookups):
+        lake, totals = Lake(spark, tmp_path / build.__name__), []
+        for number in range(n_batches):
+            job = build(batch_of(number).coalesce(1), *awkward.tables(*lookups), lake)
+            job.apply_batch(job.stream)
+            written = (tmp_path / build.__name__ / job.result.name).rglob("part-*.parquet")
+            totals.append(sum(pq.read_metadata(file).num_rows for file in written))
+        return [after - before for before, after in pairwise(totals[1:])], lake.read(job.result).count()
+
+    assert run_together(
+        partial(rows_written, files, ingest.ingest_new_snapshots),
+        partial(rows_written, reports, aircraft.update_daily_co2, "aircraft", "fuel_rates"),
+        partial(rows_written, reports, traffic.track_contact_sessions),
+        partial(rows_written, reports, traffic.count_traffic_windows),
+    ) == [([3, 3, 3], 5)] * 3 + [([15, 15, 15], 25)]
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="observations"):
         Dataset(spark, tmp_path).stream("observations")

@@ -71,6 +71,12 @@ def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return union_batches(target, unseen_rows(target, conform_columns(source, target.columns, keys), keys))
 
 
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs in `wanted`, and the others. Null is a key like any other."""
+    named, is_named = wanted.select(F.struct(*keys).alias("_key")), F.struct(*keys) == F.col("_key")
+    return rows.join(named, is_named, "left_semi"), rows.join(named, is_named, "left_anti")
+
+
 def key_violations(rows: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
     """The groups that would break a primary key, with their rows and their distinct `values`."""
     problem = F.when(_has_null(keys), "null_key").when(F.col("n_rows") > 1, "duplicate")

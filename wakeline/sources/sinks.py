@@ -13,7 +13,7 @@ from wakeline.operators import keyed
 from wakeline.operators.frames import union_batches
 from wakeline.operators.lookup import narrow_to
 from wakeline.parallel import run_together
-from wakeline.scratch import cached
+from wakeline.scratch import cached, materialize
 from wakeline.sources.table import Followed, Part, Table
 
 
@@ -37,9 +37,8 @@ def replace_groups_in(table: Table, groups: DataFrame, keys: Sequence[str], foll
         return
     with cached(groups):
         parts = _parts_to_rewrite(table, groups, keys)
-        changed = groups.select(F.struct(*keys).alias("_key"))
-        others = table.read_parts(parts).join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
-        table.replace_parts(others.unionByName(groups), parts, follows)
+        _, others = keyed.split_by_keys(table.read_parts(parts), groups, keys)
+        table.revise_parts(parts, others, groups, follows)
 
 
 def upsert_new_days(table: Table, sources: Sequence[Table], columns: Sequence[str], keys: Sequence[str]) -> None:
@@ -60,8 +59,14 @@ def upsert_new_days(table: Table, sources: Sequence[Table], columns: Sequence[st
 def keep_latest_in(table: Table, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
     """Keep each key's row with the greatest `order`, a column of the table, so arrival does not matter."""
     parts = _parts_to_rewrite(table, source, keys)
-    rivals = table.read_parts(parts).unionByName(source) if parts else source
-    table.replace_parts(keyed.last_per_key(rivals, keys, order), parts)
+    latest = keyed.last_per_key(source, keys, order)
+    if not parts:
+        table.replace_parts(latest, parts)
+        return
+    # A source that occurs twice in one plan can miss its cache, and would then be parsed again.
+    latest = materialize(latest, "latest")
+    rivals, others = keyed.split_by_keys(table.read_parts(parts), latest, keys)
+    table.revise_parts(parts, others, keyed.last_per_key(rivals.unionByName(latest), keys, order))
 
 
 def insert_missing_into(table: Table, source: DataFrame, keys: Sequence[str]) -> None:

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 from wakeline.filesystem import FileSystem
 from wakeline.functions.days import utc_day, utc_hour
 from wakeline.operators.frames import distinct_days, local_frame
+from wakeline.parallel import run_together
 from wakeline.sources import csv_files
 
 # Spark's name for the partition of a null value.
@@ -203,6 +204,21 @@ class Table:
     def replace_parts(self, rows: DataFrame, parts: Sequence[Part], follows: Followed = ()) -> None:
         self.publish(self.stage(self._in_stored_shape(rows)), self._without(parts), follows)
 
+    def revise_parts(
+        self, parts: Sequence[Part], unchanged: DataFrame, changed: DataFrame, follows: Followed = ()
+    ) -> None:
+        """Like `replace_parts`, but a table kept by day stores the `changed` rows apart from the `unchanged` ones.
+
+        What has just changed is the likeliest to change again. In a part of its own, it does not drag ever
+        more settled rows through each rewrite.
+        """
+        if not (parts and self.by):
+            self.replace_parts(unchanged.unionByName(changed) if parts else changed, parts, follows)
+            return
+        writes = [partial(self.stage, self._in_stored_shape(rows)) for rows in (unchanged, changed)]
+        settled, fresh = run_together(*writes)
+        self.publish(Staged([*settled.parts, *fresh.parts], settled.schema), self._without(parts), follows)
+
     def compact(self, days: Days | None = None, above: int = 1) -> None:
         """Merge the parts of a day or hour once more than `above` of them have been merged equally often.
 

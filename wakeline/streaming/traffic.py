@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.days import utc_day
 from wakeline.functions.geo import is_on_globe
 from wakeline.functions.telemetry import is_emergency
+from wakeline.operators.keyed import split_by_keys
 from wakeline.operators.lookup import narrow_to
 from wakeline.reports.positions import keyed_reports
 from wakeline.reports.traffic import NEARBY_SECONDS, traffic_near
@@ -66,11 +67,9 @@ def track_contact_sessions(observations: DataFrame, lake: Lake) -> StreamJob:
         heard = ledger.read(since=result.progress(ledger))
         in_reach = result.parts_from(heard, F.col("ts") - SESSION_GAP_SECONDS - 1)
         parts = result.parts_holding(heard, _CONTACT, among=in_reach)
-        stored = result.read_parts(parts).drop("end_day")
-        contacts = heard.select(*_CONTACT).distinct()
-        merged = _merge_sessions(stored.join(contacts, _CONTACT, "left_semi").unionByName(_short_sessions(heard)))
-        sessions = stored.join(contacts, _CONTACT, "left_anti").unionByName(merged)
-        result.replace_parts(sessions.withColumn("end_day", utc_day("end_ts")), parts, follows=ledger)
+        concerned, others = split_by_keys(result.read_parts(parts), heard.select(*_CONTACT).distinct(), _CONTACT)
+        merged = _merge_sessions(concerned.drop("end_day").unionByName(_short_sessions(heard)))
+        result.revise_parts(parts, others, merged.withColumn("end_day", utc_day("end_ts")), follows=ledger)
 
     return ledger_job(lake, CONTACT_SESSIONS, _entries(observations), once_per(*_CONTACT, "ts"), update)
 
