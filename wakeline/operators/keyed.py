Shuffle each report only once in flight_legs

Symptom: flight_legs wrote 100 MB of shuffle and read 145 MB for 0.06 GB of observations.
Evidence: Reports were shuffled by instant to drop repeats (46 MB), then by address and time slice (44 MB), and numbering the legs read that second shuffle twice.
Fix: Drop repeats in the shuffle by address and slice, and number legs from stretches merged there. A scan of address and time first finds partitions crowded by repeats, which are still combined ahead of the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 463 -> 338 s, shuffle 1.19 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 271 -> 105 MB; at 6 GB of input CPU 1461 -> 720 s, shuffle 8.01 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.89 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 338 -> 201 MB; with hot keys, at 1 GB of input CPU 452 -> 348 s, shuffle 1.23 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 275 -> 115 MB.

@@ -1,14 +1,15 @@
 """Keys: choosing one row for each, merging keyed tables, and checking constraints before a load.
 
 Winners are picked by aggregation instead of a ranking window. Each task then sends one candidate
-per key into the shuffle, however many copies of the key it has read.
+per key into the shuffle, however many copies of the key it has read. Only rows that have been
+shuffled already are picked by a window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.frames import conform_columns, union_batches
@@ -20,9 +21,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.min_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the greatest `order`, nulls and all. The order must not be null."""
-    return _pick(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Each key's whole row with the greatest `order`, nulls and all. The order must not be null.
+
+    `within` names columns that the rows are partitioned by. Each of their groups then gets its own winners,
+    by one sort that later windows over the group in order of `keys` can share.
+    """
+    return _last_within(rows, keys, order, within) if within else _pick(rows, keys, order, F.max_by)
 
 
 def one_per_key(source: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -113,5 +118,14 @@ def _pick(
     return picked.select(*rows.columns)
 
 
+def _last_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: Sequence[str]) -> DataFrame:
+    key = F.struct(*keys)
+    next_key = F.lead(key).over(Window.partitionBy(*within).orderBy(*keys, *order))
+    picked = rows.withColumn("_is_last", ~key.eqNullSafe(next_key)).where("_is_last").drop("_is_last")
+    # Like `max_by`, take no values from a row that has no order.
+    values = [name for name in rows.columns if name not in (*within, *keys)]
+    return picked.withColumns({name: F.when(~_has_null(order), F.col(name)) for name in values})
+
+
 def _has_null(keys: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))

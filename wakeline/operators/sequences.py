@@ -6,7 +6,8 @@ of the other slices. What one key brings together then grows with the span of ti
 not with its number of rows.
 
 The functions on points take a frame with the key, a `ts` that is unique within the key, and any
-further columns. They add the structs `point`, `previous` and `next`, each with all columns but the key.
+further columns. Those that link points add the structs `point`, `previous` and `next`, each with all
+columns but the key.
 """
 
 from __future__ import annotations
@@ -18,12 +19,60 @@ from pyspark.sql import functions as F
 
 SLICE_SECONDS = 600
 
+# A partition is crowded if its repeats add more than half to its distinct instants.
+MAX_ROWS_PER_INSTANT = 1.5
+
 
 def time_slice(offset: float = 0) -> Column:
     """The slice of `ts`. Were it nullable, a join would filter just one side and so prevent a shared scan."""
     return F.coalesce(F.floor((F.col("ts") + offset) / SLICE_SECONDS), F.lit(0))
 
 
+class Slicing:
+    """One shuffle by key and slice, to be shared by all windows and groups within a slice.
+
+    The rows may still repeat an instant, and this shuffle cannot combine repeats. So their key and `ts` are
+    read beforehand, and `is_crowded` marks the rows of the partitions that repeats would swell. Drop the
+    repeats among those before the shuffle.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        conf = rows.sparkSession.conf
+        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        self._n_partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
+        self._key = key
+
+        partition = F.pmod(F.hash(key, time_slice()), self._n_partitions)
+        is_swollen = F.count("*") > MAX_ROWS_PER_INSTANT * F.approx_count_distinct(F.xxhash64(key, "ts"))
+        crowded = rows.groupBy(partition).agg(is_swollen.alias("is_swollen")).where("is_swollen")
+        self.is_crowded = partition.isin([row[0] for row in crowded.collect()])
+
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice` and partition by it and the key."""
+        # Without a number, Spark would merge partitions by their compressed size and give a task more to sort.
+        return rows.withColumn("_slice", time_slice()).repartition(self._n_partitions, self._key, "_slice")
+
+
+def merge_stretches(points: DataFrame, key: str, state: Column, max_gap_seconds: float, **merged: Column) -> DataFrame:
+    """Shrink points that a `Slicing` has shuffled to a few rows per stretch, without another shuffle.
+
+    A stretch ends where `state` changes, at a gap above `max_gap_seconds`, and with its slice. Those of its
+    points that differ only in `ts` and the `merged` columns become one row, with their last `ts`, their
+    `n_points`, the aggregates `merged`, and the `start_ts` of the whole stretch.
+    """
+    inside = Window.partitionBy(key, "_slice").orderBy("ts")
+    gap = F.col("ts") - F.lag("ts").over(inside)
+    opens = gap.isNull() | (gap > max_gap_seconds) | ~state.eqNullSafe(F.lag(state).over(inside))
+    totals = {"ts": F.max("ts"), "n_points": F.count("*"), **merged}
+    return (
+        points.withColumn("start_ts", F.when(opens, F.col("ts")))
+        .withColumn("start_ts", F.max("start_ts").over(_up_to_row(inside)))
+        .groupBy(*(name for name in points.columns if name not in totals), "start_ts")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .drop("_slice")
+    )
+
+
 def with_close_neighbours(points: DataFrame, key: str, within_seconds: float) -> DataFrame:
     """Link each point to the ones before and after it, where they are at most `within_seconds` away.
 
@@ -54,16 +103,16 @@ def with_neighbours(points: DataFrame, key: str) -> DataFrame:
 
 
 def with_runs(
-    points: DataFrame, key: str, is_member: Callable[[Column], Column], max_gap_seconds: float
+    points: DataFrame, key: str, is_member: Callable[[Column], Column], max_gap_seconds: float, start: str = "ts"
 ) -> DataFrame:
     """Keep the points that are members of a run, with their neighbours and `run_no`, from 1 per key.
 
     A run is broken by a point that is no member and by a gap above `max_gap_seconds`. `is_member`
-    takes a point struct and must not give null.
+    takes a point struct and must not give null. A gap lasts from one point's `ts` to the next one's `start`.
     """
 
     def opens_run(previous: Column, point: Column) -> Column:
-        continues = previous.isNotNull() & is_member(previous) & (point.ts - previous.ts <= max_gap_seconds)
+        continues = previous.isNotNull() & is_member(previous) & (point[start] - previous.ts <= max_gap_seconds)
         return (is_member(point) & ~continues).cast("int")
 
     # Whether the first point of a slice opens a run is decided later, from the slice before it.

@@ -13,9 +13,9 @@ from wakeline.functions.numbers import to_number
 from wakeline.functions.telemetry import is_emergency, is_on_ground
 from wakeline.functions.text import null_if_blank
 from wakeline.operators.lookup import Lookup
-from wakeline.operators.sequences import with_close_neighbours, with_runs
+from wakeline.operators.sequences import Slicing, merge_stretches, with_close_neighbours, with_runs
 from wakeline.reports.emissions import attach_fuel_rate, attach_rate
-from wakeline.reports.positions import latest_reports
+from wakeline.reports.positions import keyed_reports, latest_reports
 from wakeline.scratch import materialize
 
 # The longest silence that still counts as continuous reception, as one leg, and as one emergency.
@@ -24,38 +24,45 @@ LEG_GAP_SECONDS = 1_800
 EPISODE_GAP_SECONDS = 300
 
 
-def altitude_points(observations: DataFrame, *columns: Column | str) -> DataFrame:
+def altitude_points(observations: DataFrame, *columns: Column | str, slicing: Slicing | None = None) -> DataFrame:
     """The `latest_reports` that tell ground from air. `altitude` is null exactly on the ground."""
     altitude = to_number("alt_baro")
     telling = observations.where(is_on_ground("alt_baro") | altitude.isNotNull())
-    return latest_reports(telling, altitude.alias("altitude"), *columns)
+    return latest_reports(telling, altitude.alias("altitude"), *columns, slicing=slicing)
 
 
-def leg_points(observations: DataFrame, *columns: Column | str) -> DataFrame:
-    """The airborne points with their `leg_no` and neighbours. The ground or a long silence ends a leg."""
-    points = altitude_points(observations, *columns)
-    numbered = with_runs(points, "icao", lambda point: point.altitude.isNotNull(), LEG_GAP_SECONDS)
+def leg_points(observations: DataFrame, *columns: Column | str, merged: bool = False) -> DataFrame:
+    """The airborne points with their `leg_no` and neighbours. The ground or a long silence ends a leg.
+
+    If `merged`, the rows are those of `merge_stretches`, each with the top `altitude` of its points.
+    """
+    if merged:
+        sliced = altitude_points(observations, *columns, slicing=Slicing(keyed_reports(observations), "icao"))
+        points = merge_stretches(sliced, "icao", F.isnull("altitude"), LEG_GAP_SECONDS, altitude=F.max("altitude"))
+    else:
+        points = altitude_points(observations, *columns)
+    start = "start_ts" if merged else "ts"
+    numbered = with_runs(points, "icao", lambda point: point.altitude.isNotNull(), LEG_GAP_SECONDS, start)
     return numbered.withColumnRenamed("run_no", "leg_no")
 
 
 def flight_legs(observations: DataFrame) -> DataFrame:
     """Each leg's times, top altitude and usual callsign, and whether its take-off and landing were seen."""
 
-    def touches_ground(side: str) -> Column:
-        is_close = F.abs(F.col(f"{side}.ts") - F.col("ts")) <= CONTACT_SECONDS
-        return F.isnotnull(side) & is_close & F.isnull(f"{side}.altitude")
+    def touches_ground(side: str, gap: Column) -> Column:
+        return F.isnotnull(side) & (gap <= CONTACT_SECONDS) & F.isnull(f"{side}.altitude")
 
-    # Each column with its value for one point, and the aggregate that merges such values.
+    # Each column with its value for one row of a stretch, and the aggregate that merges such values.
     summary = {
-        "start_ts": ("ts", F.min),
+        "start_ts": ("start_ts", F.min),
         "end_ts": ("ts", F.max),
-        "n_points": (F.lit(1), F.sum),
+        "n_points": ("n_points", F.sum),
         "max_altitude": ("altitude", F.max),
-        "took_off": (touches_ground("previous"), F.max),
-        "landed": (touches_ground("next"), F.max),
+        "took_off": (touches_ground("previous", F.col("start_ts") - F.col("previous.ts")), F.max),
+        "landed": (touches_ground("next", F.col("next.start_ts") - F.col("ts")), F.max),
     }
     return (
-        leg_points(observations, null_if_blank(F.trim("flight")).alias("callsign"))
+        leg_points(observations, null_if_blank(F.trim("flight")).alias("callsign"), merged=True)
         .groupBy("icao", "leg_no", "callsign")
         .agg(*(merge(value).alias(name) for name, (value, merge) in summary.items()))
         .groupBy("icao", "leg_no")

@@ -17,6 +17,7 @@ from wakeline.functions.telemetry import is_keyed, position_id
 from wakeline.operators.bitmaps import count_distinct_steps
 from wakeline.operators.keyed import last_per_key
 from wakeline.operators.ordering import sort_with_copies
+from wakeline.operators.sequences import Slicing
 
 # Time comes first because reports arrive nearly in time order, which makes sorting by this key cheap.
 POSITION_KEY = ["ts", "icao"]
@@ -40,10 +41,19 @@ def daily_instants(reports: DataFrame, merged: Sequence[Column] = ()) -> DataFra
     return count_distinct_steps(dated, ["icao", "event_day"], "ts", SNAPSHOT_SECONDS, "n_positions", merged)
 
 
-def latest_reports(observations: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like `keyed_reports`, but of several reports of one instant only the one that arrived last."""
-    reports = keyed_reports(observations, *columns, F.col("obs_id").alias("_arrival"))
-    return last_per_key(reports, POSITION_KEY, ["_arrival"]).drop("_arrival")
+def latest_reports(observations: DataFrame, *columns: Column | str, slicing: Slicing | None = None) -> DataFrame:
+    """Like `keyed_reports`, but of several reports of one instant only the one that arrived last.
+
+    Given a `slicing`, the repeats are dropped in its shuffle, so that work along tracks needs no second one.
+    """
+    reports = keyed_reports(observations, F.col("obs_id").alias("_arrival"), *columns)
+    if slicing is None:
+        return last_per_key(reports, POSITION_KEY, ["_arrival"]).drop("_arrival")
+    crowded = last_per_key(reports.where(slicing.is_crowded), POSITION_KEY, ["_arrival"])
+    # Adding zero turns -0.0 into 0.0, as grouping by `ts` does.
+    others = reports.where(~slicing.is_crowded).withColumn("ts", F.col("ts") + 0)
+    sliced = slicing.shuffle(others.unionByName(crowded))
+    return last_per_key(sliced, ["ts"], ["_arrival"], within=["icao", "_slice"]).drop("_arrival")
 
 
 def track_points(observations: DataFrame, *columns: Column | str) -> DataFrame:
