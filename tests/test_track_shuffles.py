@@ -2,20 +2,22 @@
 
 import random
 import shutil
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, observations
+from tests.support import JANUARY, MIDNIGHT, assert_matches_sql, assert_rows, observations
 from wakeline.queries import sql_text
 from wakeline.reports.flights import flight_legs
+from wakeline.reports.tracks import distance_flown
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 CRUISING = {"hex": "a", "alt_baro": "900", "flight": "AB1", "lat": 1.0, "lon": 2.0, "emergency": "none"}
 
 
-@pytest.fixture(params=[flight_legs])
+@pytest.fixture(params=[flight_legs, distance_flown])
 def report(request):
     return request.param
 
@@ -85,3 +87,11 @@ def test_a_leg_with_interleaved_callsigns_keeps_both_its_ends(spark):
     track += [(650, "ground", "X"), (700, "ground", "Y"), (900, "ground", "X")]
     rows = [{"hex": "a", "ts": float(ts), "alt_baro": feet, "flight": flight} for ts, feet, flight in track]
     assert_rows(flight_legs(observations(spark, rows)), [("a", 1, 60.0, 590.0, 4, 900.0, "B", True, True)])
+
+
+def test_a_step_into_the_next_slice_starts_at_the_report_that_arrived_last(spark):
+    track = [(-60, 50.0), (0, 1.1), (-60, 1.0), (-60, None)]
+    rows = [{"hex": "a", "ts": MIDNIGHT + offset, "lat": lat, "lon": 2.0} for offset, lat in track]
+    days = distance_flown(observations(spark, rows))
+    expected = [(date(2023, 12, 31), 1, 0, 0.0), (JANUARY, 1, 1, 6.0)]
+    assert_rows(days.selectExpr("event_day", "n_points", "n_steps", "round(distance_nm, 1)"), expected)

Find the steps of distance_flown in a single shuffle

Symptom: distance_flown wrote and read 118 MB of shuffle for 0.06 GB of observations.
Evidence: Positions were shuffled by instant to drop repeats (52 MB), then by address and time slice to find each one's predecessor (65 MB).
Fix: Shuffle positions by address and slice once, lending a slice's last minute to the next, and drop repeats in the sort that also finds predecessors. Partitions crowded by repeats are still combined ahead of the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 242 -> 232 s, shuffle 1.34 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 269 -> 72 MB; at 6 GB of input CPU 756 -> 467 s, shuffle 8.29 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.27 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 118 MB; with hot keys, at 1 GB of input CPU 223 -> 230 s, shuffle 1.22 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 269 -> 72 MB.

@@ -34,13 +34,16 @@ class Slicing:
     The rows may still repeat an instant, and this shuffle cannot combine repeats. So their key and `ts` are
     read beforehand, and `is_crowded` marks the rows of the partitions that repeats would swell. Drop the
     repeats among those before the shuffle.
+
+    With `lend_seconds`, a row is also lent to the slices that begin within so many seconds after it.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, lend_seconds: float | None = None):
         conf = rows.sparkSession.conf
         initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         self._n_partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
         self._key = key
+        self._slices = time_slice() if lend_seconds is None else _each_slice(0, lend_seconds + 1)
 
         partition = F.pmod(F.hash(key, time_slice()), self._n_partitions)
         is_swollen = F.count("*") > MAX_ROWS_PER_INSTANT * F.approx_count_distinct(F.xxhash64(key, "ts"))
@@ -50,7 +53,7 @@ class Slicing:
     def shuffle(self, rows: DataFrame) -> DataFrame:
         """Add `_slice` and partition by it and the key."""
         # Without a number, Spark would merge partitions by their compressed size and give a task more to sort.
-        return rows.withColumn("_slice", time_slice()).repartition(self._n_partitions, self._key, "_slice")
+        return rows.withColumn("_slice", self._slices).repartition(self._n_partitions, self._key, "_slice")
 
 
 def merge_stretches(points: DataFrame, key: str, state: Column, max_gap_seconds: float, **merged: Column) -> DataFrame:
@@ -76,10 +79,11 @@ def merge_stretches(points: DataFrame, key: str, state: Column, max_gap_seconds:
 def with_close_neighbours(points: DataFrame, key: str, within_seconds: float) -> DataFrame:
     """Link each point to the ones before and after it, where they are at most `within_seconds` away.
 
-    Points near the end of a slice are also lent to the slice beyond it, so one shuffle is enough.
+    Points near the end of a slice are also lent to the slice beyond it, so one shuffle is enough. Points
+    that a `Slicing` has shuffled need none, but only what it lent is found beyond a slice: never a `next`.
     """
     margin = within_seconds + 1
-    lent = points.withColumn("_slice", F.explode(F.sequence(time_slice(-margin), time_slice(margin))))
+    lent = points if "_slice" in points.columns else points.withColumn("_slice", _each_slice(-margin, margin))
     close = {
         side: F.when(F.abs(F.col(f"{side}.ts") - F.col("ts")) <= within_seconds, F.col(side))
         for side in ("previous", "next")
@@ -144,6 +148,10 @@ def with_runs(
     )
 
 
+def _each_slice(first_offset: float, last_offset: float) -> Column:
+    return F.explode(F.sequence(time_slice(first_offset), time_slice(last_offset)))
+
+
 def _link_within_slices(points: DataFrame, key: str) -> DataFrame:
     payload = [name for name in points.columns if name not in (key, "_slice", "ts")]
     inside = Window.partitionBy(key, "_slice").orderBy("ts")

@@ -56,9 +56,9 @@ def latest_reports(observations: DataFrame, *columns: Column | str, slicing: Sli
     return last_per_key(sliced, ["ts"], ["_arrival"], within=["icao", "_slice"]).drop("_arrival")
 
 
-def track_points(observations: DataFrame, *columns: Column | str) -> DataFrame:
+def track_points(observations: DataFrame, *columns: Column | str, slicing: Slicing | None = None) -> DataFrame:
     """The `latest_reports` among those with valid coordinates."""
-    return latest_reports(observations.where(is_on_globe()), "lat", "lon", *columns)
+    return latest_reports(observations.where(is_on_globe()), "lat", "lon", *columns, slicing=slicing)
 
 
 def select_positions(observations: DataFrame, *columns: Column | str) -> DataFrame:

@@ -9,10 +9,10 @@ from wakeline.functions.days import HOUR_SECONDS, utc_day
 from wakeline.functions.file_names import SNAPSHOT_SECONDS
 from wakeline.functions.geo import distance_nm, is_on_globe
 from wakeline.operators.keyed import last_per_key
-from wakeline.operators.sequences import with_close_neighbours, with_neighbours
+from wakeline.operators.sequences import Slicing, with_close_neighbours, with_neighbours
 from wakeline.operators.simplify import simplify_lines
 from wakeline.reports.flights import CONTACT_SECONDS
-from wakeline.reports.positions import POSITION_KEY, select_positions, track_points
+from wakeline.reports.positions import POSITION_KEY, keyed_reports, select_positions, track_points
 
 # Nothing flies faster than this. A step shorter than MIN_JUMP_NM is put down to noise at any speed.
 MAX_KNOTS = 1_200
@@ -25,8 +25,9 @@ def distance_flown(observations: DataFrame) -> DataFrame:
     """The miles over which each aircraft was tracked per day, without reception holes and jumps."""
     step = F.col("step_nm")
     flown = F.when(step <= _reach_nm("previous", "point"), step)
+    slicing = Slicing(keyed_reports(observations), "icao", lend_seconds=CONTACT_SECONDS)
     return (
-        with_close_neighbours(track_points(observations), "icao", CONTACT_SECONDS)
+        with_close_neighbours(track_points(observations, slicing=slicing), "icao", CONTACT_SECONDS)
         .withColumn("step_nm", distance_nm("previous", "point"))
         .select("icao", utc_day("ts").alias("event_day"), flown.alias("flown"))
         .groupBy("icao", "event_day")
