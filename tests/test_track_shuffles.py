@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import JANUARY, MIDNIGHT, assert_matches_sql, assert_rows, observations
 from wakeline.queries import sql_text
-from wakeline.reports.flights import flight_legs
+from wakeline.reports.flights import emergency_episodes, flight_legs
 from wakeline.reports.tracks import distance_flown
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -17,7 +17,7 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 CRUISING = {"hex": "a", "alt_baro": "900", "flight": "AB1", "lat": 1.0, "lon": 2.0, "emergency": "none"}
 
 
-@pytest.fixture(params=[flight_legs, distance_flown])
+@pytest.fixture(params=[flight_legs, distance_flown, emergency_episodes])
 def report(request):
     return request.param
 
@@ -95,3 +95,20 @@ def test_a_step_into_the_next_slice_starts_at_the_report_that_arrived_last(spark
     days = distance_flown(observations(spark, rows))
     expected = [(date(2023, 12, 31), 1, 0, 0.0), (JANUARY, 1, 1, 6.0)]
     assert_rows(days.selectExpr("event_day", "n_points", "n_steps", "round(distance_nm, 1)"), expected)
+
+
+@pytest.mark.parametrize(
+    ("track", "expected"),
+    [
+        ([(599, "general"), (899, "none")], [(1, 599, 1, True)]),
+        ([(300, "general"), (600, "none")], [(1, 300, 1, True)]),
+        ([(299, "general"), (600, "none")], [(1, 299, 1, False)]),
+        ([(590, "general"), (600, "none"), (605, "none"), (610, "")], [(1, 590, 1, True), (2, 610, 1, False)]),
+        ([(590, "general"), (590, "none"), (600, "none"), (610, "general")], [(1, 610, 1, False)]),
+        ([(590, "none"), (590, "general"), (590, None), (610, "None"), (620, "none")], [(1, 590, 2, True)]),
+    ],
+)
+def test_a_none_overrides_ends_or_clears_an_alarm_at_the_end_of_a_slice(spark, track, expected):
+    rows = [{"hex": "a", "ts": float(ts), "emergency": status} for ts, status in track]
+    episodes = emergency_episodes(observations(spark, rows))
+    assert_rows(episodes.select("episode_no", "start_ts", "n_reports", "cleared"), expected)

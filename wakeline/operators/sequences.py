Drop routine reports after one shuffle in emergency_episodes

Symptom: emergency_episodes wrote 56 MB of shuffle and read 84 MB for 0.06 GB of observations.
Evidence: All reports, nearly all of them 'none', were shuffled by instant (25 MB), then by address and time slice (28 MB), and numbering the episodes read that second shuffle twice.
Fix: Drop repeats in one shuffle by address and slice, and pass on only alarms and the reports that closely follow one. No other report can end or clear an episode.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 318 -> 208 s, shuffle 0.67 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.13 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 202 -> 70 MB; at 6 GB of input CPU 1027 -> 421 s, shuffle 4.42 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.76 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 338 -> 84 MB; with hot keys, at 1 GB of input CPU 303 -> 197 s, shuffle 0.63 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.14 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 202 -> 70 MB.

@@ -23,7 +23,7 @@ SLICE_SECONDS = 600
 MAX_ROWS_PER_INSTANT = 1.5
 
 
-def time_slice(offset: float = 0) -> Column:
+def time_slice(offset: Column | float = 0) -> Column:
     """The slice of `ts`. Were it nullable, a join would filter just one side and so prevent a shared scan."""
     return F.coalesce(F.floor((F.col("ts") + offset) / SLICE_SECONDS), F.lit(0))
 
@@ -38,7 +38,7 @@ class Slicing:
     With `lend_seconds`, a row is also lent to the slices that begin within so many seconds after it.
     """
 
-    def __init__(self, rows: DataFrame, key: str, lend_seconds: float | None = None):
+    def __init__(self, rows: DataFrame, key: str, lend_seconds: Column | float | None = None):
         conf = rows.sparkSession.conf
         initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         self._n_partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
@@ -148,7 +148,7 @@ def with_runs(
     )
 
 
-def _each_slice(first_offset: float, last_offset: float) -> Column:
+def _each_slice(first_offset: float, last_offset: Column | float) -> Column:
     return F.explode(F.sequence(time_slice(first_offset), time_slice(last_offset)))
 
 

@@ -123,8 +123,17 @@ def leg_co2(observations: DataFrame, aircraft: DataFrame, fuel_rates: DataFrame)
 
 def emergency_episodes(observations: DataFrame) -> DataFrame:
     """Unbroken stretches of emergency reports, and whether the aircraft then called the emergency off."""
-    reports = latest_reports(observations.where(F.isnotnull("emergency")), "emergency", "squawk")
-    alarms = with_runs(reports, "icao", lambda report: is_emergency(report.emergency), EPISODE_GAP_SECONDS)
+    is_alarm = is_emergency("emergency")
+    slicing = Slicing(keyed_reports(observations), "icao", F.when(is_alarm, EPISODE_GAP_SECONDS).otherwise(0))
+    squawk = F.when(is_alarm, F.col("squawk")).alias("squawk")
+    reports = latest_reports(observations.where(F.isnotnull("emergency")), "emergency", squawk, slicing=slicing)
+    # A 'none' ends or clears an episode only if it closely follows an alarm. With a NaN time there is no telling.
+    telling = (
+        with_close_neighbours(reports, "icao", EPISODE_GAP_SECONDS)
+        .where(is_alarm | is_emergency("previous.emergency") | F.isnan("ts"))
+        .select("icao", "ts", "emergency", "squawk")
+    )
+    alarms = with_runs(telling, "icao", lambda report: is_emergency(report.emergency), EPISODE_GAP_SECONDS)
     called_off = F.col("next.emergency").eqNullSafe("none") & (F.col("next.ts") - F.col("ts") <= EPISODE_GAP_SECONDS)
     return alarms.groupBy("icao", F.col("run_no").alias("episode_no")).agg(
         F.min("ts").alias("start_ts"),
